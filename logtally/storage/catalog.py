@@ -1,0 +1,41 @@
+"""Metrics tables in a database whose inserts replace the row with the same primary key."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from logtally.storage.versioned import LoadId
+
+
+class CatalogTable:
+    """A keyed table behind a Spark catalog, such as Apache Cassandra with its connector.
+
+    It stands in for a `VersionedTable` in the audit jobs. The database does the upsert, so a
+    repeated load is harmless, but readers can see a load while it is being written.
+    """
+
+    def __init__(self, spark: SparkSession, name: str, provider: str, schema: StructType, key: str):
+        self.spark = spark
+        self.name = name
+        self.provider = provider
+        self.schema = schema
+        self.key = key
+
+    def create(self) -> None:
+        """Create the table unless it exists. Its namespace must exist."""
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({self.schema.toDDL()}) "
+            f"USING {self.provider} PARTITIONED BY ({self.key})",
+            args={"name": self.name},
+        )
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self.spark.table(self.name).select(*self.schema.names)
+
+    def upsert(self, rows: DataFrame, keys: Sequence[str], load: LoadId | None = None) -> None:
+        """Let each row replace the stored row with its key. The load needs no record here."""
+        if list(keys) != [self.key]:
+            raise ValueError(f"{self.name} is keyed by {self.key}, not by {', '.join(keys)}")
+        rows.select(*self.spark.table(self.name).columns).write.insertInto(self.name)
