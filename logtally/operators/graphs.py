@@ -13,8 +13,9 @@ from logtally.functions.numbers import floor_div
 from logtally.operators.joins import lookup_join, with_group_value
 from logtally.storage.scratch import Materialized, materialize
 
+LINKS_PER_SHARD = 100_000
+
 _HUB = -1
-_LINKS_PER_SHARD = 100_000
 _STEPS_PER_WRITE = 5
 _LEVELS_PER_MERGE = 16
 
@@ -32,7 +33,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
         nodes.join(out, "node", "left").withColumns(
             {
                 "id": F.monotonically_increasing_id(),
-                "shards": floor_div(F.zeroifnull("out_degree"), _LINKS_PER_SHARD) + 1,
+                "shards": floor_div(F.zeroifnull("out_degree"), LINKS_PER_SHARD) + 1,
             }
         )
     )
@@ -69,7 +70,7 @@ def _rank_links(numbered: Materialized, edges: DataFrame) -> DataFrame:
     )
     real = lookup_join(edges, numbered.narrowed(sources), ["source"])
     real = lookup_join(real, numbered.narrowed(targets), ["target"])
-    hub_shards = numbered.count // _LINKS_PER_SHARD + 1
+    hub_shards = numbered.count // LINKS_PER_SHARD + 1
     even = targets.withColumns(
         {"id": F.lit(_HUB), "shards": F.lit(hub_shards), "share": F.lit(1 / max(numbered.count, 1))}
     )

@@ -44,6 +44,7 @@ def stream_logs(
     spark: SparkSession, folder: str, domain: LogDomain, max_batch_bytes: int | None = None
 ) -> DataFrame:
     """The same rows as a stream. Spark remembers files by name, so names must not be used again."""
+    Folder(spark, folder).create()
     reader = file_stream(spark, as_text(domain.schema), max_batch_bytes).options(**_OPTIONS)
     return _typed_rows(reader.csv(folder), folder, domain)
 

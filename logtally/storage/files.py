@@ -34,6 +34,10 @@ class Folder:
         """Whether the named entry, or else the folder itself, exists."""
         return self._fs.exists(self._entry(name))
 
+    def create(self) -> None:
+        """Make the folder unless it exists."""
+        self._fs.mkdirs(self._path)
+
     def subfolders(self, name: str = "") -> list[str]:
         """The names of the folders directly inside the named entry."""
         if not self.exists(name):

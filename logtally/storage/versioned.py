@@ -53,9 +53,9 @@ class Version:
 
 
 def day_of(folder: str) -> Day:
-    """The day that a folder of a partitioned table holds."""
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else date.fromisoformat(value)
+    """The day that a folder holds; there is none in a table without partitions."""
+    value = folder.partition("/")[2].partition("=")[2]
+    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> set[Day]:
@@ -158,7 +158,7 @@ class VersionedTable:
                 small_files[day_of(folder)] += files
         merged = [folder for folder in small_folders if small_files[day_of(folder)] > 1]
         if merged:
-            self._change(base, self.read_folders(merged), merged)
+            self._change(base, self.read_folders(merged).hint("rebalance"), merged)
 
     def days_added_by(self, load: LoadId) -> set[Day]:
         """The days that a load wrote to, also if that was before a restart."""
