@@ -17,6 +17,11 @@ def sha256_hex(value: Column | str) -> Column:
     return F.sha2(value, 256)
 
 
+def sha256_bytes(value: Column | str) -> Column:
+    """The same hash in half the room, for state that no person reads."""
+    return F.unhex(sha256_hex(value))
+
+
 def hmac_sha256_hex(secret: bytes, message: Column) -> Column:
     """HMAC-SHA-256 as 64 lower-case hex digits.
 
@@ -53,4 +58,4 @@ def row_fingerprint(schema: StructType) -> Column:
         else F.col(field.name)
         for field in schema
     ]
-    return F.unhex(sha256_hex(F.to_json(F.struct(*values))))
+    return sha256_bytes(F.to_json(F.struct(*values)))

@@ -43,6 +43,11 @@ def shifted(at: Column | str, span: timedelta, times: Column | int = 1) -> Colum
     return F.timestamp_micros(F.unix_micros(at) + F.lit(micros(span)).cast("long") * times)
 
 
+def day_start(day: int) -> Column:
+    """Midnight UTC on the day that lies so many days after 1970-01-01."""
+    return F.timestamp_micros(F.lit(day * micros(DAY)))
+
+
 def utc_date(at: Column | str) -> Column:
     """The UTC day of an instant."""
     return F.date_from_unix_date(slot_number(at, DAY).cast("int"))

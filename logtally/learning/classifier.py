@@ -35,7 +35,7 @@ def train_classifier(
         stages = [SQLTransformer(statement=f"SELECT *, DOUBLE({share}) AS share FROM __THIS__")]
     else:
         penalty = prior_weight / training.count
-        stages = [*featurizers, LogisticRegression(labelCol="target", regParam=penalty, tol=1e-4)]
+        stages = [*featurizers, LogisticRegression(labelCol="target", regParam=penalty, maxIter=30)]
     Pipeline(stages=stages).fit(training.rows).save(path)
 
 

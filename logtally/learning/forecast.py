@@ -13,7 +13,7 @@ HISTORY_DAYS = 21
 HORIZON_DAYS = 7
 
 # How much the hours before and after count in the typical volume of an hour of the day.
-_NEIGHBOUR_WEIGHTS = {-2: 1, -1: 2, 0: 3, 1: 2, 2: 1}
+_NEIGHBOUR_WEIGHTS = {-1: 1, 0: 2, 1: 1}
 
 
 def forecast_volume(
@@ -25,7 +25,7 @@ def forecast_volume(
     """`forecast_rows` for each log and hour from `start` on, beside the `actual_rows`.
 
     The forecast is the typical volume of the hour of the day times a factor for the day of the
-    week. Both are medians, so an outage or a flood in the history does not return in the forecast.
+    week. Both come from quantiles, so an outage or a flood in the history is not forecast again.
     Only the hourly counts touch the logs; all later steps work on one row per hour.
     """
     if start.timestamp() % HOUR.total_seconds():
@@ -59,11 +59,14 @@ def _hourly_counts(events: DataFrame, first: datetime, days: int) -> DataFrame:
 
 
 def _daily_shape(history: DataFrame) -> DataFrame:
+    """Each hour's trimean, which resists outliers like a median but is smoother on small counts."""
+    quartiles = F.percentile("actual_rows", [0.25, 0.5, 0.75], F.col("weight"))
+    trimean = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
     weights = F.create_map(*[F.lit(part) for pair in _NEIGHBOUR_WEIGHTS.items() for part in pair])
     return (
         history.select("*", F.explode(weights).alias("offset", "weight"))
         .groupBy("log_domain", F.pmod(F.col("hour") + F.col("offset"), F.lit(24)).alias("hour"))
-        .agg(F.percentile("actual_rows", 0.5, F.col("weight")).alias("typical_rows"))
+        .agg(trimean.alias("typical_rows"))
     )
 
 

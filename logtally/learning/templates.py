@@ -9,6 +9,7 @@ this is counting, so no two paths are ever compared and the depth of a path does
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from logtally.functions.hashing import sha256_bytes
 from logtally.functions.status import is_served
 from logtally.functions.text import matches_whole
 from logtally.functions.uris import REDACTED, page_of, query_of, redacted
@@ -45,12 +46,13 @@ def uri_templates(logs: DataFrame) -> DataFrame:
 
 def metrics_by_template(logs: DataFrame) -> DataFrame:
     """The request audit per learnt template. Requests without a URI form the null template."""
-    templates = uri_templates(logs)
-    return (
-        lookup_join(logs, templates, ["uri"], "left")
-        .groupBy(*templates.drop("uri").columns)
-        .agg(F.count_distinct("uri").alias("distinct_uris"), *audit_metrics("client_ip"))
+    uris = materialize(uri_templates(logs))
+    descriptions = uris.rows.groupBy(*uris.rows.drop("uri").columns).agg(
+        F.count("*").alias("distinct_uris")
     )
+    keyed = lookup_join(logs, uris.narrowed(uris.rows.select("uri", "template")), ["uri"], "left")
+    audit = keyed.groupBy("template").agg(*audit_metrics("client_ip"))
+    return descriptions.join(audit, "template", "right").fillna({"distinct_uris": 0})
 
 
 def _kind(segment: Column) -> Column:
@@ -93,7 +95,7 @@ def _segments_in_families(paths: DataFrame) -> DataFrame:
 
 def _path_templates(paths: DataFrame) -> DataFrame:
     """Each `path` with its `path_template` and the positions of its `variable_segments`."""
-    paths = paths.withColumn("path_id", F.unhex(F.sha2("path", 256)))
+    paths = paths.withColumn("path_id", sha256_bytes("path"))
     segments = materialize(_segments_in_families(paths)).rows
     kind = F.col("kind")
     needed = (

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.numbers import floor_div
-from logtally.operators.joins import lookup_join, with_group_value
+from logtally.operators.joins import lookup_join, with_group_values
 from logtally.storage.scratch import Materialized, materialize
 
 LINKS_PER_SHARD = 100_000
@@ -126,9 +126,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     )
     links, moved = materialize(links.distinct()).rows, True
     while moved:
-        large = materialize(_large_star(links), moved=F.bool_or("moved"))
-        small = materialize(_small_star(large.rows), moved=F.bool_or("moved"))
-        links, moved = small.rows, large.observed["moved"] or small.observed["moved"]
+        relinked = materialize(_small_star(_large_star(links)), moved=F.bool_or("moved"))
+        links, moved = relinked.rows, relinked.observed["moved"]
     members = links.select(F.col("high").alias("node"), F.col("low").alias("component"))
     centres = links.select(F.col("low").alias("node"), F.col("low").alias("component")).distinct()
     return members.unionByName(centres)
@@ -136,19 +135,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Link every node's greater neighbours to the least node of its neighbourhood."""
-    both_ways = links.select("high", "low").union(links.select("low", "high")).toDF("node", "other")
-    seen = with_group_value(both_ways, "least", F.min, F.col("other"), ["node"], "other")
-    return seen.where(F.col("other") > F.col("node")).select(
-        F.col("other").alias("high"),
-        F.least("least", "node").alias("low"),
-        (F.col("least") < F.col("node")).alias("moved"),
+    least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
+    return lookup_join(links, least, ["low"], "left").select(
+        "high", F.coalesce("least", "low").alias("low"), F.col("least").isNotNull().alias("moved")
     )
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link every node and its smaller neighbours to the least of them."""
-    seen = with_group_value(links, "least", F.min, F.col("low"), ["high"], "low")
-    moved = F.col("low") != F.col("least")
-    high = F.when(moved, F.col("low")).otherwise(F.col("high"))
-    relinked = seen.select(high.alias("high"), F.col("least").alias("low"), moved.alias("moved"))
-    return relinked.groupBy("high", "low").agg(F.bool_or("moved").alias("moved"))
+    moves = F.col("low") != F.col("least")
+    high = F.when(moves, F.col("low")).otherwise(F.col("high"))
+    return (
+        with_group_values(links, ["high"], F.min("low").alias("least"))
+        .groupBy(high.alias("high"), F.col("least").alias("low"))
+        .agg(F.bool_or(moves | F.col("moved")).alias("moved"))
+    )

@@ -1,8 +1,6 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
-from collections.abc import Callable
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.storage.scratch import Materialized, materialize
@@ -42,26 +40,9 @@ def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) ->
     return salted.join(copied, [*on, "_salt"], how).drop("_salt")
 
 
-def with_group_value(
-    rows: DataFrame,
-    name: str,
-    aggregate: Callable[[Column], Column],
-    value: Column,
-    keys: list[str],
-    spread_by: str,
-) -> DataFrame:
-    """Add `aggregate(value)` of each row's group, as a window over the keys would.
+def with_group_values(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
+    """Add aggregates of each row's group, without the one task per group that a window needs.
 
-    A window needs the whole group in one task. Here a group is cut into shards by the column
-    `spread_by`, and only the shards' subtotals meet. So the aggregate must be one that also applies
-    to its own results, such as `sum`, `min` or `max`. The rows are read twice.
+    The rows are read twice, and their keys must not be null.
     """
-    shard = [*keys, "_shard"]
-    sharded = rows.withColumn("_shard", F.pmod(F.xxhash64(spread_by), F.lit(_SHARDS)))
-    subtotals = sharded.groupBy(*shard).agg(aggregate(value).alias(name))
-    totals = subtotals.select(
-        *[F.col(column).alias(f"_group_{column}") for column in shard],
-        aggregate(F.col(name)).over(Window.partitionBy(*keys)).alias(name),
-    )
-    same_shard = [F.col(column).eqNullSafe(F.col(f"_group_{column}")) for column in shard]
-    return sharded.join(totals, same_shard).select(*rows.columns, name)
+    return lookup_join(rows, rows.groupBy(*keys).agg(*aggregates), keys)

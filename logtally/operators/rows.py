@@ -14,6 +14,11 @@ def where_present(rows: DataFrame, *names: str) -> DataFrame:
     return rows.where(reduce(and_, [F.col(name).isNotNull() for name in names]))
 
 
+def has_rows(rows: DataFrame) -> bool:
+    """Whether there is any row. This stops at the first; `isEmpty` starts a task per partition."""
+    return bool(rows.select().take(1))
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a count of identical rows: repeat each row as often as `copies` says, at least once.
 

@@ -33,16 +33,22 @@ def with_max_before(
     at: str,
     ties: Sequence[Column | str] = (),
     slice_width: timedelta = HOUR,
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Add the greatest `value` among the rows of the same key that come before each row.
 
     Rows are ordered by `at`, then by `ties`. With a struct that starts with the time as its value,
     this gives the previous row; if only some rows have such a value, it is an as-of join.
+
+    The rows are computed a second time for the hand-over between slices, unless an `outline` stands
+    in for them: any cheaper frame with the same greatest value for every key and slice.
     """
-    sliced = rows.withColumns({"_slice": slot_number(at, slice_width), "_value": value})
+    added = {"_slice": slot_number(at, slice_width), "_value": value}
+    sliced = rows.withColumns(added)
+    outline = sliced if outline is None else outline.withColumns(added)
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(_START, -1)
     handed_over = (
-        sliced.groupBy(*keys, "_slice")
+        outline.groupBy(*keys, "_slice")
         .agg(F.max("_value").alias("_value"))
         .withColumn("_value", F.max("_value").over(earlier_slices))
         .where(F.col("_value").isNotNull())

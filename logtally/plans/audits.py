@@ -2,12 +2,11 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logtally.domains import ECOMMERCE, REQUEST
 from logtally.operators import metrics
-from logtally.operators.joins import with_group_value
 from logtally.operators.privacy import pseudonymize
 
 
@@ -36,7 +35,7 @@ def status_outcomes(logs: DataFrame) -> DataFrame:
     It shows how much traffic counts as neither success nor error.
     """
     counts = logs.groupBy("method", "status_code").agg(F.count("*").alias("accesses"))
-    counts = with_group_value(counts, "total", F.sum, F.col("accesses"), ["method"], "status_code")
-    share = (F.col("accesses") / F.col("total")).alias("method_share")
+    of_method = F.sum("accesses").over(Window.partitionBy("method"))
+    share = (F.col("accesses") / of_method).alias("method_share")
     flagged = metrics.flag_status(counts)
     return flagged.select("method", "status_code", "is_success", "is_error", "accesses", share)

@@ -2,14 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from logtally.domains import REQUEST
+from logtally.functions.hashing import sha256_bytes
 from logtally.functions.times import utc_date
 from logtally.operators.metrics import PARTIAL_TOTALS_DDL, audit_of_partials, partial_totals
-from logtally.operators.privacy import pseudonymize
 from logtally.schemas import DAILY_URI_METRICS
 from logtally.storage.versioned import LoadId, VersionedTable
 
-_PARTIALS = f"log_date DATE, uri STRING, client_ip_hash STRING, {PARTIAL_TOTALS_DDL}"
+_PARTIALS = f"log_date DATE, uri STRING, visitor BINARY, {PARTIAL_TOTALS_DDL}"
 
 
 class DailyUriMetrics:
@@ -25,10 +24,9 @@ class DailyUriMetrics:
 
     def load(self, logs: DataFrame, load: LoadId) -> None:
         """Add request logs. Repeating a load changes nothing, or finishes it if it was cut off."""
-        by_visitor = pseudonymize(logs, REQUEST).groupBy(
-            utc_date("request_ts").alias("log_date"), "uri", "client_ip_hash"
-        )
-        self.partials.append(by_visitor.agg(*partial_totals()), load)
+        by_visitor = logs.groupBy(utc_date("request_ts").alias("log_date"), "uri", "client_ip")
+        partials = by_visitor.agg(*partial_totals())
+        self.partials.append(partials.withColumn("visitor", sha256_bytes("client_ip")), load)
         days = self.partials.days_added_by(load)
-        restated = audit_of_partials(self.partials.read(days), ["log_date", "uri"], "client_ip_hash")
+        restated = audit_of_partials(self.partials.read(days), ["log_date", "uri"], "visitor")
         self.metrics.replace(restated, load, days)

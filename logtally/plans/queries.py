@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domains import ECOMMERCE, REQUEST, LogDomain
-from logtally.functions.times import utc_week
+from logtally.functions.times import day_start, utc_week
 from logtally.operators import metrics, privacy
 from logtally.plans import audits, history
 from logtally.plans.daily_metrics import DailyUriMetrics
@@ -152,8 +152,8 @@ def cumulative_uri_metrics(
     """Running totals per URI and week: the closed weeks as a backfill, then the newest on top."""
     logs = request_logs(spark, data_dir)
     totals = RunningUriTotals(spark, store or scratch_path(spark, "running"))
-    week = utc_week("landed_at")
-    is_newest = week == F.lit(logs.agg(F.max(week)).first()[0])
+    last_monday = logs.agg(F.unix_date(utc_week(F.max("landed_at")))).first()[0] or 0
+    is_newest = F.col("landed_at") >= day_start(last_monday)
     totals.load(logs.where(~is_newest), LoadId("archive", 1))
     totals.load(logs.where(is_newest), LoadId("archive", 2))
     return totals.read()

@@ -3,14 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logtally.domains import REQUEST
-from logtally.functions.times import utc_week
+from logtally.functions.hashing import sha256_bytes
+from logtally.functions.times import day_start, utc_week
 from logtally.operators import metrics
-from logtally.operators.privacy import pseudonymize
-from logtally.operators.rows import where_present
-from logtally.storage.versioned import LoadId, VersionedTable, day_of, distinct_days
+from logtally.operators.rows import has_rows, where_present
+from logtally.storage.versioned import LoadId, VersionedTable, day_of
 
-_VISITORS = "load_week DATE, uri STRING, client_ip_hash STRING"
+_VISITORS = "load_week DATE, uri STRING, visitor BINARY"
 _TOTALS = (
     f"load_week DATE, uri STRING, {metrics.PARTIAL_TOTALS_DDL}, unique_visitors BIGINT, "
     "new_visitors BIGINT"
@@ -35,15 +34,20 @@ class RunningUriTotals:
         if stored.has(load):
             return
         rows = where_present(logs, "uri").withColumn("load_week", utc_week("landed_at"))
-        weeks = distinct_days(rows, "load_week")
-        if any(week <= day_of(folder) for week in weeks for folder in stored.folders):
-            raise ValueError(f"the totals have already reached the week of {min(weeks)}")
+        if stored.folders:
+            closed_until = day_start(max(map(day_of, stored.folders)) + 7)
+            if has_rows(rows.where(F.col("landed_at") < closed_until)):
+                raise ValueError("the load has rows of a week that the totals have already reached")
 
-        pair = ["uri", "client_ip_hash"]
-        visits = pseudonymize(where_present(rows, "client_ip"), REQUEST)
-        sightings = visits.groupBy(*pair).agg(F.min("load_week").alias("load_week"))
-        self.visitors.append(sightings.join(self.visitors.read(), pair, "anti"), load)
-        self.totals.append(self._accumulated(rows, self.visitors.read(weeks)), load)
+        sightings = (
+            where_present(rows, "client_ip")
+            .groupBy("uri", "client_ip")
+            .agg(F.min("load_week").alias("load_week"))
+            .withColumn("visitor", sha256_bytes("client_ip"))
+        )
+        self.visitors.append(sightings.join(self.visitors.read(), ["uri", "visitor"], "anti"), load)
+        first_sightings = self.visitors.read(self.visitors.days_added_by(load))
+        self.totals.append(self._accumulated(rows, first_sightings), load)
 
     def read(self) -> DataFrame:
         """The running metrics per `load_week` and URI, with that week's `new_visitors`."""

@@ -1,6 +1,6 @@
 """A retention period for request logs: expired rows give way to summaries without addresses."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,7 +9,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 from logtally import schemas
 from logtally.functions.times import utc_date
 from logtally.operators.metrics import audit_metrics
-from logtally.storage.versioned import LoadId, VersionedTable, day_of
+from logtally.storage.versioned import LoadId, VersionedTable, day_number, day_of
 
 KEEP_DAYS = 14
 
@@ -40,8 +40,8 @@ class RetainedLog:
         Rows that land for a day which is already purged get summary rows of their own.
         """
         self._release_summarized()
-        first_kept = today - timedelta(days=keep_days)
-        expired = [folder for folder in self.detail.current().folders if day_of(folder) < first_kept]
+        folders, first_kept = self.detail.current().folders, day_number(today) - keep_days
+        expired = [folder for folder in folders if day_of(folder) < first_kept]
         if expired:
             by_day_and_uri = self.detail.read_folders(expired).groupBy("log_date", "uri")
             self.summaries.append(by_day_and_uri.agg(*audit_metrics("client_ip")), covers=expired)

@@ -7,7 +7,7 @@ from logtally.domains import REQUEST
 from logtally.functions.csv_fields import is_blank
 from logtally.functions.hashing import hex_number, row_fingerprint, sha256_hex
 from logtally.functions.numbers import floor_div
-from logtally.operators.joins import lookup_join, with_group_value
+from logtally.operators.joins import lookup_join, with_group_values
 from logtally.quality.deliveries import is_log_delivery
 from logtally.storage.scratch import materialize
 
@@ -29,16 +29,15 @@ def redelivered_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     with_rows = checksums.where(F.col("lines_with_text") > 1)
     logs = materialize(files.where(is_log_delivery()).join(with_rows, "file_id")).rows
     alike = ["log_domain", "line_count", "checksum"]
-    counted = with_group_value(logs, "alike", F.sum, F.lit(1), alike, "file_id")
+    counted = with_group_values(logs, alike, F.count("*").alias("alike"))
     suspects = materialize(counted.where(F.col("alike") > 1))
 
     digests = _content_digests(lookup_join(lines, suspects, ["file_id"], "semi"))
     digested = materialize(suspects.rows.join(digests, "file_id")).rows
-    arrival = F.struct("landed_at", "file_id")
-    copies = with_group_value(digested, "original", F.min, arrival, [*alike, "digest"], "file_id")
-    original = F.col("original.file_id")
-    return copies.where(F.col("file_id") != original).select(
-        "file_id", "log_domain", "object_key", original.alias("original_file_id"), "line_count"
+    original = F.min_by("file_id", F.struct("landed_at", "file_id")).alias("original_file_id")
+    copies = with_group_values(digested, [*alike, "digest"], original)
+    return copies.where(F.col("file_id") != F.col("original_file_id")).select(
+        "file_id", "log_domain", "object_key", "original_file_id", "line_count"
     )
 
 

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.domains import REQUEST
-from logtally.functions.numbers import sum_or_zero
-from logtally.functions.times import MINUTE
+from logtally.functions.times import MINUTE, slot_number
+from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize_in_place
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import with_trailing
@@ -22,22 +22,31 @@ def request_bursts(
 ) -> DataFrame:
     """The visitors with more than `limit` requests in some sliding window, and their worst moment.
 
-    A request's load is the number of the visitor's requests in the window that ends with it.
+    A request's load is the number of the visitor's requests in the window that ends with it. Such a
+    window overlaps two clock slots of its width, so only visitors with more than half the limit in
+    some slot can be over it. Everyone else is ruled out by a count, and never sorted.
     """
+    rows = where_present(logs, "client_ip", "request_ts").select("client_ip", "request_ts")
+    busy_visitors = (
+        rows.groupBy("client_ip", slot_number("request_ts", window))
+        .count()
+        .groupBy("client_ip")
+        .agg(F.max("count").alias("busiest_slot"))
+        .where(2 * F.col("busiest_slot") > limit)
+    )
     instants = (
-        where_present(logs, "client_ip", "request_ts")
+        lookup_join(rows, busy_visitors, ["client_ip"], "semi")
         .groupBy("client_ip", "request_ts")
         .agg(F.count("*").alias("requests"))
     )
     loads = with_trailing(
         instants, ["client_ip"], "request_ts", window, "right", load=(F.sum, "requests")
     )
-    is_over = F.col("load") > limit
-    highest_then_earliest = F.struct(-F.col("load"), "request_ts")
+    over_limit = F.when(F.col("load") > limit, F.col("requests"))
     visitors = loads.groupBy("client_ip").agg(
         F.max("load").alias("peak_load"),
-        F.min(F.when(is_over, highest_then_earliest))["request_ts"].alias("peak_at"),
-        sum_or_zero(F.when(is_over, F.col("requests"))).alias("requests_over_limit"),
+        F.min_by("request_ts", F.struct(-F.col("load"), "request_ts")).alias("peak_at"),
+        F.sum(over_limit).alias("requests_over_limit"),
         F.sum("requests").alias("total_requests"),
     )
     return pseudonymize_in_place(visitors.where(F.col("peak_load") > limit), REQUEST)

@@ -7,7 +7,7 @@ from logtally.domains import REQUEST
 from logtally.functions.status import is_not_found, is_success
 from logtally.functions.times import utc_date
 from logtally.operators.graphs import connected_components
-from logtally.operators.joins import lookup_join, with_group_value
+from logtally.operators.joins import lookup_join, with_group_values
 from logtally.operators.privacy import pseudonymize, pseudonymize_in_place
 from logtally.operators.rows import where_present
 from logtally.storage.scratch import materialize
@@ -75,8 +75,6 @@ def scanner_campaigns(
     least_prober = F.min(visitor).over(Window.partitionBy("uri"))
     links = probes.select(visitor.alias("source"), least_prober.alias("target"))
     members = connected_components(links).toDF("client_ip_hash", "campaign_id")
-    sized = with_group_value(
-        members, "campaign_size", F.sum, F.lit(1), ["campaign_id"], "client_ip_hash"
-    )
+    sized = with_group_values(members, ["campaign_id"], F.count("*").alias("campaign_size"))
     probe_counts = probes.groupBy(visitor).agg(F.count("*").alias("rare_probes"))
     return sized.join(probe_counts, "client_ip_hash")

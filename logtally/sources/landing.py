@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domains import LogDomain
+from logtally.operators.rows import has_rows
 from logtally.sources.csv_logs import is_log_file, scan_logs_by_file
 from logtally.sources.literals import literal_frame
 from logtally.storage.files import Folder, Journal
@@ -79,6 +80,7 @@ class LandingZone:
         self.archive_folder = Folder(spark, archive)
         self._manifests = Folder(spark, f"{ledger}/files")
         self._journal = Journal(spark, f"{ledger}/batches")
+        self._seen = 0
 
     def unfinished(self) -> Batch | None:
         """The batch that a stopped run left behind, if any."""
@@ -97,16 +99,17 @@ class LandingZone:
             stage=Stage.SKIPPED,
             file_count=len(files),
         )
-        if not files or self._rows_of(files).isEmpty():
+        if not (files and has_rows(self._rows_of(files))):
             return batch
         batch = replace(batch, manifest=f"{batch.number:06d}-{uuid4().hex}")
         self._with_archive_names(files, batch).write.parquet(self._manifest_path(batch))
         return self.record(batch, Stage.CLAIMED)
 
     def record(self, batch: Batch, stage: Stage, **notes: Any) -> Batch:
-        """Note durably how far the batch has come."""
+        """Note durably how far the batch has come. This fails if another run got in between."""
         batch = replace(batch, stage=stage, notes=batch.notes | notes)
-        self._journal.publish(self._journal.last_number() + 1, asdict(batch))
+        self._journal.publish(self._seen + 1, asdict(batch))
+        self._seen += 1
         return batch
 
     def files(self, batch: Batch) -> DataFrame:
@@ -123,7 +126,7 @@ class LandingZone:
 
     def archive(self, batch: Batch) -> Batch:
         """Move the batch's files, and no others, to the archive."""
-        self.move_to_archive(self.files(batch).repartition(self._tasks(batch)))
+        self.move_to_archive(self.files(batch))
         return self.record(batch, Stage.ARCHIVED)
 
     def move_to_archive(self, files: DataFrame) -> None:
@@ -145,21 +148,17 @@ class LandingZone:
                     found = filesystem.get_file_info(f"{raw}/{file['name']}")
                     if (found.size, found.mtime_ns) == (file["size"], file["modified_ns"]):
                         filesystem.move(found.path, target)
-                yield chunk
+            yield from ()
 
-        files.mapInArrow(move, files.schema).count()
+        files.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
 
     def _last_batch(self) -> Batch | None:
-        number = self._journal.last_number()
-        return Batch(**self._journal.read(number)) if number else None
+        self._seen = self._journal.last_number()
+        return Batch(**self._journal.read(self._seen)) if self._seen else None
 
     def _manifest_path(self, batch: Batch) -> str:
         return f"{self._manifests.uri}/{batch.manifest}"
 
-    @staticmethod
-    def _tasks(batch: Batch) -> int:
-        return math.ceil(batch.file_count / _FILES_PER_TASK)
-
     def _waiting(self) -> list[dict[str, Any]]:
         """One small record per waiting file, as Spark's own file index holds for any read."""
         filesystem, raw = self.raw.for_arrow()
@@ -194,7 +193,8 @@ class LandingZone:
                 ]
                 yield chunk.append_column("archive_name", pa.array(places, pa.string()))
 
-        listed = literal_frame(self.spark, files, _FILE).repartition(self._tasks(batch))
+        tasks = math.ceil(len(files) / _FILES_PER_TASK)
+        listed = literal_frame(self.spark, files, _FILE).coalesce(tasks)
         return listed.mapInArrow(place, _CLAIMED_FILE)
 
 

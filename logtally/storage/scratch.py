@@ -4,7 +4,6 @@ import atexit
 import tempfile
 from contextlib import suppress
 from dataclasses import dataclass, replace
-from functools import cache
 from typing import Any
 from uuid import uuid4
 
@@ -44,15 +43,15 @@ class _RunFolder(Folder):
             self._fs.delete(self._path, True)
 
 
-@cache
-def _run_folder(context_id: str, parent: str) -> str:
-    return _RunFolder(SparkSession.active(), parent).uri
+_run_folders: dict[str, _RunFolder] = {}
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A new path in the shared folder, valid until this process ends."""
-    run_folder = _run_folder(spark.sparkContext.applicationId, shared_folder(spark))
-    return f"{run_folder}/{purpose}-{uuid4().hex}"
+    parent = shared_folder(spark)
+    if parent not in _run_folders:
+        _run_folders[parent] = _RunFolder(spark, parent)
+    return f"{_run_folders[parent].uri}/{purpose}-{uuid4().hex}"
 
 
 @dataclass(frozen=True)

@@ -12,14 +12,17 @@ from datetime import date
 from typing import Any
 from uuid import uuid4
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.sources.literals import empty_frame
 from logtally.storage.files import Folder, Journal
 from logtally.storage.parquet import write_parquet
 
-Day = date | None
+# Days since 1970-01-01. A `date` would not do: junk times reach beyond its years 1 to 9999.
+Day = int | None
 
 SMALL_FILE_BYTES = 16 * 2**20
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -52,15 +55,20 @@ class Version:
         return [folder for folder in self.folders if days is None or day_of(folder) in days]
 
 
+def day_number(day: date | str) -> int:
+    """A date, or its ISO text, as a `Day`."""
+    return int(np.datetime64(day, "D").astype(int))
+
+
 def day_of(folder: str) -> Day:
     """The day that a folder holds; there is none in a table without partitions."""
     value = folder.partition("/")[2].partition("=")[2]
-    return None if value in ("", _NULL_PARTITION) else date.fromisoformat(value)
+    return None if value in ("", _NULL_PARTITION) else day_number(value)
 
 
 def distinct_days(rows: DataFrame, day: Column | str) -> set[Day]:
     """The days that occur in the rows. The calendar bounds their number, not the data's size."""
-    return {row[0] for row in rows.select(day).distinct().collect()}
+    return {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()}
 
 
 class VersionedTable:

@@ -5,18 +5,18 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.domains import REQUEST
 from logtally.functions.hashing import row_fingerprint
 from logtally.functions.times import utc_date
-from logtally.operators.privacy import pseudonymize_in_place
+from logtally.operators.privacy import pseudonymize
 from logtally.schemas import HASHED_REQUEST_DDL
-from logtally.storage.versioned import LoadId, VersionedTable
-from logtally.streaming.job import StreamJob, materialize_with_days
+from logtally.storage.versioned import LoadId, VersionedTable, distinct_days
+from logtally.streaming.job import StreamJob
 
 
 class DistinctRequestsStream(StreamJob):
     """Appends to `requests` the rows that differ from all earlier ones in some log field.
 
-    A copy can come any time later, so `dropDuplicates` would have to keep every request in its
-    state for good. The table is that memory already: copies share their day, and a batch is only
-    compared with the stored fingerprints of its own days.
+    A copy can come any time later, so the stream's own deduplication would have to keep every
+    request in its state for good. The table is that memory already: copies share their day, and a
+    batch is only compared with the stored fingerprints of its own days.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -25,13 +25,13 @@ class DistinctRequestsStream(StreamJob):
         self.requests = VersionedTable(spark, f"{folder}/requests", schema, "log_date")
 
     def plan(self, requests: DataFrame) -> DataFrame:
-        return pseudonymize_in_place(requests.select(*REQUEST.schema.names), REQUEST)
+        return requests.select(*REQUEST.schema.names, utc_date("request_ts").alias("log_date"))
 
     def apply(self, batch: DataFrame, load: LoadId) -> None:
-        added = {"fingerprint": row_fingerprint(batch.schema), "log_date": utc_date("request_ts")}
-        distinct, days = materialize_with_days(batch.distinct().withColumns(added))
-        seen = self.requests.read(days).select("fingerprint")
-        self.requests.append(distinct.rows.join(seen, "fingerprint", "anti"), load)
+        seen = self.requests.read(distinct_days(batch, "log_date")).select("fingerprint")
+        marked = batch.withColumn("fingerprint", row_fingerprint(REQUEST.schema))
+        unseen = marked.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "anti")
+        self.requests.append(pseudonymize(unseen, REQUEST), load)
 
     def read(self) -> DataFrame:
         return self.requests.read().drop("fingerprint", "log_date")

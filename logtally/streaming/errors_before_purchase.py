@@ -60,7 +60,7 @@ class ErrorsBeforePurchaseStream(StreamJob):
         )
         self.events.append(new.rows, load)
 
-        reach = [DAY * step for step in range(math.ceil(self.look_back / DAY) + 1)]
+        reach = range(math.ceil(self.look_back / DAY) + 1)
         purchase_days = {day + step for day in days for step in reach}
         error_days = {day - step for day in purchase_days for step in reach}
         nearby = lookup_join(
@@ -69,7 +69,7 @@ class ErrorsBeforePurchaseStream(StreamJob):
             ["ip_hash"],
             "semi",
         )
-        found = self._matched(nearby).where(F.col("log_date").isin(purchase_days))
+        found = self._matched(nearby).where(F.unix_date("log_date").isin(purchase_days))
         # More rows never undo a match, so an upsert is enough.
         self.matches.upsert(materialize(found).rows, ["ip_hash", "purchased_at"], load)
 

@@ -72,5 +72,5 @@ class StreamJob(ABC):
 
 def materialize_with_days(rows: DataFrame) -> tuple[Materialized, set[Day]]:
     """Compute a batch once, and note the values of its `log_date` on the way, null included."""
-    stored = materialize(rows, days=F.collect_set(F.struct("log_date")))
+    stored = materialize(rows, days=F.collect_set(F.struct(F.unix_date("log_date"))))
     return stored, {day for (day,) in stored.observed["days"]}

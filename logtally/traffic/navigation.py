@@ -7,7 +7,7 @@ from logtally.functions.status import is_error, is_served
 from logtally.functions.times import MINUTE, micros, micros_between
 from logtally.functions.uris import page_of
 from logtally.operators import graphs
-from logtally.operators.joins import with_group_value
+from logtally.operators.joins import with_group_values
 from logtally.operators.metrics import sums
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import with_max_before
@@ -56,7 +56,7 @@ def page_transitions(logs: DataFrame) -> DataFrame:
         .groupBy("from_page", "to_page")
         .agg(*sums("transitions", "failed_transitions"))
     ).rows
-    pairs = with_group_value(pairs, "total", F.sum, F.col("transitions"), ["from_page"], "to_page")
+    pairs = with_group_values(pairs, ["from_page"], F.sum("transitions").alias("total"))
     return pairs.withColumn("share", F.col("transitions") / F.col("total")).drop("total")
 
 

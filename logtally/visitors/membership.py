@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.hashing import sha256_hex
-from logtally.functions.times import HOUR, slot_number
+from logtally.functions.times import HOUR, slot_number, slot_start
 from logtally.operators import metrics
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import join_runs, runs_within_slices, with_max_before
@@ -37,25 +37,24 @@ def request_audit_by_tier(requests: DataFrame, shop: DataFrame) -> DataFrame:
     This as-of join puts both logs on one timeline and carries the tier forward, so no request is
     ever paired with more than one shop row. Requests without a known tier form the null group.
     """
-    at = F.col("request_ts").alias("at")
-    totals = metrics.partial_totals()
-    can_be_placed = F.col("client_ip").isNotNull() & F.col("request_ts").isNotNull()
-    placed = requests.where(can_be_placed).groupBy("client_ip", at).agg(*totals)
-    unplaced = requests.where(~can_be_placed).groupBy("client_ip").agg(*totals)
-
+    # A request without an address or a time goes before any sighting, and so finds none.
+    time = F.when(F.col("client_ip").isNotNull(), F.col("request_ts"))
+    requests = requests.withColumn("at", F.coalesce(time, F.timestamp_micros(F.lit(-(2**62)))))
+    instants = requests.groupBy("client_ip", "at").agg(*metrics.partial_totals())
+    hours = requests.select("client_ip", slot_start("at", HOUR).alias("at")).distinct()
     sightings = _tier_sightings(shop).select(
         F.col("ip").alias("client_ip"), "at", F.struct("at", "state").alias("sighting")
     )
     timeline = with_max_before(
-        placed.unionByName(sightings, allowMissingColumns=True),
+        instants.unionByName(sightings, allowMissingColumns=True),
         name="last_sighting",
         value=F.col("sighting"),
         keys=["client_ip"],
         at="at",
         ties=[F.col("total_accesses").asc_nulls_first()],
+        slice_width=HOUR,
+        outline=hours.unionByName(sightings, allowMissingColumns=True),
     )
-    tiered = where_present(timeline, "total_accesses").select(
-        F.col("last_sighting.state").alias("membership"), *unplaced.columns
-    )
-    partials = tiered.unionByName(unplaced, allowMissingColumns=True)
-    return metrics.audit_of_partials(partials, ["membership"], "client_ip")
+    tier = F.col("last_sighting.state")
+    tiered = where_present(timeline, "total_accesses").withColumn("membership", tier)
+    return metrics.audit_of_partials(tiered, ["membership"], "client_ip")

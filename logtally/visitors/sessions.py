@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from logtally.domains import REQUEST
 from logtally.functions.times import MINUTE, slot_number
 from logtally.operators import metrics
+from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize_in_place
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import with_chain_start
@@ -18,9 +19,10 @@ SESSION_GAP = 30 * MINUTE
 def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, which ends when the visitor pauses for longer than `gap`.
 
-    Requests in one slot of that width always share a session. So sessions are found among the
-    slots' first and last times, and the requests themselves are only joined and aggregated, never
-    sorted per visitor. A gateway whose one session lasts for weeks is spread like all the others.
+    Requests in one slot of that width always share a session, so sessions are found among the
+    slots' first and last times and named after their first slot. Only the slots that continue a
+    session need looking up. The requests themselves are never sorted per visitor, so a gateway
+    whose one session lasts for weeks is spread like everyone else.
     """
     slot = ["client_ip", "slot"]
     rows = where_present(logs, "client_ip", "request_ts")
@@ -29,20 +31,16 @@ def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
     slots = with_chain_start(
         rows.groupBy(*slot).agg(*span), "session_start", ["client_ip"], "first_ts", "last_ts", gap
     )
-    in_slots = rows.groupBy(*slot, "uri").agg(
-        *span, F.count("*").alias("requests"), metrics.error_count()
+    continued = slots.where(F.col("session_start") < F.col("first_ts")).select(
+        *slot, slot_number("session_start", gap).alias("first_slot")
     )
-    session = ["client_ip", "session_start"]
     pages = (
-        in_slots.join(slots.select(*slot, "session_start"), slot)
-        .groupBy(*session, "uri")
-        .agg(
-            F.min("first_ts").alias("first_ts"),
-            F.max("last_ts").alias("last_ts"),
-            *metrics.sums("requests", "error_count"),
-        )
+        lookup_join(rows, continued, slot, "left")
+        .groupBy("client_ip", F.coalesce("first_slot", "slot").alias("session"), "uri")
+        .agg(*span, F.count("*").alias("requests"), metrics.error_count())
     )
-    sessions = pages.groupBy(*session).agg(
+    sessions = pages.groupBy("client_ip", "session").agg(
+        F.min("first_ts").alias("session_start"),
         F.max("last_ts").alias("session_end"),
         F.sum("requests").alias("requests"),
         F.count("uri").alias("distinct_uris"),
@@ -50,4 +48,4 @@ def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
         F.min(F.struct("first_ts", "uri"))["uri"].alias("entry_uri"),
         F.max(F.struct("last_ts", "uri"))["uri"].alias("exit_uri"),
     )
-    return pseudonymize_in_place(sessions, REQUEST)
+    return pseudonymize_in_place(sessions.drop("session"), REQUEST)

@@ -47,6 +47,7 @@ _STARTS = [
     datetime(2025, 4, 27, tzinfo=UTC),
     datetime(1969, 12, 31, 23, tzinfo=UTC),
 ]
+_ENDS_OF_TIME = [datetime(1, 1, 1, 12, tzinfo=UTC), datetime(9999, 12, 31, 12, tzinfo=UTC)]
 
 _CSV_TIMES = [
     *["2025-04-01 00:00:00", "2025-04-01T23:59:59.999Z", "2025-04-02 01:00:00.5-03:00"] * 3,
@@ -130,6 +131,7 @@ def _requests(draw: random.Random) -> list[dict]:
         } | fixed
 
     rows = [request(None, draw.choice(ADDRESSES)) for _ in range(40)]
+    rows += [request(at, HOT_ADDRESS, uri="/", status_code=500) for at in _ENDS_OF_TIME]
     for _ in range(70):
         address = HOT_ADDRESS if draw.random() < 1 / 3 else draw.choice(ADDRESSES)
         rows += [request(at, address) for at in _timeline(draw, draw.randrange(1, 40))]
@@ -164,7 +166,7 @@ def _accesses(draw: random.Random) -> list[dict]:
     for _ in range(60):
         address = HOT_ADDRESS if draw.random() < 1 / 3 else draw.choice(ADDRESSES)
         usual_tier = draw.choice(TIERS)
-        for at in [*_timeline(draw, draw.randrange(1, 30)), None]:
+        for at in [*_timeline(draw, draw.randrange(1, 30)), draw.choice([None, *_ENDS_OF_TIME])]:
             rows.append(
                 {
                     "accessed_date": at,
@@ -190,7 +192,8 @@ def _delivered(draw: random.Random, rows: list[dict], time: str) -> list[dict]:
     """The rows with their deliveries. Some come twice in a file, and some again in another."""
 
     def with_delivery(row: dict) -> dict:
-        hour = max(row[time] or _STARTS[1], _STARTS[0]).replace(minute=0, second=0, microsecond=0)
+        logged_at = row[time] if row[time] and row[time].year == 2025 else _STARTS[1]
+        hour = logged_at.replace(minute=0, second=0, microsecond=0)
         name = f"{hour:%d-%H}-{draw.choice('abé')}.csv"
         return row | {"source_file": name, "landed_at": hour + draw.choice(_DELAYS)}
 

@@ -16,6 +16,7 @@ from logtally.plans.settings import JobSettings, load_settings
 from logtally.sources.inventory import FileInventory
 from logtally.sources.landing import ingest_once
 from logtally.storage.catalog import CatalogTable
+from logtally.storage.files import ConcurrentWriteError
 from tests.builders import at, bag, land, rows_of
 
 FIRST, SECOND = at(days=1), at(days=2)
@@ -175,6 +176,21 @@ def test_a_second_batch_cannot_be_claimed_while_one_is_open(spark, settings):
         AuditJob(spark, settings).zone.claim(SECOND)
 
 
+def test_of_two_runs_that_claim_at_once_only_one_gets_a_batch(spark, settings):
+    land(settings.raw, "a.csv", hit("/a"))
+    slow, fast = AuditJob(spark, settings).zone, AuditJob(spark, settings).zone
+    record = slow.record
+
+    def record_after_the_other_run(*args):
+        fast.claim(FIRST)
+        return record(*args)
+
+    with mock.patch.object(slow, "record", record_after_the_other_run):
+        with pytest.raises(ConcurrentWriteError):
+            slow.claim(SECOND)
+    assert fast.unfinished().run_time == FIRST
+
+
 def test_a_file_that_lands_during_a_run_waits_and_the_inventory_says_so(spark, settings, tmp_path):
     land(settings.raw, "a.csv", hit("/a"), "junk")
     land(settings.raw, "header-only.csv")

@@ -11,7 +11,7 @@ from logtally.plans.metrics_store import MetricsStore
 from logtally.plans.request_store import RequestStore
 from logtally.plans.running_totals import RunningUriTotals
 from logtally.sources.landing import LandingZone
-from logtally.storage.versioned import LoadId
+from logtally.storage.versioned import LoadId, day_number
 from tests.builders import MONDAY, at, bag, land, request, request_log, rows_of
 
 MON, TUE, NEXT_MON = MONDAY.date(), at(days=1).date(), at(days=7).date()
@@ -34,7 +34,7 @@ def test_the_same_batch_under_a_new_name_gives_the_same_metrics_table(spark, tmp
 def test_a_late_load_restates_only_its_days_and_counts_a_known_visitor_once(spark, tmp_path):
     daily = DailyUriMetrics(spark, str(tmp_path))
     daily.load(request_log(spark, request(), request(request_ts=at(days=1))), LoadId("first"))
-    tuesday = daily.metrics.current().folders_of({TUE})
+    tuesday = daily.metrics.current().folders_of({day_number(TUE)})
     late = request_log(spark, request(response_size_bytes=400), request(client_ip="10.0.0.2"))
     fails_once(daily.metrics, "replace", lambda: daily.load(late, LoadId("late")))
     for _ in range(2):
@@ -43,7 +43,7 @@ def test_a_late_load_restates_only_its_days_and_counts_a_known_visitor_once(spar
     assert rows_of(daily.metrics.read()) == bag(
         (MON, "/", 3, 2, 200.0, 3, 0), (TUE, "/", 1, 1, 100.0, 1, 0)
     )
-    assert daily.metrics.current().folders_of({TUE}) == tuesday
+    assert daily.metrics.current().folders_of({day_number(TUE)}) == tuesday
     assert daily.metrics.current().number == 2
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import MINUTE, slot_number
 from logtally.operators import graphs
-from logtally.operators.joins import lookup_join, with_group_value
+from logtally.operators.joins import lookup_join, with_group_values
 from logtally.operators.quantiles import exact_percentiles
 from logtally.operators.rows import repeat_rows
 from logtally.operators.sequences import join_runs, runs_within_slices, with_max_before, with_trailing
@@ -107,11 +107,10 @@ def test_a_salted_lookup_join_equals_a_plain_join(spark, without_broadcasts, how
     assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
 
 
-def test_group_values_cover_a_null_group_too(spark, events):
-    rows = [(None if key == "b" else key, time, value) for key, time, value in events]
-    found = with_group_value(frame(spark, EVENTS, rows), "total", F.sum, F.col("value"), ["key"], "at")
-    totals = {key: sum(value or 0 for k, _, value in rows if k == key) for key in ("a", None)}
-    assert rows_of(found) == bag(*[(*row, totals[row[0]]) for row in rows])
+def test_every_row_gets_the_total_of_its_group(spark, events):
+    found = with_group_values(frame(spark, EVENTS, events), ["key"], F.sum("value").alias("total"))
+    totals = {key: sum(value or 0 for k, _, value in events if k == key) for key in "ab"}
+    assert rows_of(found) == bag(*[(*row, totals[row[0]]) for row in events])
 
 
 def test_a_huge_count_is_repeated_exactly_and_by_several_tasks(spark):

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from logtally.functions.times import HOUR, MINUTE, slot_number
-from logtally.operators.joins import lookup_join, with_group_value
+from logtally.operators.joins import lookup_join, with_group_values
 from logtally.operators.sequences import join_runs, runs_within_slices, with_max_before, with_trailing
 from logtally.reports import all_reports
 
@@ -61,7 +61,7 @@ def fixed_partitions(spark, without_broadcasts):
 
 OPERATORS = {
     "lookup_join": lambda rows: lookup_join(rows.select("key"), rows.select("key").distinct(), ["key"]),
-    "with_group_value": lambda rows: with_group_value(rows, "n", F.sum, F.lit(1), ["key"], "at"),
+    "with_group_values": lambda rows: with_group_values(rows, ["key"], F.count("*").alias("n")),
     "with_max_before": lambda rows: with_max_before(rows, "before", F.col("at"), ["key"], "at"),
     "with_trailing": lambda rows: with_trailing(rows, ["key"], "at", MINUTE, "both", n=(F.sum, "weight")),
     "runs": lambda rows: join_runs(runs_within_slices(rows, "key", "hour"), "key"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from logtally.storage.files import ConcurrentWriteError, Folder, Journal
 from logtally.storage.parquet import write_parquet
 from logtally.storage.scratch import materialize, scratch_path, shared_folder
-from logtally.storage.versioned import LoadId, VersionedTable
+from logtally.storage.versioned import LoadId, VersionedTable, day_number
 from tests.builders import bag, frame, rows_of
 
 SCHEMA = "day DATE, key STRING, value BIGINT"
@@ -36,18 +36,18 @@ def test_a_repeated_or_older_load_is_ignored(table, rows):
 
 def test_an_upsert_replaces_by_key_null_included_and_rewrites_only_its_days(table, rows):
     table.append(rows((MON, "a", 1), (TUE, "b", 1), (TUE, None, 1), (None, "c", 1)))
-    monday = table.current().folders_of({MON})
+    monday = table.current().folders_of({day_number(MON)})
     table.upsert(rows((TUE, None, 2), (TUE, "d", 2), (None, "c", None)), ["day", "key"])
 
     assert rows_of(table.read()) == bag(
         (MON, "a", 1), (TUE, "b", 1), (TUE, None, 2), (TUE, "d", 2), (None, "c", None)
     )
-    assert table.current().folders_of({MON}) == monday
+    assert table.current().folders_of({day_number(MON)}) == monday
 
 
 def test_replacing_days_can_leave_one_empty(table, rows):
     table.append(rows((MON, "a", 1), (TUE, "b", 1), (None, "c", 1)))
-    table.replace(rows((TUE, "d", 2)), days={TUE, None})
+    table.replace(rows((TUE, "d", 2)), days={day_number(TUE), None})
     assert rows_of(table.read()) == bag((MON, "a", 1), (TUE, "d", 2))
 
 
@@ -94,7 +94,7 @@ def test_a_table_without_partitions_can_be_compacted_and_opened_by_path(spark, t
 def test_the_days_of_a_load_are_known_after_later_loads(table, rows):
     table.append(rows((MON, "a", 1), (None, "a", 1)), LoadId("first"))
     table.append(rows((TUE, "a", 1)), LoadId("second"))
-    assert table.days_added_by(LoadId("first")) == {MON, None}
+    assert table.days_added_by(LoadId("first")) == {day_number(MON), None}
 
 
 def test_a_journal_finds_its_end_and_refuses_a_number_that_is_taken(spark, tmp_path):
