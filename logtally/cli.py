@@ -1,6 +1,6 @@
 """Audit, privacy and traffic jobs for web request logs and shop access logs.
 
-An argument like @FILE is replaced by the lines of that file, which keeps secrets off the command line.
+An argument @FILE stands for the lines of that file, which keeps secrets off the command line.
 """
 
 import argparse
@@ -15,7 +15,7 @@ from logtally.domains import DOMAINS, ECOMMERCE, REQUEST, LogDomain
 from logtally.plans.jobs import run_audits
 from logtally.plans.settings import load_settings
 from logtally.reports import all_reports
-from logtally.session import build_session
+from logtally.session import STREAM_SETTINGS, build_session
 from logtally.sources.csv_logs import stream_logs
 from logtally.sources.tables import TABLES, stream_table
 from logtally.storage.versioned import VersionedTable
@@ -59,7 +59,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("logtally").setLevel(logging.INFO)
-    args.run(spark or build_session(), args)
+    args.run(spark or build_session(STREAM_SETTINGS), args)
 
 
 def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -142,7 +142,9 @@ def _add_reports(commands) -> None:
     for name, report in all_reports().items():
         parameters = list(inspect.signature(report).parameters.values())[2:]
         options = [parameter.name for parameter in parameters]
-        command = _add_command(commands, name, report.__doc__, _report, report=report, options=options)
+        command = _add_command(
+            commands, name, report.__doc__, _report, report=report, options=options
+        )
         command.add_argument("--data", required=True, help="folder with the <table>.parquet inputs")
         for parameter in parameters:
             parse = _PARSERS.get(parameter.annotation, str)

@@ -26,7 +26,6 @@ DIALECT = {
     "maxColumns": "131072",
 }
 
-_INTEGER = r"[+-]?[0-9]++"
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
@@ -44,7 +43,9 @@ def typed_value(text: Column, data_type: DataType) -> Column:
         case StringType():
             return text
         case IntegerType():
-            valid = F.when(matches_whole(text, _INTEGER), text)
+            # The cast is strict except that it trims, and looking at both ends beats a pattern.
+            ends = [F.substring(text, position, 1).between("+", "9") for position in (1, -1)]
+            valid = F.when(ends[0] & ends[1], text)
         case DoubleType():
             valid = F.when(matches_whole(text, _DECIMAL), text)
         case TimestampType():

@@ -57,7 +57,10 @@ def score_days(days: DataFrame, model: DataFrame) -> DataFrame:
     surprises = {name: _surprise_table(histograms[name])[_bin(name)] for name in MEASURES}
     score = sum(surprises.values())
     strongest = F.greatest(
-        *[F.struct(value.alias("by"), F.lit(name).alias("name")) for name, value in surprises.items()]
+        *[
+            F.struct(value.alias("by"), F.lit(name).alias("name"))
+            for name, value in surprises.items()
+        ]
     )
     return days.withColumns(
         {"anomaly_score": F.round(score, 2), "main_reason": F.when(score > 0, strongest["name"])}

@@ -51,7 +51,7 @@ def agreed_labels(verdicts: DataFrame) -> DataFrame:
 
 
 def classify_visitors(logs: DataFrame, verdicts: DataFrame, model_path: str) -> DataFrame:
-    """Train on the labelled visitors that are not `held_out`, save the model, and score everyone."""
+    """Train on the labelled visitors not `held_out`, save the model, and score everyone."""
     features = visitor_features(logs)
     visitors = materialize(
         features.join(agreed_labels(verdicts), "client_ip_hash", "left").withColumn(

@@ -14,7 +14,7 @@ HELD_OUT_SHARE = 0.25
 
 
 def is_held_out(visitor_hash: str) -> Column:
-    """Whether a visitor is kept out of training. The hash decides, so all their rows go together."""
+    """Whether a visitor is kept out of training. The hash decides, for all their rows alike."""
     return in_hash_share(visitor_hash, HELD_OUT_SHARE)
 
 

@@ -31,7 +31,9 @@ def forecast_volume(
     if start.timestamp() % HOUR.total_seconds():
         raise ValueError("the forecast must start on a full hour of UTC")
     hours = _hourly_counts(events, start - history_days * DAY, history_days + horizon_days)
-    hours = hours.withColumns({"hour": utc_hour("hour_start"), "weekday": utc_weekday("hour_start")})
+    hours = hours.withColumns(
+        {"hour": utc_hour("hour_start"), "weekday": utc_weekday("hour_start")}
+    )
     is_past = F.col("hour_start") < F.lit(start)
     history = hours.where(is_past)
     forecast = F.col("typical_rows") * F.coalesce("weekday_factor", F.lit(1.0))

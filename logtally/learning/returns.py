@@ -49,7 +49,9 @@ def predict_held_out_returns(shop: DataFrame, model_path: str) -> DataFrame:
     """
     purchases = where_present(purchase_features(shop), "was_returned")
     featurizers = [
-        FeatureHasher(inputCols=list(_CATEGORIES), outputCol="hashed", numFeatures=_HASHED_DIMENSIONS),
+        FeatureHasher(
+            inputCols=list(_CATEGORIES), outputCol="hashed", numFeatures=_HASHED_DIMENSIONS
+        ),
         VectorAssembler(inputCols=[*_numeric_features(), "hashed"], outputCol="features"),
     ]
     held_out = is_held_out("ip_hash")

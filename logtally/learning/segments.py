@@ -37,7 +37,9 @@ def shopper_segments(shop: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     The habits are heavy-tailed and in different units, so their logarithms are standardized first.
     """
     moments = {
-        name: F.struct(F.avg(F.log1p(name)).alias("mean"), F.stddev_pop(F.log1p(name)).alias("spread"))
+        name: F.struct(
+            F.avg(F.log1p(name)).alias("mean"), F.stddev_pop(F.log1p(name)).alias("spread")
+        )
         for name in _HABITS
     }
     habits = materialize(shopping_habits(shop), **moments)
@@ -48,7 +50,9 @@ def shopper_segments(shop: DataFrame, segments: int = SEGMENTS) -> DataFrame:
         mean, spread = habits.observed[name]
         return (F.log1p(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
 
-    points = habits.rows.withColumn("features", array_to_vector(F.array(*map(standardized, _HABITS))))
+    points = habits.rows.withColumn(
+        "features", array_to_vector(F.array(*map(standardized, _HABITS)))
+    )
     model = KMeans(k=segments, seed=_SEED, initSteps=3, tol=1e-2).fit(points)
     spending = [centre[-1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)

@@ -34,8 +34,8 @@ def uri_templates(logs: DataFrame) -> DataFrame:
     uris = where_present(logs, "uri").groupBy("uri").agg(served).withColumn("path", page_of("uri"))
     uris = materialize(uris).rows
     paths = uris.groupBy("path").agg(F.bool_or("served").alias("served"))
-    both = lookup_join(uris, _path_templates(paths), ["path"]).join(_query_templates(uris), "uri", "left")
-    return both.select(
+    with_path = lookup_join(uris, _path_templates(paths), ["path"])
+    return with_path.join(_query_templates(uris), "uri", "left").select(
         "uri",
         F.concat_ws("?", "path_template", "query_template").alias("template"),
         "path_template",
@@ -81,7 +81,8 @@ def _segments_in_families(paths: DataFrame) -> DataFrame:
         .select(*_PLACE, F.col("segment").alias("anchor"))
     )
     of_path = Window.partitionBy("path_id")
-    outline = F.bit_xor(F.xxhash64("position", "kind", F.col("segment") == "", "anchor")).over(of_path)
+    segment_outline = F.xxhash64("position", "kind", F.col("segment") == "", "anchor")
+    outline = F.bit_xor(segment_outline).over(of_path)
     may_be_fixed_page = F.col("served") & (F.count("anchor").over(of_path) == 0)
     return lookup_join(segments, anchors, _PLACE, "left").select(
         "path_id",

@@ -6,7 +6,7 @@ and a lost executor costs one step. All of them expect hubs that touch a large s
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.numbers import floor_div
@@ -39,7 +39,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     )
     links = materialize(_rank_links(numbered, edges)).rows
 
-    def gathered(flows: DataFrame, amount) -> DataFrame:
+    def gathered(flows: DataFrame, amount: Column | str) -> DataFrame:
         receiver = [F.col("target").alias("id"), F.col("target_shards").alias("shards")]
         return flows.groupBy(*receiver).agg(F.sum(amount).alias("score"))
 
@@ -48,7 +48,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) ->
     each_shard = F.explode(F.sequence(F.lit(0), F.col("shards") - 1)).alias("shard")
     scores = gathered(links.where(from_hub), "share")
     for step in range(1, steps + 1):
-        scores = gathered(links.join(scores.select("id", "score", each_shard), ["id", "shard"]), flow)
+        senders = scores.select("id", "score", each_shard)
+        scores = gathered(links.join(senders, ["id", "shard"]), flow)
         if step % _STEPS_PER_WRITE == 0:
             scores = materialize(scores).rows
     return numbered.rows.join(scores, "id").select(*nodes.columns, "score")

@@ -1 +1 @@
-"""The two audits, the jobs that run them on landed files, and the tables that keep their results."""
+"""The two audits, the jobs that run them on landed files, and the tables for their results."""

@@ -14,10 +14,12 @@ def request_audit(logs: DataFrame, at: datetime | None = None) -> DataFrame:
     """Accesses, distinct visitors, mean response size, successes and errors per URI.
 
     URIs are compared as written, query string included, and a missing URI is a group of its own.
-    Addresses are hashed before the first shuffle, so no raw address reaches an executor's disk.
+    Addresses are hashed before the first shuffle, so no raw address reaches an executor's disk. The
+    hashes are most of what is shuffled, and travel as bytes instead of hex digits.
     """
-    by_uri = pseudonymize(logs, REQUEST).groupBy(REQUEST.key)
-    return metrics.stamp_processed_at(by_uri.agg(*metrics.audit_metrics(REQUEST.address_hash)), at)
+    visits = pseudonymize(logs, REQUEST).withColumn("visitor", F.unhex(REQUEST.address_hash))
+    by_uri = visits.groupBy(REQUEST.key).agg(*metrics.audit_metrics("visitor"))
+    return metrics.stamp_processed_at(by_uri, at)
 
 
 def ecommerce_audit(logs: DataFrame, at: datetime | None = None) -> DataFrame:

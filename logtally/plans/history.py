@@ -11,8 +11,8 @@ from logtally.operators.rows import where_present
 def uri_metrics_history(logs: DataFrame) -> DataFrame:
     """The row that a daily run would have stored for each URI, and how long it would have stood.
 
-    A run covers the rows that landed on its UTC day, `valid_from`. `valid_to` is the day of the next
-    run that saw the URI, and is null for the version that `is_current`.
+    A run covers the rows that landed on its UTC day, `valid_from`. `valid_to` is the day of the
+    next run that saw the URI, and is null for the version that `is_current`.
     """
     runs = where_present(logs, "uri").groupBy("uri", utc_date("landed_at").alias("valid_from"))
     versions = runs.agg(*audit_metrics("client_ip"))

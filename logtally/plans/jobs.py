@@ -15,6 +15,7 @@ from logtally.plans.settings import JobSettings
 from logtally.sources.landing import Batch, LandingZone, Stage, ingest_once
 from logtally.sources.literals import literal_frame
 from logtally.storage.catalog import CatalogTable
+from logtally.storage.scratch import scratch_scope
 from logtally.storage.versioned import VersionedTable
 
 log = logging.getLogger(__name__)
@@ -69,7 +70,8 @@ class AuditJob:
             # Noted first, because a restart may find the table already written.
             batch = self.zone.record(batch, Stage.CLAIMED, keys_before=self._stored_keys())
         log.info("%s: pseudonymizing, aggregating and upserting", self.domain.name)
-        written = self.store.upsert(AUDITS[self.domain.name](rows, batch.run_time), batch.load)
+        with scratch_scope(rows.sparkSession):
+            written = self.store.upsert(AUDITS[self.domain.name](rows, batch.run_time), batch.load)
         keys_after = self._stored_keys()
         inserted = keys_after - batch.notes["keys_before"]
         counts = {

@@ -33,7 +33,7 @@ class JobSettings:
 
 
 def load_settings(path: str | Path) -> dict[str, JobSettings]:
-    """Read a TOML file with one section per domain. `${NAME}` stands for an environment variable."""
+    """Read a TOML file with one section per domain. `${NAME}` is an environment variable."""
     sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
     return {
         domain: JobSettings(domain, **{name: _expanded(value) for name, value in section.items()})

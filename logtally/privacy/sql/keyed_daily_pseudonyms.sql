@@ -1,8 +1,8 @@
 WITH events AS (
-    SELECT 'request' AS log_domain, request_ts AS event_ts, client_ip AS address, source_file, landed_at
+    SELECT 'request' AS log_domain, request_ts AS event_ts, client_ip AS address
     FROM request_logs
     UNION ALL
-    SELECT 'ecommerce', accessed_date, ip, source_file, landed_at
+    SELECT 'ecommerce', accessed_date, ip
     FROM ecommerce_logs
 ),
 key_bytes AS (

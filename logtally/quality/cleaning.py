@@ -39,7 +39,7 @@ def judge_accesses(logs: DataFrame) -> DataFrame:
 
 
 def clean_accesses(logs: DataFrame, folder: str) -> DataFrame:
-    """Write each access to `<folder>/verdict=valid` or `verdict=quarantined`, and count per tier."""
+    """Write each access to `<folder>/verdict=valid` or `verdict=quarantined`; count per tier."""
     stored = write_parquet(judge_accesses(logs), folder, "verdict", rebalance=False)
     is_valid = F.col("verdict") == "valid"
     return stored.groupBy("tier").agg(

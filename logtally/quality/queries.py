@@ -45,7 +45,8 @@ def clean_ecommerce_logs(spark: SparkSession, data_dir: str, store: str | None =
 def log_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls, distinct values, padding and length of every field of both logs."""
     requests, shop = both_logs(spark, data_dir)
-    return profile.profile_columns(requests, REQUEST).union(profile.profile_columns(shop, ECOMMERCE))
+    of_requests = profile.profile_columns(requests, REQUEST)
+    return of_requests.union(profile.profile_columns(shop, ECOMMERCE))
 
 
 def late_arrival_report(spark: SparkSession, data_dir: str) -> DataFrame:

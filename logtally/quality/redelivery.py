@@ -56,7 +56,7 @@ def _content_digests(lines: DataFrame) -> DataFrame:
     )
     in_block = F.row_number().over(Window.partitionBy("file_id", "block").orderBy("line_no"))
     line_hash = sha256_hex(F.concat_ws(":", F.col("offset") + in_block, "line_text"))
-    hashed = in_blocks.join(offsets, ["file_id", "block"]).select("file_id", line_hash.alias("hash"))
+    hashed = in_blocks.join(offsets, ["file_id", "block"]).withColumn("hash", line_hash)
     lanes = [
         F.sum(hex_number("hash", start + 1, _HEX_DIGITS_PER_LANE).cast("decimal(38, 0)"))
         for start in range(0, _LANES * _HEX_DIGITS_PER_LANE, _HEX_DIGITS_PER_LANE)
@@ -79,4 +79,5 @@ def drop_redelivered_requests(logs: DataFrame) -> DataFrame:
         .drop("latest")
     )
     judged = lookup_join(marked, repeated, ["fingerprint"], "left")
-    return judged.where(F.coalesce(delivery == F.col("earliest"), F.lit(True))).select(*logs.columns)
+    earliest = F.col("earliest")
+    return judged.where(earliest.isNull() | (delivery == earliest)).select(*logs.columns)

@@ -8,7 +8,16 @@ from pyspark.sql import DataFrame
 
 Report = Callable[..., DataFrame]
 
-_TOPICS = ("plans", "quality", "privacy", "traffic", "security", "visitors", "streaming", "learning")
+_TOPICS = (
+    "plans",
+    "quality",
+    "privacy",
+    "traffic",
+    "security",
+    "visitors",
+    "streaming",
+    "learning",
+)
 
 
 def all_reports() -> dict[str, Report]:
@@ -17,8 +26,8 @@ def all_reports() -> dict[str, Report]:
     return {
         name: function
         for module in modules
-        for name, function in vars(module).items()
-        if inspect.isfunction(function) and function.__module__ == module.__name__ and name[0] != "_"
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
     }
 
 
@@ -28,5 +37,10 @@ def plain_sql(report: Report) -> str | None:
     The SQL states the result in the most direct way, and the tests hold the report to it. Estimates
     and learnt models have none.
     """
-    path = resources.files(report.__module__.rpartition(".")[0]) / "sql" / f"{report.__name__}.sql"
+    return topic_sql(report.__module__.split(".")[1], report.__name__)
+
+
+def topic_sql(topic: str, name: str) -> str | None:
+    """The text of `<topic>/sql/<name>.sql`, if there is such a file."""
+    path = resources.files(f"logtally.{topic}") / "sql" / f"{name}.sql"
     return path.read_text(encoding="utf-8") if path.is_file() else None

@@ -27,7 +27,8 @@ def guessed_logins(
     Refusals count from `look_back` before the login up to, but not at, its instant.
     """
     uri = F.col("uri")
-    is_attempt = (F.col("method") == "POST") & ((uri == login_page) | uri.startswith(f"{login_page}?"))
+    is_login_page = (uri == login_page) | uri.startswith(f"{login_page}?")
+    is_attempt = (F.col("method") == "POST") & is_login_page
     instants = (
         where_present(logs, "client_ip", "request_ts")
         .where(is_attempt & (is_success() | is_refused()))
@@ -44,7 +45,8 @@ def guessed_logins(
         refused_attempts=(F.sum, "refused"),
         first_refused_at=(F.min, "refused_at"),
     )
-    return with_history.where(F.col("accepted") & (F.col("refused_attempts") >= min_refused)).select(
+    looks_guessed = F.col("accepted") & (F.col("refused_attempts") >= min_refused)
+    return with_history.where(looks_guessed).select(
         sha256_hex("client_ip").alias("client_ip_hash"),
         F.col("request_ts").alias("accepted_at"),
         "refused_attempts",

@@ -40,7 +40,9 @@ def scanner_suspects(logs: DataFrame, min_missing_uris: int = MIN_MISSING_URIS)
         rows.where(is_not_found())
         .groupBy(*day, "uri")
         .agg(F.min("request_ts").alias("probed_at"))
-        .withColumn("rank", F.row_number().over(Window.partitionBy(*day).orderBy("probed_at", "uri")))
+        .withColumn(
+            "rank", F.row_number().over(Window.partitionBy(*day).orderBy("probed_at", "uri"))
+        )
         .where(F.col("rank") <= _EXAMPLES)
         .groupBy(*day)
         .agg(F.sort_array(F.collect_list(F.struct("rank", "uri")))["uri"].alias("first_probes"))

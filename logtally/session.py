@@ -16,6 +16,14 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# The state of the streaming request audit grows with the visitors, so it must not live on the heap.
+STREAM_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master and the resources are left to `spark-submit`."""

@@ -1,4 +1,4 @@
-"""A receipt for every file of a landing zone: what was archived with how many rows, what is left."""
+"""The files of a landing zone: which were archived with how many rows, and which are left."""
 
 from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
@@ -27,7 +27,7 @@ class FileInventory:
         self.receipts.append(receipts.withColumns(added), batch.load)
 
     def read(self) -> DataFrame:
-        """Between runs, each file's `state`: 'archived', 'waiting', or 'ignored' if it is no log."""
+        """Between runs, each file's `state`: 'archived', 'waiting', or 'ignored' (no log)."""
         filesystem, raw = self.zone.raw.for_arrow()
         entries = filesystem.get_file_info(FileSelector(raw, allow_not_found=True, recursive=True))
         names = [entry.path.removeprefix(f"{raw}/") for entry in entries if entry.is_file]

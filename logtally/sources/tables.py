@@ -41,7 +41,8 @@ def both_logs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]
 
 def landed_files(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """The list of delivered files and their lines, in this order."""
-    return read_table(spark, data_dir, "landing_files"), read_table(spark, data_dir, "landing_lines")
+    files = read_table(spark, data_dir, "landing_files")
+    return files, read_table(spark, data_dir, "landing_lines")
 
 
 def stream_table(

@@ -2,7 +2,9 @@
 
 import atexit
 import tempfile
-from contextlib import suppress
+from collections.abc import Iterator
+from contextlib import contextmanager, suppress
+from contextvars import ContextVar
 from dataclasses import dataclass, replace
 from typing import Any
 from uuid import uuid4
@@ -31,27 +33,45 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class _RunFolder(Folder):
-    """A folder under a fresh name, which this process fills and removes again when it exits."""
+class _ScratchFolder(Folder):
+    """A folder under a fresh name, so that all it ever holds was written by this process."""
 
-    def __init__(self, spark: SparkSession, parent: str):
-        super().__init__(spark, f"{parent}/logtally-{uuid4().hex}")
-        atexit.register(self._remove)
+    def __init__(self, spark: SparkSession):
+        super().__init__(spark, f"{shared_folder(spark)}/logtally-{uuid4().hex}")
 
-    def _remove(self) -> None:
+    def remove(self) -> None:
+        """Delete the folder. Failing to, as when the JVM is gone, must not fail a finished job."""
         with suppress(Py4JError, ConnectionError):
             self._fs.delete(self._path, True)
 
 
-_run_folders: dict[str, _RunFolder] = {}
+_process_folders: dict[str, _ScratchFolder] = {}
+_scope_folder: ContextVar[_ScratchFolder | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """A new path in the shared folder, valid until this process ends."""
+    """A new path in the shared folder, valid until the `scratch_scope` or else the process ends."""
+    return f"{(_scope_folder.get() or _process_folder(spark)).uri}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results of a block when it ends, so that a long run leaves none."""
+    folder = _ScratchFolder(spark)
+    token = _scope_folder.set(folder)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(token)
+        folder.remove()
+
+
+def _process_folder(spark: SparkSession) -> _ScratchFolder:
     parent = shared_folder(spark)
-    if parent not in _run_folders:
-        _run_folders[parent] = _RunFolder(spark, parent)
-    return f"{_run_folders[parent].uri}/{purpose}-{uuid4().hex}"
+    if parent not in _process_folders:
+        _process_folders[parent] = _ScratchFolder(spark)
+        atexit.register(_process_folders[parent].remove)
+    return _process_folders[parent]
 
 
 @dataclass(frozen=True)

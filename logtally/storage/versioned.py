@@ -25,6 +25,7 @@ from logtally.storage.parquet import write_parquet
 Day = int | None
 
 SMALL_FILE_BYTES = 16 * 2**20
+VERSIONS_PER_COMPACTION = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -66,6 +67,11 @@ def day_of(folder: str) -> Day:
     return None if value in ("", _NULL_PARTITION) else day_number(value)
 
 
+def _write_prefix(version: int) -> str:
+    """Folders are named like partitions, so that Spark can read many writes as one relation."""
+    return f"write=v{version:010d}-"
+
+
 def distinct_days(rows: DataFrame, day: Column | str) -> set[Day]:
     """The days that occur in the rows. The calendar bounds their number, not the data's size."""
     return {row[0] for row in rows.select(F.unix_date(day)).distinct().collect()}
@@ -120,8 +126,11 @@ class VersionedTable:
         return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame, load: LoadId | None = None, **notes: Any) -> None:
-        """Add rows. The notes are published together with them."""
-        self._change(self.current(), rows, [], load, notes)
+        """Add rows, and any notes with them. Now and then the table is also compacted."""
+        base = self.current()
+        self._change(base, rows, [], load, notes)
+        if (base.number + 1) % VERSIONS_PER_COMPACTION == 0:
+            self.compact()
 
     def replace(
         self,
@@ -178,13 +187,15 @@ class VersionedTable:
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and failed writes, for the storage's own clean-up.
 
-        The list is only reliable while no write is running.
+        A write for the next version may still be running, and is not listed.
         """
-        folders = self._data.subfolders()
+        version = self.current()
+        next_write = _write_prefix(version.number + 1)
+        folders = [write for write in self._data.subfolders() if write < next_write]
         if self.partition_by:
             folders = [day for write in folders for day in self._day_folders(write)]
         base = self._data.uri
-        return [f"{base}/{folder}" for folder in sorted(set(folders) - set(self.current().folders))]
+        return [f"{base}/{folder}" for folder in sorted(set(folders) - set(version.folders))]
 
     def _change(
         self,
@@ -196,14 +207,13 @@ class VersionedTable:
     ) -> None:
         if base.has(load):
             return
-        added = [] if rows is None else self._write(rows)
+        added = [] if rows is None else self._write(rows, base.number + 1)
         folders = sorted(set(base.folders) - set(removed)) + added
         loads = base.loads | ({load.source: load.sequence} if load else {})
-        self._publish(Version(base.number + 1, folders, added, loads, notes or {}))
+        self._publish(Version(base.number + 1, folders, added, loads, notes or base.notes))
 
-    def _write(self, rows: DataFrame) -> list[str]:
-        # Named like a partition, so that Spark can read the days of many writes as one relation.
-        write = f"write=w{uuid4().hex}"
+    def _write(self, rows: DataFrame, number: int) -> list[str]:
+        write = _write_prefix(number) + uuid4().hex
         conforming = rows.select(*self.schema.names).to(self.schema)
         write_parquet(conforming, f"{self._data.uri}/{write}", self.partition_by)
         return self._day_folders(write) if self.partition_by else [write]

@@ -42,7 +42,7 @@ class MembershipAccessesStream(_UpsertedAggregate):
 
 
 class ErrorRateStream(_UpsertedAggregate):
-    """Traffic, errors and bytes in 15-minute windows that start every 5 minutes, for a dashboard."""
+    """Traffic, errors and bytes in 15-minute windows that start every 5 minutes."""
 
     schema = (
         "window_start TIMESTAMP, window_end TIMESTAMP, total_accesses BIGINT, "

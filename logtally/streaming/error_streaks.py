@@ -67,7 +67,9 @@ class ErrorStreaksStream(StreamJob):
         self.daily_runs.replace(untouched(self.daily_runs.read(days)).unionByName(runs), load, days)
 
         whole_runs = join_runs(touched(self.daily_runs.read()), "uri")
-        streaks = whole_runs.where(is_streak).select("uri", "first_at", "last_at", "weight", "next_at")
+        streaks = whole_runs.where(is_streak).select(
+            "uri", "first_at", "last_at", "weight", "next_at"
+        )
         self.streaks.replace(untouched(self.streaks.read()).union(streaks), load)
 
     def read(self) -> DataFrame:

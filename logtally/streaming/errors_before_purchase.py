@@ -93,4 +93,4 @@ class ErrorsBeforePurchaseStream(StreamJob):
             highest_status=(F.max, "status_code"),
         )
         matched = with_errors.where(is_purchase & (F.col("error_count") > 0))
-        return matched.withColumnRenamed("event_ts", "purchased_at").select(*self.matches.schema.names)
+        return matched.withColumnRenamed("event_ts", "purchased_at").to(self.matches.schema)

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from logtally.storage.files import Folder
-from logtally.storage.scratch import Materialized, materialize
+from logtally.storage.scratch import Materialized, materialize, scratch_scope
 from logtally.storage.versioned import Day, LoadId
 
 
@@ -41,9 +41,13 @@ class StreamJob(ABC):
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
         """Start or resume the job. Without `every`, it ends once it has caught up."""
         source = self._checkpoint_id()
+
+        def take_in(batch: DataFrame, number: int) -> None:
+            with scratch_scope(self.spark):
+                self.apply(batch, LoadId(source, number))
+
         writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
-        writer = writer.foreachBatch(lambda batch, number: self.apply(batch, LoadId(source, number)))
-        return [self._launch(writer, "main", every)]
+        return [self._launch(writer.foreachBatch(take_in), "main", every)]
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Take in all that has arrived since the last run, and stop."""
@@ -55,7 +59,9 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
-    def _launch(self, writer: DataStreamWriter, name: str, every: timedelta | None) -> StreamingQuery:
+    def _launch(
+        self, writer: DataStreamWriter, name: str, every: timedelta | None
+    ) -> StreamingQuery:
         if every:
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
         else:

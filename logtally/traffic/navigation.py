@@ -72,10 +72,14 @@ def site_graph(logs: DataFrame) -> tuple[DataFrame, DataFrame]:
     return pages, where_present(arrivals, "source")
 
 
-def page_importance(logs: DataFrame, steps: int = RANK_STEPS, damping: float = DAMPING) -> DataFrame:
+def page_importance(
+    logs: DataFrame, steps: int = RANK_STEPS, damping: float = DAMPING
+) -> DataFrame:
     """Each page's PageRank over visitors' moves, which tells whose failure would hurt most."""
     ranked = graphs.page_rank(*site_graph(logs), steps, damping)
-    return ranked.select(F.col("node").alias("page"), F.col("score").alias("importance"), "moves_in")
+    return ranked.select(
+        F.col("node").alias("page"), F.col("score").alias("importance"), "moves_in"
+    )
 
 
 def click_depth(logs: DataFrame, home: str = HOME_PAGE) -> DataFrame:

@@ -45,11 +45,13 @@ class VisitorSketches:
             .agg(F.count("*").alias("accesses"), visitor_sketch("address").alias("visitors"))
         )
         by_day = sketches.unionByName(self.table.read()).groupBy("log_domain", "log_date")
-        merged = by_day.agg(*metrics.sums("accesses"), F.hll_union_agg("visitors").alias("visitors"))
+        merged = by_day.agg(
+            *metrics.sums("accesses"), F.hll_union_agg("visitors").alias("visitors")
+        )
         self.table.replace(merged, load)
 
     def rollup(self) -> DataFrame:
-        """Accesses and estimated visitors per day, per week and overall, for each log and 'both'."""
+        """Accesses and estimated visitors per day, week and overall, for each log and 'both'."""
         day = F.col("log_date")
         periods = F.create_map(
             *(F.lit("day"), day), *(F.lit("week"), F.trunc(day, "week")), F.lit("all"), F.lit(None)

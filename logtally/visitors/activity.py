@@ -30,7 +30,9 @@ def weekly_retention(logs: DataFrame) -> DataFrame:
     )
     # Everyone is active in their first week, so that is a cohort's largest count.
     size = F.max("active_visitors").over(Window.partitionBy("cohort_week"))
-    sized = cohorts.select("cohort_week", "weeks_later", size.alias("cohort_size"), "active_visitors")
+    sized = cohorts.select(
+        "cohort_week", "weeks_later", size.alias("cohort_size"), "active_visitors"
+    )
     return sized.withColumn("retention", F.col("active_visitors") / F.col("cohort_size"))
 
 
@@ -43,13 +45,10 @@ def rolling_visitors(logs: DataFrame, spans: Sequence[int] = TRAILING_DAYS) -> D
     """
     longest = max(spans)
     by_day = Window.partitionBy("client_ip").orderBy("day")
+    until_next = F.least(F.datediff(F.lead("day").over(by_day), "day"), F.lit(longest))
     absences = (
         _active_periods(logs, utc_date("request_ts").alias("day"))
-        .select(
-            "day",
-            F.least(F.datediff(F.lead("day").over(by_day), "day"), F.lit(longest)).alias("until_next"),
-            F.lag("day").over(by_day).isNull().alias("is_new"),
-        )
+        .withColumns({"until_next": until_next, "is_new": F.lag("day").over(by_day).isNull()})
         .groupBy("day", "until_next", "is_new")
         .agg(F.count("*").alias("visitors"))
     )

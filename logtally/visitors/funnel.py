@@ -49,7 +49,9 @@ def daily_funnel(logs: DataFrame, steps: Sequence[Step] = CHECKOUT) -> DataFrame
         .where(is_served() & reduce(or_, matches))
         .withColumn("step", F.explode(numbers))
         .where(F.col("step").isNotNull())
-        .groupBy("client_ip", utc_date("request_ts").alias("log_date"), "step", instant.alias("tick"))
+        .groupBy(
+            "client_ip", utc_date("request_ts").alias("log_date"), "step", instant.alias("tick")
+        )
         .agg(F.min("request_ts").alias("at"))
     )
     visitor_day = Window.partitionBy("client_ip", "log_date")

@@ -31,7 +31,17 @@ ODD_URIS = [
     *["/r?email=a&TOKEN=&Ip=1&ip&x=a@b.example&y=%40&@=1&&z==@", "/r?toKen=1", "/a@b?c?token=1"],
     *["/r?email=REDACTED", "/r?email=x", "/r?xemail=1&=@", "/r?a=\n@"],
 ]
-AGENTS = ["Foo/1 (Tablet; Mobile)", "foo/2 MOBILE", " MyBOT ", "-", " ", "/x", "İ a", "unknown", None]
+AGENTS = [
+    "Foo/1 (Tablet; Mobile)",
+    "foo/2 MOBILE",
+    " MyBOT ",
+    "-",
+    " ",
+    "/x",
+    "İ a",
+    "unknown",
+    None,
+]
 STATUSES = [200, 200, 200, 201, 302, 399, 400, 404, 500, 999, 0, None]
 SIZES = [0, 1, -1, 65_535, 65_536, -65_537, 2**31 - 1, -(2**31), None]
 TIERS = ["Normal", "Normal", "Premium", "premium ", "Guest", "", " ", "null", "PRÉMIUM", None]
@@ -53,9 +63,23 @@ _CSV_TIMES = [
     *["2025-04-01 00:00:00", "2025-04-01T23:59:59.999Z", "2025-04-02 01:00:00.5-03:00"] * 3,
     *["", "2025-02-30 00:00:00", "2025-04-01 24:00:00", " 2025-04-01 00:00:00", "1/4/2025", "2025"],
 ]
-_CSV_INTS = ["200", "404", "+7", "-1", '"500"'] * 4 + ["", "2147483648", "200.0", " 1", "٢", "-"]
+_CSV_INTS = ["200", "404", "+7", "-1", '"500"'] * 5
+_CSV_INTS += ["", "2147483648", "200.0", " 1", "1 ", "1.", "٢", "-"]
 _CSV_DOUBLES = ["0", "1.5", "-.5", "3."] * 3 + ["", '"1,5"', "$3", "1d", " 2"]
-_CSV_TEXTS = ["/", "/a", "Normal", " a ", "", '""', '"a,b"', r'"say \"a\", b"', "null", "é", "#", "a\\b"]
+_CSV_TEXTS = [
+    "/",
+    "/a",
+    "Normal",
+    " a ",
+    "",
+    '""',
+    '"a,b"',
+    r'"say \"a\", b"',
+    "null",
+    "é",
+    "#",
+    "a\\b",
+]
 _CSV_FIELDS = {"timestamp": _CSV_TIMES, "integer": _CSV_INTS, "double": _CSV_DOUBLES}
 _FILE_NAMES = [
     *["raw/logs/a.csv", "raw/logs/b.csv", "raw/logs/c d+%20é.csv", "raw/logs/_e.csv"] * 3,
@@ -204,29 +228,30 @@ def _delivered(draw: random.Random, rows: list[dict], time: str) -> list[dict]:
 
 
 def _landing(draw: random.Random) -> dict[str, list[dict]]:
-    files, lines, contents = [], [], []
-    for file_id in range(70):
-        domain = draw.choice(list(DOMAINS))
-        content = _file_content(draw, domain)
-        if contents and draw.random() < 0.3:
-            domain, earlier = draw.choice(contents)
-            content = draw.choice([earlier, earlier, earlier[::-1], [*earlier, ""]])
-        contents.append((domain, content))
+    deliveries = [
+        (domain, draw.choice(_FILE_NAMES), _file_content(draw, domain))
+        for domain in draw.choices(list(DOMAINS), k=60)
+    ]
+    # One content in true copies, and in near copies: reordered, longer and in other domains.
+    text = ["header", "first", "", "second"]
+    variants = [text, text, text, ["header", "second", "", "first"], [*text, ""]]
+    deliveries += [("request", "raw/logs/again.csv", variant) for variant in variants]
+    deliveries += [(domain, "raw/logs/again.csv", text) for domain in ("ecommerce", "other")]
+
+    files, lines = [], []
+    for file_id, (domain, name, content) in enumerate(deliveries):
         numbers = sorted(draw.sample(range(1, 50_000), len(content)))
         lines += [
-            {"file_id": file_id, "line_no": number, "line_text": text}
-            for number, text in zip(numbers, content)
+            {"file_id": file_id, "line_no": number, "line_text": line}
+            for number, line in zip(numbers, content)
         ]
+        landed_at = datetime(2025, 4, draw.randrange(1, 12), tzinfo=UTC)
         files.append(
-            {
-                "file_id": file_id,
-                "log_domain": domain if draw.random() < 0.95 else "other",
-                "object_key": draw.choice(_FILE_NAMES),
-                "landed_at": datetime(2025, 4, draw.randrange(1, 12), tzinfo=UTC),
-            }
+            {"file_id": file_id, "log_domain": domain, "object_key": name, "landed_at": landed_at}
         )
     draw.shuffle(lines)
-    return {"landing_files": files[:-2], "landing_lines": lines}
+    # The lines of the first two files belong to no listed file.
+    return {"landing_files": files[2:], "landing_lines": lines}
 
 
 def _file_content(draw: random.Random, domain: str) -> list[str]:
@@ -236,9 +261,19 @@ def _file_content(draw: random.Random, domain: str) -> list[str]:
     def line() -> str:
         fields = [draw.choice(_CSV_FIELDS.get(f.dataType.typeName(), _CSV_TEXTS)) for f in schema]
         whole = ",".join(fields)
-        return draw.choice([whole] * 12 + [whole + ",", ",".join(fields[:4]), "", "  ", ",", header])
+        return draw.choice(
+            [whole] * 12 + [whole + ",", ",".join(fields[:4]), "", "  ", ",", header]
+        )
 
-    headers = [header, f" {header.upper()} ", ",".join(names[::-1]), f"{header},", "junk, no header"]
+    headers = [
+        header,
+        f" {header.upper()} ",
+        ",".join(names[::-1]),
+        f"{header},",
+        "junk, no header",
+    ]
     headers += [",".join(names[:3]), ",".join([names[0], *names[:-1]])]
     start = [*draw.choice([[], [], ["", " "]]), draw.choice(headers)]
-    return draw.choice([[], [" "], start] + [start + [line() for _ in range(draw.randrange(40))]] * 12)
+    return draw.choice(
+        [[], [" "], start] + [start + [line() for _ in range(draw.randrange(40))]] * 12
+    )

@@ -27,7 +27,9 @@ class Killed(Exception):
 
 
 def settings_in(folder: Path, domain: str = "request") -> JobSettings:
-    return JobSettings(domain, *[str(folder / name) for name in ("raw", "archive", "table", "state")])
+    return JobSettings(
+        domain, *[str(folder / name) for name in ("raw", "archive", "table", "state")]
+    )
 
 
 @pytest.fixture
@@ -118,7 +120,9 @@ STOPS = {
 
 
 @pytest.mark.parametrize("stop", STOPS)
-def test_a_restart_finishes_the_stopped_batch_before_the_files_that_came_since(spark, settings, stop):
+def test_a_restart_finishes_the_stopped_batch_before_the_files_that_came_since(
+    spark, settings, stop
+):
     land(settings.raw, "early.csv", hit("/a"), hit("/b"), hit("/b"), hit(""))
     doomed = AuditJob(spark, settings)
     doomed.store.table.create()
@@ -151,7 +155,9 @@ def test_a_stop_between_the_write_and_its_record_keeps_the_report_right(spark, s
     assert AuditJob(spark, settings).run(SECOND)[0] == RunReport("request", "written", 1, 1, 0, 1)
 
 
-def test_an_interrupted_move_is_finished_without_touching_a_new_file_of_the_same_name(spark, settings):
+def test_an_interrupted_move_is_finished_without_touching_a_new_file_of_the_same_name(
+    spark, settings
+):
     for name in ("moved.csv", "copied.csv", "untouched.csv"):
         land(settings.raw, name, hit("/a"))
     doomed = AuditJob(spark, settings)
@@ -211,7 +217,9 @@ def test_a_file_that_lands_during_a_run_waits_and_the_inventory_says_so(spark, s
     )
 
 
-def test_both_domains_run_together_at_the_present_time_and_log_their_stages(spark, tmp_path, caplog):
+def test_both_domains_run_together_at_the_present_time_and_log_their_stages(
+    spark, tmp_path, caplog
+):
     requests, shop = settings_in(tmp_path / "r"), settings_in(tmp_path / "s", "ecommerce")
     tiers = ["Normal", "Normal", "normal", ""]
     land(shop.raw, "a.csv", *[f",,,10.0.0.1,,,,,,{tier}" for tier in tiers], domain=ECOMMERCE)

@@ -21,13 +21,17 @@ def run(spark, capsys):
     return run_command
 
 
-def test_an_audit_of_one_domain_fills_a_table_that_can_be_exported(spark, run, tmp_path, monkeypatch):
+def test_an_audit_of_one_domain_fills_a_table_that_can_be_exported(
+    spark, run, tmp_path, monkeypatch
+):
     monkeypatch.setenv("LOG_ROOT", str(tmp_path))
     other_domain = land(tmp_path / "request/raw/logs", "a.csv", ",,,/")
     table = tmp_path / "ecommerce/audit_metrics"
     for name in ("a.csv", "b.csv"):
         land(tmp_path / "ecommerce/raw/logs", name, ",,,,,,,,,Normal", domain=ECOMMERCE)
-        report = run("audit", "--settings", SETTINGS, "--domain", "ecommerce", "--run-time", "2025-03-03")
+        report = run(
+            "audit", "--settings", SETTINGS, "--domain", "ecommerce", "--run-time", "2025-03-03"
+        )
         assert "written" in report
     run("table", "read", table, "--output", tmp_path / "out")
 
@@ -36,15 +40,27 @@ def test_an_audit_of_one_domain_fills_a_table_that_can_be_exported(spark, run, t
     assert len(run("table", "unused", table).splitlines()) == 1
 
 
-def test_a_report_takes_its_parameters_as_options_also_from_a_file(spark, run, awkward_dir, tmp_path):
+def test_a_report_takes_its_parameters_as_options_also_from_a_file(
+    spark, run, awkward_dir, tmp_path
+):
     (tmp_path / "options").write_text("--top=1\n")
-    run("report", "top_error_uris", "--data", awkward_dir, f"@{tmp_path}/options", "--output", tmp_path / "out")
+    run(
+        "report",
+        "top_error_uris",
+        "--data",
+        awkward_dir,
+        f"@{tmp_path}/options",
+        "--output",
+        tmp_path / "out",
+    )
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/out"), "error_rank")) == {(1,)}
 
 
 def test_a_stream_catches_up_with_landed_csv_files(run, tmp_path):
     land(tmp_path / "raw", "a.csv", ",,,/twice", ",,,/twice")
-    shown = run("stream", "dedupe_requests", "--request", tmp_path / "raw", "--store", tmp_path / "store")
+    shown = run(
+        "stream", "dedupe_requests", "--request", tmp_path / "raw", "--store", tmp_path / "store"
+    )
     assert shown.count("/twice") == 1
 
 

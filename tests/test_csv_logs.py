@@ -40,7 +40,10 @@ def test_times_are_utc_unless_they_name_a_zone(spark, tmp_path):
     times = ["2025-04-01 12:00:00", "2025-04-01T12:00:00Z", "2025-04-01T09:00:00.000-03:00"]
     land(tmp_path, "a.csv", *times, "2025-02-30 12:00:00", " 2025-04-01 12:00:00", "2025")
     noon = datetime(2025, 4, 1, 12, tzinfo=UTC)
-    assert rows_of(scan_logs(spark, str(tmp_path), REQUEST), "request_ts") == {(noon,): 3, (None,): 3}
+    assert rows_of(scan_logs(spark, str(tmp_path), REQUEST), "request_ts") == {
+        (noon,): 3,
+        (None,): 3,
+    }
 
 
 def test_text_stays_as_written_and_numbers_are_strict(spark, tmp_path):

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from logtally.operators.events import all_events
 from logtally.plans.queries import request_audit
+from logtally.reports import topic_sql
 from logtally.security.floods import heavy_hitters
 from logtally.sources.tables import both_logs
 from logtally.storage.versioned import LoadId
@@ -15,32 +16,6 @@ from logtally.traffic.sketches import VisitorSketches, approx_request_audit
 from tests.builders import bag, rows_of
 from tests.comparison import run_sql
 
-EXACT_ROLLUP = """
-WITH events AS (
-    SELECT 'request' AS source, request_ts AS event_ts, client_ip AS ip FROM request_logs
-    UNION ALL
-    SELECT 'ecommerce', accessed_date, ip FROM ecommerce_logs
-)
-SELECT
-    log_domain,
-    grain,
-    CASE WHEN grain <> 'all' THEN date_trunc(grain, event_ts)::DATE END AS period_start,
-    count(*) AS accesses,
-    count(DISTINCT ip) AS visitors
-FROM events, unnest([source, 'both']) AS d(log_domain), unnest(['day', 'week', 'all']) AS g(grain)
-WHERE event_ts IS NOT NULL AND ip IS NOT NULL
-GROUP BY ALL
-"""
-SORTED_SIZES = """
-SELECT
-    request_ts::DATE AS log_date,
-    CASE WHEN status_code = 200 THEN 'success' WHEN status_code >= 400 THEN 'error' ELSE 'other' END,
-    list(response_size_bytes ORDER BY response_size_bytes)
-FROM request_logs
-WHERE request_ts IS NOT NULL AND response_size_bytes IS NOT NULL
-GROUP BY ALL
-"""
-
 
 @pytest.fixture(params=["sample_dir", "awkward_dir", "empty_dir"])
 def data_dir(request):
@@ -52,7 +27,9 @@ def keyed(table, key_columns: int) -> dict[tuple, tuple]:
     return {row[:key_columns]: row[key_columns:] for row in rows}
 
 
-def test_the_approximate_audit_differs_from_the_exact_one_only_slightly_in_visitors(spark, data_dir):
+def test_the_approximate_audit_differs_from_the_exact_one_only_slightly_in_visitors(
+    spark, data_dir
+):
     exact = keyed(request_audit(spark, data_dir).drop("processed_at").toArrow(), 1)
     estimated = keyed(queries.approx_request_audit(spark, data_dir).toArrow(), 1)
     assert estimated.keys() == exact.keys()
@@ -62,13 +39,18 @@ def test_the_approximate_audit_differs_from_the_exact_one_only_slightly_in_visit
 
 def test_a_large_number_of_visitors_is_estimated_closely_and_never_above_the_accesses(spark):
     logs = spark.range(600_000).selectExpr(
-        "string(id % 3) AS uri", "string(id) AS client_ip", "200 AS status_code", "1 AS response_size_bytes"
+        "string(id % 3) AS uri",
+        "string(id) AS client_ip",
+        "200 AS status_code",
+        "1 AS response_size_bytes",
+    )
+    assert all(
+        194_000 < row.approx_visitors <= 200_000 for row in approx_request_audit(logs).collect()
     )
-    assert all(194_000 < row.approx_visitors <= 200_000 for row in approx_request_audit(logs).collect())
 
 
 def test_the_sketch_rollup_has_every_period_with_close_visitor_counts(spark, data_dir):
-    exact = keyed(run_sql(EXACT_ROLLUP, data_dir), 3)
+    exact = keyed(run_sql(topic_sql("traffic", "exact_visitors_by_period"), data_dir), 3)
     estimated = keyed(queries.visitor_sketch_rollup(spark, data_dir).toArrow(), 3)
     assert estimated.keys() == exact.keys()
     for period, (accesses, visitors) in exact.items():
@@ -86,7 +68,7 @@ def test_later_loads_merge_into_the_one_sketch_of_their_day(spark, awkward_dir,
 
 
 def test_estimated_quantiles_are_sizes_of_nearly_the_right_rank(spark, data_dir):
-    exact = keyed(run_sql(SORTED_SIZES, data_dir), 2)
+    exact = keyed(run_sql(topic_sql("traffic", "sorted_sizes_by_outcome"), data_dir), 2)
     estimated = keyed(queries.approx_size_quantiles(spark, data_dir).toArrow(), 2)
     assert estimated.keys() == exact.keys()
     for group, (sizes,) in exact.items():

@@ -14,36 +14,14 @@ from logtally.learning.forecast import forecast_volume
 from logtally.learning.segments import shopper_segments
 from logtally.learning.templates import uri_templates
 from logtally.operators.events import all_events
+from logtally.reports import topic_sql
 from logtally.sources.tables import ecommerce_logs, read_table, request_logs
 from tests.builders import access, at, bag, frame, request, request_log, rows_of, shop_log
 from tests.comparison import assert_same_table, run_sql
 
-HELD_OUT = "left(sha256({}), 1) IN ('0', '1', '2', '3')"
-LABELLED_VISITORS = f"""
-SELECT
-    sha256(client_ip) AS client_ip_hash,
-    CASE WHEN count(DISTINCT is_bot) = 1 THEN max(is_bot) END AS label,
-    {HELD_OUT.format("client_ip")} AS held_out
-FROM request_logs LEFT JOIN visitor_labels USING (client_ip)
-WHERE client_ip IS NOT NULL
-GROUP BY client_ip
-"""
-HELD_OUT_PURCHASES = f"""
-SELECT sha256(ip) AS ip_hash, accessed_date, sales, lower(trim(returned, ' ')) = 'yes' AS was_returned
-FROM ecommerce_logs
-WHERE {HELD_OUT.format("ip")} AND sales > 0 AND isfinite(sales)
-    AND lower(trim(returned, ' ')) IN ('yes', 'no')
-"""
-HABITS = """
-SELECT
-    sha256(ip) AS ip_hash,
-    count(*) AS accesses,
-    sum(if(duration_secs > 0, duration_secs, 0)) / accesses AS secs_per_access,
-    sum(if(sales > 0 AND isfinite(sales), sales, 0)) / accesses AS sales_per_access
-FROM ecommerce_logs
-WHERE ip IS NOT NULL
-GROUP BY ip
-"""
+
+def expected(name: str, data_dir: str):
+    return run_sql(topic_sql("learning", name), data_dir)
 
 
 @pytest.fixture(params=["awkward_dir", "empty_dir"])
@@ -54,11 +32,15 @@ def odd_dir(request):
 def area_under_roc(labels: pd.Series, scores: pd.Series) -> float:
     is_positive = labels.astype(bool)
     positives, negatives = is_positive.sum(), (~is_positive).sum()
-    return (scores.rank()[is_positive].sum() - positives * (positives + 1) / 2) / positives / negatives
+    return (
+        scores.rank()[is_positive].sum() - positives * (positives + 1) / 2
+    ) / positives / negatives
 
 
 def test_robots_are_found_among_held_out_visitors_without_their_labels(spark, sample_dir, tmp_path):
-    logs, verdicts = request_logs(spark, sample_dir), read_table(spark, sample_dir, "visitor_labels")
+    logs, verdicts = request_logs(spark, sample_dir), read_table(
+        spark, sample_dir, "visitor_labels"
+    )
     scored = bots.classify_visitors(logs, verdicts, f"{tmp_path}/model").toPandas()
     held_out = scored[scored.held_out & scored.label.notna()]
     assert area_under_roc(held_out.label, held_out.bot_score) > 0.9
@@ -72,7 +54,7 @@ def test_robots_are_found_among_held_out_visitors_without_their_labels(spark, sa
 
 def test_every_visitor_gets_a_bot_score_on_odd_input(spark, odd_dir):
     scored = queries.bot_classifier(spark, odd_dir)
-    assert_same_table(scored.drop("bot_score"), run_sql(LABELLED_VISITORS, odd_dir))
+    assert_same_table(scored.drop("bot_score"), expected("labelled_visitors", odd_dir))
     assert all(0 <= row.bot_score <= 1 for row in scored.collect())
 
 
@@ -93,13 +75,15 @@ def test_returns_of_unseen_visitors_are_ranked_and_calibrated(spark, sample_dir,
 
     forbidden = ("returned", "returned_amount", "language", "pay_method")
     blanked = shop.withColumns({name: F.nullif(name, name) for name in forbidden})
-    assert rows_of(returns.score_purchases(blanked, model)) == rows_of(returns.score_purchases(shop, model))
+    assert rows_of(returns.score_purchases(blanked, model)) == rows_of(
+        returns.score_purchases(shop, model)
+    )
 
 
 def test_every_held_out_purchase_gets_a_probability_on_odd_input(spark, odd_dir):
     scored = queries.return_prediction(spark, odd_dir)
-    assert_same_table(scored.drop("return_probability"), run_sql(HELD_OUT_PURCHASES, odd_dir))
-    assert all(0 <= row.return_probability <= 1 for row in scored.collect())
+    assert_same_table(scored.drop("return_probability"), expected("held_out_purchases", odd_dir))
+    assert all(0 <= chance <= 1 for (chance,) in rows_of(scored, "return_probability"))
 
 
 def test_four_segments_explain_over_half_of_the_variance(spark, sample_dir):
@@ -114,7 +98,7 @@ def test_four_segments_explain_over_half_of_the_variance(spark, sample_dir):
 
 def test_every_shopper_gets_a_segment_on_odd_input(spark, odd_dir):
     segmented = queries.shopper_segments(spark, odd_dir)
-    assert_same_table(segmented.drop("segment"), run_sql(HABITS, odd_dir))
+    assert_same_table(segmented.drop("segment"), expected("shopping_habits", odd_dir))
     assert all(row.segment in range(4) for row in segmented.collect())
 
 
@@ -124,13 +108,12 @@ def test_shoppers_with_equal_habits_share_the_one_segment(spark):
 
 
 def test_the_forecast_beats_a_constant_one(spark, sample_dir):
-    hours = queries.traffic_forecast(spark, sample_dir).toPandas()
-    history = "'2025-03-03' <= {0} AND {0} < '2025-03-24'"
-    for domain, time in [("request", "request_ts"), ("ecommerce", "accessed_date")]:
-        sql = f"SELECT count(*) / 504 FROM {domain}_logs WHERE {history.format(time)}"
-        mean, week = run_sql(sql, sample_dir)[0][0].as_py(), hours[hours.log_domain == domain]
+    forecast = queries.traffic_forecast(spark, sample_dir).toArrow().drop_columns("actual_rows")
+    hours = forecast.join(expected("hourly_volume", sample_dir), ["log_domain", "hour_start"])
+    assert hours.num_rows == 336
+    for _, week in hours.to_pandas().groupby("log_domain"):
         error = (week.actual_rows - week.forecast_rows).abs().sum()
-        assert error < 0.9 * (week.actual_rows - mean).abs().sum()
+        assert error < 0.9 * (week.actual_rows - week.past_mean).abs().sum()
 
 
 def test_neither_a_past_flood_nor_the_future_moves_the_forecast(spark):
@@ -144,9 +127,10 @@ def test_neither_a_past_flood_nor_the_future_moves_the_forecast(spark):
 
 
 def test_the_forecast_covers_every_hour_on_odd_input(spark, odd_dir):
-    hours = queries.traffic_forecast(spark, odd_dir).collect()
-    assert len({(row.log_domain, row.hour_start) for row in hours}) == len(hours) == 336
-    assert all(0 <= row.forecast_rows < math.inf for row in hours)
+    hours = queries.traffic_forecast(spark, odd_dir)
+    counted = expected("hourly_volume", odd_dir).drop_columns("past_mean")
+    assert_same_table(hours.drop("forecast_rows"), counted)
+    assert all(0 <= row.forecast_rows < math.inf for row in hours.collect())
 
 
 def test_planted_attacks_rank_above_all_ordinary_days_with_a_fitting_reason(spark):
@@ -186,27 +170,44 @@ def test_the_templates_behind_made_up_uris_are_recovered(spark):
     def word():
         return "".join(draw.choices("ghijklmnop", k=8))
 
+    def order():
+        return f"/api/v2/user/{draw.randrange(3)}/order/f{draw.getrandbits(99):x}"
+
+    def search():
+        return draw.choice([f"/find?q={word()}&lang=pt", f"/find?lang=pt&q={word()}"])
+
     makers = {
         "/item/{int}": lambda: f"/item/{draw.randrange(999)}",
-        "/api/v2/user/{int}/order/{hex}": lambda: f"/api/v2/user/{draw.randrange(3)}/order/f{draw.getrandbits(99):x}",
+        "/api/v2/user/{int}/order/{hex}": order,
         "/docs/{word}/{word}": lambda: f"/docs/{word()}/{word()}",
-        "/find?lang=pt&q={value}": lambda: draw.choice(["/find?q={}&lang=pt", "/find?lang=pt&q={}"]).format(word()),
+        "/find?lang=pt&q={value}": search,
     }
-    expected = {make(): template for template, make in makers.items() for _ in range(90)}
-    fixed = ["/", "/item/new", "/cart", "/login", "/about", "/help", "/terms", "/jobs", "/cart/done"]
-    expected |= {page: page for page in fixed}
-    expected["/leave?email=someone@mail.example"] = "/leave?email={value}"
+    planted = {make(): template for template, make in makers.items() for _ in range(90)}
+    fixed = [
+        "/",
+        "/item/new",
+        "/cart",
+        "/login",
+        "/about",
+        "/help",
+        "/terms",
+        "/jobs",
+        "/cart/done",
+    ]
+    planted |= {page: page for page in fixed}
+    planted["/leave?email=someone@mail.example"] = "/leave?email={value}"
 
-    found = uri_templates(request_log(spark, *[request(uri=uri) for uri in expected]))
-    assert dict(found.select("uri", "template").collect()) == expected
-    order = found.where(F.col("uri").startswith("/api")).first()
-    search = found.where(F.col("uri").startswith("/find")).first()
-    assert (order.variable_segments, order.variable_parameters) == ([4, 6], [])
-    assert (search.variable_segments, search.variable_parameters) == ([], ["q"])
+    found = uri_templates(request_log(spark, *[request(uri=uri) for uri in planted])).collect()
+    assert {row.uri: row.template for row in found} == planted
+    variables = {row.template: (row.variable_segments, row.variable_parameters) for row in found}
+    assert variables["/api/v2/user/{int}/order/{hex}"] == ([4, 6], [])
+    assert variables["/find?lang=pt&q={value}"] == ([], ["q"])
 
 
 def test_every_request_counts_under_one_template_on_odd_input(spark, odd_dir):
-    templates, logs = queries.uri_template_mining(spark, odd_dir).toPandas(), request_logs(spark, odd_dir)
+    templates, logs = queries.uri_template_mining(spark, odd_dir).toPandas(), request_logs(
+        spark, odd_dir
+    )
     assert templates.template.is_unique
     assert templates.total_accesses.sum() == logs.count()
     assert templates.distinct_uris.sum() == logs.select("uri").dropna().distinct().count()

@@ -13,7 +13,12 @@ from logtally.operators import graphs
 from logtally.operators.joins import lookup_join, with_group_values
 from logtally.operators.quantiles import exact_percentiles
 from logtally.operators.rows import repeat_rows
-from logtally.operators.sequences import join_runs, runs_within_slices, with_max_before, with_trailing
+from logtally.operators.sequences import (
+    join_runs,
+    runs_within_slices,
+    with_max_before,
+    with_trailing,
+)
 from tests.builders import at, bag, frame, rows_of
 
 EVENTS = "key STRING, at TIMESTAMP, value BIGINT"
@@ -41,12 +46,24 @@ def largest_task(rows) -> int:
 
 @pytest.mark.parametrize("slice_width", [MINUTE, 45 * MINUTE])
 def test_the_maximum_before_a_row_is_carried_across_slices(spark, events, slice_width):
-    numbered = [(key, time, None if value is None else number) for number, (key, time, value) in enumerate(events)]
+    numbered = [
+        (key, time, None if value is None else number)
+        for number, (key, time, value) in enumerate(events)
+    ]
     distinct = list({row[:2]: row for row in numbered}.values())
-    found = with_max_before(frame(spark, EVENTS, distinct), "best", F.col("value"), ["key"], "at", slice_width=slice_width)
+    found = with_max_before(
+        frame(spark, EVENTS, distinct),
+        "best",
+        F.col("value"),
+        ["key"],
+        "at",
+        slice_width=slice_width,
+    )
 
     def best(key, time):
-        return max((v for k, t, v in distinct if k == key and t < time and v is not None), default=None)
+        return max(
+            (v for k, t, v in distinct if k == key and t < time and v is not None), default=None
+        )
 
     assert rows_of(found) == bag(*[(*row, best(*row[:2])) for row in distinct])
 
@@ -68,7 +85,10 @@ def test_trailing_aggregates_respect_both_ends_of_their_range(spark, events, clo
 
 @pytest.mark.parametrize("slice_width", [MINUTE, 7 * MINUTE, 1000 * MINUTE])
 def test_runs_do_not_depend_on_where_slices_cut_them(spark, events, draw, slice_width):
-    instants = [(*instant, draw.random() < 0.75, draw.randrange(1, 4)) for instant in sorted({row[:2] for row in events})]
+    instants = [
+        (*instant, draw.random() < 0.75, draw.randrange(1, 4))
+        for instant in sorted({row[:2] for row in events})
+    ]
     sliced = frame(spark, "key STRING, at TIMESTAMP, state BOOLEAN, weight BIGINT", instants)
     sliced = sliced.withColumn("slice", slot_number("at", slice_width))
     found = join_runs(runs_within_slices(sliced, "key", "slice"), "key")
@@ -97,14 +117,22 @@ def test_exact_percentiles_pick_the_nearest_rank_across_bands(spark, draw):
         ranks = [math.ceil(len(values) * percent / 100) for percent in percents.values()]
         return [sorted(values)[rank - 1] if values else None for rank in ranks]
 
-    assert rows_of(found) == bag(*[(key, len(values), *picks(values)) for key, values in groups.items()])
+    assert rows_of(found) == bag(
+        *[(key, len(values), *picks(values)) for key, values in groups.items()]
+    )
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_salted_lookup_join_equals_a_plain_join(spark, without_broadcasts, how):
-    rows = spark.range(0, 3000, numPartitions=8).selectExpr("nullif(if(id % 3 = 0, 0, id % 1000), 7) AS key", "id")
-    lookup = frame(spark, "key BIGINT, name STRING", [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-1, "e")])
-    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(rows.join(lookup, "key", how))
+    rows = spark.range(0, 3000, numPartitions=8).selectExpr(
+        "nullif(if(id % 3 = 0, 0, id % 1000), 7) AS key", "id"
+    )
+    lookup = frame(
+        spark, "key BIGINT, name STRING", [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-1, "e")]
+    )
+    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(
+        rows.join(lookup, "key", how)
+    )
 
 
 def test_every_row_gets_the_total_of_its_group(spark, events):
@@ -126,7 +154,9 @@ def test_components_join_long_chains_stars_and_cycles(spark, draw):
     edges = [*zip(chain, chain[1:]), *[(leaf, star[0]) for leaf in star] * 2, (loner, loner)]
     edges += zip(cycle, [*cycle[1:], cycle[0]])
     found = graphs.connected_components(frame(spark, "source BIGINT, target BIGINT", edges))
-    assert rows_of(found) == bag(*[(node, min(group)) for group in (chain, star, cycle) for node in group])
+    assert rows_of(found) == bag(
+        *[(node, min(group)) for group in (chain, star, cycle) for node in group]
+    )
 
 
 @pytest.mark.parametrize("with_dead_ends", [True, False])
@@ -134,8 +164,14 @@ def test_page_rank_is_the_same_when_hubs_are_sharded(spark, draw, monkeypatch, w
     monkeypatch.setattr(graphs, "LINKS_PER_SHARD", 3)
     count, damping = 20, 0.7
     weights = {(0, target): draw.randrange(1, 5) for target in range(1, count - 1)}
-    weights |= {(source, draw.randrange(source)): 2 for source in range(1, 12 if with_dead_ends else count)}
-    edges = frame(spark, "source BIGINT, target BIGINT, weight BIGINT", [(*pair, w) for pair, w in weights.items()])
+    weights |= {
+        (source, draw.randrange(source)): 2 for source in range(1, 12 if with_dead_ends else count)
+    }
+    edges = frame(
+        spark,
+        "source BIGINT, target BIGINT, weight BIGINT",
+        [(*pair, w) for pair, w in weights.items()],
+    )
     found = graphs.page_rank(spark.range(count).toDF("node"), edges, steps=6, damping=damping)
 
     def share(source, target):
@@ -144,6 +180,8 @@ def test_page_rank_is_the_same_when_hubs_are_sharded(spark, draw, monkeypatch, w
 
     scores = [1 / count] * count
     for _ in range(6):
-        received = [sum(s * share(i, target) for i, s in enumerate(scores)) for target in range(count)]
+        received = [
+            sum(s * share(i, target) for i, s in enumerate(scores)) for target in range(count)
+        ]
         scores = [(1 - damping) / count + damping * amount for amount in received]
     assert dict(found.collect()) == pytest.approx(dict(enumerate(scores)))

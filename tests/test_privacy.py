@@ -46,7 +46,9 @@ def test_the_keyed_hash_is_a_standard_hmac(spark, secret):
     messages = ["", "2025-03-03|10.0.0.1", "é🧺" * 100]
     rows = frame(spark, "message STRING", [(message,) for message in messages])
     hashed = rows.select("message", hmac_sha256_hex(secret, F.col("message")).alias("mac"))
-    assert rows_of(hashed) == bag(*[(m, hmac.digest(secret, m.encode(), "sha256").hex()) for m in messages])
+    assert rows_of(hashed) == bag(
+        *[(m, hmac.digest(secret, m.encode(), "sha256").hex()) for m in messages]
+    )
 
 
 @pytest.mark.parametrize("rewrite", [redacted, route_of])
@@ -57,19 +59,27 @@ def test_rewriting_a_uri_twice_changes_nothing_more(spark, awkward_dir, rewrite)
 
 def test_a_smaller_sample_is_part_of_a_larger_one(spark, sample_dir):
     logs = request_logs(spark, sample_dir)
-    small, large, whole = [rows_of(sample_visitors(logs, rate), "client_ip_hash") for rate in (0.1, 0.3, 1)]
+    small, large, whole = [
+        rows_of(sample_visitors(logs, rate), "client_ip_hash") for rate in (0.1, 0.3, 1)
+    ]
     assert small and small.items() < large.items() < whole.items()
     assert whole.total() == logs.where("client_ip IS NOT NULL").count()
 
 
 def test_an_export_holds_all_fields_and_can_be_fetched_by_request(spark, tmp_path):
-    events = all_events(request_log(spark, request(), request(client_ip="other")), shop_log(spark, access()))
-    asked = subject_requests(spark, (1, "10.0.0.1", "access"), (17, "nobody", "access"), (-1, "other", "access"))
+    events = all_events(
+        request_log(spark, request(), request(client_ip="other")), shop_log(spark, access())
+    )
+    asked = subject_requests(
+        spark, (1, "10.0.0.1", "access"), (17, "nobody", "access"), (-1, "other", "access")
+    )
     folder = str(tmp_path / "export")
     subjects.export_subject_rows(events, asked, folder)
 
     def answer(request_id):
-        return rows_of(subjects.read_export(spark, folder, request_id), "address", "method", "language")
+        return rows_of(
+            subjects.read_export(spark, folder, request_id), "address", "method", "language"
+        )
 
     assert answer(1) == bag(("10.0.0.1", "GET", None), ("10.0.0.1", None, "pt"))
     assert answer(17) == bag((None, None, None))
@@ -79,7 +89,9 @@ def test_an_export_holds_all_fields_and_can_be_fetched_by_request(spark, tmp_pat
 def test_erasure_keeps_other_rows_unchanged_and_a_second_one_removes_nothing(spark, tmp_path):
     kept = [request(client_ip=" 10.0.0.1"), request(client_ip=None), request(client_ip=None)]
     logs = request_log(spark, request(), request(source_file="b.csv"), *kept)
-    erased = subjects.addresses_to_erase(subject_requests(spark, (1, "10.0.0.1", "erase"), (2, None, "erase")))
+    erased = subjects.addresses_to_erase(
+        subject_requests(spark, (1, "10.0.0.1", "erase"), (2, None, "erase"))
+    )
     first = subjects.erase_subjects(logs, REQUEST, erased, str(tmp_path / "first"))
     written = spark.read.parquet(str(tmp_path / "first"))
     second = subjects.erase_subjects(written, REQUEST, erased, str(tmp_path / "second"))
@@ -102,13 +114,17 @@ def test_a_purge_summarizes_before_it_releases_and_never_summarizes_twice(spark,
     rows = [request(), request(request_ts=None, status_code=500), request(request_ts=at(days=1))]
     retained.load(request_log(spark, *rows), LoadId("archive"))
     for table in (retained.summaries, retained.detail):
-        with mock.patch.object(table.journal, "publish", side_effect=OSError), pytest.raises(OSError):
+        with mock.patch.object(
+            table.journal, "publish", side_effect=OSError
+        ), pytest.raises(OSError):
             retained.purge(today)
         assert retained.detail.read().count() == 3
     for _ in range(2):
         retained.purge(today)
 
-    assert rows_of(retained.contents()) == bag((at().date(), 0, 1, 2, 1), (at(days=1).date(), 1, 0, 0, 0))
+    assert rows_of(retained.contents()) == bag(
+        (at().date(), 0, 1, 2, 1), (at(days=1).date(), 1, 0, 0, 0)
+    )
     (expired,) = retained.detail.unused_folders()
     assert expired.endswith("log_date=2025-03-03")
 
@@ -128,7 +144,7 @@ def test_private_noise_has_the_right_scale_and_is_fixed_within_a_release(spark):
     releases = [private_tier_counts(shop_log(spark), epsilon=0.1) for _ in range(40)]
     noise = [row.noisy_visitors for release in releases for row in release.collect()]
     assert len(set(noise)) == 200
-    # Laplace noise of scale 10 has a mean size of 10; the bounds are over five standard errors wide.
+    # Laplace noise of scale 10 has a mean size of 10; the bounds allow five standard errors.
     assert 6 < statistics.fmean(map(abs, noise)) < 14.5
     assert abs(statistics.fmean(noise)) < 5.5
     assert rows_of(releases[0]) == rows_of(releases[0])

@@ -9,15 +9,25 @@ from tests.builders import access, at, bag, frame, request, request_log, rows_of
 
 def test_every_data_line_is_accepted_typed_or_quarantined_with_its_text(spark, tmp_path):
     texts = [REQUEST.header, '2025-03-03 00:00:00,,GET,/,200,,"a, b"', " ", ",,GET,/,two,,", "junk"]
-    files = frame(spark, "file_id BIGINT, log_domain STRING, object_key STRING", [(1, "request", "raw/logs/a.csv")])
-    lines = frame(spark, "file_id BIGINT, line_no BIGINT, line_text STRING", [(1, *line) for line in enumerate(texts, 1)])
+    files = frame(
+        spark,
+        "file_id BIGINT, log_domain STRING, object_key STRING",
+        [(1, "request", "raw/logs/a.csv")],
+    )
+    lines = frame(
+        spark,
+        "file_id BIGINT, line_no BIGINT, line_text STRING",
+        [(1, *line) for line in enumerate(texts, 1)],
+    )
     quarantine = quarantine_lines(files, lines, str(tmp_path))
 
     assert rows_of(quarantine, "line_no", "line_text", "reason") == bag(
         (4, ",,GET,/,two,,", "bad_number"), (5, "junk", "too_few_fields")
     )
     accepted = spark.read.parquet(f"{tmp_path}/request/verdict=accepted")
-    assert rows_of(accepted, *REQUEST.schema.names) == bag((at(), None, "GET", "/", 200, None, "a, b"))
+    assert rows_of(accepted, *REQUEST.schema.names) == bag(
+        (at(), None, "GET", "/", 200, None, "a, b")
+    )
 
 
 def test_cleaning_names_all_broken_rules_and_stores_nothing_sensitive(spark, tmp_path):
@@ -27,7 +37,9 @@ def test_cleaning_names_all_broken_rules_and_stores_nothing_sensitive(spark, tmp
     valid = spark.read.parquet(f"{tmp_path}/out/verdict=valid")
     (faulty,) = spark.read.parquet(f"{tmp_path}/out/verdict=quarantined").collect()
     assert rows_of(valid, "tier") == bag(("premium",))
-    assert (faulty.tier, faulty.broken_rules) == ("unknown", ["impossible_age", "refund_exceeds_sales"])
+    assert (faulty.tier, faulty.broken_rules) == (
+        "unknown", ["impossible_age", "refund_exceeds_sales"]
+    )
     assert {"ip", "language", "pay_method"}.isdisjoint([*valid.columns, *faulty.asDict()])
 
 

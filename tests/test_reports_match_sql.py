@@ -28,6 +28,8 @@ def test_report_matches_its_sql(spark, request, tables, name):
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUP_JOIN)
-def test_result_is_the_same_when_nothing_can_be_broadcast(spark, awkward_dir, without_broadcasts, name):
+def test_result_is_the_same_when_nothing_can_be_broadcast(
+    spark, awkward_dir, without_broadcasts, name
+):
     report = REPORTS[name]
     assert_same_table(report(spark, awkward_dir), run_sql(plain_sql(report), awkward_dir))

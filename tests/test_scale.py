@@ -7,7 +7,12 @@ from pyspark.sql import functions as F
 
 from logtally.functions.times import HOUR, MINUTE, slot_number
 from logtally.operators.joins import lookup_join, with_group_values
-from logtally.operators.sequences import join_runs, runs_within_slices, with_max_before, with_trailing
+from logtally.operators.sequences import (
+    join_runs,
+    runs_within_slices,
+    with_max_before,
+    with_trailing,
+)
 from logtally.reports import all_reports
 
 ROWS = 40_000
@@ -32,7 +37,9 @@ def plan_of(spark, sample_dir, capsys):
         ("flag_status", 0, ["request_ts", "method", "uri", "status_code"]),
     ],
 )
-def test_a_report_scans_once_reads_only_its_columns_and_stays_in_the_jvm(plan_of, name, shuffles, columns):
+def test_a_report_scans_once_reads_only_its_columns_and_stays_in_the_jvm(
+    plan_of, name, shuffles, columns
+):
     plan = plan_of(name)
     (read_schema,) = re.findall(r"ReadSchema: struct<(.*)>", plan)
     assert re.findall(r"(\w+):", read_schema) == columns
@@ -60,10 +67,14 @@ def fixed_partitions(spark, without_broadcasts):
 
 
 OPERATORS = {
-    "lookup_join": lambda rows: lookup_join(rows.select("key"), rows.select("key").distinct(), ["key"]),
+    "lookup_join": lambda rows: lookup_join(
+        rows.select("key"), rows.select("key").distinct(), ["key"]
+    ),
     "with_group_values": lambda rows: with_group_values(rows, ["key"], F.count("*").alias("n")),
     "with_max_before": lambda rows: with_max_before(rows, "before", F.col("at"), ["key"], "at"),
-    "with_trailing": lambda rows: with_trailing(rows, ["key"], "at", MINUTE, "both", n=(F.sum, "weight")),
+    "with_trailing": lambda rows: with_trailing(
+        rows, ["key"], "at", MINUTE, "both", n=(F.sum, "weight")
+    ),
     "runs": lambda rows: join_runs(runs_within_slices(rows, "key", "hour"), "key"),
 }
 

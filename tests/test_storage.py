@@ -8,9 +8,10 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from logtally.storage import versioned
 from logtally.storage.files import ConcurrentWriteError, Folder, Journal
 from logtally.storage.parquet import write_parquet
-from logtally.storage.scratch import materialize, scratch_path, shared_folder
+from logtally.storage.scratch import materialize, scratch_path, scratch_scope, shared_folder
 from logtally.storage.versioned import LoadId, VersionedTable, day_number
 from tests.builders import bag, frame, rows_of
 
@@ -91,6 +92,22 @@ def test_a_table_without_partitions_can_be_compacted_and_opened_by_path(spark, t
     assert len(opened.read().inputFiles()) == 1
 
 
+def test_appends_compact_a_table_now_and_then_and_its_notes_stay(table, rows, monkeypatch):
+    monkeypatch.setattr(versioned, "VERSIONS_PER_COMPACTION", 3)
+    for value in range(3):
+        table.append(rows((MON, "a", value)), last=value)
+    assert (table.read().count(), len(table.read().inputFiles())) == (3, 1)
+    assert table.current().notes == {"last": 2}
+
+
+def test_a_write_is_not_listed_as_unused_while_it_could_still_be_published(table, rows):
+    with mock.patch.object(table.journal, "publish"):
+        table.append(rows((MON, "a", 1)))
+    assert table.unused_folders() == []
+    table.append(rows((MON, "a", 1)))
+    assert len(table.unused_folders()) == 1
+
+
 def test_the_days_of_a_load_are_known_after_later_loads(table, rows):
     table.append(rows((MON, "a", 1), (None, "a", 1)), LoadId("first"))
     table.append(rows((TUE, "a", 1)), LoadId("second"))
@@ -123,6 +140,14 @@ def test_materialized_rows_lie_in_the_shared_folder_and_are_measured_uncompresse
     assert scratch_path(spark, "a") != scratch_path(spark, "a")
 
 
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    outside = materialize(spark.range(1)).rows
+    with scratch_scope(spark):
+        inside = materialize(spark.range(1)).rows.inputFiles()
+    assert not any(Folder(spark, path).exists() for path in inside)
+    assert outside.count() == 1
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_without_a_shared_folder_is_refused(master):
     cluster = mock.Mock()

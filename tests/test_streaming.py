@@ -67,10 +67,16 @@ def feed_with_a_failure_after_each_write(job: StreamJob, *logs: DataFrame) -> in
         ("stream_late_row_routing", LateRowRouter, ["request_logs"]),
         ("stream_error_streaks", ErrorStreaksStream, ["request_logs"]),
         ("stream_shop_visits", ShopVisitsStream, ["ecommerce_logs"]),
-        ("stream_errors_before_purchase", ErrorsBeforePurchaseStream, ["request_logs", "ecommerce_logs"]),
+        (
+            "stream_errors_before_purchase",
+            ErrorsBeforePurchaseStream,
+            ["request_logs", "ecommerce_logs"],
+        ),
     ],
 )
-def test_order_batches_and_failures_do_not_change_a_result(spark, awkward_dir, tmp_path, name, job_type, tables):
+def test_order_batches_and_failures_do_not_change_a_result(
+    spark, awkward_dir, tmp_path, name, job_type, tables
+):
     halves = []
     for table in tables:
         rows = read_table(spark, awkward_dir, table).toArrow().to_pylist()
@@ -78,7 +84,9 @@ def test_order_batches_and_failures_do_not_change_a_result(spark, awkward_dir, t
         if job_type is LateRowRouter:
             rows.sort(key=lambda row: row["landed_at"])
         middle = len(rows) // 2
-        halves.append([literal_frame(spark, half, TABLES[table]) for half in (rows[:middle], rows[middle:])])
+        halves.append(
+            [literal_frame(spark, half, TABLES[table]) for half in (rows[:middle], rows[middle:])]
+        )
     first, second = zip(*halves)
 
     feed(job_type(spark, str(tmp_path)), *first)
@@ -90,7 +98,9 @@ def test_order_batches_and_failures_do_not_change_a_result(spark, awkward_dir, t
 def test_the_audit_counts_a_returning_visitor_once_and_rejects_rows_without_a_uri(spark, tmp_path):
     job = RequestAuditStream(spark, str(tmp_path))
     first = feed(job, request_log(spark, request(), request(uri="/other"), request(uri=None)))
-    second = feed(job, request_log(spark, request(), request(client_ip="b"), request(client_ip=None)))
+    second = feed(
+        job, request_log(spark, request(), request(client_ip="b"), request(client_ip=None))
+    )
 
     columns = ("uri", "total_accesses", "unique_visitors")
     assert rows_of(first, *columns) == bag(("/", 1, 1), ("/other", 1, 1))
@@ -104,7 +114,11 @@ def test_the_shop_audit_runs_continuously_on_csv_files(spark, tmp_path):
     job, raw = MembershipAccessesStream(spark, str(tmp_path / "job")), tmp_path / "raw"
     (query,) = job.start(stream_logs(spark, str(raw), ECOMMERCE), every=SECOND / 5)
     try:
-        lines = ["2025-03-03 00:59:59.999,,,,,,,,,Normal", "2025-03-03 01:00:00", "no time,,,,,,,,,Normal"]
+        lines = [
+            "2025-03-03 00:59:59.999,,,,,,,,,Normal",
+            "2025-03-03 01:00:00",
+            "no time,,,,,,,,,Normal",
+        ]
         land(raw, "held/nested.csv", *lines, domain=ECOMMERCE)
         for copies, name in enumerate(["a.csv", "b.csv"], 1):
             land(raw, "upload.tmp", *lines, domain=ECOMMERCE).rename(raw / name)
@@ -144,7 +158,9 @@ def test_a_late_error_from_the_day_before_matches_stored_purchases(spark, tmp_pa
     job = ErrorsBeforePurchaseStream(spark, str(tmp_path))
     purchase = access(accessed_date=at(minutes=5), sales=9.0)
     assert feed(job, request_log(spark), shop_log(spark, purchase, purchase)).isEmpty()
-    errors = [request(request_ts=at(minutes=-5, seconds=-late), status_code=500 + late) for late in (0, 1)]
+    errors = [
+        request(request_ts=at(minutes=-5, seconds=-late), status_code=500 + late) for late in (0, 1)
+    ]
     found = feed(job, request_log(spark, *errors), shop_log(spark))
     assert rows_of(found.drop("ip_hash")) == {(at(minutes=5), 9.0, 1, at(minutes=-5), 500): 2}
 
