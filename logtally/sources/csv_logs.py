@@ -19,11 +19,16 @@ from logtally.storage.files import Folder
 # The folder is listed as one path, because Spark would look up every match of a glob by itself.
 # The recursive lookup keeps Spark from taking a subfolder like `day=1` for the table's partitions;
 # `_typed_rows` then prunes the nested files before any is opened.
-_OPTIONS = {**DIALECT, "header": "true", "pathGlobFilter": "*.csv", "recursiveFileLookup": "true"}
+_OPTIONS = {
+    **DIALECT,
+    "header": "true",
+    "pathGlobFilter": "[^_]*.csv",
+    "recursiveFileLookup": "true",
+}
 
 
 def is_log_file(name: str) -> bool:
-    """Whether this path in the folder is read. Spark hides names that start with '_' or '.'."""
+    """Whether this path in the folder is read. Names that start with '_' or '.' are hidden."""
     return name.endswith(".csv") and "/" not in name and not name.startswith(("_", "."))
 
 

@@ -89,9 +89,9 @@ class LandingZone:
 
     def claim(self, run_time: datetime) -> Batch:
         """Record the waiting files as the next batch. If they hold no row, they stay unclaimed."""
-        if self.unfinished():
-            raise RuntimeError("the last batch must be finished before another is claimed")
         last, files = self._last_batch(), self._waiting()
+        if last and last.stage != Stage.ARCHIVED:
+            raise RuntimeError("the last batch must be finished before another is claimed")
         batch = Batch(
             ledger_id=last.ledger_id if last else uuid4().hex,
             number=last.number + 1 if last else 1,

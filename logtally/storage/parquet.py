@@ -1,8 +1,6 @@
 """Plain Parquet output."""
 
-from typing import Any
-
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import DataFrame
 
 
 def write_parquet(
@@ -14,18 +12,10 @@ def write_parquet(
     small partition becomes one file and a huge one is written by many tasks. With only two or three
     partitions that shuffle is not worth its cost, and can be turned off.
     """
-    if partition_by:
-        spread = rows.hint("rebalance", partition_by) if rebalance else rows
-        spread.write.partitionBy(partition_by).parquet(path)
-    else:
+    reader = rows.sparkSession.read.schema(rows.schema)
+    if not partition_by:
         rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
-
-
-def write_observed(
-    rows: DataFrame, path: str, **aggregates: Column
-) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `write_parquet`, and compute aggregates of the rows in the same pass."""
-    observation = Observation()
-    named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
-    return write_parquet(rows.observe(observation, *named), path), observation.get
+        return reader.parquet(path)
+    spread = rows.hint("rebalance", partition_by) if rebalance else rows
+    spread.write.partitionBy(partition_by).parquet(path)
+    return reader.parquet(path).select(*rows.columns)

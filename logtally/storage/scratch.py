@@ -10,15 +10,16 @@ from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JError
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import AtomicType, BinaryType, StringType, StructType
+from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
 from logtally.storage.files import Folder
-from logtally.storage.parquet import write_observed
+from logtally.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _BYTES_PER_FIELD = 16
+_FIXED_WIDTH = (BooleanType, DateType, NumericType, TimestampType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,24 +90,24 @@ class Materialized:
 
 
 def materialize(rows: DataFrame, **aggregates: Column) -> Materialized:
-    """Compute rows once and cut their lineage, observing the given aggregates on the way."""
-    stored, observed = write_observed(
-        rows,
-        scratch_path(rows.sparkSession, "rows"),
-        _count=F.count("*"),
-        _bytes=F.sum(_row_bytes(rows.schema)),
-        **aggregates,
-    )
-    asked = {name: observed[name] for name in aggregates}
-    return Materialized(stored, observed["_count"], observed["_bytes"] or 0, asked)
-
-
-def _row_bytes(schema: StructType) -> Column:
-    """About how much memory a row takes, which the size of compressed files would understate."""
-    size = F.lit(_BYTES_PER_FIELD * len(schema))
+    """Compute rows once and cut their lineage, observing the given aggregates on the way.
+
+    They are written as Parquet and not as an RDD checkpoint, so that readers can skip columns and
+    the optimizer plans the next step with their true size.
+    """
+    observation = Observation()
+    measures = [F.expr("count(*) AS _count"), F.expr(f"sum({_row_bytes(rows.schema)}) AS _bytes")]
+    measures += [aggregate.alias(name) for name, aggregate in aggregates.items()]
+    path = scratch_path(rows.sparkSession, "rows")
+    stored = write_parquet(rows.observe(observation, *measures), path)
+    observed = observation.get
+    return Materialized(stored, observed.pop("_count"), observed.pop("_bytes") or 0, observed)
+
+
+def _row_bytes(schema: StructType) -> str:
+    """SQL for about how much memory a row takes, which compressed files would understate."""
+    terms = [str(_BYTES_PER_FIELD * len(schema))]
     for field in schema:
-        if isinstance(field.dataType, StringType | BinaryType):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif not isinstance(field.dataType, AtomicType):
-            size += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return size
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            terms.append(f"coalesce(octet_length(CAST(`{field.name}` AS STRING)), 0)")
+    return " + ".join(terms)

@@ -123,7 +123,7 @@ class VersionedTable:
         base = self._data.uri
         reader = self.spark.read.schema(self.schema).option("basePath", base)
         rows = reader.parquet(*[f"{base}/{folder}" for folder in folders])
-        return rows.select(*self.schema.names)
+        return rows.to(self.schema)
 
     def append(self, rows: DataFrame, load: LoadId | None = None, **notes: Any) -> None:
         """Add rows, and any notes with them. Now and then the table is also compacted."""
@@ -214,8 +214,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, number: int) -> list[str]:
         write = _write_prefix(number) + uuid4().hex
-        conforming = rows.select(*self.schema.names).to(self.schema)
-        write_parquet(conforming, f"{self._data.uri}/{write}", self.partition_by)
+        write_parquet(rows.to(self.schema), f"{self._data.uri}/{write}", self.partition_by)
         return self._day_folders(write) if self.partition_by else [write]
 
     def _day_folders(self, write: str) -> list[str]:

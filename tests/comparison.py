@@ -1,12 +1,14 @@
 """Compare a Spark result with what DuckDB computes from the same tables."""
 
 import math
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.tables import TABLES
 
@@ -20,6 +22,20 @@ def run_sql(sql: str, data_dir: str | Path) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def assert_matches_sql(spark: SparkSession, report: Callable, sql: str, *data_dirs: str) -> None:
+    """Check a report on several data folders at once; one small run leaves most cores idle."""
+
+    def check(data_dir: str) -> None:
+        try:
+            assert_same_table(report(spark, data_dir), run_sql(sql, data_dir))
+        except Exception as error:
+            error.add_note(f"on the tables in {data_dir}")
+            raise
+
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(check, data_dirs))
+
+
 def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
     """Same column names, order and types, and the same rows in any order."""
     found = actual.toArrow()

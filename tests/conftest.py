@@ -11,6 +11,9 @@ _TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
     "spark.sql.shuffle.partitions": "8",
+    # The tests run the same plans on several small tables, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "ERROR",
     # 5 hours 45 minutes ahead, so that a day or hour that is not taken in UTC shows up.

@@ -61,7 +61,8 @@ def test_a_line_with_very_many_fields_is_one_row(spark, tmp_path):
 
 def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
     read = ["a.csv", "b c+d%20é[1].csv"]
-    for name in [*read, "e.CSV", "f.csv.tmp", "_g.csv", "held/a.csv", "day=1/h.csv", "i.csv/j.csv"]:
+    nested = ["held/a.csv", "day=1/h.csv", "i.csv/j.csv"]
+    for name in [*read, *nested, "e.CSV", "f.csv.tmp", ".g.csv", "_g.csv", "_g=1.csv"]:
         land(tmp_path / "raw logs", name, ",,,/")
     rows = scan_logs_by_file(spark, str(tmp_path / "raw logs"), REQUEST)
     assert rows_of(rows, "source_file") == bag(*[(name,) for name in read])

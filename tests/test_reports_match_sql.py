@@ -3,33 +3,32 @@
 import pytest
 
 from logtally.reports import all_reports, plain_sql
-from tests.comparison import assert_same_table, run_sql
+from tests.comparison import assert_matches_sql, run_sql
 
 REPORTS = all_reports()
 WITH_SQL = [name for name, report in REPORTS.items() if plain_sql(report)]
 WITH_LOOKUP_JOIN = [
     "dedupe_redelivered_requests",
+    "page_transitions",
     "quarantine_malformed_lines",
     "redelivered_files",
+    "request_bursts",
     "stream_late_row_routing",
     "subject_access_export",
     "subject_erasure",
     "traffic_by_network",
+    "visitor_sessions",
 ]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-def test_report_matches_its_sql(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    expected = run_sql(plain_sql(REPORTS[name]), data_dir)
-    assert expected.num_rows or tables == "empty_dir", "the tables do not exercise this report"
-    assert_same_table(REPORTS[name](spark, data_dir), expected)
+def test_report_matches_its_sql(spark, sample_dir, awkward_dir, empty_dir, name):
+    sql = plain_sql(REPORTS[name])
+    for data_dir in (sample_dir, awkward_dir):
+        assert run_sql(sql, data_dir).num_rows, f"{data_dir} does not exercise this report"
+    assert_matches_sql(spark, REPORTS[name], sql, sample_dir, awkward_dir, empty_dir)
 
 
 @pytest.mark.parametrize("name", WITH_LOOKUP_JOIN)
-def test_result_is_the_same_when_nothing_can_be_broadcast(
-    spark, awkward_dir, without_broadcasts, name
-):
-    report = REPORTS[name]
-    assert_same_table(report(spark, awkward_dir), run_sql(plain_sql(report), awkward_dir))
+def test_report_is_the_same_without_broadcasts(spark, awkward_dir, without_broadcasts, name):
+    assert_matches_sql(spark, REPORTS[name], plain_sql(REPORTS[name]), awkward_dir)
