@@ -4,6 +4,8 @@ Fields are read as text and converted here because Spark's own conversion is loo
 format: it trims, takes '2025' for a time and '1d' for a number, and uses the session's time zone.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -32,9 +34,9 @@ _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
 _QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\"?+)*+"'
 
 
-def as_text(schema: StructType) -> StructType:
-    """The same columns, all of them strings."""
-    return StructType([StructField(field.name, StringType()) for field in schema])
+def text_schema(names: Iterable[str]) -> StructType:
+    """A schema of these columns, all of them strings."""
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:

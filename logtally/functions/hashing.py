@@ -51,11 +51,13 @@ def in_hash_share(digest: Column | str, share: float) -> Column:
 
 
 def row_fingerprint(schema: StructType) -> Column:
-    """32 bytes that identify the values of the schema's columns, with null equal to null."""
-    values = [
-        F.unix_micros(field.name).alias(field.name)
-        if isinstance(field.dataType, TimestampType)
-        else F.col(field.name)
-        for field in schema
-    ]
-    return sha256_bytes(F.to_json(F.struct(*values)))
+    """32 bytes that identify the values of the schema's columns, with null equal to null.
+
+    Each value is hashed behind its length, so no text can pass for a null or for two values.
+    """
+    parts = []
+    for field in schema:
+        is_time = isinstance(field.dataType, TimestampType)
+        text = (F.unix_micros(field.name) if is_time else F.col(field.name)).cast("string")
+        parts += [F.coalesce(F.octet_length(text), F.lit(-1)), text]
+    return sha256_bytes(F.concat_ws(":", *parts))

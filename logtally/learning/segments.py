@@ -1,5 +1,7 @@
 """Shop visitors clustered by how often they come, how long they stay and how much they spend."""
 
+import sys
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -31,6 +33,11 @@ def shopping_habits(shop: DataFrame) -> DataFrame:
     )
 
 
+def _logarithm(habit: str) -> Column:
+    """Finite even if a visitor's absurd amounts add up to infinity."""
+    return F.log1p(F.least(habit, F.lit(sys.float_info.max)))
+
+
 def shopper_segments(shop: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """Each visitor's habits and k-means `segment`, numbered from the lowest spenders up.
 
@@ -38,7 +45,7 @@ def shopper_segments(shop: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     """
     moments = {
         name: F.struct(
-            F.avg(F.log1p(name)).alias("mean"), F.stddev_pop(F.log1p(name)).alias("spread")
+            F.avg(_logarithm(name)).alias("mean"), F.stddev_pop(_logarithm(name)).alias("spread")
         )
         for name in _HABITS
     }
@@ -48,7 +55,7 @@ def shopper_segments(shop: DataFrame, segments: int = SEGMENTS) -> DataFrame:
 
     def standardized(name: str) -> Column:
         mean, spread = habits.observed[name]
-        return (F.log1p(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
+        return (_logarithm(name) - mean) / spread if spread > _NO_SPREAD else F.lit(0.0)
 
     points = habits.rows.withColumn(
         "features", array_to_vector(F.array(*map(standardized, _HABITS)))

@@ -13,12 +13,13 @@ from logtally.functions.hashing import sha256_bytes
 from logtally.functions.status import is_served
 from logtally.functions.text import matches_whole
 from logtally.functions.uris import REDACTED, page_of, query_of, redacted
-from logtally.operators.joins import lookup_join
+from logtally.operators.joins import lookup_join, with_group_values
 from logtally.operators.metrics import audit_metrics
 from logtally.operators.rows import where_present
 from logtally.storage.scratch import materialize
 
 MIN_ANCHOR_PATHS = 20
+MAX_SECTIONS = 50
 MIN_VALUES = 5
 MIN_ID_VALUES = 2
 # A site's fixed pages, like '/cart' and '/login', share no anchor and must not pass for a variable.
@@ -47,9 +48,9 @@ def uri_templates(logs: DataFrame) -> DataFrame:
 def metrics_by_template(logs: DataFrame) -> DataFrame:
     """The request audit per learnt template. Requests without a URI form the null template."""
     uris = materialize(uri_templates(logs))
-    descriptions = uris.rows.groupBy(*uris.rows.drop("uri").columns).agg(
-        F.count("*").alias("distinct_uris")
-    )
+    # A client can ask for '/product/{int}' to the letter; that URI has no variables of its own.
+    details = [F.max(name).alias(name) for name in uris.rows.drop("uri", "template").columns]
+    descriptions = uris.rows.groupBy("template").agg(*details, F.count("*").alias("distinct_uris"))
     keyed = lookup_join(logs, uris.narrowed(uris.rows.select("uri", "template")), ["uri"], "left")
     audit = keyed.groupBy("template").agg(*audit_metrics("client_ip"))
     return descriptions.join(audit, "template", "right").fillna({"distinct_uris": 0})
@@ -64,27 +65,48 @@ def _kind(segment: Column) -> Column:
     )
 
 
-def _segments_in_families(paths: DataFrame) -> DataFrame:
-    """One row per segment of each `path_id`, with its `kind` and its path's `family`."""
-    parts = F.split("path", "/")
-    segments = paths.select(
-        "path_id",
-        "served",
-        F.array_size(parts).alias("length"),
-        F.posexplode(parts).alias("position", "segment"),
-    ).withColumn("kind", _kind(F.col("segment")))
-    anchors = (
+def _segments(paths: DataFrame) -> DataFrame:
+    """One row per segment of each `path_id`, with its `kind` and the `parent` segment before it."""
+    parts = F.col("parts")
+    segments = paths.withColumn("parts", F.split("path", "/")).select(
+        "*", F.posexplode(parts).alias("position", "segment")
+    )
+    added = {
+        "length": F.array_size(parts),
+        "parent": F.get(parts, F.col("position") - 1),
+        "kind": _kind(F.col("segment")),
+    }
+    return segments.withColumns(added).drop("path", "parts")
+
+
+def _anchors(segments: DataFrame) -> DataFrame:
+    """The frequent words, except where a folder has too many of them to be its sections.
+
+    Those are names with many pages each, as in '/user/ann/post/7', and belong to a variable.
+    """
+    parent = F.xxhash64("parent")
+    has_one_folder = (F.min(parent) == F.max(parent)) & (F.col("position") > 1)
+    folder = F.when(has_one_folder, F.min(parent)).otherwise(F.xxhash64("position", "segment"))
+    frequent = (
         segments.where(F.col("served") & (F.col("kind") == _WORD) & (F.col("segment") != ""))
         .groupBy(*_PLACE)
-        .count()
-        .where(F.col("count") >= MIN_ANCHOR_PATHS)
-        .select(*_PLACE, F.col("segment").alias("anchor"))
+        .agg(F.count("*").alias("paths"), folder.alias("folder"))
+        .where(F.col("paths") >= MIN_ANCHOR_PATHS)
     )
+    in_folder = F.count("*").alias("sections")
+    counted = with_group_values(frequent, ["length", "position", "folder"], in_folder)
+    sections = counted.where(F.col("sections") <= MAX_SECTIONS)
+    return sections.select(*_PLACE, F.col("segment").alias("anchor"))
+
+
+def _segments_in_families(paths: DataFrame) -> DataFrame:
+    """The segments of all paths, each with its path's `family`."""
+    segments = _segments(paths)
     of_path = Window.partitionBy("path_id")
     segment_outline = F.xxhash64("position", "kind", F.col("segment") == "", "anchor")
     outline = F.bit_xor(segment_outline).over(of_path)
     may_be_fixed_page = F.col("served") & (F.count("anchor").over(of_path) == 0)
-    return lookup_join(segments, anchors, _PLACE, "left").select(
+    return lookup_join(segments, _anchors(segments), _PLACE, "left").select(
         "path_id",
         "position",
         "segment",
@@ -96,7 +118,7 @@ def _segments_in_families(paths: DataFrame) -> DataFrame:
 
 def _path_templates(paths: DataFrame) -> DataFrame:
     """Each `path` with its `path_template` and the positions of its `variable_segments`."""
-    paths = paths.withColumn("path_id", sha256_bytes("path"))
+    paths = materialize(paths.withColumn("path_id", sha256_bytes("path"))).rows
     segments = materialize(_segments_in_families(paths)).rows
     kind = F.col("kind")
     needed = (

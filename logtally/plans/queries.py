@@ -21,8 +21,6 @@ from logtally.storage.versioned import LoadId
 RUN_TIME = datetime(2025, 4, 10, tzinfo=UTC)
 SECOND_LOAD_FROM = datetime(2025, 3, 24, tzinfo=UTC)
 
-_BACKFILL = LoadId("backfill")
-
 
 def request_audit(spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME) -> DataFrame:
     """Accesses, distinct visitors, mean response size, successes and errors per URI."""
@@ -108,7 +106,7 @@ def upsert_uri_metrics(
 ) -> DataFrame:
     """A copy of the stored URI metrics, after the audit of the archive was upserted into it."""
     copy = _copy_of(read_table(spark, data_dir, "stored_uri_metrics"), REQUEST, store)
-    copy.upsert(request_audit(spark, data_dir, run_time), _BACKFILL)
+    copy.upsert(request_audit(spark, data_dir, run_time), LoadId(data_dir))
     return copy.table.read()
 
 
@@ -117,7 +115,7 @@ def upsert_membership_metrics(
 ) -> DataFrame:
     """A copy of the stored tier metrics, after the audit of the archive was upserted into it."""
     copy = _copy_of(read_table(spark, data_dir, "stored_membership_metrics"), ECOMMERCE, store)
-    copy.upsert(ecommerce_audit(spark, data_dir, run_time), _BACKFILL)
+    copy.upsert(ecommerce_audit(spark, data_dir, run_time), LoadId(data_dir))
     return copy.table.read()
 
 
@@ -127,7 +125,7 @@ def upsert_uri_changes(
     """Upsert the archive's audit into a copy of the stored metrics, and list each key's fate."""
     stored = read_table(spark, data_dir, "stored_uri_metrics")
     copy = _copy_of(stored, REQUEST, store)
-    written = copy.upsert(request_audit(spark, data_dir, run_time), _BACKFILL)
+    written = copy.upsert(request_audit(spark, data_dir, run_time), LoadId(data_dir))
     return uri_changes(stored, written.metrics)
 
 
@@ -141,8 +139,8 @@ def daily_uri_metrics(
     logs = request_logs(spark, data_dir)
     daily = DailyUriMetrics(spark, store or scratch_path(spark, "daily"))
     in_first_load = F.col("landed_at") < F.lit(second_load_from)
-    daily.load(logs.where(in_first_load), LoadId("archive", 1))
-    daily.load(logs.where(~in_first_load), LoadId("archive", 2))
+    daily.load(logs.where(in_first_load), LoadId(data_dir, 1))
+    daily.load(logs.where(~in_first_load), LoadId(data_dir, 2))
     return daily.metrics.read()
 
 
@@ -154,8 +152,8 @@ def cumulative_uri_metrics(
     totals = RunningUriTotals(spark, store or scratch_path(spark, "running"))
     last_monday = logs.agg(F.unix_date(utc_week(F.max("landed_at")))).first()[0] or 0
     is_newest = F.col("landed_at") >= day_start(last_monday)
-    totals.load(logs.where(~is_newest), LoadId("archive", 1))
-    totals.load(logs.where(is_newest), LoadId("archive", 2))
+    totals.load(logs.where(~is_newest), LoadId(data_dir, 1))
+    totals.load(logs.where(is_newest), LoadId(data_dir, 2))
     return totals.read()
 
 

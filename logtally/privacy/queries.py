@@ -50,7 +50,7 @@ def retention_purge(
 ) -> DataFrame:
     """Store the request log under a retention period, and list what is left of each day."""
     retained = retention.RetainedLog(spark, store or scratch_path(spark, "retained"))
-    retained.load(request_logs(spark, data_dir), LoadId("archive"))
+    retained.load(request_logs(spark, data_dir), LoadId(data_dir))
     retained.purge(today, keep_days)
     return retained.contents()
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from logtally.domains import DOMAINS, LogDomain
-from logtally.functions.csv_fields import DIALECT, as_text, field_count, typed_value
+from logtally.functions.csv_fields import DIALECT, field_count, text_schema, typed_value
 from logtally.quality.deliveries import data_lines
 from logtally.storage.parquet import write_parquet
 
@@ -23,7 +23,7 @@ def checked_lines(lines: DataFrame, domain: LogDomain) -> DataFrame:
     parsed = lines.select(
         "*",
         field_count("line_text").alias("field_count"),
-        F.from_csv("line_text", as_text(domain.schema).toDDL(), DIALECT).alias("text"),
+        F.from_csv("line_text", text_schema(domain.schema.names).toDDL(), DIALECT).alias("text"),
     ).withColumns({f.name: typed_value(text[f.name], f.dataType) for f in domain.schema})
 
     def unparsed(kind: type) -> Column:

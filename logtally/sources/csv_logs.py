@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from logtally import schemas
 from logtally.domains import LogDomain
-from logtally.functions.csv_fields import DIALECT, as_text, typed_value
+from logtally.functions.csv_fields import DIALECT, text_schema, typed_value
 from logtally.sources.literals import empty_frame
 from logtally.sources.tables import file_stream
 from logtally.storage.files import Folder
@@ -41,7 +41,7 @@ def scan_logs_by_file(spark: SparkSession, folder: str, domain: LogDomain) -> Da
     """Like `scan_logs`, with the file's name as `source_file`. A filter on it skips whole files."""
     if not Folder(spark, folder).exists():
         return empty_frame(spark, StructType([*domain.schema, schemas.DELIVERY["source_file"]]))
-    text = spark.read.schema(as_text(domain.schema)).options(**_OPTIONS).csv(folder)
+    text = spark.read.schema(_file_schema(domain)).options(**_OPTIONS).csv(folder)
     return _typed_rows(text, folder, domain)
 
 
@@ -50,19 +50,27 @@ def stream_logs(
 ) -> DataFrame:
     """The same rows as a stream. Spark remembers files by name, so names must not be used again."""
     Folder(spark, folder).create()
-    reader = file_stream(spark, as_text(domain.schema), max_batch_bytes).options(**_OPTIONS)
+    reader = file_stream(spark, _file_schema(domain), max_batch_bytes).options(**_OPTIONS)
     return _typed_rows(reader.csv(folder), folder, domain)
 
 
+def _file_schema(domain: LogDomain) -> StructType:
+    """Named like the expected header, so that Spark only warns about files that have another."""
+    return text_schema(domain.header.split(","))
+
+
 def _typed_rows(text: DataFrame, folder: str, domain: LogDomain) -> DataFrame:
     path = F.col("_metadata.file_path")
     parts_of_direct_child = Folder(text.sparkSession, folder).uri.rstrip("/").count("/") + 2
     delivery = [_file_name().alias("source_file")]
     if text.isStreaming:
         delivery.append(F.col("_metadata.file_modification_time").alias("landed_at"))
-    return text.where(F.substring_index(path, "/", parts_of_direct_child) == path).select(
-        *[typed_value(F.col(f.name), f.dataType).alias(f.name) for f in domain.schema], *delivery
-    )
+    fields = [
+        typed_value(F.col(name), field.dataType).alias(field.name)
+        for name, field in zip(text.columns, domain.schema)
+    ]
+    is_direct_child = F.substring_index(path, "/", parts_of_direct_child) == path
+    return text.where(is_direct_child).select(*fields, *delivery)
 
 
 def _file_name() -> Column:

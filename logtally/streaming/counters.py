@@ -15,6 +15,7 @@ class _UpsertedAggregate(StreamJob):
     """A streaming aggregate whose changed rows are upserted into `counts` after each batch."""
 
     output_mode = "update"
+    state_partitions = 4
     schema: str
     keys: tuple[str, ...]
 

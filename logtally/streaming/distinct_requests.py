@@ -12,7 +12,7 @@ from logtally.streaming.job import StreamJob
 
 
 class DistinctRequestsStream(StreamJob):
-    """Appends to `requests` the rows that differ from all earlier ones in some log field.
+    """A table of the requests that differ from all earlier ones in some log field.
 
     A copy can come any time later, so the stream's own deduplication would have to keep every
     request in its state for good. The table is that memory already: copies share their day, and a

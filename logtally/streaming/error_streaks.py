@@ -27,7 +27,7 @@ _STREAKS = (
 
 
 class ErrorStreaksStream(StreamJob):
-    """Keeps `streaks` current: runs of instants at which all requests for a URI failed.
+    """Streaks: runs of instants at which all requests for a URI failed.
 
     A late row can extend, split or cancel a streak, so the outcome of every instant is kept. A
     batch redoes the runs of its own URIs on its own days. Of those, only long streaks and the runs

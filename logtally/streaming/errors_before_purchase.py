@@ -32,7 +32,7 @@ _MATCHES = (
 
 
 class ErrorsBeforePurchaseStream(StreamJob):
-    """Finds every match, whichever side arrives first and however late.
+    """Purchases that follow an error, whichever of the two arrives first and however late.
 
     A stream-to-stream join would emit every pair of error and purchase, which for a busy gateway is
     quadratic. Here both are stored as one timeline by day. A batch looks again at its own visitors

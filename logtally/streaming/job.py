@@ -1,7 +1,10 @@
 """What all streaming jobs share: a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
+from contextlib import contextmanager
 from datetime import timedelta
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +15,9 @@ from logtally.storage.files import Folder
 from logtally.storage.scratch import Materialized, materialize, scratch_scope
 from logtally.storage.versioned import Day, LoadId
 
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+_STARTING = Lock()
+
 
 class StreamJob(ABC):
     """A stream that maintains versioned tables in `folder`, next to its checkpoint.
@@ -21,6 +27,9 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # How many parts the state of an aggregate has, or None for the session's shuffle partitions.
+    # Every part writes files in every batch, and a checkpoint keeps the number it started with.
+    state_partitions: int | None = None
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
@@ -66,7 +75,8 @@ class StreamJob(ABC):
             writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
         else:
             writer = writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{self.folder}/checkpoint/{name}").start()
+        with _shuffle_partitions(self.spark, self.state_partitions):
+            return writer.option("checkpointLocation", f"{self.folder}/checkpoint/{name}").start()
 
     def _checkpoint_id(self) -> str:
         """A name that lives and dies with the checkpoint, whose batches count from 0 again."""
@@ -76,6 +86,18 @@ class StreamJob(ABC):
         return checkpoint.read_json("id.json")
 
 
+@contextmanager
+def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
+    """Change the setting just long enough for a starting stream to take its own copy of it."""
+    with _STARTING:
+        before = spark.conf.get(_PARTITIONS_SETTING)
+        spark.conf.set(_PARTITIONS_SETTING, count or before)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS_SETTING, before)
+
+
 def materialize_with_days(rows: DataFrame) -> tuple[Materialized, set[Day]]:
     """Compute a batch once, and note the values of its `log_date` on the way, null included."""
     stored = materialize(rows, days=F.collect_set(F.struct(F.unix_date("log_date"))))

@@ -37,7 +37,7 @@ class _LastArrival:
 
 
 class LateRowRouter(StreamJob):
-    """Counts rows per hour in `hours`, and sets late ones aside in `late` instead of dropping them.
+    """Final request counts per hour, with late rows set aside instead of dropped.
 
     A row's clock is the newest request time among the rows that landed before it, not counting
     times ahead of their own landing. The row is late if that clock is at least `allowed_delay` past

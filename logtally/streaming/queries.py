@@ -15,13 +15,17 @@ from logtally.streaming.replay import BATCHES, replay
 from logtally.streaming.request_audit import RequestAuditStream
 from logtally.streaming.shop_visits import VISIT_GAP, ShopVisitsStream
 
+_ROWS_PER_STATE_PARTITION = 20_000_000
+
 
 def stream_request_audit(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, store: str | None = None
 ) -> DataFrame:
     """The request audit per URI, kept as running totals from a stream."""
-    job = RequestAuditStream(spark, store or scratch_path(spark, "audit"))
-    return replay(job, request_logs(spark, data_dir), batches=batches)
+    logs = request_logs(spark, data_dir)
+    parts = max(spark.sparkContext.defaultParallelism, logs.count() // _ROWS_PER_STATE_PARTITION)
+    job = RequestAuditStream(spark, store or scratch_path(spark, "audit"), parts)
+    return replay(job, logs, batches=batches)
 
 
 def stream_error_rate_windows(

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.sources.tables import stream_table
+from logtally.storage.files import Folder
 from logtally.storage.scratch import scratch_path
 from logtally.streaming.job import StreamJob
 
@@ -17,6 +18,8 @@ def replay(job: StreamJob, *logs: DataFrame, batches: int = BATCHES) -> DataFram
     Rows that landed together stay in one batch.
     """
     spark = job.spark
+    if Folder(spark, job.folder).subfolders():
+        raise ValueError(f"{job.folder} already holds a job, which would count the logs again")
     inboxes = [scratch_path(spark, "inbox") for _ in logs]
     for number, in_batch in enumerate(_landing_periods(logs[0], batches)):
         for log, inbox in zip(logs, inboxes):

@@ -19,7 +19,9 @@ _ALL_VISITORS = b""
 
 
 class RequestAuditStream(StreamJob):
-    """Keeps `totals` current per URI. Rows without a URI go, pseudonymized, to `rejects_path`.
+    """The request audit per URI, as running totals.
+
+    They are kept in `totals`. Rows without a URI go, pseudonymized, to `rejects_path`.
 
     A streaming aggregate cannot count distinct values. So the state has an entry for each URI and
     one for each pair of URI and hashed visitor, and a batch adds the pairs that it created to the
@@ -29,8 +31,9 @@ class RequestAuditStream(StreamJob):
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
+        self.state_partitions = state_partitions
         self.totals = VersionedTable(spark, f"{folder}/totals", schemas.URI_TOTALS)
         self.rejects_path = f"{folder}/rejects"
 

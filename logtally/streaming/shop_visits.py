@@ -24,7 +24,7 @@ _VISITS = (
 
 
 class ShopVisitsStream(StreamJob):
-    """A visit ends when the visitor pauses for longer than `gap`; open visits are included.
+    """Visits to the shop, open ones included. A visit ends when its visitor pauses for long.
 
     Visits are stored cut at midnight, in `daily_visits`, so a batch merges into the days that it
     has rows for and leaves the rest alone. Reading joins the pieces again. Spark's session windows

@@ -65,7 +65,7 @@ def visitor_sketch_rollup(
 ) -> DataFrame:
     """Store daily visitor sketches, and estimate visitors per day, week and overall from them."""
     stored = sketches.VisitorSketches(spark, store or scratch_path(spark, "sketches"))
-    stored.load(all_events(*both_logs(spark, data_dir)), LoadId("archive"))
+    stored.load(all_events(*both_logs(spark, data_dir)), LoadId(data_dir))
     return stored.rollup()
 
 

@@ -29,7 +29,7 @@ ODD_URIS = [
     *["/İ/É", "/é", "/é", "/￿", "/🧺", "/product", "/product/", "/cart/", "/42/42", None],
     *["/0123456789ABCDEF/0123456789abcde", "/١٢", "/d" * 300, "/:id", "/ 7 ?x", "/K"],
     *["/r?email=a&TOKEN=&Ip=1&ip&x=a@b.example&y=%40&@=1&&z==@", "/r?toKen=1", "/a@b?c?token=1"],
-    *["/r?email=REDACTED", "/r?email=x", "/r?xemail=1&=@", "/r?a=\n@"],
+    *["/r?email=REDACTED", "/r?email=x", "/r?xemail=1&=@", "/product/{int}", "/r?a=\n@"],
 ]
 AGENTS = [
     "Foo/1 (Tablet; Mobile)",

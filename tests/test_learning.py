@@ -195,6 +195,9 @@ def test_the_templates_behind_made_up_uris_are_recovered(spark):
         "/cart/done",
     ]
     planted |= {page: page for page in fixed}
+    authors = [word() for _ in range(60)]
+    posts = [f"/user/{author}/post/{number}" for author in authors for number in range(25)]
+    planted |= dict.fromkeys(posts, "/user/{word}/post/{int}")
     planted["/leave?email=someone@mail.example"] = "/leave?email={value}"
 
     found = uri_templates(request_log(spark, *[request(uri=uri) for uri in planted])).collect()

@@ -37,7 +37,7 @@ def events(draw):
         time = at(minutes=draw.randrange(-150, 150), microseconds=draw.choice([-1, 0, 0, 1]))
         return draw.choice("aab"), time, draw.choice([None, *range(9)])
 
-    return list({event() for _ in range(500)})
+    return list(dict.fromkeys(event() for _ in range(500)))
 
 
 def largest_task(rows) -> int:
@@ -130,9 +130,8 @@ def test_a_salted_lookup_join_equals_a_plain_join(spark, without_broadcasts, how
     lookup = frame(
         spark, "key BIGINT, name STRING", [(0, "a"), (0, "b"), (1, "c"), (None, "d"), (-1, "e")]
     )
-    assert rows_of(lookup_join(rows, lookup, ["key"], how)) == rows_of(
-        rows.join(lookup, "key", how)
-    )
+    salted = lookup_join(rows, lookup, ["key"], how)
+    assert rows_of(salted) == rows_of(rows.join(lookup, "key", how))
 
 
 def test_every_row_gets_the_total_of_its_group(spark, events):

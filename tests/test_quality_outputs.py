@@ -37,9 +37,8 @@ def test_cleaning_names_all_broken_rules_and_stores_nothing_sensitive(spark, tmp
     valid = spark.read.parquet(f"{tmp_path}/out/verdict=valid")
     (faulty,) = spark.read.parquet(f"{tmp_path}/out/verdict=quarantined").collect()
     assert rows_of(valid, "tier") == bag(("premium",))
-    assert (faulty.tier, faulty.broken_rules) == (
-        "unknown", ["impossible_age", "refund_exceeds_sales"]
-    )
+    assert faulty.tier == "unknown"
+    assert faulty.broken_rules == ["impossible_age", "refund_exceeds_sales"]
     assert {"ip", "language", "pay_method"}.isdisjoint([*valid.columns, *faulty.asDict()])
 
 
@@ -50,6 +49,7 @@ def test_requests_that_only_look_alike_are_not_taken_for_redeliveries(spark):
         {"method": None},
         {"method": ""},
         {"method": "null"},
+        {"method": "-1"},
         {"method": "GET/", "uri": ""},
         {"method": "/", "uri": None},
     ]

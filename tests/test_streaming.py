@@ -21,6 +21,7 @@ from logtally.streaming.error_streaks import ErrorStreaksStream
 from logtally.streaming.errors_before_purchase import ErrorsBeforePurchaseStream
 from logtally.streaming.job import StreamJob
 from logtally.streaming.late_rows import LateRowRouter
+from logtally.streaming.replay import replay
 from logtally.streaming.request_audit import RequestAuditStream
 from logtally.streaming.shop_visits import ShopVisitsStream
 from tests.builders import access, at, bag, land, request, request_log, rows_of, shop_log
@@ -110,6 +111,15 @@ def test_the_audit_counts_a_returning_visitor_once_and_rejects_rows_without_a_ur
     assert "10.0.0.1" not in rejected.asDict().values()
 
 
+def test_a_backfilled_job_goes_on_with_live_files_but_is_not_backfilled_twice(spark, tmp_path):
+    job, archive = RequestAuditStream(spark, str(tmp_path)), request_log(spark, request())
+    replay(job, archive)
+    with pytest.raises(ValueError, match="already holds a job"):
+        replay(job, archive)
+    live = feed(job, request_log(spark, request(), request(client_ip="new")))
+    assert rows_of(live, "total_accesses", "unique_visitors") == bag((3, 2))
+
+
 def test_the_shop_audit_runs_continuously_on_csv_files(spark, tmp_path):
     job, raw = MembershipAccessesStream(spark, str(tmp_path / "job")), tmp_path / "raw"
     (query,) = job.start(stream_logs(spark, str(raw), ECOMMERCE), every=SECOND / 5)
@@ -130,6 +140,13 @@ def test_the_shop_audit_runs_continuously_on_csv_files(spark, tmp_path):
         query.stop()
 
 
+def test_a_counter_keeps_its_state_in_few_parts_and_leaves_the_session_alone(spark, tmp_path):
+    feed(ErrorRateStream(spark, str(tmp_path)), request_log(spark, request()))
+    parts = list((tmp_path / "checkpoint/main/state/0").glob("[0-9]*"))
+    assert len(parts) == ErrorRateStream.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_an_arrival_split_over_batches_does_not_close_hours_for_itself(spark, tmp_path):
     def fed(**fields):
         result = feed(LateRowRouter(spark, str(tmp_path)), request_log(spark, request(**fields)))
