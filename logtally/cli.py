@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.domains import DOMAINS, ECOMMERCE, REQUEST, LogDomain
 from logtally.plans.jobs import run_audits
+from logtally.plans.request_store import RequestStore
 from logtally.plans.settings import load_settings
 from logtally.reports import all_reports
 from logtally.session import STREAM_SETTINGS, build_session
 from logtally.sources.csv_logs import stream_logs
-from logtally.sources.tables import TABLES, stream_table
-from logtally.storage.versioned import VersionedTable
+from logtally.sources.landing import LandingZone
+from logtally.sources.tables import TABLES, request_logs, stream_table
+from logtally.storage.versioned import LoadId, VersionedTable
 from logtally.streaming.counters import ErrorRateStream, MembershipAccessesStream
 from logtally.streaming.distinct_requests import DistinctRequestsStream
 from logtally.streaming.error_streaks import ErrorStreaksStream
@@ -70,6 +72,14 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
     _deliver(run_audits(spark, jobs, args.run_time), args)
 
 
+def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
+    store = RequestStore(spark, f"{args.store}/requests")
+    if args.backfill:
+        store.backfill(request_logs(spark, args.backfill), LoadId(args.backfill))
+    store.ingest(LandingZone(spark, REQUEST, args.raw, args.archive, f"{args.store}/ledger"))
+    store.compact()
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in args.options}
     _deliver(args.report(spark, args.data, **options), args)
@@ -118,6 +128,13 @@ def _parser() -> argparse.ArgumentParser:
     audit.add_argument("--domain", choices=DOMAINS, help="default: all in the settings")
     audit.add_argument("--run-time", type=instant, help="default: now")
 
+    ingest = commands.add_parser("ingest", help="Store waiting request files by day; archive them.")
+    ingest.add_argument("--raw", required=True, help="folder where files land")
+    ingest.add_argument("--archive", required=True, help="folder that they are moved to")
+    ingest.add_argument("--store", required=True, help="folder for the table and the ledger")
+    ingest.add_argument("--backfill", metavar="DATA", help="also store this archive, once")
+    ingest.set_defaults(run=_ingest)
+
     reports = commands.add_parser("report", help="Run a report on a folder of archived tables.")
     _add_reports(reports.add_subparsers(required=True, metavar="REPORT"))
 

@@ -17,7 +17,7 @@ LINKS_PER_SHARD = 100_000
 
 _HUB = -1
 _STEPS_PER_WRITE = 5
-_LEVELS_PER_MERGE = 16
+_LEVELS_PER_PRUNING = 6
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, steps: int, damping: float) -> DataFrame:
@@ -93,26 +93,29 @@ def _rank_links(numbered: Materialized, edges: DataFrame) -> DataFrame:
 def shortest_hops(starts: DataFrame, edges: DataFrame) -> DataFrame:
     """Every `node` reachable from `starts`, with its `depth` and the least node `via` one hop less.
 
-    A breadth-first search: each level joins only its own frontier, however deep the graph is.
+    A breadth-first search, however deep the graph is. Every few levels the edges into reached nodes
+    are dropped, so a long thin tail, such as an endless listing, does not keep scanning them all.
     """
     via = F.lit(None).cast(starts.schema["node"].dataType).alias("via")
     frontier = materialize(starts.select("node", via, F.lit(0).alias("depth")))
-    levels, depth = [frontier.rows], 0
+    settled, recent, depth = [], frontier.rows, 0
     while frontier.count:
         depth += 1
-        reached = reduce(DataFrame.unionByName, levels)
-        if len(levels) == _LEVELS_PER_MERGE:
-            levels = [materialize(reached).rows]
+        if depth % _LEVELS_PER_PRUNING == 0:
+            reached = materialize(recent)
+            targets = reached.narrowed(reached.rows.select(F.col("node").alias("target")))
+            edges = materialize(lookup_join(edges, targets, ["target"], "anti")).rows
+            settled, recent = [*settled, reached.rows], reached.rows.limit(0)
         sources = frontier.narrowed(frontier.rows.select(F.col("node").alias("source")))
         frontier = materialize(
             lookup_join(edges, sources, ["source"], "semi")
             .groupBy(F.col("target").alias("node"))
             .agg(F.min("source").alias("via"))
-            .join(reached, "node", "anti")
+            .join(recent, "node", "anti")
             .withColumn("depth", F.lit(depth))
         )
-        levels.append(frontier.rows)
-    return reduce(DataFrame.unionByName, levels)
+        recent = recent.unionByName(frontier.rows)
+    return reduce(DataFrame.unionByName, settled, recent)
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,22 +1,24 @@
 """A pseudonymized table with each distinct request once, from a stream that repeats rows."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.domains import REQUEST
 from logtally.functions.hashing import row_fingerprint
-from logtally.functions.times import utc_date
+from logtally.functions.times import MINUTE, slot_number, utc_date
+from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize
 from logtally.schemas import HASHED_REQUEST_DDL
-from logtally.storage.versioned import LoadId, VersionedTable, distinct_days
-from logtally.streaming.job import StreamJob
+from logtally.storage.versioned import LoadId, VersionedTable
+from logtally.streaming.job import StreamJob, materialize_with_days
 
 
 class DistinctRequestsStream(StreamJob):
     """A table of the requests that differ from all earlier ones in some log field.
 
     A copy can come any time later, so the stream's own deduplication would have to keep every
-    request in its state for good. The table is that memory already: copies share their day, and a
-    batch is only compared with the stored fingerprints of its own days.
+    request in its state for good. The table is that memory already: copies share their time, so a
+    batch reads only its own days, and shuffles only the fingerprints of its own minutes.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -28,7 +30,10 @@ class DistinctRequestsStream(StreamJob):
         return requests.select(*REQUEST.schema.names, utc_date("request_ts").alias("log_date"))
 
     def apply(self, batch: DataFrame, load: LoadId) -> None:
-        seen = self.requests.read(distinct_days(batch, "log_date")).select("fingerprint")
+        minute = F.zeroifnull(slot_number("request_ts", MINUTE)).alias("minute")
+        minutes, days = materialize_with_days(batch.select("log_date", minute).distinct())
+        stored = self.requests.read(days).select("fingerprint", minute)
+        seen = lookup_join(stored, minutes, ["minute"], "semi")
         marked = batch.withColumn("fingerprint", row_fingerprint(REQUEST.schema))
         unseen = marked.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "anti")
         self.requests.append(pseudonymize(unseen, REQUEST), load)

@@ -7,6 +7,8 @@ import pytest
 from logtally.cli import main
 from logtally.domains import ECOMMERCE
 from logtally.reports import all_reports
+from logtally.sources.tables import request_logs
+from logtally.storage.versioned import VersionedTable
 from tests.builders import at, bag, land, rows_of
 
 SETTINGS = Path(__file__).parents[1] / "examples" / "audit.toml"
@@ -56,6 +58,15 @@ def test_a_report_takes_its_parameters_as_options_also_from_a_file(
     assert set(rows_of(spark.read.parquet(f"{tmp_path}/out"), "error_rank")) == {(1,)}
 
 
+def test_an_ingest_backfills_once_and_adds_landed_files(spark, run, awkward_dir, tmp_path):
+    folders = [f"--{name}={tmp_path / name}" for name in ("raw", "archive", "store")]
+    for _ in range(2):
+        land(tmp_path / "raw", "a.csv", ",,,/landed")
+        run("ingest", *folders, "--backfill", awkward_dir)
+    stored = VersionedTable.open(spark, f"{tmp_path}/store/requests").read()
+    assert stored.count() == request_logs(spark, awkward_dir).count() + 2
+
+
 def test_a_stream_catches_up_with_landed_csv_files(run, tmp_path):
     land(tmp_path / "raw", "a.csv", ",,,/twice", ",,,/twice")
     shown = run(

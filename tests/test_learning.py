@@ -15,6 +15,7 @@ from logtally.learning.segments import shopper_segments
 from logtally.learning.templates import uri_templates
 from logtally.operators.events import all_events
 from logtally.reports import topic_sql
+from logtally.security.queries import scanner_suspects
 from logtally.sources.tables import ecommerce_logs, read_table, request_logs
 from tests.builders import access, at, bag, frame, request, request_log, rows_of, shop_log
 from tests.comparison import assert_same_table, run_sql
@@ -157,6 +158,15 @@ def test_planted_attacks_rank_above_all_ordinary_days_with_a_fitting_reason(spar
     assert rows_of(ranked.where("rare_methods > 0"), "main_reason") == bag(("rare_methods",))
 
 
+def test_the_days_that_a_scanner_rule_flags_score_higher_than_the_rest(spark, sample_dir):
+    flagged = scanner_suspects(spark, sample_dir).select(
+        "client_ip_hash", "log_date", "missing_uris"
+    )
+    scored = queries.visitor_anomaly_scores(spark, sample_dir)
+    days = scored.join(flagged, ["client_ip_hash", "log_date"], "left").toPandas()
+    assert area_under_roc(days.missing_uris.notna(), days.anomaly_score) > 0.95
+
+
 def test_every_visitor_day_is_ranked_by_its_score_on_odd_input(spark, odd_dir):
     days = queries.visitor_anomaly_scores(spark, odd_dir).toPandas()
     usable = request_logs(spark, odd_dir).dropna(subset=["client_ip", "request_ts"])

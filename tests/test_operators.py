@@ -147,6 +147,17 @@ def test_a_huge_count_is_repeated_exactly_and_by_several_tasks(spark):
     assert largest_task(repeated) < 2_000_000
 
 
+def test_shortest_hops_ignore_edges_back_to_nodes_reached_long_before(spark):
+    chain = [(node, node + 1) for node in range(14)]
+    edges = [*chain, *[(node, 0) for node in range(15)], (13, 2), (0, -1), (-1, 2), (99, 0)]
+    starts = frame(spark, "node BIGINT", [(0,)])
+    found = graphs.shortest_hops(starts, frame(spark, "source BIGINT, target BIGINT", edges))
+    down_the_chain = [(node, node, node - 1) for node in range(3, 15)]
+    assert rows_of(found, "node", "depth", "via") == bag(
+        (0, 0, None), (1, 1, 0), (-1, 1, 0), (2, 2, -1), *down_the_chain
+    )
+
+
 def test_components_join_long_chains_stars_and_cycles(spark, draw):
     nodes = draw.sample(range(1000), 100)
     chain, star, cycle, loner = nodes[:40], nodes[40:90], nodes[90:99], nodes[99]
