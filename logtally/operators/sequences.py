@@ -111,20 +111,20 @@ def with_chain_start(
     return spans.withColumn(name, opening).withColumn(name, F.max(name).over(in_order))
 
 
-def runs_within_slices(instants: DataFrame, key: str, slice_by: str) -> DataFrame:
+def runs_within_slices(instants: DataFrame, keys: Sequence[str], slice_by: str) -> DataFrame:
     """Merge a key's consecutive instants of equal state into runs, each slice on its own.
 
     `instants` has the columns `at`, `state` and `weight`, and one row per key and time. A run has
     its `state`, `first_at`, `last_at`, summed `weight`, the start of the slice's next run as
     `next_at`, and `opens_slice`. `join_runs` finishes the work.
     """
-    in_slice = Window.partitionBy(key, slice_by)
+    in_slice = Window.partitionBy(*keys, slice_by)
     by_instant, by_run = in_slice.orderBy("at"), in_slice.orderBy("first_at")
     changes = ~F.col("state").eqNullSafe(F.lag("state").over(by_instant))
     return (
         instants.withColumn("first_at", F.when(changes, F.col("at")))
         .withColumn("first_at", F.max("first_at").over(by_instant))
-        .groupBy(key, slice_by, "state", "first_at")
+        .groupBy(*keys, slice_by, "state", "first_at")
         .agg(F.max("at").alias("last_at"), F.sum("weight").alias("weight"))
         .withColumns(
             {
@@ -140,28 +140,31 @@ def at_slice_edge() -> Column:
     return F.col("opens_slice") | F.col("next_at").isNull()
 
 
-def join_runs(runs: DataFrame, key: str) -> DataFrame:
+def join_runs(runs: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Join the runs that a slice boundary has cut. `next_at` is null for a key's last run.
 
     Only the two edge runs of each slice are brought together per key. An inner run is complete and
-    stays with its slice, so a key that changes state at every row is no burden.
+    is left on its own, so a key that changes state at every row is no burden. The result
+    is in turn the runs of one wider slice per key, and can be joined again under fewer keys.
     """
     alone = F.when(~at_slice_edge(), F.col("first_at"))
-    in_order = Window.partitionBy(key, "_alone").orderBy("first_at")
+    in_order = Window.partitionBy(*keys, "_alone").orderBy("first_at")
     goes_on = F.col("opens_slice") & F.col("state").eqNullSafe(F.lag("state").over(in_order))
     linked = runs.withColumn("_alone", alone).withColumns(
         {
             "_start": F.when(~goes_on, F.col("first_at")),
             "next_at": F.coalesce("next_at", F.lead("first_at").over(in_order)),
+            "opens_slice": F.col("opens_slice") & F.lag("first_at").over(in_order).isNull(),
         }
     )
     return (
         linked.withColumn("_start", F.max("_start").over(in_order))
-        .groupBy(key, "_alone", "state", F.col("_start").alias("first_at"))
+        .groupBy(*keys, "_alone", "state", F.col("_start").alias("first_at"))
         .agg(
             F.max("last_at").alias("last_at"),
             F.sum("weight").alias("weight"),
             F.max_by("next_at", "last_at").alias("next_at"),
+            F.bool_or("opens_slice").alias("opens_slice"),
         )
         .drop("_alone")
     )

@@ -1,10 +1,10 @@
 """When a URI answers with nothing but errors, and when it recovers."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.functions.status import is_error
-from logtally.functions.times import utc_date
+from logtally.functions.times import HOUR, slot_number, utc_date
 from logtally.operators.joins import lookup_join
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import at_slice_edge, join_runs, runs_within_slices
@@ -61,20 +61,26 @@ class ErrorStreaksStream(StreamJob):
         def untouched(rows: DataFrame) -> DataFrame:
             return lookup_join(rows, uris, ["uri"], "anti")
 
-        is_streak = F.col("state") & (F.col("weight") >= self.min_errors)
-        instants = _per_instant(touched(self.instants.read(days)))
-        runs = runs_within_slices(instants, "uri", "log_date").where(is_streak | at_slice_edge())
+        runs = self._runs_within_days(touched(self.instants.read(days)))
         self.daily_runs.replace(untouched(self.daily_runs.read(days)).unionByName(runs), load, days)
 
-        whole_runs = join_runs(touched(self.daily_runs.read()), "uri")
-        streaks = whole_runs.where(is_streak).select(
-            "uri", "first_at", "last_at", "weight", "next_at"
-        )
-        self.streaks.replace(untouched(self.streaks.read()).union(streaks), load)
+        streaks = join_runs(touched(self.daily_runs.read()), ["uri"]).where(self._is_streak())
+        columns = ["uri", "first_at", "last_at", "weight", "next_at"]
+        self.streaks.replace(untouched(self.streaks.read()).union(streaks.select(*columns)), load)
 
     def read(self) -> DataFrame:
         return self.streaks.read()
 
+    def _runs_within_days(self, instants: DataFrame) -> DataFrame:
+        """The runs that are or may become streaks. A busy URI's day is sorted hour by hour."""
+        day, may_matter = ["uri", "log_date"], self._is_streak() | at_slice_edge()
+        in_hours = _per_instant(instants).withColumn("hour", slot_number("at", HOUR))
+        hourly = runs_within_slices(in_hours, day, "hour").where(may_matter)
+        return join_runs(hourly, day).where(may_matter)
+
+    def _is_streak(self) -> Column:
+        return F.col("state") & (F.col("weight") >= self.min_errors)
+
 
 def _per_instant(rows: DataFrame) -> DataFrame:
     return rows.groupBy("uri", "at", "log_date").agg(

@@ -5,13 +5,15 @@ from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.functions.status import is_served
 from logtally.functions.times import utc_date
 from logtally.functions.uris import page_of
+from logtally.operators.joins import lookup_join
 from logtally.operators.rows import where_present
+from logtally.storage.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -38,27 +40,27 @@ CHECKOUT = (
 def daily_funnel(logs: DataFrame, steps: Sequence[Step] = CHECKOUT) -> DataFrame:
     """Per day, the visitors who were served each step at or after reaching the one before.
 
-    A visitor's day is first reduced to their earliest first step and the distinct instants of the
-    later steps, so the window is bounded by the ticks of a day and not by the visitor's traffic.
+    The log is read once and reduced to each visitor's earliest first step and the distinct instants
+    of the later ones. Each step is then a join and a minimum, so nobody's day is ever sorted.
     """
+    day = ["client_ip", "log_date"]
     matches = [step.matches(page_of("uri")) for step in steps]
     numbers = F.array(*[F.when(match, number) for number, match in enumerate(matches)])
-    instant = F.when(F.col("step") > 0, F.col("request_ts"))
-    events = (
+    number = F.col("step")
+    events = materialize(
         where_present(logs, "client_ip", "request_ts", "uri")
         .where(is_served() & reduce(or_, matches))
-        .withColumn("step", F.explode(numbers))
-        .where(F.col("step").isNotNull())
-        .groupBy(
-            "client_ip", utc_date("request_ts").alias("log_date"), "step", instant.alias("tick")
-        )
+        .withColumns({"step": F.explode(numbers), "log_date": utc_date("request_ts")})
+        .where(number.isNotNull())
+        .groupBy(*day, "step", F.when(number > 0, F.col("request_ts")).alias("instant"))
         .agg(F.min("request_ts").alias("at"))
-    )
-    visitor_day = Window.partitionBy("client_ip", "log_date")
-    in_time = F.lit(True)
-    for number, step in enumerate(steps):
-        reached_at = F.min(F.when((F.col("step") == number) & in_time, F.col("at")))
-        events = events.withColumn(step.name, reached_at.over(visitor_day))
-        in_time = F.col("at") >= F.col(step.name)
-    entered = events.where(F.col("step") == 0)
-    return entered.groupBy("log_date").agg(*[F.count(step.name).alias(step.name) for step in steps])
+        .drop("instant")
+    ).rows
+
+    reached = [events.where(number == 0)]
+    for index in range(1, len(steps)):
+        before = reached[-1].select(*day, F.col("at").alias("ready_at"))
+        in_time = lookup_join(events.where(number == index), before, day).where("at >= ready_at")
+        reached.append(in_time.groupBy(*day, "step").agg(F.min("at").alias("at")))
+    counts = [F.count_if(number == index).alias(step.name) for index, step in enumerate(steps)]
+    return reduce(DataFrame.unionByName, reached).groupBy("log_date").agg(*counts)

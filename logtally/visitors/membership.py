@@ -22,7 +22,7 @@ def _tier_sightings(shop: DataFrame) -> DataFrame:
 def membership_periods(shop: DataFrame) -> DataFrame:
     """The periods in which each visitor held one tier. The current one has no `valid_to`."""
     sightings = _tier_sightings(shop).withColumn("hour", slot_number("at", HOUR))
-    return join_runs(runs_within_slices(sightings, "ip", "hour"), "ip").select(
+    return join_runs(runs_within_slices(sightings, ["ip"], "hour"), ["ip"]).select(
         sha256_hex("ip").alias("ip_hash"),
         F.col("first_at").alias("valid_from"),
         F.col("next_at").alias("valid_to"),

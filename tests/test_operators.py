@@ -91,14 +91,16 @@ def test_runs_do_not_depend_on_where_slices_cut_them(spark, events, draw, slice_
     ]
     sliced = frame(spark, "key STRING, at TIMESTAMP, state BOOLEAN, weight BIGINT", instants)
     sliced = sliced.withColumn("slice", slot_number("at", slice_width))
-    found = join_runs(runs_within_slices(sliced, "key", "slice"), "key")
+    found = join_runs(runs_within_slices(sliced, ["key"], "slice"), ["key"])
 
     runs = [list(run) for _, run in groupby(instants, key=lambda row: (row[0], row[2]))]
     expected = []
     for run, following in zip(runs, [*runs[1:], None]):
         key, first_at, state, _ = run[0]
         next_at = following[0][1] if following and following[0][0] == key else None
-        expected.append((key, state, first_at, run[-1][1], sum(row[3] for row in run), next_at))
+        is_first = not expected or expected[-1][0] != key
+        weight = sum(row[3] for row in run)
+        expected.append((key, state, first_at, run[-1][1], weight, next_at, is_first))
     assert rows_of(found) == bag(*expected)
 
 

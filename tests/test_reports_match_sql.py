@@ -8,6 +8,7 @@ from tests.comparison import assert_matches_sql, run_sql
 REPORTS = all_reports()
 WITH_SQL = [name for name, report in REPORTS.items() if plain_sql(report)]
 WITH_LOOKUP_JOIN = [
+    "checkout_funnel",
     "dedupe_redelivered_requests",
     "page_transitions",
     "quarantine_malformed_lines",

@@ -75,7 +75,7 @@ OPERATORS = {
     "with_trailing": lambda rows: with_trailing(
         rows, ["key"], "at", MINUTE, "both", n=(F.sum, "weight")
     ),
-    "runs": lambda rows: join_runs(runs_within_slices(rows, "key", "hour"), "key"),
+    "runs": lambda rows: join_runs(runs_within_slices(rows, ["key"], "hour"), ["key"]),
 }
 
 
