@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from logtally.operators.rows import frequent_values
 from logtally.storage.scratch import Materialized, materialize
 
 BROADCAST_SETTING = "spark.logtally.broadcastBytes"
@@ -31,9 +32,7 @@ def lookup_join(
 
 def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
     key = F.xxhash64(*on)
-    # A fixed-size summary: at most 1 / _HOT_SHARE hashes, among them all keys above that share.
-    hot_keys = rows.select(key.alias("key")).freqItems(["key"], _HOT_SHARE).first()[0]
-    shards = F.when(key.isin(hot_keys), _SHARDS).otherwise(1)
+    shards = F.when(key.isin(frequent_values(rows, key, _HOT_SHARE)), _SHARDS).otherwise(1)
     # The salt comes from the partition and not from the row, so identical rows are spread too.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), shards))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))

@@ -3,10 +3,11 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _COPIES_PER_CHUNK = 100_000
+_MAX_SUMMARIES = 4096
 
 
 def where_present(rows: DataFrame, *names: str) -> DataFrame:
@@ -19,6 +20,16 @@ def has_rows(rows: DataFrame) -> bool:
     return bool(rows.select().take(1))
 
 
+def frequent_values(rows: DataFrame, value: Column, share: float) -> list:
+    """At most 1 / share values, among them all that make up more than that share of the rows.
+
+    Each task fills a Misra-Gries summary of that size. One task merges them, so their number is
+    kept from growing with the input.
+    """
+    values = rows.select(value.alias("value")).coalesce(_MAX_SUMMARIES)
+    return values.freqItems(["value"], share).first()[0]
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Undo a count of identical rows: repeat each row as often as `copies` says, at least once.
 

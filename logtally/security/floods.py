@@ -9,7 +9,7 @@ from logtally.domains import REQUEST
 from logtally.functions.times import MINUTE, slot_number
 from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize_in_place
-from logtally.operators.rows import where_present
+from logtally.operators.rows import frequent_values, where_present
 from logtally.operators.sequences import with_trailing
 
 RATE_LIMIT = 20
@@ -61,8 +61,8 @@ def heavy_hitters(logs: DataFrame, support: float = SUPPORT, error: float = ERRO
     """
     if not 0 < error < support <= 1:
         raise ValueError("error and support must satisfy 0 < error < support <= 1")
-    addresses = where_present(logs, "client_ip").select("client_ip")
-    candidates = addresses.freqItems(["client_ip"], support - error).first()[0]
+    addresses = where_present(logs, "client_ip")
+    candidates = frequent_values(addresses, F.col("client_ip"), support - error)
     candidate = F.when(F.col("client_ip").isin(candidates), F.col("client_ip")).alias("client_ip")
     counts = addresses.groupBy(candidate).agg(F.count("*").alias("approx_requests"))
     with_total = counts.agg(
