@@ -18,4 +18,4 @@ def write_parquet(
         return reader.parquet(path)
     spread = rows.hint("rebalance", partition_by) if rebalance else rows
     spread.write.partitionBy(partition_by).parquet(path)
-    return reader.parquet(path).select(*rows.columns)
+    return reader.parquet(path).select(*[f"`{name.replace('`', '``')}`" for name in rows.columns])
