@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logtally.llm.chunks import one_row_per_copy, spread_chunks
-from logtally.llm.corpus import DOCUMENT_KEY, document_key, id_of, texts_of
+from logtally.llm.corpus import DOCUMENT_KEY, id_of, keyed_texts, texts_of
 from logtally.llm.tasks import column_function, map_groups, map_rows
 from logtally.llm.vocabularies import STABLE_CUT, TOKEN_ID, RankVocabulary
 from logtally.storage.scratch import materialize
@@ -99,13 +99,13 @@ def encode_documents(
     def encode(*values) -> Iterator[tuple]:
         yield *values[:-1], _packed(codec.encode(values[-1]))
 
-    def join(document: dict, copies: int, parent: int, children: list[tuple]) -> Iterator[tuple]:
+    def join(parent: tuple, children: list[tuple]) -> Iterator[tuple]:
         parts = [np.frombuffer(ids, TOKEN_ID).tolist() for _, ids in sorted(children)]
-        yield document, copies, parent, _packed(codec.join_all(parts))
+        yield *parent, _packed(codec.join_all(parts))
 
     texts = texts_of(docs)
     is_long = F.length("text") > chunk_chars
-    long_texts = texts.where(is_long).select(document_key().alias("document"), "text")
+    long_texts = keyed_texts(texts.where(is_long))
     chunks = spread_chunks(long_texts, chunk_chars).select("document", "copies", "chunk", "text")
     leaves = materialize(map_rows(chunks, encode, _NODE), last=F.max("node"))
 

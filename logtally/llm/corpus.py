@@ -1,12 +1,13 @@
 """How the operators read the corpus tables and tell documents apart."""
 
 from collections.abc import Callable
+from contextvars import copy_context
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.storage.parquet import write_parquet
-from logtally.storage.scratch import scratch_path, scratch_scope
+from logtally.storage.scratch import Materialized, materialize, scratch_path, scratch_scope
 
 DOCUMENT_KEY = "STRUCT<id: BIGINT, version: BIGINT>"
 
@@ -18,9 +19,9 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def whole_text() -> Column:
-    """A document's `text`. Null is the empty text, and a broken UTF-8 sequence is U+FFFD."""
-    return F.coalesce(F.make_valid_utf8(F.col("text").cast("string")), F.lit(""))
+def whole_text(name: str = "text") -> Column:
+    """A document's text. Null is the empty text, and a broken UTF-8 sequence is U+FFFD."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
@@ -39,6 +40,11 @@ def document_key() -> Column:
     )
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Only the `document` key and the whole `text` of each row."""
+    return docs.select(document_key().alias("document"), whole_text().alias("text"))
+
+
 def id_of(key: Column) -> Column:
     """The `doc_id` that a document key was made from."""
     return F.when(key["id"] != _NO_ID, key["id"])
@@ -63,8 +69,8 @@ def stored(rows: DataFrame) -> DataFrame:
     return write_parquet(rows, scratch_path(rows.sparkSession, "rows"))
 
 
-def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> Materialized:
     """Store what `compute` returns, and release the tables that it stored on the way."""
-    path = scratch_path(spark, "result")
+    outside = copy_context()
     with scratch_scope(spark):
-        return write_parquet(compute(), path)
+        return outside.run(materialize, compute())

@@ -45,7 +45,7 @@ def map_rows(rows: DataFrame, function: Callable[..., Iterable[tuple]], schema:
 def map_groups(
     rows: DataFrame, keys: list[str], function: Callable[..., Iterable[tuple]], schema: str
 ) -> DataFrame:
-    """Apply a function that takes the keys of a group and a list of its other values per row.
+    """Apply a function that takes a group's tuple of keys and a list of its other values per row.
 
     The caller must bound the size of a group. Groups stream through shared batches, so that
     millions of tiny ones cost far less than with `applyInArrow`.
@@ -54,7 +54,7 @@ def map_groups(
 
     def apply(stream: Iterator[tuple]) -> Iterator[Iterable[tuple]]:
         for key, group in groupby(stream, lambda row: row[:width]):
-            yield function(*key, [row[width:] for row in group])
+            yield function(key, [row[width:] for row in group])
 
     keys_first = rows.select(*keys, *[name for name in rows.columns if name not in keys])
     return _map_stream(keys_first.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
