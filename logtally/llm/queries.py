@@ -5,11 +5,16 @@ from pyspark.sql import functions as F
 
 from logtally.llm.byte_bpe import TreeCodec, decoded, encode_documents, token_count
 from logtally.llm.corpus import read_table
+from logtally.llm.curve_search import approximate_neighbours
+from logtally.llm.jaccard_join import similarity_classes
 from logtally.llm.packing import cut_pieces, pack_pieces
+from logtally.llm.passages import remove_repeated_passages
 from logtally.llm.quality import QualityModel, score_quality
 from logtally.llm.sharding import ShardTable, write_shards
 from logtally.llm.token_counts import count_tokens
+from logtally.llm.vectors import is_finite_vector
 from logtally.llm.vocabularies import JsonTokenizer, RankVocabulary, vocabulary_path
+from logtally.llm.voronoi_search import exact_top_k
 from logtally.storage.scratch import scratch_path
 
 QUALITY_THRESHOLD = 0.3
@@ -18,6 +23,26 @@ END_OF_DOCUMENT = 1
 SHARDS = 64
 TOKEN_LIMIT = 512
 
+# What `quantized_top_matches` returns, by brute force in DuckDB.
+QUANTIZED_TOP_MATCHES_SQL = """
+WITH vectors AS (
+    SELECT vec_id, list_transform(embedding, lambda x: floor(256 * x::DOUBLE)) AS levels
+    FROM embeddings
+    WHERE len(list_filter(embedding, lambda x: isfinite(x))) = len(embedding)
+), scored AS (
+    SELECT q.vec_id AS query_id, c.vec_id, list_dot_product(q.levels, c.levels)::BIGINT AS score
+    FROM vectors q JOIN vectors c ON c.vec_id <> q.vec_id
+    WHERE q.vec_id % 50 = 0
+)
+SELECT
+    query_id,
+    (row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id))::INTEGER AS rank,
+    vec_id,
+    score
+FROM scored
+QUALIFY rank <= 5
+"""
+
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
@@ -66,6 +91,17 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return QualityModel.fit(read_table(spark, data_dir, "documents"), labels)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest embeddings found for every twentieth one."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return approximate_neighbours(embeddings, F.col("vec_id") % 20 == 0, k=20).matches
+
+
+def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the passages of earlier ones, and what was removed."""
+    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than the limit."""
     tokenizer = JsonTokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
@@ -73,5 +109,18 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of near duplicates, and to how many documents it is similar."""
+    return similarity_classes(read_table(spark, data_dir, "documents"))
+
+
+def quantized_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 best matches of every fiftieth embedding, with components cut to steps of 1/256."""
+    levels = F.transform("embedding", lambda component: F.floor(256 * component.cast("double")))
+    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    quantized = embeddings.select("vec_id", levels.alias("embedding"))
+    return exact_top_k(quantized, F.col("vec_id") % 50 == 0, k=5)
+
+
 def _is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
