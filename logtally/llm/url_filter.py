@@ -66,7 +66,7 @@ class UrlModel:
 
     @classmethod
     def fit(
-        cls, labelled: DataFrame, buckets: int = 2**14, penalty: float = 1e-4, steps: int = 25
+        cls, labelled: DataFrame, buckets: int = 2**13, penalty: float = 1e-4, steps: int = 25
     ) -> "UrlModel":
         """Learn from rows with a `url` and whether it is `blocked`, by L-BFGS with an L2 penalty.
 
@@ -103,7 +103,7 @@ class UrlModel:
 
     def _margin(self, grams: Column) -> Column:
         """The bias plus the weights of the n-grams, over the root of their number."""
-        listed = ",".join(map(repr, self.weights.tolist()))
+        listed = ",".join(f"{weight:.9g}" for weight in self.weights)
         weights = F.split(F.lit(listed), ",").cast("array<double>")
 
         def add(total: Column, gram: Column) -> Column:
@@ -113,7 +113,7 @@ class UrlModel:
             return total[0] / F.sqrt(F.greatest(total[1], F.lit(1.0)))
 
         nothing = F.array(F.lit(0.0), F.lit(0.0))
-        return F.get(weights, _BIAS) + F.aggregate(grams, nothing, add, scaled)
+        return F.aggregate(grams, nothing, add, scaled) + float(self.weights[_BIAS])
 
     def _loss(self, examples: DataFrame) -> tuple[float, np.ndarray]:
         """The weighted log loss and its gradient, from one aggregation."""
