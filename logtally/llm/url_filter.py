@@ -103,17 +103,20 @@ class UrlModel:
 
     def _margin(self, grams: Column) -> Column:
         """The bias plus the weights of the n-grams, over the root of their number."""
-        listed = ",".join(f"{weight:.9g}" for weight in self.weights)
-        weights = F.split(F.lit(listed), ",").cast("array<double>")
-
-        def add(total: Column, gram: Column) -> Column:
-            return F.array(total[0] + F.get(weights, gram), total[1] + 1)
-
-        def scaled(total: Column) -> Column:
-            return total[0] / F.sqrt(F.greatest(total[1], F.lit(1.0)))
+        listed = F.split(F.lit(",".join(f"{weight:.9g}" for weight in self.weights)), ",")
+
+        def scaled_sum(weights: Column) -> Column:
+            return F.aggregate(
+                grams,
+                F.array(F.lit(0.0), F.lit(0.0)),
+                lambda total, gram: F.array(total[0] + weights[gram], total[1] + 1),
+                lambda total: total[0] / F.sqrt(F.greatest(total[1], F.lit(1.0))),
+            )
 
-        nothing = F.array(F.lit(0.0), F.lit(0.0))
-        return F.aggregate(grams, nothing, add, scaled) + float(self.weights[_BIAS])
+        # Spark parses the list once per plan. Bound to a variable, it is at worst parsed once per
+        # row, and not per n-gram, on the local frames that Spark evaluates before that step.
+        bound = F.transform(F.array(listed.cast("array<double>")), scaled_sum)
+        return bound[0] + float(self.weights[_BIAS])
 
     def _loss(self, examples: DataFrame) -> tuple[float, np.ndarray]:
         """The weighted log loss and its gradient, from one aggregation."""
