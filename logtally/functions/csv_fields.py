@@ -1,42 +1,58 @@
 """The CSV dialect of the log shippers, and the conversion of its text fields to typed values.
 
-Fields are read as text and converted here because Spark's own conversion is looser than the log
-format: it trims, takes '2025' for a time and '1d' for a number, and uses the session's time zone.
+Lines are split here because Spark's parser fails the whole read on a line with too many fields.
+Fields are converted here because its conversion is looser than the log format: it trims, takes
+'2025' for a time and '1d' for a number, and uses the session's time zone.
 """
 
-from collections.abc import Iterable
+from collections.abc import Sequence
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampType,
-)
+from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, TimestampType
 
 from logtally.functions.text import matches_whole
 
-DIALECT = {
-    "mode": "PERMISSIVE",
-    # A backslash escapes a quote and nothing else.
-    "charToEscapeQuoteEscaping": "\0",
-    # A line with more fields than this fails the read even in permissive mode.
-    "maxColumns": "131072",
-}
-
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
-_QUOTED_FIELD = r'(?<![^,])"(?:[^"\\]++|\\"?+)*+"'
+# A field as written. Within its opening quotes, a backslash escapes a quote and nothing else.
+_FIELD = r'(?:"(?:[^"\\]++|\\"?+)*+")?+[^,]*+'
+
+
+def with_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Add the first fields of `line_text` under these names. The rest of a line is not parsed.
+
+    Fields before the first quote are found by a plain split, and only later ones by a pattern.
+    """
+    line = F.col("line_text")
+    before_quotes = F.substring_index(F.concat(line, F.lit(",")), '"', 1)
+    # As a generator, the split is not copied into every filter that Spark pushes down to it.
+    split = lines.withColumn("_plain", F.explode(F.array(F.split(before_quotes, ",", len(names) + 1))))
+    plain, n_plain = F.col("_plain"), F.size("_plain") - 1
+    written = {
+        name: F.when(n_plain > at, plain[at]).otherwise(
+            F.regexp_extract(line, f"^(?:{_FIELD},){{{at}}}({_FIELD})", 1)
+        )
+        for at, name in enumerate(names)
+    }
+    values = {name: field_value(F.col(name)) for name in names}
+    return split.withColumns(written).withColumns(values).drop("_plain")
+
+
+def all_fields(line: Column | str) -> Column:
+    """Every field of a line as written. Commas inside quotes do not separate."""
+    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"))
 
 
-def text_schema(names: Iterable[str]) -> StructType:
-    """A schema of these columns, all of them strings."""
-    return StructType([StructField(name, StringType()) for name in names])
+def field_value(written: Column) -> Column:
+    """The text of a field without its quotes, or null if it is empty."""
+    within_quotes = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit(r'\"'), F.lit('"'))
+    return (
+        F.when(written.isin("", '""'), None)
+        .when(written.like('"%"'), within_quotes)
+        .otherwise(written)
+    )
 
 
 def typed_value(text: Column, data_type: DataType) -> Column:
@@ -64,5 +80,5 @@ def is_blank(line: Column | str) -> Column:
 
 
 def field_count(line: Column | str) -> Column:
-    """The number of fields in a line. Commas inside quotes do not separate."""
-    return F.regexp_count(F.regexp_replace(line, _QUOTED_FIELD, ""), F.lit(",")) + 1
+    """The number of fields in a line."""
+    return F.size(all_fields(line))

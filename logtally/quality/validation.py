@@ -12,23 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType, TimestampType
 
 from logtally.domains import DOMAINS, LogDomain
-from logtally.functions.csv_fields import DIALECT, field_count, text_schema, typed_value
+from logtally.functions.csv_fields import field_count, typed_value, with_text_fields
 from logtally.quality.deliveries import data_lines
 from logtally.storage.parquet import write_parquet
 
 
 def checked_lines(lines: DataFrame, domain: LogDomain) -> DataFrame:
     """Each line with its typed fields, its `field_count` and its first fault as `reason`."""
-    text = F.col("text")
-    parsed = lines.select(
-        "*",
-        field_count("line_text").alias("field_count"),
-        F.from_csv("line_text", text_schema(domain.schema.names).toDDL(), DIALECT).alias("text"),
-    ).withColumns({f.name: typed_value(text[f.name], f.dataType) for f in domain.schema})
+    text = {name: f"_{name}_text" for name in domain.schema.names}
+    typed = {f.name: typed_value(F.col(text[f.name]), f.dataType) for f in domain.schema}
+    counted = lines.withColumn("field_count", field_count("line_text"))
+    parsed = with_text_fields(counted, list(text.values())).withColumns(typed)
 
     def unparsed(kind: type) -> Column:
         names = [field.name for field in domain.schema if isinstance(field.dataType, kind)]
-        return reduce(or_, [text[name].isNotNull() & F.col(name).isNull() for name in names])
+        return reduce(or_, [F.col(text[name]).isNotNull() & F.col(name).isNull() for name in names])
 
     reason = (
         F.when(F.col("field_count") < len(domain.schema), "too_few_fields")
@@ -37,7 +35,7 @@ def checked_lines(lines: DataFrame, domain: LogDomain) -> DataFrame:
         .when(unparsed(NumericType), "bad_number")
         .when(F.col(domain.key).isNull(), "missing_key")
     )
-    return parsed.withColumn("reason", reason).drop("text")
+    return parsed.withColumn("reason", reason).drop(*text.values())
 
 
 def quarantine_lines(files: DataFrame, lines: DataFrame, folder: str) -> DataFrame:

@@ -1,35 +1,43 @@
 """Typed reads of the CSV files that wait in a raw folder.
 
-Only files called `*.csv` directly in the folder are read. Blank lines and each file's first line
-with text are skipped. Every other line gives one row: fields bind by position, a field that is
-missing or does not parse is null, and extra fields are ignored.
+All files called `*.csv` directly in the folder are read. Lines with no character above U+0020 and
+each file's first other line are skipped. Every further line gives one row, however long it is:
+fields bind by position, a field that is missing or does not parse is null, and extra fields are
+ignored. A carriage return is dropped only at the end of a line.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from logtally import schemas
 from logtally.domains import LogDomain
-from logtally.functions.csv_fields import DIALECT, text_schema, typed_value
+from logtally.functions.csv_fields import typed_value, with_text_fields
+from logtally.sources.file_sets import FileSet, list_files
 from logtally.sources.literals import empty_frame
 from logtally.sources.tables import file_stream
 from logtally.storage.files import Folder
 
+# No line holds a line feed, so with it as separator and quote each line is one field. The CSV
+# reader then only skips blank lines and headers, and its limit on columns cannot fail a read.
+_WHOLE_LINES = {"header": "true", "lineSep": "\n", "sep": "\n", "quote": "\n"}
 # The folder is listed as one path, because Spark would look up every match of a glob by itself.
 # The recursive lookup keeps Spark from taking a subfolder like `day=1` for the table's partitions;
-# `_typed_rows` then prunes the nested files before any is opened.
-_OPTIONS = {
-    **DIALECT,
-    "header": "true",
-    "pathGlobFilter": "[^_]*.csv",
-    "recursiveFileLookup": "true",
-}
+# nested files are then pruned before any is opened.
+_VISIBLE_FILES = {"pathGlobFilter": "[^_]*.csv", "recursiveFileLookup": "true"}
+_BLANKS = "".join(map(chr, range(ord(" ") + 1)))
+_LONGEST_TAKEN_NAME = 200
 
 
-def is_log_file(name: str) -> bool:
-    """Whether this path in the folder is read. Names that start with '_' or '.' are hidden."""
-    return name.endswith(".csv") and "/" not in name and not name.startswith(("_", "."))
+def is_log_file(name: Column) -> Column:
+    """Whether the file with this path in a raw folder is read."""
+    return name.endswith(".csv") & ~name.contains("/")
+
+
+def typed_rows(lines: DataFrame, domain: LogDomain, *kept: Column | str) -> DataFrame:
+    """The domain's fields of each `line_text`, followed by the `kept` columns."""
+    typed = [typed_value(F.col(field.name), field.dataType).alias(field.name) for field in domain.schema]
+    return with_text_fields(lines, domain.schema.names).select(*typed, *kept)
 
 
 def scan_logs(spark: SparkSession, folder: str, domain: LogDomain) -> DataFrame:
@@ -38,39 +46,65 @@ def scan_logs(spark: SparkSession, folder: str, domain: LogDomain) -> DataFrame:
 
 
 def scan_logs_by_file(spark: SparkSession, folder: str, domain: LogDomain) -> DataFrame:
-    """Like `scan_logs`, with the file's name as `source_file`. A filter on it skips whole files."""
-    if not Folder(spark, folder).exists():
+    """Like `scan_logs`, with the file's name as `source_file`."""
+    raw = Folder(spark, folder)
+    if not raw.exists():
         return empty_frame(spark, StructType([*domain.schema, schemas.DELIVERY["source_file"]]))
-    text = spark.read.schema(_file_schema(domain)).options(**_OPTIONS).csv(folder)
-    return _typed_rows(text, folder, domain)
+    reader = spark.read.schema(_line_schema(domain)).options(**_WHOLE_LINES, **_VISIBLE_FILES)
+    path = F.col("_metadata.file_path")
+    is_direct_child = F.substring_index(path, "/", raw.uri.rstrip("/").count("/") + 2) == path
+    lines = reader.csv(folder).where(is_direct_child).select(_line(domain), _file_name().alias("name"))
+
+    # Spark's readers pass over names that start with '_' or '.'.
+    if raw.has_entry_like("[_.]*csv"):
+        is_hidden_log = is_log_file(F.col("name")) & F.col("name").rlike("^[_.]")
+        hidden = FileSet.of(raw, list_files(raw).where(is_hidden_log))
+        lines = lines.union(hidden.lines(_BLANKS).where("is_data").select(*lines.columns))
+    return typed_rows(lines, domain, F.col("name").alias("source_file"))
 
 
 def stream_logs(
     spark: SparkSession, folder: str, domain: LogDomain, max_batch_bytes: int | None = None
 ) -> DataFrame:
-    """The same rows as a stream. Spark remembers files by name, so names must not be used again."""
-    Folder(spark, folder).create()
-    reader = file_stream(spark, _file_schema(domain), max_batch_bytes).options(**_OPTIONS)
-    return _typed_rows(reader.csv(folder), folder, domain)
-
-
-def _file_schema(domain: LogDomain) -> StructType:
+    """The same rows as a stream, with `source_file` and `landed_at`.
+
+    The stream has the files that wait now, and those that `take_waiting_files` hands it later.
+    """
+    taken = take_waiting_files(spark, folder)
+    reader = file_stream(spark, _line_schema(domain), max_batch_bytes).options(**_WHOLE_LINES)
+    lines = reader.csv(taken).select(
+        _line(domain),
+        F.url_decode(F.substring_index(_file_name(), "~", -1)).alias("source_file"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+    )
+    return typed_rows(lines, domain, "source_file", "landed_at")
+
+
+def take_waiting_files(spark: SparkSession, folder: str) -> str:
+    """Move the waiting log files to the subfolder that streams read, and return its path.
+
+    A stream remembers files by path and would skip a new file under a used name. So each delivery
+    gets a name of its own there, made of its time, its size and its old name.
+    """
+    raw, taken = Folder(spark, folder), Folder(spark, f"{folder}/taken")
+    taken.create()
+    encoded = F.url_encode("name")
+    name = F.when(F.length(encoded) <= _LONGEST_TAKEN_NAME, encoded).otherwise(F.sha2("name", 256))
+    waiting = list_files(raw).where(is_log_file(F.col("name")))
+    named = waiting.withColumn("taken_as", F.concat_ws("~", "modified_ns", "size", name))
+    FileSet.of(raw, named).move_to(taken, "taken_as")
+    return taken.uri
+
+
+def _line_schema(domain: LogDomain) -> StructType:
     """Named like the expected header, so that Spark only warns about files that have another."""
-    return text_schema(domain.header.split(","))
+    return StructType([StructField(domain.header, StringType())])
 
 
-def _typed_rows(text: DataFrame, folder: str, domain: LogDomain) -> DataFrame:
-    path = F.col("_metadata.file_path")
-    parts_of_direct_child = Folder(text.sparkSession, folder).uri.rstrip("/").count("/") + 2
-    delivery = [_file_name().alias("source_file")]
-    if text.isStreaming:
-        delivery.append(F.col("_metadata.file_modification_time").alias("landed_at"))
-    fields = [
-        typed_value(F.col(name), field.dataType).alias(field.name)
-        for name, field in zip(text.columns, domain.schema)
-    ]
-    is_direct_child = F.substring_index(path, "/", parts_of_direct_child) == path
-    return text.where(is_direct_child).select(*fields, *delivery)
+def _line(domain: LogDomain) -> Column:
+    line = F.col(f"`{domain.header}`")
+    shortened = F.left(line, F.length(line) - 1)
+    return F.when(line.endswith("\r"), shortened).otherwise(line).alias("line_text")
 
 
 def _file_name() -> Column:

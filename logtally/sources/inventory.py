@@ -1,12 +1,11 @@
 """The files of a landing zone: which were archived with how many rows, and which are left."""
 
-from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from logtally.sources.csv_logs import is_log_file
+from logtally.sources.file_sets import list_files
 from logtally.sources.landing import Batch, LandingZone
-from logtally.sources.literals import literal_frame
 from logtally.storage.versioned import VersionedTable
 
 _RECEIPTS = "name STRING, archive_name STRING, data_rows BIGINT, run_time TIMESTAMP"
@@ -28,12 +27,7 @@ class FileInventory:
 
     def read(self) -> DataFrame:
         """Between runs, each file's `state`: 'archived', 'waiting', or 'ignored' (no log)."""
-        filesystem, raw = self.zone.raw.for_arrow()
-        entries = filesystem.get_file_info(FileSelector(raw, allow_not_found=True, recursive=True))
-        names = [entry.path.removeprefix(f"{raw}/") for entry in entries if entry.is_file]
-        left = [
-            {"name": name, "state": "waiting" if is_log_file(name) else "ignored"} for name in names
-        ]
+        state = F.when(is_log_file(F.col("name")), "waiting").otherwise("ignored")
+        left = list_files(self.zone.raw, recursive=True).select("name", state.alias("state"))
         archived = self.receipts.read().withColumn("state", F.lit("archived"))
-        in_raw_folder = literal_frame(self.zone.spark, left, "name STRING, state STRING")
-        return in_raw_folder.unionByName(archived, allowMissingColumns=True)
+        return left.unionByName(archived, allowMissingColumns=True)

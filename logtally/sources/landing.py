@@ -7,32 +7,38 @@ Spark's own file stream would skip such a file. Shippers must put files in place
 """
 
 import logging
-import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime
 from enum import StrEnum
+from itertools import islice
 from typing import Any
 from uuid import uuid4
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileType
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domains import LogDomain
-from logtally.operators.rows import has_rows
-from logtally.sources.csv_logs import is_log_file, scan_logs_by_file
+from logtally.functions.numbers import sum_or_zero
+from logtally.sources.csv_logs import is_log_file, typed_rows
+from logtally.sources.file_sets import (
+    FILE,
+    FileSet,
+    TaskFolder,
+    for_each_file,
+    lines_with_text,
+    list_files,
+)
 from logtally.sources.literals import literal_frame
 from logtally.storage.files import Folder, Journal
+from logtally.storage.scratch import materialize, scratch_scope
 from logtally.storage.versioned import LoadId
 
 log = logging.getLogger(__name__)
 
-_FILE = "name STRING, size BIGINT, modified_ns BIGINT"
-_CLAIMED_FILE = f"{_FILE}, archive_name STRING"
-_FILES_PER_TASK = 500
+_CLAIMED_FILE = f"{FILE}, archive_name STRING"
+_NAMED_FAILURES = 100
 
 
 class Stage(StrEnum):
@@ -46,7 +52,10 @@ class Stage(StrEnum):
 
 @dataclass(frozen=True)
 class Batch:
-    """The ledger's record of the files that one run took in."""
+    """The ledger's record of the files that one run took in, and their `size` in bytes.
+
+    `unreadable` names the first of the files that it could not open, and left for a later run.
+    """
 
     ledger_id: str
     number: int
@@ -54,6 +63,8 @@ class Batch:
     stage: str
     file_count: int
     manifest: str = ""
+    size: int = 0
+    unreadable: list[str] = field(default_factory=list)
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -88,21 +99,37 @@ class LandingZone:
         return last if last and last.stage != Stage.ARCHIVED else None
 
     def claim(self, run_time: datetime) -> Batch:
-        """Record the waiting files as the next batch. If they hold no row, they stay unclaimed."""
-        last, files = self._last_batch(), self._waiting()
+        """Record the waiting files as the next batch. If they hold no row, they stay unclaimed.
+
+        The folder is listed once. From then on the files are rows of the batch's manifest.
+        """
+        last = self._last_batch()
         if last and last.stage != Stage.ARCHIVED:
             raise RuntimeError("the last batch must be finished before another is claimed")
-        batch = Batch(
-            ledger_id=last.ledger_id if last else uuid4().hex,
-            number=last.number + 1 if last else 1,
-            run_time_iso=run_time.isoformat(),
-            stage=Stage.SKIPPED,
-            file_count=len(files),
-        )
-        if not (files and has_rows(self._rows_of(files))):
-            return batch
-        batch = replace(batch, manifest=f"{batch.number:06d}-{uuid4().hex}")
-        self._with_archive_names(files, batch).write.parquet(self._manifest_path(batch))
+        number = last.number + 1 if last else 1
+        manifest = f"{number:06d}-{uuid4().hex}"
+        is_readable = F.col("failure").isNull()
+        with scratch_scope(self.spark):
+            waiting = materialize(
+                self._inspected(manifest),
+                readable=F.count_if(is_readable),
+                size=sum_or_zero("size"),
+                has_rows=F.bool_or("has_rows"),
+            )
+            all_readable = waiting.observed["readable"] == waiting.count
+            batch = Batch(
+                ledger_id=last.ledger_id if last else uuid4().hex,
+                number=number,
+                run_time_iso=run_time.isoformat(),
+                stage=Stage.SKIPPED,
+                file_count=waiting.observed["readable"],
+                manifest=manifest,
+                size=waiting.observed["size"],
+                unreadable=[] if all_readable else self._warn_of(waiting.rows.where(~is_readable)),
+            )
+            if not waiting.observed["has_rows"]:
+                return batch
+            waiting.rows.where(is_readable).write.parquet(self._manifest_path(batch))
         return self.record(batch, Stage.CLAIMED)
 
     def record(self, batch: Batch, stage: Stage, **notes: Any) -> Batch:
@@ -118,39 +145,27 @@ class LandingZone:
             return literal_frame(self.spark, [], _CLAIMED_FILE)
         return self.spark.read.schema(_CLAIMED_FILE).parquet(self._manifest_path(batch))
 
+    def claimed(self, batch: Batch) -> FileSet:
+        """The batch's files where they landed."""
+        return FileSet(self.raw, self.files(batch), batch.file_count, batch.size)
+
     def rows(self, batch: Batch) -> DataFrame:
         """The typed rows of a claimed batch, with their `source_file`."""
-        filesystem, manifests = self._manifests.for_arrow()
-        claimed = pq.read_table(f"{manifests}/{batch.manifest}", filesystem=filesystem)
-        return self._rows_of(claimed.to_pylist())
+        lines = self.claimed(batch).lines().where("is_data")
+        return typed_rows(lines, self.domain, F.col("name").alias("source_file"))
 
     def archive(self, batch: Batch) -> Batch:
-        """Move the batch's files, and no others, to the archive."""
-        self.move_to_archive(self.files(batch))
-        return self.record(batch, Stage.ARCHIVED)
-
-    def move_to_archive(self, files: DataFrame) -> None:
-        """Move claimed files, in parallel tasks that can safely run again.
+        """Move the batch's files, and no others, to the archive.
 
         A file that is gone was moved before. One that has changed is a new delivery under the old
         name, and waits for the next run.
         """
-        filesystem, raw = self.raw.for_arrow()
-        _, archive = self.archive_folder.for_arrow()
-
-        def move(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks:
-                claimed = chunk.to_pylist()
-                targets = [f"{archive}/{file['archive_name']}" for file in claimed]
-                for folder in {target.rpartition("/")[0] for target in targets}:
-                    filesystem.create_dir(folder)
-                for file, target in zip(claimed, targets):
-                    found = filesystem.get_file_info(f"{raw}/{file['name']}")
-                    if (found.size, found.mtime_ns) == (file["size"], file["modified_ns"]):
-                        filesystem.move(found.path, target)
-            yield from ()
-
-        files.mapInArrow(move, files.schema).write.format("noop").mode("append").save()
+        self.claimed(batch).move_to(self.archive_folder, "archive_name")
+        return self.record(batch, Stage.ARCHIVED)
+
+    def move_to_archive(self, files: DataFrame) -> None:
+        """Move only some rows of `files` to the archive."""
+        FileSet.of(self.raw, files).move_to(self.archive_folder, "archive_name")
 
     def _last_batch(self) -> Batch | None:
         self._seen = self._journal.last_number()
@@ -159,47 +174,33 @@ class LandingZone:
     def _manifest_path(self, batch: Batch) -> str:
         return f"{self._manifests.uri}/{batch.manifest}"
 
-    def _waiting(self) -> list[dict[str, Any]]:
-        """One small record per waiting file, as Spark's own file index holds for any read."""
-        filesystem, raw = self.raw.for_arrow()
-        return [
-            {"name": entry.base_name, "size": entry.size, "modified_ns": entry.mtime_ns}
-            for entry in filesystem.get_file_info(FileSelector(raw, allow_not_found=True))
-            if entry.is_file and is_log_file(entry.base_name)
-        ]
-
-    def _rows_of(self, files: list[dict[str, Any]]) -> DataFrame:
-        # Spark lists the folder first, so the later listing shows every newcomer that it has seen.
-        rows = scan_logs_by_file(self.spark, self.raw.uri, self.domain)
-        known = {_identity(file) for file in files}
-        newcomers = [file["name"] for file in self._waiting() if _identity(file) not in known]
-        return rows.where(~F.col("source_file").isin(newcomers)) if newcomers else rows
-
-    def _with_archive_names(self, files: list[dict[str, Any]], batch: Batch) -> DataFrame:
-        """Give each file its place in the archive: its own name, or a subfolder if that is taken.
-
-        The place is fixed before anything moves, so a move that was cut off can simply be redone.
+    def _inspected(self, subfolder: str) -> DataFrame:
+        """Each waiting file with whether it `has_rows`, or the `failure` to read it.
+
+        Its `archive_name` is its own name, or lies in the subfolder if that is taken. The place is
+        fixed before anything moves, so a move that was cut off can simply be redone.
         """
-        filesystem, archive = self.archive_folder.for_arrow()
-        subfolder = batch.manifest
-
-        def place(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in chunks:
-                names = chunk["name"].to_pylist()
-                found = filesystem.get_file_info([f"{archive}/{name}" for name in names])
-                places = [
-                    name if entry.type == FileType.NotFound else f"{subfolder}/{name}"
-                    for name, entry in zip(names, found)
-                ]
-                yield chunk.append_column("archive_name", pa.array(places, pa.string()))
-
-        tasks = math.ceil(len(files) / _FILES_PER_TASK)
-        listed = literal_frame(self.spark, files, _FILE).coalesce(tasks)
-        return listed.mapInArrow(place, _CLAIMED_FILE)
-
-
-def _identity(file: dict[str, Any]) -> tuple[str, int, int]:
-    return file["name"], file["size"], file["modified_ns"]
+        raw, archive = TaskFolder.of(self.raw), TaskFolder.of(self.archive_folder)
+
+        def inspect(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
+            name = file["name"]
+            try:
+                with raw.open(name) as opened:
+                    file["has_rows"] = len(list(islice(lines_with_text(opened), 2))) == 2
+            except OSError as error:
+                file["failure"] = str(error)
+            is_free = archive.filesystem.get_file_info(archive.path(name)).type == FileType.NotFound
+            yield file | {"archive_name": name if is_free else f"{subfolder}/{name}"}
+
+        waiting = list_files(self.raw).where(is_log_file(F.col("name")))
+        spread = waiting.repartition(self.spark.sparkContext.defaultParallelism, "name")
+        return for_each_file(spread, inspect, f"{_CLAIMED_FILE}, has_rows BOOLEAN, failure STRING")
+
+    def _warn_of(self, unreadable: DataFrame) -> list[str]:
+        first = unreadable.orderBy("name").take(_NAMED_FAILURES)
+        for file in first:
+            log.warning("%s: cannot read %s: %s", self.domain.name, file.name, file.failure)
+        return [file.name for file in first]
 
 
 def ingest_once(zone: LandingZone, write: BatchWriter, run_time: datetime) -> list[Batch]:

@@ -20,6 +20,7 @@ class Folder:
     """A folder reached through the session's Hadoop settings and credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
         self._new_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         given = self._new_path(path)
         self._fs = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -38,6 +39,11 @@ class Folder:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._path)
 
+    def has_entry_like(self, glob: str) -> bool:
+        """Whether the name of something directly in the folder matches a pattern."""
+        matching = getattr(self.spark._jvm, "org.apache.hadoop.fs.GlobFilter")(glob)
+        return len(self._fs.listStatus(self._path, matching)) > 0
+
     def subfolders(self, name: str = "") -> list[str]:
         """The names of the folders directly inside the named entry."""
         if not self.exists(name):
@@ -80,6 +86,21 @@ class Folder:
         return self._new_path(self._path, name) if name else self._path
 
 
+class OwnFolder(Folder):
+    """A folder under a fresh name, so that all it ever holds was written by this process.
+
+    No other folder can delete anything.
+    """
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = prefix + uuid4().hex
+        super().__init__(spark, f"{parent}/{self.name}")
+
+    def remove(self, name: str = "") -> None:
+        """Delete the named entry, or else the whole folder."""
+        self._fs.delete(self._entry(name), True)
+
+
 class Journal:
     """JSON records numbered from 1 without gaps. Records are added and never changed."""
 

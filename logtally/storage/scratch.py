@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, NumericType, StructType, TimestampType
 
-from logtally.storage.files import Folder
+from logtally.storage.files import OwnFolder
 from logtally.storage.parquet import write_parquet
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -34,16 +34,14 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-class _ScratchFolder(Folder):
-    """A folder under a fresh name, so that all it ever holds was written by this process."""
-
+class _ScratchFolder(OwnFolder):
     def __init__(self, spark: SparkSession):
-        super().__init__(spark, f"{shared_folder(spark)}/logtally-{uuid4().hex}")
+        super().__init__(spark, shared_folder(spark), "logtally-")
 
-    def remove(self) -> None:
-        """Delete the folder. Failing to, as when the JVM is gone, must not fail a finished job."""
+    def remove(self, name: str = "") -> None:
+        """Failing to delete, as when the JVM is gone, must not fail a finished job."""
         with suppress(Py4JError, ConnectionError):
-            self._fs.delete(self._path, True)
+            super().remove(name)
 
 
 _process_folders: dict[str, _ScratchFolder] = {}

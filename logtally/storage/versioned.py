@@ -1,8 +1,8 @@
 """Parquet tables that readers never see half-written and that ignore a repeated load.
 
 Every write goes to a new folder. When it is complete, a small record that lists the table's folders
-is published as the next version. Nothing is overwritten or deleted, so a failed write leaves the
-table as it was. A table has one writer at a time.
+is published as the next version. Nothing is overwritten, so a failed write leaves the table as it
+was. A table has one writer at a time.
 """
 
 from collections import Counter
@@ -10,7 +10,6 @@ from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
 from typing import Any
-from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from logtally.sources.literals import empty_frame
-from logtally.storage.files import Folder, Journal
+from logtally.storage.files import Folder, Journal, OwnFolder
 from logtally.storage.parquet import write_parquet
 
 # Days since 1970-01-01. A `date` would not do: junk times reach beyond its years 1 to 9999.
@@ -92,6 +91,7 @@ class VersionedTable:
         self.partition_by = partition_by
         self.journal = Journal(spark, f"{path}/versions")
         self._data = Folder(spark, f"{path}/data")
+        self._own_writes: dict[str, OwnFolder] = {}
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "VersionedTable":
@@ -184,6 +184,19 @@ class VersionedTable:
             added, version = version.added, self._version(version.number - 1)
         return {day_of(folder) for folder in added}
 
+    def folder_sizes(self) -> list[int]:
+        """The bytes in each of the current folders."""
+        return [self._data.usage(folder)[1] for folder in self.current().folders]
+
+    def vacuum(self) -> None:
+        """Delete the folders that this object wrote and that are no longer part of the table.
+
+        Frames read from older versions can stop working. What an earlier process wrote is never
+        deleted; `unused_folders` lists it.
+        """
+        for folder in self._own_writes.keys() - set(self.current().folders):
+            self._own_writes.pop(folder).remove(folder.partition("/")[2])
+
     def unused_folders(self) -> list[str]:
         """Folders left by older versions and failed writes, for the storage's own clean-up.
 
@@ -213,9 +226,11 @@ class VersionedTable:
         self._publish(Version(base.number + 1, folders, added, loads, notes or base.notes))
 
     def _write(self, rows: DataFrame, number: int) -> list[str]:
-        write = _write_prefix(number) + uuid4().hex
-        write_parquet(rows.to(self.schema), f"{self._data.uri}/{write}", self.partition_by)
-        return self._day_folders(write) if self.partition_by else [write]
+        write = OwnFolder(self.spark, self._data.uri, _write_prefix(number))
+        write_parquet(rows.to(self.schema), write.uri, self.partition_by)
+        folders = self._day_folders(write.name) if self.partition_by else [write.name]
+        self._own_writes |= dict.fromkeys(folders, write)
+        return folders
 
     def _day_folders(self, write: str) -> list[str]:
         names = self._data.subfolders(write)

@@ -10,6 +10,7 @@ from tests.awkward_tables import write_awkward_tables, write_tables
 _TEST_SETTINGS = {
     "spark.master": "local[*]",
     "spark.driver.memory": "4g",
+    "spark.executorEnv.PYTHONPATH": str(Path(__file__).parents[1]),
     "spark.sql.shuffle.partitions": "8",
     # The tests run the same plans on several small tables, so their compiled code is worth keeping.
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -28,6 +29,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def sample_dir():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.01", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
 
 

@@ -2,9 +2,14 @@
 
 from datetime import UTC, datetime
 
+import pytest
+
 from logtally.domains import ECOMMERCE, REQUEST
 from logtally.plans.audits import request_audit
+from logtally.sources import file_sets
 from logtally.sources.csv_logs import scan_logs, scan_logs_by_file
+from logtally.sources.file_sets import FileSet, list_files
+from logtally.storage.files import Folder
 from tests.builders import bag, land, rows_of
 
 
@@ -54,20 +59,43 @@ def test_text_stays_as_written_and_numbers_are_strict(spark, tmp_path):
     assert row[7:] == ("null", "NA", "Normal", None, None, None, -0.5, None)
 
 
-def test_a_line_with_very_many_fields_is_one_row(spark, tmp_path):
-    land(tmp_path, "a.csv", ",,,/wide" + "," * 60_000)
-    assert rows_of(scan_logs(spark, str(tmp_path), REQUEST), "uri") == bag(("/wide",))
+@pytest.mark.parametrize("name", ["a.csv", "_a.csv"])
+def test_every_line_with_a_visible_character_is_exactly_one_row(spark, tmp_path, name):
+    wide, quoted = ",,,/wide" + "," * 1_000_000, '"",,,"/a,\\"b"' + ',""' * 200_000
+    land(tmp_path, name, wide, quoted, ",,,/lone\rreturn\r", "\t\x00 ", '\x00,,,/nul,"\x00')
+    uris = rows_of(scan_logs(spark, str(tmp_path), REQUEST), "uri")
+    assert uris == bag(("/wide",), ('/a,"b',), ("/lone\rreturn",), ("/nul",))
 
 
-def test_only_csv_files_directly_in_the_folder_are_read(spark, tmp_path):
-    read = ["a.csv", "b c+d%20é[1].csv"]
-    nested = ["held/a.csv", "day=1/h.csv", "i.csv/j.csv"]
-    for name in [*read, *nested, "e.CSV", "f.csv.tmp", ".g.csv", "_g.csv", "_g=1.csv"]:
+def test_all_csv_files_directly_in_the_folder_are_read_and_no_others(spark, tmp_path):
+    read = ["a.csv", "b c+d%20é[1].csv", ".g.csv", "_g.csv", "_g=1.csv"]
+    nested = ["held/a.csv", "day=1/h.csv", "i.csv/j.csv", "_k.csv/l.csv"]
+    for name in [*read, *nested, "e.CSV", "f.csv.tmp", "_f.txt"]:
         land(tmp_path / "raw logs", name, ",,,/")
     rows = scan_logs_by_file(spark, str(tmp_path / "raw logs"), REQUEST)
     assert rows_of(rows, "source_file") == bag(*[(name,) for name in read])
 
 
+@pytest.mark.parametrize("range_bytes", [1, 7, 1000])
+def test_listed_files_give_each_line_once_however_they_are_cut(
+    spark, tmp_path, monkeypatch, range_bytes
+):
+    monkeypatch.setattr(file_sets, "RANGE_BYTES", range_bytes)
+    (tmp_path / "a").write_bytes(b"\n  \r\nhead\nlong first line\r\n\n\t\n\xff\rx")
+    (tmp_path / "empty").touch()
+    folder = Folder(spark, str(tmp_path))
+    lines = FileSet.of(folder, list_files(folder)).lines()
+    assert rows_of(lines, "position", "length", "is_data", "line_text") == bag(
+        (0, 1, False, ""),
+        (1, 4, False, "  "),
+        (5, 5, False, "head"),
+        (10, 17, True, "long first line"),
+        (27, 1, False, ""),
+        (28, 2, True, "\t"),
+        (30, 3, True, "\ufffd\rx"),
+    )
+
+
 def test_a_file_split_across_tasks_loses_only_its_header(spark, tmp_path):
     land(tmp_path, "a.csv", *[f",,,/{number}" for number in range(2000)])
     spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
