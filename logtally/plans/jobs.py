@@ -14,7 +14,7 @@ from logtally.plans.metrics_store import MetricsStore
 from logtally.plans.settings import JobSettings
 from logtally.sources.landing import Batch, LandingZone, Stage, ingest_once
 from logtally.sources.literals import literal_frame
-from logtally.storage.catalog import CatalogTable
+from logtally.storage.external import REPLACING_SOURCES, CatalogTable, ConnectorTable, ExternalTable
 from logtally.storage.scratch import scratch_scope
 from logtally.storage.versioned import VersionedTable
 
@@ -28,7 +28,10 @@ _REPORT = (
 
 @dataclass(frozen=True)
 class RunReport:
-    """What one batch read and wrote. The three key counts add up to the table's rows after it."""
+    """What one batch read and wrote. The three key counts add up to the table's rows after it.
+
+    `unreadable` names files that could not be opened and still wait.
+    """
 
     log_domain: str
     outcome: str
@@ -38,6 +41,7 @@ class RunReport:
     keys_inserted: int = 0
     keys_replaced: int = 0
     keys_kept: int = 0
+    unreadable: tuple[str, ...] = ()
 
 
 class AuditJob:
@@ -45,13 +49,8 @@ class AuditJob:
 
     def __init__(self, spark: SparkSession, settings: JobSettings):
         self.domain = domain = DOMAINS[settings.domain]
-        schema = domain.metrics_schema
-        if settings.provider:
-            table = CatalogTable(spark, settings.table, settings.provider, schema, domain.key)
-        else:
-            table = VersionedTable(spark, settings.table, schema)
-        rejects = VersionedTable(spark, f"{settings.state}/rejects", schema)
-        self.store = MetricsStore(domain, table, rejects)
+        rejects = VersionedTable(spark, f"{settings.state}/rejects", domain.metrics_schema)
+        self.store = MetricsStore(domain, _metrics_table(spark, settings), rejects)
         ledger = f"{settings.state}/ledger"
         self.zone = LandingZone(spark, domain, settings.raw, settings.archive, ledger)
 
@@ -66,31 +65,42 @@ class AuditJob:
         return [self._report(batch) for batch in batches]
 
     def _write(self, rows: DataFrame, batch: Batch) -> dict[str, dict[str, int]]:
-        if "keys_before" not in batch.notes:
-            # Noted first, because a restart may find the table already written.
-            batch = self.zone.record(batch, Stage.CLAIMED, keys_before=self._stored_keys())
         log.info("%s: pseudonymizing, aggregating and upserting", self.domain.name)
         with scratch_scope(rows.sparkSession):
-            written = self.store.upsert(AUDITS[self.domain.name](rows, batch.run_time), batch.load)
-        keys_after = self._stored_keys()
-        inserted = keys_after - batch.notes["keys_before"]
-        counts = {
-            "rows_read": written.rows_read,
-            "rows_rejected": written.rows_rejected,
-            "keys_inserted": inserted,
-            "keys_replaced": written.keys - inserted,
-            "keys_kept": keys_after - written.keys,
-        }
-        return {"counts": counts}
+            audit = self.store.compute(AUDITS[self.domain.name](rows, batch.run_time))
+            if "counts" not in batch.notes:
+                replaced, kept = self.store.count_stored_keys(audit)
+                counts = {
+                    "rows_read": audit.rows_read,
+                    "rows_rejected": audit.rows_rejected,
+                    "keys_inserted": audit.keys - replaced,
+                    "keys_replaced": replaced,
+                    "keys_kept": kept,
+                }
+                # Noted first, because a restart may find the table already written.
+                batch = self.zone.record(batch, Stage.CLAIMED, counts=counts)
+            self.store.write(audit, batch.load)
+        return batch.notes
 
     def _report(self, batch: Batch) -> RunReport:
-        name = self.domain.name
         if batch.stage == Stage.SKIPPED:
-            return RunReport(name, "skipped", batch.file_count, keys_kept=self._stored_keys())
-        return RunReport(name, "written", batch.file_count, **batch.notes["counts"])
-
-    def _stored_keys(self) -> int:
-        return self.store.table.read().count()
+            outcome, counts = "skipped", {"keys_kept": self.store.table.read().count()}
+        else:
+            outcome, counts = "written", batch.notes["counts"]
+        unreadable = tuple(batch.unreadable)
+        return RunReport(self.domain.name, outcome, batch.file_count, **counts, unreadable=unreadable)
+
+
+def _metrics_table(spark: SparkSession, settings: JobSettings) -> VersionedTable | ExternalTable:
+    domain, source = DOMAINS[settings.domain], settings.connector or settings.provider
+    if not source:
+        return VersionedTable(spark, settings.table, domain.metrics_schema)
+    table = (spark, domain.metrics_schema, domain.key, source)
+    replaces_by_key = settings.replaces_by_key or source in REPLACING_SOURCES
+    if settings.provider:
+        return CatalogTable(*table, settings.options, replaces_by_key, settings.table)
+    place = {"table": settings.table} | ({"keyspace": settings.keyspace} if settings.keyspace else {})
+    return ConnectorTable(*table, {**place, **settings.options}, replaces_by_key)
 
 
 def run_audits(

@@ -7,14 +7,14 @@ from pyspark.sql import functions as F
 
 from logtally.domains import LogDomain
 from logtally.functions.numbers import sum_or_zero
-from logtally.storage.catalog import CatalogTable
+from logtally.storage.external import ExternalTable
 from logtally.storage.scratch import materialize
 from logtally.storage.versioned import LoadId, VersionedTable
 
 
 @dataclass(frozen=True)
-class Upserted:
-    """A batch of metrics as it was written, the log rows behind it and its number of keys."""
+class MetricsBatch:
+    """A computed batch of metrics, the log rows behind it and its number of keys."""
 
     metrics: DataFrame
     rows_read: int
@@ -31,7 +31,7 @@ class MetricsStore:
     """
 
     domain: LogDomain
-    table: VersionedTable | CatalogTable
+    table: VersionedTable | ExternalTable
     rejects: VersionedTable
 
     @classmethod
@@ -40,8 +40,14 @@ class MetricsStore:
         table = VersionedTable(spark, f"{folder}/metrics", domain.metrics_schema)
         return cls(domain, table, VersionedTable(spark, f"{folder}/rejects", domain.metrics_schema))
 
-    def upsert(self, metrics: DataFrame, load: LoadId) -> Upserted:
-        """Write one batch of audit metrics. An empty or repeated batch changes nothing."""
+    def upsert(self, metrics: DataFrame, load: LoadId | None = None) -> MetricsBatch:
+        """Compute and write one batch of audit metrics."""
+        batch = self.compute(metrics)
+        self.write(batch, load)
+        return batch
+
+    def compute(self, metrics: DataFrame) -> MetricsBatch:
+        """Run an audit once, so that counting and writing it do not read the log again."""
         key = F.col(self.domain.key)
         batch = materialize(
             metrics,
@@ -49,12 +55,22 @@ class MetricsStore:
             rows_rejected=sum_or_zero(F.when(key.isNull(), F.col("total_accesses"))),
             keys=F.count(key),
         )
-        written = Upserted(batch.rows, **batch.observed)
-        if written.rows_rejected:
-            self.rejects.append(batch.rows.where(key.isNull()), load)
-        if written.keys:
-            self.table.upsert(batch.rows.where(key.isNotNull()), [self.domain.key], load)
-        return written
+        return MetricsBatch(batch.rows, **batch.observed)
+
+    def count_stored_keys(self, batch: MetricsBatch) -> tuple[int, int]:
+        """How many stored keys the batch would replace and keep, from one pass over the keys."""
+        incoming = batch.metrics.select(self.domain.key, F.lit(True).alias("replaced"))
+        stored = self.table.read().join(incoming, self.domain.key, "left")
+        replaced, total = stored.agg(F.count("replaced"), F.count("*")).first()
+        return replaced, total - replaced
+
+    def write(self, batch: MetricsBatch, load: LoadId | None = None) -> None:
+        """Upsert a batch. An empty batch or a repeated load changes nothing."""
+        key = F.col(self.domain.key)
+        if batch.rows_rejected:
+            self.rejects.append(batch.metrics.where(key.isNull()), load)
+        if batch.keys:
+            self.table.upsert(batch.metrics.where(key.isNotNull()), [self.domain.key], load)
 
 
 def uri_changes(stored: DataFrame, batch: DataFrame) -> DataFrame:

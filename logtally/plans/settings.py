@@ -2,9 +2,11 @@
 
 import os
 import tomllib
-from dataclasses import dataclass
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from pathlib import Path
 from string import Template
+from typing import Any
 
 from logtally.domains import DOMAINS
 
@@ -14,8 +16,12 @@ class JobSettings:
     """Where one domain's audit reads and writes.
 
     `raw` is the folder that files land in, and `archive` the one they move to, on the same file
-    system. `state` holds the ledger of files read and the rejects. `table` is the folder of the
-    metrics table, or its name in a Spark catalog if `provider` names that catalog's data source.
+    system. `state` holds the ledger of files read and the rejects.
+
+    `table` is the folder of the metrics table. With a `connector`, which is the name of a Spark data
+    source, it is a table of the `keyspace` there. With a `provider` it is a name in a Spark catalog
+    that has this data source. Either is given the `options` unchanged. `replaces_by_key` says that
+    its inserts replace the row with the same key, as those of Apache Cassandra are known to.
     """
 
     domain: str
@@ -24,24 +30,34 @@ class JobSettings:
     table: str
     state: str
     provider: str | None = None
+    connector: str | None = None
+    keyspace: str | None = None
+    # Options can hold passwords, which must not reach a log.
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    replaces_by_key: bool = False
 
     def __post_init__(self) -> None:
         if self.domain not in DOMAINS:
             raise ValueError(f"unknown domain {self.domain!r}; choose from {', '.join(DOMAINS)}")
         if self.raw.rstrip("/") == self.archive.rstrip("/"):
             raise ValueError("the archive must not be the raw folder")
+        if self.connector and self.provider:
+            raise ValueError("name either a connector or the provider of a catalog")
+        if self.keyspace and not self.connector:
+            raise ValueError("a keyspace needs a connector")
 
 
 def load_settings(path: str | Path) -> dict[str, JobSettings]:
     """Read a TOML file with one section per domain. `${NAME}` is an environment variable."""
     sections = tomllib.loads(Path(path).read_text(encoding="utf-8"))
-    return {
-        domain: JobSettings(domain, **{name: _expanded(value) for name, value in section.items()})
-        for domain, section in sections.items()
-    }
+    return {name: JobSettings(name, **_expanded(section)) for name, section in sections.items()}
 
 
-def _expanded(value: str) -> str:
+def _expanded(value: Any) -> Any:
+    if isinstance(value, dict):
+        return {name: _expanded(inner) for name, inner in value.items()}
+    if not isinstance(value, str):
+        return value
     try:
         return Template(value).substitute(os.environ)
     except KeyError as missing:

@@ -8,14 +8,16 @@ from pathlib import Path
 from unittest import mock
 
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from logtally.domains import ECOMMERCE
 from logtally.plans.jobs import AuditJob, RunReport, run_audits
 from logtally.plans.settings import JobSettings, load_settings
+from logtally.sources.file_sets import TaskFolder
 from logtally.sources.inventory import FileInventory
 from logtally.sources.landing import ingest_once
-from logtally.storage.catalog import CatalogTable
+from logtally.storage.external import ConnectorTable, KeyNotReplaceableError
 from logtally.storage.files import ConcurrentWriteError
 from tests.builders import at, bag, land, rows_of
 
@@ -70,15 +72,16 @@ def test_a_run_replaces_the_keys_it_sees_and_keeps_the_others(spark, settings):
 def test_a_run_archives_what_it_read_and_nothing_else(spark, settings):
     content = land(settings.raw, "a b+é.csv", hit("/a")).read_bytes()
     Path(settings.raw, "empty.csv").touch()
-    others = ["_upload.csv", "held/b.csv", "notes.txt"]
+    land(settings.raw, "_wide.csv", hit("/wide") + "," * 1_000_000)
+    others = ["held/b.csv", "notes.txt", "upload.csv.tmp"]
     for name in others:
         land(settings.raw, name, hit("/other"))
     job = AuditJob(spark, settings)
     job.run(FIRST)
 
-    assert stored(job) == bag(("/a", 1, FIRST))
+    assert stored(job) == bag(("/a", 1, FIRST), ("/wide", 1, FIRST))
     assert files_in(settings.raw) == others
-    assert files_in(settings.archive) == ["a b+é.csv", "empty.csv"]
+    assert files_in(settings.archive) == ["_wide.csv", "a b+é.csv", "empty.csv"]
     assert Path(settings.archive, "a b+é.csv").read_bytes() == content
 
 
@@ -237,15 +240,73 @@ def test_both_domains_run_together_at_the_present_time_and_log_their_stages(
     assert all(stage in caplog.text for stage in ("skipped", "claimed", "written", "archived"))
 
 
-def test_a_job_can_write_to_a_table_of_a_catalog(spark, settings, tmp_path):
-    spark.sql(f"CREATE DATABASE audit_test LOCATION '{tmp_path / 'database'}'")
-    job = AuditJob(spark, replace(settings, table="audit_test.metrics", provider="parquet"))
-    land(settings.raw, "a.csv", hit("/a"), hit("/a"), hit(""))
+def test_an_unreadable_file_is_named_and_waits_without_blocking_the_others(spark, settings):
+    class LockedFolder(TaskFolder):
+        def open(self, name):
+            if name == "locked.csv":
+                raise PermissionError(name)
+            return TaskFolder.open(self, name)
+
+    land(settings.raw, "locked.csv", hit("/locked"))
+    land(settings.raw, "open.csv", hit("/open"))
+    job = AuditJob(spark, settings)
+    with mock.patch("logtally.sources.landing.TaskFolder", LockedFolder):
+        (report,) = job.run(FIRST)
+    assert (report.files_found, report.unreadable) == (1, ("locked.csv",))
+    job.run(SECOND)
+    assert stored(job) == bag(("/open", 1, FIRST), ("/locked", 1, SECOND))
+
+
+def test_many_files_are_moved_by_several_tasks(spark, settings, tmp_path):
+    class WatchedFolder(TaskFolder):
+        def holds(self, file):
+            (tmp_path / f"task-{TaskContext.get().partitionId()}").touch()
+            return TaskFolder.holds(self, file)
+
+    for number in range(480):
+        land(settings.raw, f"{number}.csv", hit("/a"))
+    zone = AuditJob(spark, settings).zone
+    batch = zone.claim(FIRST)
+    with mock.patch("logtally.sources.file_sets.TaskFolder.of", WatchedFolder.of):
+        zone.archive(batch)
+    assert len(files_in(settings.archive)) == 480
+    assert len(list(tmp_path.glob("task-*"))) == spark.sparkContext.defaultParallelism
+
 
-    assert isinstance(job.store.table, CatalogTable)
+@pytest.mark.parametrize("sink", ["catalog", "connector"])
+def test_a_sink_that_only_appends_takes_new_keys_and_refuses_changed_ones(
+    spark, settings, tmp_path, sink
+):
+    if sink == "catalog":
+        spark.sql(f"CREATE DATABASE audit_test LOCATION '{tmp_path / 'database'}'")
+        settings = replace(settings, table="audit_test.metrics", provider="parquet")
+    else:
+        options = {"path": str(tmp_path / "database")}
+        settings = replace(settings, table="metrics", connector="parquet", options=options)
+    land(settings.raw, "a.csv", hit("/a"), hit("/a"), hit(""))
+    job = AuditJob(spark, settings)
     assert job.run(FIRST) == [RunReport("request", "written", 1, 3, 1, 1, 0, 0)]
+    job.store.table.upsert(job.store.table.read(), ["uri"])
     assert job.run(SECOND) == [RunReport("request", "skipped", 0, keys_kept=1)]
+
+    land(settings.raw, "b.csv", hit("/a"), hit("/b"))
+    with pytest.raises(KeyNotReplaceableError, match="'/a'"):
+        job.run(SECOND)
     assert stored(job) == bag(("/a", 2, FIRST))
+    assert files_in(settings.raw) == ["b.csv"]
+    assert not list(tmp_path.rglob("uri=*"))
+
+
+def test_a_connector_gets_its_options_and_a_missing_one_ends_the_run(spark, settings):
+    database = {"connector": "org.apache.spark.sql.cassandra", "keyspace": "logs", "table": "audit"}
+    job = AuditJob(spark, replace(settings, **database, options={"ttl": "60"}))
+    assert isinstance(job.store.table, ConnectorTable) and job.store.table.replaces_by_key
+    assert job.store.table.options == {"keyspace": "logs", "table": "audit", "ttl": "60"}
+
+    land(settings.raw, "a.csv", hit("/a"))
+    with pytest.raises(Exception, match="DATA_SOURCE_NOT_FOUND"):
+        job.run(FIRST)
+    assert files_in(settings.raw) == ["a.csv"]
 
 
 def test_settings_take_folders_from_the_environment(monkeypatch):
