@@ -12,10 +12,11 @@ from logtally.plans import audits, history
 from logtally.plans.daily_metrics import DailyUriMetrics
 from logtally.plans.metrics_store import MetricsStore, uri_changes
 from logtally.plans.running_totals import RunningUriTotals
+from logtally.sources.increments import increments
 from logtally.sources.tables import ecommerce_logs, read_table, request_logs
 from logtally.storage.parquet import write_parquet
 from logtally.storage.scratch import scratch_path
-from logtally.storage.versioned import LoadId
+from logtally.storage.versioned import LoadId, distinct_days
 
 # Audits of the archive carry a fixed time unless told otherwise, so that they can be compared.
 RUN_TIME = datetime(2025, 4, 10, tzinfo=UTC)
@@ -106,7 +107,7 @@ def upsert_uri_metrics(
 ) -> DataFrame:
     """A copy of the stored URI metrics, after the audit of the archive was upserted into it."""
     copy = _copy_of(read_table(spark, data_dir, "stored_uri_metrics"), REQUEST, store)
-    copy.upsert(request_audit(spark, data_dir, run_time), LoadId(data_dir))
+    copy.upsert(request_audit(spark, data_dir, run_time))
     return copy.table.read()
 
 
@@ -115,7 +116,7 @@ def upsert_membership_metrics(
 ) -> DataFrame:
     """A copy of the stored tier metrics, after the audit of the archive was upserted into it."""
     copy = _copy_of(read_table(spark, data_dir, "stored_membership_metrics"), ECOMMERCE, store)
-    copy.upsert(ecommerce_audit(spark, data_dir, run_time), LoadId(data_dir))
+    copy.upsert(ecommerce_audit(spark, data_dir, run_time))
     return copy.table.read()
 
 
@@ -123,9 +124,9 @@ def upsert_uri_changes(
     spark: SparkSession, data_dir: str, run_time: datetime = RUN_TIME, store: str | None = None
 ) -> DataFrame:
     """Upsert the archive's audit into a copy of the stored metrics, and list each key's fate."""
-    stored = read_table(spark, data_dir, "stored_uri_metrics")
-    copy = _copy_of(stored, REQUEST, store)
-    written = copy.upsert(request_audit(spark, data_dir, run_time), LoadId(data_dir))
+    copy = _copy_of(read_table(spark, data_dir, "stored_uri_metrics"), REQUEST, store)
+    stored = copy.table.read()
+    written = copy.upsert(request_audit(spark, data_dir, run_time))
     return uri_changes(stored, written.metrics)
 
 
@@ -136,24 +137,25 @@ def daily_uri_metrics(
     store: str | None = None,
 ) -> DataFrame:
     """Audit metrics per day and URI, kept in a table that a second load restates."""
-    logs = request_logs(spark, data_dir)
     daily = DailyUriMetrics(spark, store or scratch_path(spark, "daily"))
     in_first_load = F.col("landed_at") < F.lit(second_load_from)
-    daily.load(logs.where(in_first_load), LoadId(data_dir, 1))
-    daily.load(logs.where(~in_first_load), LoadId(data_dir, 2))
+    for increment in increments(request_logs(spark, data_dir), store):
+        daily.load(increment.rows.where(in_first_load), increment.load(1))
+        daily.load(increment.rows.where(~in_first_load), increment.load(2))
     return daily.metrics.read()
 
 
 def cumulative_uri_metrics(
     spark: SparkSession, data_dir: str, store: str | None = None
 ) -> DataFrame:
-    """Running totals per URI and week: the closed weeks as a backfill, then the newest on top."""
-    logs = request_logs(spark, data_dir)
+    """Running totals per URI, loaded week by week. A later run adds the rest of an open week."""
     totals = RunningUriTotals(spark, store or scratch_path(spark, "running"))
-    last_monday = logs.agg(F.unix_date(utc_week(F.max("landed_at")))).first()[0] or 0
-    is_newest = F.col("landed_at") >= day_start(last_monday)
-    totals.load(logs.where(~is_newest), LoadId(data_dir, 1))
-    totals.load(logs.where(is_newest), LoadId(data_dir, 2))
+    landed_at = F.col("landed_at")
+    for increment in increments(request_logs(spark, data_dir), store):
+        mondays = distinct_days(increment.rows, utc_week(landed_at)) - {None}
+        for part, monday in enumerate(sorted(mondays)):
+            in_week = (landed_at >= day_start(monday)) & (landed_at < day_start(monday + 7))
+            totals.load(increment.rows.where(in_week), increment.load(part))
     return totals.read()
 
 

@@ -7,7 +7,8 @@ from logtally.functions.hashing import sha256_bytes
 from logtally.functions.times import day_start, utc_week
 from logtally.operators import metrics
 from logtally.operators.rows import has_rows, where_present
-from logtally.storage.versioned import LoadId, VersionedTable, day_of
+from logtally.storage.scratch import materialize
+from logtally.storage.versioned import Day, LoadId, VersionedTable, day_of
 
 _VISITORS = "load_week DATE, uri STRING, visitor BINARY"
 _TOTALS = (
@@ -29,15 +30,15 @@ class RunningUriTotals:
         self.totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, "load_week")
 
     def load(self, logs: DataFrame, load: LoadId) -> None:
-        """Add one or more whole weeks, later than all stored ones. A repeat changes nothing."""
+        """Add rows of the newest stored week or of later ones. A repeat changes nothing."""
         stored = self.totals.current()
         if stored.has(load):
             return
         rows = where_present(logs, "uri").withColumn("load_week", utc_week("landed_at"))
         if stored.folders:
-            closed_until = day_start(max(map(day_of, stored.folders)) + 7)
+            closed_until = day_start(max(map(day_of, stored.folders)))
             if has_rows(rows.where(F.col("landed_at") < closed_until)):
-                raise ValueError("the load has rows of a week that the totals have already reached")
+                raise ValueError("the totals have already reached a later week than some of the rows")
 
         sightings = (
             where_present(rows, "client_ip")
@@ -46,22 +47,27 @@ class RunningUriTotals:
             .withColumn("visitor", sha256_bytes("client_ip"))
         )
         self.visitors.append(sightings.join(self.visitors.read(), ["uri", "visitor"], "anti"), load)
-        first_sightings = self.visitors.read(self.visitors.days_added_by(load))
-        self.totals.append(self._accumulated(rows, first_sightings), load)
+        open_week = {max(map(day_of, stored.folders))} if stored.folders else set()
+        sighted = self.visitors.read(self.visitors.days_added_by(load))
+        restated = materialize(self._accumulated(rows, sighted, open_week)).rows
+        self.totals.upsert(restated, ["load_week", "uri"], load)
 
     def read(self) -> DataFrame:
         """The running metrics per `load_week` and URI, with that week's `new_visitors`."""
         columns = ["load_week", "uri", *metrics.finished_metrics(), "new_visitors"]
         return self.totals.read().select(*columns)
 
-    def _accumulated(self, rows: DataFrame, first_sightings: DataFrame) -> DataFrame:
+    def _accumulated(self, rows: DataFrame, sighted: DataFrame, open_week: set[Day]) -> DataFrame:
+        """The new rows. `sighted` has all first sightings of the weeks in which there are new ones."""
         key = ["uri", "load_week"]
-        newcomers = F.zeroifnull("count")
+        counted_before = self.totals.read(open_week).select(*key, F.col("new_visitors").alias("before"))
+        in_week = F.coalesce("count", "before", F.lit(0))
         increments = (
             rows.groupBy(*key)
             .agg(*metrics.partial_totals())
-            .join(first_sightings.groupBy(*key).count(), key, "left")
-            .withColumns({"new_visitors": newcomers, "unique_visitors": newcomers})
+            .join(sighted.groupBy(*key).count(), key, "left")
+            .join(counted_before, key, "left")
+            .withColumns({"new_visitors": in_week, "unique_visitors": in_week - F.zeroifnull("before")})
         )
         latest = [F.max_by(name, "load_week").alias(name) for name in _RUNNING]
         # An opening balance has no week, so it sorts before the increments of its URI.
@@ -70,4 +76,4 @@ class RunningUriTotals:
         running = increments.unionByName(opening, allowMissingColumns=True).withColumns(
             {name: F.sum(name).over(so_far) for name in _RUNNING}
         )
-        return where_present(running, "load_week")
+        return where_present(running, "load_week").select(*self.totals.schema.names)

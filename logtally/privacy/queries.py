@@ -7,12 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from logtally.domains import ECOMMERCE, REQUEST
 from logtally.operators.events import all_events
 from logtally.privacy import disclosure, masking, pseudonyms, retention, subjects
+from logtally.sources.increments import increments
 from logtally.sources.tables import both_logs, ecommerce_logs, read_table, request_logs
 from logtally.storage.scratch import scratch_path
-from logtally.storage.versioned import LoadId
 
 PURGE_DAY = date(2025, 3, 31)
-# Public, and so only good for trying the job out. Pass a secret of your own for real use.
+# Public, and so only good for trying the job out. The command line requires a secret of your own.
 EXAMPLE_SECRET = "example-only-secret"
 
 
@@ -50,7 +50,8 @@ def retention_purge(
 ) -> DataFrame:
     """Store the request log under a retention period, and list what is left of each day."""
     retained = retention.RetainedLog(spark, store or scratch_path(spark, "retained"))
-    retained.load(request_logs(spark, data_dir), LoadId(data_dir))
+    for increment in increments(request_logs(spark, data_dir), store):
+        retained.load(increment.rows, increment.load())
     retained.purge(today, keep_days)
     return retained.contents()
 

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.operators.events import all_events
+from logtally.sources.increments import increments
 from logtally.sources.tables import both_logs, read_table, request_logs
 from logtally.storage.scratch import scratch_path
-from logtally.storage.versioned import LoadId
 from logtally.traffic import breakdowns, errors, navigation, networks, sizes, sketches
 
 
@@ -65,7 +65,8 @@ def visitor_sketch_rollup(
 ) -> DataFrame:
     """Store daily visitor sketches, and estimate visitors per day, week and overall from them."""
     stored = sketches.VisitorSketches(spark, store or scratch_path(spark, "sketches"))
-    stored.load(all_events(*both_logs(spark, data_dir)), LoadId(data_dir))
+    for increment in increments(all_events(*both_logs(spark, data_dir)), store):
+        stored.load(increment.rows, increment.load())
     return stored.rollup()
 
 

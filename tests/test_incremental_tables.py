@@ -10,9 +10,13 @@ from logtally.plans.daily_metrics import DailyUriMetrics
 from logtally.plans.metrics_store import MetricsStore
 from logtally.plans.request_store import RequestStore
 from logtally.plans.running_totals import RunningUriTotals
+from logtally.reports import all_reports, plain_sql
+from logtally.sources.increments import ArchiveChangedError
 from logtally.sources.landing import LandingZone
 from logtally.storage.versioned import LoadId, day_number
-from tests.builders import MONDAY, at, bag, land, request, request_log, rows_of
+from tests.awkward_tables import write_tables
+from tests.builders import MONDAY, access, at, bag, land, request, request_log, rows_of
+from tests.comparison import assert_same_table, run_sql
 
 MON, TUE, NEXT_MON = MONDAY.date(), at(days=1).date(), at(days=7).date()
 
@@ -82,3 +86,47 @@ def test_the_request_store_holds_each_row_once_in_one_file_per_day(spark, tmp_pa
     assert rows_of(store.summary()) == bag((MON, 3, 1, 1, 205), (None, 1, 1, 0, 0))
     assert len(store.table.read().inputFiles()) == 2
     assert "10.0.0." not in str(rows_of(store.table.read()))
+
+
+def run_before_and_after_growth(spark, folder, name: str, landed_at):
+    report, store = all_reports()[name], str(folder / "store")
+    requests, shop = [request(), request(uri="/old")], [access()]
+    report(spark, write_tables(folder, request_logs=requests, ecommerce_logs=shop), store=store)
+    requests += [request(landed_at=landed_at, client_ip=ip) for ip in ("10.0.0.1", "new")]
+    requests += [request(landed_at=landed_at, uri="/old"), request(landed_at=at(days=8), uri="/new")]
+    shop += [access(landed_at=landed_at, ip="new")]
+    grown = write_tables(folder, request_logs=requests, ecommerce_logs=shop)
+    return report(spark, grown, store=store)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "upsert_uri_metrics",
+        "upsert_membership_metrics",
+        "daily_uri_metrics",
+        "cumulative_uri_metrics",
+        "retention_purge",
+    ],
+)
+def test_a_second_run_into_a_store_takes_the_rows_that_have_landed_since(spark, tmp_path, name):
+    result = run_before_and_after_growth(spark, tmp_path, name, at(days=2))
+    assert_same_table(result, run_sql(plain_sql(all_reports()[name]), tmp_path))
+
+
+def test_a_second_run_lists_the_changes_against_what_the_first_has_stored(spark, tmp_path):
+    changes = run_before_and_after_growth(spark, tmp_path, "upsert_uri_changes", at(days=2))
+    assert rows_of(changes, "uri", "action", "old_accesses", "new_accesses") == bag(
+        ("/", "replaced", 1, 3), ("/old", "replaced", 1, 2), ("/new", "inserted", None, 1)
+    )
+
+
+def test_a_second_run_adds_to_the_sketches(spark, tmp_path):
+    rollup = run_before_and_after_growth(spark, tmp_path, "visitor_sketch_rollup", at(days=2))
+    overall = rollup.where("log_domain = 'both' AND grain = 'all'")
+    assert rows_of(overall, "accesses", "approx_visitors") == bag((8, 2))
+
+
+def test_rows_slipped_into_a_loaded_period_are_refused_and_not_dropped(spark, tmp_path):
+    with pytest.raises(ArchiveChangedError, match="new store"):
+        run_before_and_after_growth(spark, tmp_path, "visitor_sketch_rollup", at(hours=1))
