@@ -1,5 +1,6 @@
 """A retention period for request logs: expired rows give way to summaries without addresses."""
 
+import logging
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,44 +9,64 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from logtally import schemas
 from logtally.functions.times import utc_date
-from logtally.operators.metrics import audit_metrics
+from logtally.operators import metrics
 from logtally.storage.versioned import LoadId, VersionedTable, day_number, day_of
 
+log = logging.getLogger(__name__)
+
 KEEP_DAYS = 14
 
 _DETAIL = StructType([*schemas.REQUEST_LOG, *schemas.DELIVERY, StructField("log_date", DateType())])
+_SUMMARIES = f"log_date DATE, uri STRING, {metrics.PARTIAL_TOTALS_DDL}, unique_visitors BIGINT"
 
 
 class RetainedLog:
     """Recent requests in full and older ones as audit metrics per day and URI.
 
-    The detail is partitioned by day, so a purge reads the expired days only and rewrites nothing.
-    It takes them out of the table; `detail.unused_folders()` then lists the files to destroy.
+    The detail is partitioned by day, so a purge reads the expired days only and rewrites no detail.
+    It takes them out of the table and deletes those that this object has written. Folders that an
+    earlier process wrote are not the library's to delete, and the purge returns them instead.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.detail = VersionedTable(spark, f"{folder}/detail", _DETAIL, "log_date")
-        self.summaries = VersionedTable(
-            spark, f"{folder}/summaries", schemas.DAILY_URI_METRICS, "log_date"
-        )
+        self.summaries = VersionedTable(spark, f"{folder}/summaries", _SUMMARIES, "log_date")
 
     def load(self, logs: DataFrame, load: LoadId) -> None:
         """Store requests. One without a time ages from the day that it landed."""
         day = utc_date(F.coalesce("request_ts", "landed_at"))
         self.detail.append(logs.withColumn("log_date", day), load)
 
-    def purge(self, today: date, keep_days: int = KEEP_DAYS) -> None:
-        """Summarize the days before the retention period, and only then release their detail.
+    def purge(self, today: date, keep_days: int = KEEP_DAYS) -> list[str]:
+        """Summarize the days before the retention period, and only then remove their detail.
 
-        Rows that land for a day which is already purged get summary rows of their own.
+        Rows that land for a day which is already purged are added to its summaries. The addresses
+        are gone by then, so a visitor counts once in each purge that saw them, and `unique_visitors`
+        becomes an upper bound. Returns the folders that are left for their owner to destroy.
         """
         self._release_summarized()
         folders, first_kept = self.detail.current().folders, day_number(today) - keep_days
         expired = [folder for folder in folders if day_of(folder) < first_kept]
         if expired:
-            by_day_and_uri = self.detail.read_folders(expired).groupBy("log_date", "uri")
-            self.summaries.append(by_day_and_uri.agg(*audit_metrics("client_ip")), covers=expired)
+            days, key = set(map(day_of, expired)), ["log_date", "uri"]
+            summaries = (
+                self.detail.read_folders(expired)
+                .groupBy(*key)
+                .agg(*metrics.partial_totals(), metrics.unique_visitors("client_ip"))
+                .unionByName(self.summaries.read(days))
+                .groupBy(*key)
+                .agg(*metrics.sums(*metrics.PARTIAL_TOTALS, "unique_visitors"))
+            )
+            self.summaries.replace(summaries, days=days, covers=expired)
             self._release_summarized()
+        self.detail.vacuum()
+        if left := self.detail.unused_folders():
+            log.warning("%d unused folders still hold addresses, such as %s", len(left), left[0])
+        return left
+
+    def summary_metrics(self) -> DataFrame:
+        """The audit metrics of the purged rows, one row per `log_date` and URI."""
+        return self.summaries.read().select("log_date", "uri", *metrics.finished_metrics())
 
     def contents(self) -> DataFrame:
         """Per day, the rows kept, and the summaries with the accesses and errors they stand for."""

@@ -125,8 +125,20 @@ def test_a_purge_summarizes_before_it_releases_and_never_summarizes_twice(spark,
     assert rows_of(retained.contents()) == bag(
         (at().date(), 0, 1, 2, 1), (at(days=1).date(), 1, 0, 0, 0)
     )
-    (expired,) = retained.detail.unused_folders()
-    assert expired.endswith("log_date=2025-03-03")
+    on_storage = spark.read.parquet(f"{tmp_path}/detail/data")
+    assert rows_of(on_storage, "log_date") == bag((at(days=1).date(),))
+
+
+def test_a_late_row_joins_its_summary_and_folders_of_other_runs_are_reported(spark, tmp_path):
+    retained, today = RetainedLog(spark, str(tmp_path)), at(days=15).date()
+    retained.load(request_log(spark, request(), request()), LoadId("archive"))
+    assert retained.purge(today) == []
+    late = request(client_ip="late", response_size_bytes=400, status_code=500)
+    RetainedLog(spark, str(tmp_path)).load(request_log(spark, late), LoadId("late"))
+
+    (left,) = retained.purge(today)
+    assert left.endswith("log_date=2025-03-03")
+    assert rows_of(retained.summary_metrics()) == bag((at().date(), "/", 3, 2, 200.0, 2, 1))
 
 
 def test_private_counts_take_each_visitor_once_in_their_latest_public_tier(spark, awkward_dir):
