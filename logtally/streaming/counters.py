@@ -24,6 +24,8 @@ class _UpsertedAggregate(StreamJob):
         self.counts = VersionedTable(spark, f"{folder}/counts", self.schema)
 
     def apply(self, batch: DataFrame, load: LoadId) -> None:
+        # The version before this batch stays for its readers, and older ones go.
+        self.counts.vacuum()
         self.counts.upsert(materialize(batch).rows, self.keys, load)
 
     def read(self) -> DataFrame:

@@ -1,23 +1,17 @@
 """What all streaming jobs share: a checkpoint, and batches that take effect exactly once."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator
-from contextlib import contextmanager
 from datetime import timedelta
-from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from logtally.storage.files import Folder
 from logtally.storage.scratch import Materialized, materialize, scratch_scope
 from logtally.storage.versioned import Day, LoadId
 
-_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
-_STARTING = Lock()
-
 
 class StreamJob(ABC):
     """A stream that maintains versioned tables in `folder`, next to its checkpoint.
@@ -35,6 +29,10 @@ class StreamJob(ABC):
         self.spark = spark
         self.folder = folder
 
+    def needed_of(self, log: DataFrame) -> DataFrame:
+        """All that `plan` needs of a log. A backfill stores no more than this on the way."""
+        return log
+
     @abstractmethod
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job."""
@@ -47,7 +45,7 @@ class StreamJob(ABC):
     def read(self) -> DataFrame:
         """The result as of the last finished batch."""
 
-    def start(self, *streams: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
+    def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
         """Start or resume the job. Without `every`, it ends once it has caught up."""
         source = self._checkpoint_id()
 
@@ -55,28 +53,23 @@ class StreamJob(ABC):
             with scratch_scope(self.spark):
                 self.apply(batch, LoadId(source, number))
 
-        writer = self.plan(*streams).writeStream.outputMode(self.output_mode)
-        return [self._launch(writer.foreachBatch(take_in), "main", every)]
+        planned = self.plan(*streams)
+        if self.state_partitions:
+            planned = _with_shuffle_partitions(planned, self.state_partitions)
+        writer = planned.writeStream.outputMode(self.output_mode).foreachBatch(take_in)
+        if every:
+            writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
+        else:
+            writer = writer.trigger(availableNow=True)
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint/main").start()
 
     def catch_up(self, *streams: DataFrame) -> None:
         """Take in all that has arrived since the last run, and stop."""
-        queries = self.start(*streams)
+        query = self.start(*streams)
         try:
-            for query in queries:
-                query.awaitTermination()
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
-
-    def _launch(
-        self, writer: DataStreamWriter, name: str, every: timedelta | None
-    ) -> StreamingQuery:
-        if every:
-            writer = writer.trigger(processingTime=f"{every.total_seconds()} seconds")
-        else:
-            writer = writer.trigger(availableNow=True)
-        with _shuffle_partitions(self.spark, self.state_partitions):
-            return writer.option("checkpointLocation", f"{self.folder}/checkpoint/{name}").start()
+            query.stop()
 
     def _checkpoint_id(self) -> str:
         """A name that lives and dies with the checkpoint, whose batches count from 0 again."""
@@ -86,16 +79,20 @@ class StreamJob(ABC):
         return checkpoint.read_json("id.json")
 
 
-@contextmanager
-def _shuffle_partitions(spark: SparkSession, count: int | None) -> Iterator[None]:
-    """Change the setting just long enough for a starting stream to take its own copy of it."""
-    with _STARTING:
-        before = spark.conf.get(_PARTITIONS_SETTING)
-        spark.conf.set(_PARTITIONS_SETTING, count or before)
-        try:
-            yield
-        finally:
-            spark.conf.set(_PARTITIONS_SETTING, before)
+def _with_shuffle_partitions(stream: DataFrame, count: int) -> DataFrame:
+    """The stream in a session with this setting, so that the caller's session is never changed."""
+    spark, setting = stream.sparkSession, "spark.sql.shuffle.partitions"
+    if spark.conf.get(setting) == str(count):
+        return stream
+    own = spark.newSession()
+    for name, value in (spark.conf.getAll | {setting: str(count)}).items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    view = f"stream_{uuid4().hex}"
+    stream.createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
 
 
 def materialize_with_days(rows: DataFrame) -> tuple[Materialized, set[Day]]:

@@ -5,6 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.sources.tables import both_logs, ecommerce_logs, request_logs
+from logtally.storage.files import Folder
 from logtally.storage.scratch import scratch_path
 from logtally.streaming.counters import ErrorRateStream
 from logtally.streaming.distinct_requests import DistinctRequestsStream
@@ -15,17 +16,17 @@ from logtally.streaming.replay import BATCHES, replay
 from logtally.streaming.request_audit import RequestAuditStream
 from logtally.streaming.shop_visits import VISIT_GAP, ShopVisitsStream
 
-_ROWS_PER_STATE_PARTITION = 20_000_000
+_LOG_BYTES_PER_STATE_PARTITION = 256 * 2**20
 
 
 def stream_request_audit(
     spark: SparkSession, data_dir: str, batches: int = BATCHES, store: str | None = None
 ) -> DataFrame:
     """The request audit per URI, kept as running totals from a stream."""
-    logs = request_logs(spark, data_dir)
-    parts = max(spark.sparkContext.defaultParallelism, logs.count() // _ROWS_PER_STATE_PARTITION)
+    _, size = Folder(spark, data_dir).usage("request_logs.parquet")
+    parts = max(spark.sparkContext.defaultParallelism, size // _LOG_BYTES_PER_STATE_PARTITION)
     job = RequestAuditStream(spark, store or scratch_path(spark, "audit"), parts)
-    return replay(job, logs, batches=batches)
+    return replay(job, request_logs(spark, data_dir), batches=batches)
 
 
 def stream_error_rate_windows(

@@ -22,9 +22,12 @@ def replay(job: StreamJob, *logs: DataFrame, batches: int = BATCHES) -> DataFram
         raise ValueError(f"{job.folder} already holds a job, which would count the logs again")
     inboxes = [scratch_path(spark, "inbox") for _ in logs]
     for number, in_batch in enumerate(_landing_periods(logs[0], batches)):
+        streams = []
         for log, inbox in zip(logs, inboxes):
-            log.where(in_batch).write.parquet(f"{inbox}/{number}")
-        job.catch_up(*[stream_table(spark, inbox, log.schema) for log, inbox in zip(logs, inboxes)])
+            needed = job.needed_of(log.where(in_batch))
+            needed.write.parquet(f"{inbox}/{number}")
+            streams.append(stream_table(spark, inbox, needed.schema))
+        job.catch_up(*streams)
     return job.read()
 
 

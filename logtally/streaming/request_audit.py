@@ -1,32 +1,33 @@
 """The request audit as running totals over a whole stream, with exact distinct visitors."""
 
-from datetime import timedelta
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
-from logtally import schemas
 from logtally.domains import REQUEST
 from logtally.operators import metrics
 from logtally.operators.privacy import pseudonymize
 from logtally.operators.rows import where_present
+from logtally.schemas import HASHED_REQUEST_DDL
 from logtally.storage.scratch import materialize
 from logtally.storage.versioned import LoadId, VersionedTable
 from logtally.streaming.job import StreamJob
 
-_ALL_VISITORS = b""
+BATCHES_PER_MERGE = 8
+
+_TOTALS = f"uri STRING, {metrics.PARTIAL_TOTALS_DDL}, unique_visitors BIGINT"
 
 
 class RequestAuditStream(StreamJob):
     """The request audit per URI, as running totals.
 
-    They are kept in `totals`. Rows without a URI go, pseudonymized, to `rejects_path`.
+    A batch writes only what it adds to the URIs that it has, and `read` sums the rows of a URI. Once
+    the additions are as large as the rest of `totals`, they are merged into one row per URI, so
+    neither writing nor storage grows with the number of batches. Rows without a URI go,
+    pseudonymized, to `rejects`, equal ones of a batch as one row with their number of `copies`.
 
-    A streaming aggregate cannot count distinct values. So the state has an entry for each URI and
-    one for each pair of URI and hashed visitor, and a batch adds the pairs that it created to the
-    stored number of visitors. As an aggregate, this combines rows before the shuffle, which
-    `dropDuplicates` would not; a health check that sends a third of the rows does no harm.
+    The only state is when each pair of URI and hashed visitor was first seen. As an aggregate, this
+    combines rows before the shuffle, which `dropDuplicates` would not; a health check that sends a
+    third of the rows does no harm.
     """
 
     output_mode = "update"
@@ -34,35 +35,57 @@ class RequestAuditStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, state_partitions: int | None = None):
         super().__init__(spark, folder)
         self.state_partitions = state_partitions
-        self.totals = VersionedTable(spark, f"{folder}/totals", schemas.URI_TOTALS)
-        self.rejects_path = f"{folder}/rejects"
+        self.totals = VersionedTable(spark, f"{folder}/totals", _TOTALS)
+        self.rejects = VersionedTable(
+            spark, f"{folder}/rejects", f"{HASHED_REQUEST_DDL}, copies BIGINT"
+        )
+
+    def needed_of(self, requests: DataFrame) -> DataFrame:
+        """The audited fields with the address hashed, and the whole row only if it is `rejected`."""
+        if "rejected" in requests.columns:
+            return requests
+        rejected = F.when(F.col("uri").isNull(), F.struct(*self.rejects.schema.names[:-1]))
+        return pseudonymize(requests, REQUEST).select(
+            "uri", "client_ip_hash", "status_code", "response_size_bytes", rejected.alias("rejected")
+        )
 
     def plan(self, requests: DataFrame) -> DataFrame:
-        entries = F.explode(F.array(F.lit(_ALL_VISITORS), F.unhex("client_ip_hash")))
-        rows = pseudonymize(requests, REQUEST).withColumn("visitor", entries)
+        rows = self.needed_of(requests)
         # In a stream this is the time of the batch, and a repeated batch gets the same one again.
-        rows = rows.withColumn("batch_time", F.current_timestamp())
-        is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-        by_entry = where_present(rows, "uri", "visitor").groupBy("uri", "visitor")
-        return by_entry.agg(*metrics.partial_totals(), is_new)
+        now = F.current_timestamp()
+        newcomers = (
+            where_present(rows, "uri", "client_ip_hash")
+            .withColumn("seen", now)
+            .groupBy("uri", F.unhex("client_ip_hash"))
+            .agg(F.min("seen").alias("first_seen"))
+            .where(F.col("first_seen") == now)
+            .select("uri", F.lit(True).alias("is_newcomer"))
+        )
+        return rows.drop("client_ip_hash").unionByName(newcomers, allowMissingColumns=True)
 
     def apply(self, batch: DataFrame, load: LoadId) -> None:
-        of_uri = F.col("visitor") == F.lit(_ALL_VISITORS)
-        changes = batch.groupBy("uri").agg(
-            *[F.max(F.when(of_uri, F.col(name))).alias(name) for name in metrics.PARTIAL_TOTALS],
-            F.count_if(~of_uri & F.col("is_new")).alias("new_visitors"),
+        added = materialize(
+            batch.groupBy("uri", "rejected")
+            .agg(*metrics.partial_totals(), F.count("is_newcomer").alias("unique_visitors"))
+            .withColumn("total_accesses", F.col("total_accesses") - F.col("unique_visitors")),
+            rejected=F.count("rejected"),
         )
-        updated = (
-            changes.join(self.totals.read().select("uri", "unique_visitors"), "uri", "left")
-            .withColumn("unique_visitors", F.zeroifnull("unique_visitors") + F.col("new_visitors"))
-            .select("uri", *metrics.finished_metrics())
-        )
-        self.totals.upsert(materialize(updated).rows, ["uri"], load)
+        if added.observed["rejected"]:
+            rejected = where_present(added.rows, "rejected")
+            self.rejects.append(rejected.selectExpr("rejected.*", "total_accesses AS copies"), load)
+        self.totals.append(where_present(added.rows, "uri"), load)
+        self._merge_if_due()
 
     def read(self) -> DataFrame:
-        return self.totals.read()
+        return self._summed().select("uri", *metrics.finished_metrics())
+
+    def _summed(self) -> DataFrame:
+        by_uri = self.totals.read().groupBy("uri")
+        return by_uri.agg(*metrics.sums(*metrics.PARTIAL_TOTALS, "unique_visitors"))
 
-    def start(self, requests: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        rejects = pseudonymize(requests.where(F.col("uri").isNull()), REQUEST)
-        to_rejects = rejects.writeStream.format("parquet").option("path", self.rejects_path)
-        return [*super().start(requests, every=every), self._launch(to_rejects, "rejects", every)]
+    def _merge_if_due(self) -> None:
+        sizes = self.totals.folder_sizes()
+        if len(sizes) >= BATCHES_PER_MERGE and sum(sizes) >= 2 * max(sizes):
+            # What the last merge replaced goes only now, so that its readers had time to finish.
+            self.totals.vacuum()
+            self.totals.replace(self._summed())

@@ -2,8 +2,10 @@
 
 import random
 from itertools import count
+from pathlib import Path
 from unittest import mock
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
@@ -11,10 +13,11 @@ from pyspark.sql import DataFrame
 from logtally.domains import ECOMMERCE
 from logtally.functions.times import SECOND
 from logtally.reports import all_reports, plain_sql
-from logtally.sources.csv_logs import stream_logs
+from logtally.sources.csv_logs import stream_logs, take_waiting_files
 from logtally.sources.literals import literal_frame
 from logtally.sources.tables import TABLES, read_table, stream_table
 from logtally.storage.files import Journal
+from logtally.storage.scratch import scratch_path, scratch_scope
 from logtally.streaming.counters import ErrorRateStream, MembershipAccessesStream
 from logtally.streaming.distinct_requests import DistinctRequestsStream
 from logtally.streaming.error_streaks import ErrorStreaksStream
@@ -22,7 +25,7 @@ from logtally.streaming.errors_before_purchase import ErrorsBeforePurchaseStream
 from logtally.streaming.job import StreamJob
 from logtally.streaming.late_rows import LateRowRouter
 from logtally.streaming.replay import replay
-from logtally.streaming.request_audit import RequestAuditStream
+from logtally.streaming.request_audit import BATCHES_PER_MERGE, RequestAuditStream
 from logtally.streaming.shop_visits import ShopVisitsStream
 from tests.builders import access, at, bag, land, request, request_log, rows_of, shop_log
 from tests.comparison import assert_same_table, run_sql
@@ -106,7 +109,7 @@ def test_the_audit_counts_a_returning_visitor_once_and_rejects_rows_without_a_ur
     columns = ("uri", "total_accesses", "unique_visitors")
     assert rows_of(first, *columns) == bag(("/", 1, 1), ("/other", 1, 1))
     assert rows_of(second, *columns) == bag(("/", 4, 2), ("/other", 1, 1))
-    (rejected,) = spark.read.parquet(job.rejects_path).collect()
+    (rejected,) = job.rejects.read().collect()
     assert rejected.uri is None
     assert "10.0.0.1" not in rejected.asDict().values()
 
@@ -120,18 +123,44 @@ def test_a_backfilled_job_goes_on_with_live_files_but_is_not_backfilled_twice(sp
     assert rows_of(live, "total_accesses", "unique_visitors") == bag((3, 2))
 
 
-def test_the_shop_audit_runs_continuously_on_csv_files(spark, tmp_path):
+def test_no_file_of_a_backfill_holds_a_raw_address(spark):
+    with scratch_scope(spark):
+        job = RequestAuditStream(spark, scratch_path(spark, "audit"))
+        replay(job, request_log(spark, request(), request(uri=None)))
+        files = list(Path(job.folder.removeprefix("file:")).parent.rglob("part-*.parquet"))
+        stored = str([pq.ParquetFile(file).read().to_pylist() for file in files])
+    assert any("inbox" in str(file) for file in files)
+    assert "10.0.0.1" not in stored
+
+
+def test_a_batch_of_the_audit_writes_only_its_uris_and_storage_stays_bounded(spark, tmp_path):
+    job = RequestAuditStream(spark, str(tmp_path), state_partitions=1)
+    feed(job, request_log(spark, *[request(uri=f"/{number}") for number in range(50)]))
+    one_uri = request_log(spark, request(uri="/7"))
+    feed(job, one_uri)
+    assert job.totals.read_folders(job.totals.current().added).count() == 1
+
+    for number in range(2 * BATCHES_PER_MERGE):
+        pq.write_table(one_uri.toArrow(), tmp_path / f"inbox-0/{number}.parquet")
+    job.catch_up(stream_table(spark, f"{tmp_path}/inbox-0", one_uri.schema, max_batch_bytes=1))
+    totals = rows_of(job.read(), "total_accesses", "unique_visitors")
+    assert totals == {(1, 1): 49, (2 + 2 * BATCHES_PER_MERGE, 1): 1}
+    assert len(job.totals.unused_folders()) <= BATCHES_PER_MERGE
+
+
+def test_the_shop_audit_runs_continuously_on_files_of_any_name(spark, tmp_path):
     job, raw = MembershipAccessesStream(spark, str(tmp_path / "job")), tmp_path / "raw"
-    (query,) = job.start(stream_logs(spark, str(raw), ECOMMERCE), every=SECOND / 5)
+    query = job.start(stream_logs(spark, str(raw), ECOMMERCE), every=SECOND / 5)
     try:
         lines = [
             "2025-03-03 00:59:59.999,,,,,,,,,Normal",
-            "2025-03-03 01:00:00",
+            "2025-03-03 01:00:00" + "," * 1_000_000,
             "no time,,,,,,,,,Normal",
         ]
         land(raw, "held/nested.csv", *lines, domain=ECOMMERCE)
-        for copies, name in enumerate(["a.csv", "b.csv"], 1):
+        for copies, name in enumerate(["a.csv", "a.csv", "_b c.csv"], 1):
             land(raw, "upload.tmp", *lines, domain=ECOMMERCE).rename(raw / name)
+            take_waiting_files(spark, str(raw))
             # A trigger that listed the folder just before the file came can end the first wait.
             query.processAllAvailable()
             query.processAllAvailable()
@@ -141,7 +170,8 @@ def test_the_shop_audit_runs_continuously_on_csv_files(spark, tmp_path):
 
 
 def test_a_counter_keeps_its_state_in_few_parts_and_leaves_the_session_alone(spark, tmp_path):
-    feed(ErrorRateStream(spark, str(tmp_path)), request_log(spark, request()))
+    with mock.patch.object(spark.conf, "set", side_effect=AssertionError):
+        feed(ErrorRateStream(spark, str(tmp_path)), request_log(spark, request()))
     parts = list((tmp_path / "checkpoint/main/state/0").glob("[0-9]*"))
     assert len(parts) == ErrorRateStream.state_partitions
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
