@@ -14,25 +14,38 @@ _SHARDS = 256
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Materialized, on: list[str], how: str = "inner"
+    rows: DataFrame,
+    lookup: DataFrame | Materialized,
+    on: list[str],
+    how: str = "inner",
+    rows_per_key: str | None = None,
 ) -> DataFrame:
     """Join log-sized rows to a smaller lookup: `how` is 'inner', 'left', 'semi' or 'anti'.
 
     The lookup is computed once and measured. Up to the size in `BROADCAST_SETTING` it is broadcast,
     and the rows are not shuffled at all. Beyond it both sides are shuffled, with the frequent keys
-    of the rows salted.
+    of the rows salted. Finding those takes a pass over the rows, unless the lookup has them all and
+    `rows_per_key` names its column that counts their rows.
     """
     if not isinstance(lookup, Materialized):
         lookup = materialize(lookup)
     limit = int(rows.sparkSession.conf.get(BROADCAST_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     if lookup.bytes <= limit:
         return rows.join(F.broadcast(lookup.rows), on, how)
-    return _salted_join(rows, lookup.rows, on, how)
+    key = F.xxhash64(*on)
+    if rows_per_key:
+        busy = lookup.rows.where(F.col(rows_per_key) >= _SHARDS)
+        busiest = busy.orderBy(F.desc(rows_per_key)).limit(round(1 / _HOT_SHARE))
+        hot_keys = [value for (value,) in busiest.select(key).collect()]
+    else:
+        hot_keys = frequent_values(rows, key, _HOT_SHARE)
+    return _salted_join(rows, lookup.rows, on, how, key.isin(hot_keys))
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: list[str], how: str) -> DataFrame:
-    key = F.xxhash64(*on)
-    shards = F.when(key.isin(frequent_values(rows, key, _HOT_SHARE)), _SHARDS).otherwise(1)
+def _salted_join(
+    rows: DataFrame, lookup: DataFrame, on: list[str], how: str, is_hot: Column
+) -> DataFrame:
+    shards = F.when(is_hot, _SHARDS).otherwise(1)
     # The salt comes from the partition and not from the row, so identical rows are spread too.
     salted = rows.withColumn("_salt", F.pmod(F.spark_partition_id(), shards))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), shards - 1)))

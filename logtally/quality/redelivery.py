@@ -12,6 +12,7 @@ from logtally.quality.deliveries import is_log_delivery
 from logtally.storage.scratch import materialize
 
 _LINES_PER_BLOCK = 16_384
+_MANY_REPEATS = 100_000
 _LANES, _HEX_DIGITS_PER_LANE = 4, 15
 
 
@@ -68,16 +69,22 @@ def drop_redelivered_requests(logs: DataFrame) -> DataFrame:
     """Of requests that agree in all seven log fields, keep those of the earliest delivery.
 
     Repeats within that delivery stay, because a client can truly repeat a request within a second.
-    Only fingerprints are shuffled, and only the few that span deliveries are joined back.
+
+    The log is read twice. The first pass shuffles only fingerprints, and finds those that span
+    deliveries or are very frequent. If these are too many to broadcast, the second shuffles the log.
     """
     delivery = F.struct("landed_at", "source_file")
     marked = logs.withColumn("fingerprint", row_fingerprint(REQUEST.schema))
     repeated = (
         marked.groupBy("fingerprint")
-        .agg(F.min(delivery).alias("earliest"), F.max(delivery).alias("latest"))
-        .where(F.col("earliest") != F.col("latest"))
+        .agg(
+            F.min(delivery).alias("earliest"),
+            F.max(delivery).alias("latest"),
+            F.count("*").alias("repeats"),
+        )
+        .where((F.col("earliest") != F.col("latest")) | (F.col("repeats") >= _MANY_REPEATS))
         .drop("latest")
     )
-    judged = lookup_join(marked, repeated, ["fingerprint"], "left")
+    judged = lookup_join(marked, repeated, ["fingerprint"], "left", rows_per_key="repeats")
     earliest = F.col("earliest")
     return judged.where(earliest.isNull() | (delivery == earliest)).select(*logs.columns)

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from logtally.domains import REQUEST
 from logtally.functions.times import MINUTE, slot_number
 from logtally.operators import metrics
-from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize_in_place
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import with_chain_start
+from logtally.storage.scratch import materialize
 
 SESSION_GAP = 30 * MINUTE
 
@@ -19,25 +19,33 @@ SESSION_GAP = 30 * MINUTE
 def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, which ends when the visitor pauses for longer than `gap`.
 
-    Requests in one slot of that width always share a session, so sessions are found among the
-    slots' first and last times and named after their first slot. Only the slots that continue a
-    session need looking up. The requests themselves are never sorted per visitor, so a gateway
+    Requests in one slot of that width always share a session. So the log is read once and reduced to
+    one row per visitor, slot and URI; sessions are found among the slots' first and last times and
+    named after their first slot. The requests themselves are never sorted per visitor, so a gateway
     whose one session lasts for weeks is spread like everyone else.
     """
     slot = ["client_ip", "slot"]
-    rows = where_present(logs, "client_ip", "request_ts")
-    rows = rows.withColumn("slot", slot_number("request_ts", gap))
-    span = [F.min("request_ts").alias("first_ts"), F.max("request_ts").alias("last_ts")]
+    visits = materialize(
+        where_present(logs, "client_ip", "request_ts")
+        .groupBy("client_ip", slot_number("request_ts", gap).alias("slot"), "uri")
+        .agg(
+            F.min("request_ts").alias("first_ts"),
+            F.max("request_ts").alias("last_ts"),
+            F.count("*").alias("requests"),
+            metrics.error_count(),
+        )
+    ).rows
+    span = [F.min("first_ts").alias("first_ts"), F.max("last_ts").alias("last_ts")]
     slots = with_chain_start(
-        rows.groupBy(*slot).agg(*span), "session_start", ["client_ip"], "first_ts", "last_ts", gap
+        visits.groupBy(*slot).agg(*span), "session_start", ["client_ip"], "first_ts", "last_ts", gap
     )
     continued = slots.where(F.col("session_start") < F.col("first_ts")).select(
         *slot, slot_number("session_start", gap).alias("first_slot")
     )
     pages = (
-        lookup_join(rows, continued, slot, "left")
+        visits.join(continued, slot, "left")
         .groupBy("client_ip", F.coalesce("first_slot", "slot").alias("session"), "uri")
-        .agg(*span, F.count("*").alias("requests"), metrics.error_count())
+        .agg(*span, *metrics.sums("requests", "error_count"))
     )
     sessions = pages.groupBy("client_ip", "session").agg(
         F.min("first_ts").alias("session_start"),

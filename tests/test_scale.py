@@ -13,7 +13,11 @@ from logtally.operators.sequences import (
     with_max_before,
     with_trailing,
 )
+from logtally.quality.redelivery import drop_redelivered_requests
 from logtally.reports import all_reports
+from logtally.sources.tables import request_logs
+from logtally.visitors.sessions import visitor_sessions
+from tests.builders import rows_of
 
 ROWS = 40_000
 
@@ -58,6 +62,23 @@ def test_a_ranking_is_cut_in_each_task_before_the_shuffle(plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(name))
 
 
+@pytest.mark.parametrize(("job", "passes"), [(visitor_sessions, 1), (drop_redelivered_requests, 2)])
+def test_without_broadcasts_a_job_reads_the_log_no_more_often(
+    spark, awkward_dir, request, job, passes
+):
+    logs, rows_read = request_logs(spark, awkward_dir), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    expected = rows_of(job(logs))
+    request.getfixturevalue("without_broadcasts")
+    assert rows_of(job(logs.mapInArrow(counting, logs.schema))) == expected
+    assert rows_read.value == passes * logs.count()
+
+
 @pytest.fixture
 def fixed_partitions(spark, without_broadcasts):
     """Without adaptive execution, which would merge all of a small shuffle into one task."""
