@@ -6,13 +6,15 @@ of the share of days that reach its value, and its score is the sum of these (af
 """
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from logtally.domains import REQUEST
-from logtally.functions.times import utc_date
+from logtally.functions.times import MINUTE, slot_number, utc_date, utc_hour
+from logtally.functions.uris import page_of
 from logtally.learning.behaviour import behaviour_counts, named
 from logtally.operators.joins import lookup_join
+from logtally.operators.metrics import sums
 from logtally.operators.privacy import pseudonymize_in_place
 from logtally.operators.rows import where_present
 
@@ -29,14 +31,33 @@ MEASURES = (
 
 _BINS_PER_DOUBLING = 4
 _LAST_BIN = 40 * _BINS_PER_DOUBLING
+_RANGES_PER_POINT = 1000
 
 
 def visitor_days(logs: DataFrame) -> DataFrame:
-    """The measures of each hashed visitor's UTC day."""
+    """The exact measures of each hashed visitor's UTC day.
+
+    Requests are first combined per page, which spreads a busy visitor. Each hour of the day has a
+    bit mask of its active minutes, and masks can be merged across pages.
+    """
+    counts, masks = behaviour_counts(), [f"minutes_{hour}" for hour in range(24)]
+    minute = F.pmod(slot_number("request_ts", MINUTE), F.lit(60)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute)
     days = (
         where_present(logs, "client_ip", "request_ts")
-        .groupBy("client_ip", utc_date("request_ts").alias("log_date"))
-        .agg(*named(behaviour_counts()))
+        .withColumns({"hour": utc_hour("request_ts"), "bit": bit})
+        .groupBy("client_ip", utc_date("request_ts").alias("log_date"), page_of("uri").alias("page"))
+        .agg(
+            *named(counts),
+            *[F.expr(f"bit_or(if(hour = {at}, bit, 0)) AS {mask}") for at, mask in enumerate(masks)],
+        )
+        .groupBy("client_ip", "log_date")
+        .agg(
+            *sums(*counts),
+            F.count("page").alias("pages"),
+            sum((F.bit_or(mask) != 0).cast("long") for mask in masks).alias("active_hours"),
+            sum(F.bit_count(F.bit_or(mask)) for mask in masks).alias("active_minutes"),
+        )
         .withColumn("requests_per_minute", F.col("requests") / F.col("active_minutes"))
     )
     return pseudonymize_in_place(days.select("client_ip", "log_date", *MEASURES), REQUEST)
@@ -63,18 +84,28 @@ def score_days(days: DataFrame, model: DataFrame) -> DataFrame:
         ]
     )
     return days.withColumns(
-        {"anomaly_score": F.round(score, 2), "main_reason": F.when(score > 0, strongest["name"])}
+        {"anomaly_score": score, "main_reason": F.when(score > 0, strongest["name"])}
     )
 
 
 def rank_days(scored: DataFrame) -> DataFrame:
     """Add the `anomaly_rank`, 1 for the most unusual day; equal scores share a rank.
 
-    Scores have two decimals and so only some thousand values. These are ranked, not the days.
+    Distinct scores are ranked within narrow ranges, each by a task of its own. Only the totals of
+    the ranges, whose number the greatest possible score bounds, are put in one order.
     """
-    at_least_as_high = F.sum("count").over(Window.orderBy(F.desc("anomaly_score")))
-    rank = (at_least_as_high - F.col("count") + 1).alias("anomaly_rank")
-    ranks = scored.groupBy("anomaly_score").count().select("anomaly_score", rank)
+
+    def days_above(window: WindowSpec) -> Column:
+        return F.sum("count").over(window) - F.col("count")
+
+    score_range = F.floor(F.col("anomaly_score") * _RANGES_PER_POINT).alias("range")
+    scores = scored.groupBy("anomaly_score").count().select("*", score_range)
+    ranges = scores.groupBy("range").agg(*sums("count"))
+    offsets = ranges.select("range", days_above(Window.orderBy(F.desc("range"))).alias("offset"))
+    in_range = days_above(Window.partitionBy("range").orderBy(F.desc("anomaly_score")))
+    ranks = scores.join(offsets, "range").select(
+        "anomaly_score", (F.col("offset") + in_range + 1).alias("anomaly_rank")
+    )
     return lookup_join(scored, ranks, ["anomaly_score"]).select(
         "client_ip_hash", "log_date", "anomaly_rank", "anomaly_score", "main_reason", *MEASURES
     )

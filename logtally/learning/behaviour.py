@@ -4,23 +4,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from logtally.functions.status import is_error, is_not_found, is_refused
-from logtally.functions.times import HOUR, MINUTE, slot_number
-from logtally.functions.uris import page_of
-
-_DISTINCT_ERROR = 0.1
 
 
 def behaviour_counts() -> dict[str, Column]:
-    """Aggregates of fixed size over a group of requests, so a busy visitor costs nothing extra."""
-
-    def distinct(value: Column) -> Column:
-        return F.approx_count_distinct(value, _DISTINCT_ERROR)
-
+    """Counts over a group of requests, which can be added up across groups."""
     return {
         "requests": F.count("*"),
-        "pages": distinct(page_of("uri")),
-        "active_minutes": distinct(slot_number("request_ts", MINUTE)),
-        "active_hours": distinct(slot_number("request_ts", HOUR)),
         "errors": F.count_if(is_error()),
         "missing": F.count_if(is_not_found()),
         "refused": F.count_if(is_refused()),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from logtally.domains import REQUEST
 from logtally.functions.agents import ROBOT, device_class
 from logtally.functions.text import folded
-from logtally.functions.times import utc_hour
+from logtally.functions.times import HOUR, MINUTE, slot_number, utc_hour
 from logtally.functions.uris import page_of
 from logtally.learning.behaviour import behaviour_counts, named
 from logtally.learning.classifier import is_held_out, train_classifier, with_probability
@@ -18,12 +18,17 @@ from logtally.storage.scratch import materialize
 # Browsers load these along with a page, and most robots do not.
 _ASSET_TYPES = ("css", "js", "png", "jpg", "jpeg", "gif", "svg", "webp", "ico", "woff2")
 _LAST_NIGHT_HOUR = 7
+# Features enter the model by their logarithm, so small sketches of distinct values will do.
+_SKETCH_ERROR = 0.1
 
 
 def visitor_features(logs: DataFrame) -> DataFrame:
     """One row per `client_ip_hash`. The other columns are features: each count's size and share."""
     page = page_of("uri")
     counts = behaviour_counts() | {
+        "pages": F.approx_count_distinct(page, _SKETCH_ERROR),
+        "active_minutes": F.approx_count_distinct(slot_number("request_ts", MINUTE), _SKETCH_ERROR),
+        "active_hours": F.approx_count_distinct(slot_number("request_ts", HOUR), _SKETCH_ERROR),
         "declared_robot": F.count_if(device_class(F.col("agent")) == ROBOT),
         "names_platform": F.count_if(F.col("agent").contains("(")),
         "assets": F.count_if(F.substring_index(page, ".", -1).isin(*_ASSET_TYPES)),

@@ -12,8 +12,9 @@ from logtally.storage.scratch import materialize
 HISTORY_DAYS = 21
 HORIZON_DAYS = 7
 
-# How much the hours before and after count in the typical volume of an hour of the day.
-_NEIGHBOUR_WEIGHTS = {-1: 1, 0: 2, 1: 1}
+# How much the hour before and the hour after can count in the typical volume of an hour of the day.
+_SMOOTHINGS = [0, 1, 2]
+_OWN_WEIGHT = 2
 
 
 def forecast_volume(
@@ -26,6 +27,9 @@ def forecast_volume(
 
     The forecast is the typical volume of the hour of the day times a factor for the day of the
     week. Both come from quantiles, so an outage or a flood in the history is not forecast again.
+    How much neighbouring hours are blended is chosen per log by forecasting the last third of the
+    history from the rest, so nothing at or after `start` has a say.
+
     Only the hourly counts touch the logs; all later steps work on one row per hour.
     """
     if start.timestamp() % HOUR.total_seconds():
@@ -36,12 +40,28 @@ def forecast_volume(
     )
     is_past = F.col("hour_start") < F.lit(start)
     history = hours.where(is_past)
-    forecast = F.col("typical_rows") * F.coalesce("weekday_factor", F.lit(1.0))
+    in_trial = F.col("hour_start") >= F.lit(start - history_days // 3 * DAY)
+    chosen = (
+        _forecasts(history.where(~in_trial), history.where(in_trial))
+        .groupBy("log_domain", "smoothing")
+        .agg(F.sum(F.abs(F.col("forecast_rows") - F.col("actual_rows"))).alias("error"))
+        .groupBy("log_domain")
+        .agg(F.min_by("smoothing", F.struct("error", "smoothing")).alias("best"))
+    )
+    return (
+        _forecasts(history, hours.where(~is_past))
+        .join(chosen, "log_domain", "left")
+        .where(F.col("smoothing") == F.zeroifnull("best"))
+        .select("log_domain", "hour_start", "actual_rows", "forecast_rows")
+    )
+
+
+def _forecasts(history: DataFrame, hours: DataFrame) -> DataFrame:
+    """The `forecast_rows` of the hours under each `smoothing`."""
     return (
-        hours.where(~is_past)
-        .join(_daily_shape(history), ["log_domain", "hour"])
+        hours.join(_daily_shape(history), ["log_domain", "hour"])
         .join(_weekday_factors(history), ["log_domain", "weekday"], "left")
-        .select("log_domain", "hour_start", "actual_rows", forecast.alias("forecast_rows"))
+        .withColumn("forecast_rows", F.col("typical_rows") * F.coalesce("weekday_factor", F.lit(1.0)))
     )
 
 
@@ -64,10 +84,12 @@ def _daily_shape(history: DataFrame) -> DataFrame:
     """Each hour's trimean, which resists outliers like a median but is smoother on small counts."""
     quartiles = F.percentile("actual_rows", [0.25, 0.5, 0.75], F.col("weight"))
     trimean = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
-    weights = F.create_map(*[F.lit(part) for pair in _NEIGHBOUR_WEIGHTS.items() for part in pair])
+    hour = F.pmod(F.col("hour") + F.col("offset"), F.lit(24)).alias("hour")
     return (
-        history.select("*", F.explode(weights).alias("offset", "weight"))
-        .groupBy("log_domain", F.pmod(F.col("hour") + F.col("offset"), F.lit(24)).alias("hour"))
+        history.withColumn("smoothing", F.explode(F.lit(_SMOOTHINGS)))
+        .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
+        .withColumn("weight", F.when(F.col("offset") == 0, _OWN_WEIGHT).otherwise(F.col("smoothing")))
+        .groupBy("log_domain", "smoothing", hour)
         .agg(trimean.alias("typical_rows"))
     )
 

@@ -53,6 +53,13 @@ def visitor_anomaly_scores(
     return anomalies.rank_days(anomalies.score_days(days, model))
 
 
-def uri_template_mining(spark: SparkSession, data_dir: str) -> DataFrame:
+def uri_template_mining(
+    spark: SparkSession,
+    data_dir: str,
+    min_anchor_paths: int = templates.TemplateRules.min_anchor_paths,
+    min_section_share: float = templates.TemplateRules.min_section_share,
+    min_values: int = templates.TemplateRules.min_values,
+) -> DataFrame:
     """The request audit per route template, with the templates learnt from the URIs."""
-    return templates.metrics_by_template(request_logs(spark, data_dir))
+    rules = templates.TemplateRules(min_anchor_paths, min_section_share, min_values)
+    return templates.metrics_by_template(request_logs(spark, data_dir), rules)

@@ -2,10 +2,13 @@
 
 The idea is that of frequent-word log clustering (Vaarandi, 2003). A word that many different served
 paths have in the same place is an anchor. Paths with the same anchors and the same kinds of text
-between them form a family, and a place in a family is a variable if it takes many values. All of
-this is counting, so no two paths are ever compared and the depth of a path does not matter.
+between them form a family, and a place in a family is a variable if its traffic is spread over many
+values. Decisions rest on distinct paths and on shares of the traffic, so more of the same traffic
+changes none. All of this is counting: no two paths are compared, and depth does not matter.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,29 +17,39 @@ from logtally.functions.status import is_served
 from logtally.functions.text import matches_whole
 from logtally.functions.uris import REDACTED, page_of, query_of, redacted
 from logtally.operators.joins import lookup_join, with_group_values
-from logtally.operators.metrics import audit_metrics
+from logtally.operators.metrics import audit_metrics, sums
 from logtally.operators.rows import where_present
 from logtally.storage.scratch import materialize
 
-MIN_ANCHOR_PATHS = 20
-MAX_SECTIONS = 50
-MIN_VALUES = 5
-MIN_ID_VALUES = 2
-# A site's fixed pages, like '/cart' and '/login', share no anchor and must not pass for a variable.
-MIN_UNANCHORED_WORDS = 100
-
 _INT, _HEX, _CODE, _WORD = "int", "hex", "code", "word"
 _PLACE = ["length", "position", "segment"]
 
 
-def uri_templates(logs: DataFrame) -> DataFrame:
+@dataclass(frozen=True)
+class TemplateRules:
+    """When a word is an anchor, and how many values make a variable.
+
+    An anchor needs the support of `min_anchor_paths` served paths, and `min_section_share` of the
+    paths under the frequent words of its folder. Values are counted by their shares of the traffic,
+    so that stray ones count for little. A site's fixed pages, like '/cart' and '/login', share no
+    anchor and must not pass for a variable, so such words need `min_unanchored_values`.
+    """
+
+    min_anchor_paths: int = 20
+    min_section_share: float = 0.001
+    min_values: int = 5
+    min_id_values: int = 2
+    min_unanchored_values: int = 100
+
+
+def uri_templates(logs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """Each distinct `uri` with its `template`, the path part of it, and the variables of both."""
     served = F.coalesce(F.bool_or(is_served()), F.lit(False)).alias("served")
-    uris = where_present(logs, "uri").groupBy("uri").agg(served).withColumn("path", page_of("uri"))
-    uris = materialize(uris).rows
-    paths = uris.groupBy("path").agg(F.bool_or("served").alias("served"))
-    with_path = lookup_join(uris, _path_templates(paths), ["path"])
-    return with_path.join(_query_templates(uris), "uri", "left").select(
+    uris = where_present(logs, "uri").groupBy("uri").agg(served, F.count("*").alias("requests"))
+    uris = materialize(uris.withColumn("path", page_of("uri"))).rows
+    paths = uris.groupBy("path").agg(F.bool_or("served").alias("served"), *sums("requests"))
+    with_path = lookup_join(uris, _path_templates(paths, rules), ["path"])
+    return with_path.join(_query_templates(uris, rules), "uri", "left").select(
         "uri",
         F.concat_ws("?", "path_template", "query_template").alias("template"),
         "path_template",
@@ -45,9 +58,9 @@ def uri_templates(logs: DataFrame) -> DataFrame:
     )
 
 
-def metrics_by_template(logs: DataFrame) -> DataFrame:
+def metrics_by_template(logs: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The request audit per learnt template. Requests without a URI form the null template."""
-    uris = materialize(uri_templates(logs))
+    uris = materialize(uri_templates(logs, rules))
     # A client can ask for '/product/{int}' to the letter; that URI has no variables of its own.
     details = [F.max(name).alias(name) for name in uris.rows.drop("uri", "template").columns]
     descriptions = uris.rows.groupBy("template").agg(*details, F.count("*").alias("distinct_uris"))
@@ -66,7 +79,7 @@ def _kind(segment: Column) -> Column:
 
 
 def _segments(paths: DataFrame) -> DataFrame:
-    """One row per segment of each `path_id`, with its `kind` and the `parent` segment before it."""
+    """One row per segment of each `path_id`, with its `kind`, its `parent` and its `child`."""
     parts = F.col("parts")
     segments = paths.withColumn("parts", F.split("path", "/")).select(
         "*", F.posexplode(parts).alias("position", "segment")
@@ -74,61 +87,89 @@ def _segments(paths: DataFrame) -> DataFrame:
     added = {
         "length": F.array_size(parts),
         "parent": F.get(parts, F.col("position") - 1),
+        "child": F.get(parts, F.col("position") + 1),
         "kind": _kind(F.col("segment")),
     }
     return segments.withColumns(added).drop("path", "parts")
 
 
-def _anchors(segments: DataFrame) -> DataFrame:
-    """The frequent words, except where a folder has too many of them to be its sections.
+def _anchors(segments: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The frequent words that name a section, however many sections their folder has.
 
-    Those are names with many pages each, as in '/user/ann/post/7', and belong to a variable.
+    A word names a thing instead if most of its paths go on with a word that many others lead to as
+    well, like 'ann' in '/user/ann/post/7', or if it has only a sliver of its folder.
     """
     parent = F.xxhash64("parent")
-    has_one_folder = (F.min(parent) == F.max(parent)) & (F.col("position") > 1)
-    folder = F.when(has_one_folder, F.min(parent)).otherwise(F.xxhash64("position", "segment"))
-    frequent = (
+    steps = materialize(
         segments.where(F.col("served") & (F.col("kind") == _WORD) & (F.col("segment") != ""))
+        .groupBy(*_PLACE, "child")
+        .agg(F.count("*").alias("paths"), F.min(parent).alias("low"), F.max(parent).alias("high"))
+    ).rows
+    frequent_children = (
+        steps.groupBy(*_PLACE)
+        .agg(F.sum("paths").alias("child_paths"))
+        .where(F.col("child_paths") >= rules.min_anchor_paths)
+        .selectExpr("length", "position - 1 AS position", "segment AS child", "child_paths")
+    )
+    has_one_folder = (F.min("low") == F.max("high")) & (F.col("position") > 1)
+    folder = F.when(has_one_folder, F.min("low")).otherwise(F.xxhash64("position", "segment"))
+    is_shared_step = F.col("child_paths") >= rules.min_values * F.col("paths")
+    shared_paths = F.sum(F.when(is_shared_step, F.col("paths")).otherwise(0))
+    frequent = (
+        lookup_join(steps, frequent_children, ["length", "position", "child"], "left")
         .groupBy(*_PLACE)
-        .agg(F.count("*").alias("paths"), folder.alias("folder"))
-        .where(F.col("paths") >= MIN_ANCHOR_PATHS)
+        .agg(*sums("paths"), shared_paths.alias("shared_paths"), folder.alias("folder"))
+        .where(F.col("paths") >= rules.min_anchor_paths)
+        .where(F.col("shared_paths") <= F.col("paths") / 2)
     )
-    in_folder = F.count("*").alias("sections")
+    in_folder = F.sum("paths").alias("folder_paths")
     counted = with_group_values(frequent, ["length", "position", "folder"], in_folder)
-    sections = counted.where(F.col("sections") <= MAX_SECTIONS)
+    sections = counted.where(F.col("paths") >= rules.min_section_share * F.col("folder_paths"))
     return sections.select(*_PLACE, F.col("segment").alias("anchor"))
 
 
-def _segments_in_families(paths: DataFrame) -> DataFrame:
+def _effective_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Per key, as `values`, how many equally used values would vary as much as its own do.
+
+    This is their perplexity. A value weighs the root of its requests, so that one very popular value
+    cannot hide a long tail.
+    """
+    weight = F.sqrt("requests")
+    entropy = F.log(F.sum(weight)) - F.sum(weight * F.log(weight)) / F.sum(weight)
+    by_value = rows.groupBy(*keys, value).agg(*sums("requests"))
+    return by_value.groupBy(*keys).agg(F.round(F.exp(entropy)).alias("values"))
+
+
+def _segments_in_families(paths: DataFrame, rules: TemplateRules) -> DataFrame:
     """The segments of all paths, each with its path's `family`."""
     segments = _segments(paths)
     of_path = Window.partitionBy("path_id")
     segment_outline = F.xxhash64("position", "kind", F.col("segment") == "", "anchor")
     outline = F.bit_xor(segment_outline).over(of_path)
     may_be_fixed_page = F.col("served") & (F.count("anchor").over(of_path) == 0)
-    return lookup_join(segments, _anchors(segments), _PLACE, "left").select(
+    return lookup_join(segments, _anchors(segments, rules), _PLACE, "left").select(
         "path_id",
         "position",
         "segment",
         "kind",
+        "requests",
         F.xxhash64(outline, may_be_fixed_page).alias("family"),
         may_be_fixed_page.alias("may_be_fixed_page"),
     )
 
 
-def _path_templates(paths: DataFrame) -> DataFrame:
+def _path_templates(paths: DataFrame, rules: TemplateRules) -> DataFrame:
     """Each `path` with its `path_template` and the positions of its `variable_segments`."""
     paths = materialize(paths.withColumn("path_id", sha256_bytes("path"))).rows
-    segments = materialize(_segments_in_families(paths)).rows
+    segments = materialize(_segments_in_families(paths, rules)).rows
     kind = F.col("kind")
     needed = (
-        F.when(kind.isin(_INT, _HEX), MIN_ID_VALUES)
-        .when((kind == _WORD) & F.col("may_be_fixed_page"), MIN_UNANCHORED_WORDS)
-        .otherwise(MIN_VALUES)
+        F.when(kind.isin(_INT, _HEX), rules.min_id_values)
+        .when((kind == _WORD) & F.col("may_be_fixed_page"), rules.min_unanchored_values)
+        .otherwise(rules.min_values)
     )
     variables = (
-        segments.groupBy("family", "position", "kind", "may_be_fixed_page")
-        .agg(F.count_distinct("segment").alias("values"))
+        _effective_values(segments, ["family", "position", "kind", "may_be_fixed_page"], "segment")
         .where(F.col("values") >= needed)
         .select("family", "position", F.format_string("{%s}", "kind").alias("variable"))
     )
@@ -145,7 +186,7 @@ def _path_templates(paths: DataFrame) -> DataFrame:
     return paths.join(templates, "path_id").drop("path_id", "served")
 
 
-def _query_templates(uris: DataFrame) -> DataFrame:
+def _query_templates(uris: DataFrame, rules: TemplateRules) -> DataFrame:
     """For each `uri` with parameters, the sorted `query_template` and its `variable_parameters`.
 
     A parameter is a variable if its name takes many values anywhere on the site, or if its value is
@@ -154,13 +195,13 @@ def _query_templates(uris: DataFrame) -> DataFrame:
     parameter = F.col("parameter")
     parameters = (
         uris.where(F.col("uri").contains("?"))
-        .select("uri", F.explode(F.split(query_of(redacted(F.col("uri"))), "&")).alias("parameter"))
+        .withColumn("parameter", F.explode(F.split(query_of(redacted(F.col("uri"))), "&")))
         .where(parameter != "")
         .withColumn("label", F.regexp_extract(parameter, "^[^=]*+=", 0))
     )
     variable_labels = (
-        parameters.groupBy("label")
-        .agg((F.count_distinct(parameter) >= MIN_VALUES).alias("varies"))
+        _effective_values(parameters, ["label"], "parameter")
+        .select("label", (F.col("values") >= rules.min_values).alias("varies"))
         .where("varies")
     )
     varies = F.col("varies") | parameter.endswith(f"={REDACTED}")

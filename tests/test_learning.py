@@ -2,6 +2,7 @@
 
 import math
 import random
+from itertools import product
 
 import numpy as np
 import pandas as pd
@@ -174,6 +175,30 @@ def test_every_visitor_day_is_ranked_by_its_score_on_odd_input(spark, odd_dir):
     assert list(days.anomaly_rank) == list(days.anomaly_score.rank(method="min", ascending=False))
 
 
+def test_pages_hours_and_minutes_of_a_day_are_exact(spark):
+    rows = [request(request_ts=at(seconds=30 * step), uri=f"/{step % 777}?a") for step in range(2880)]
+    days = anomalies.visitor_days(request_log(spark, *rows, request(client_ip="b", uri=None)))
+    measures = rows_of(days, "requests", "pages", "active_hours", "requests_per_minute")
+    assert measures == bag((2880, 777, 24, 2.0), (1, 0, 1, 1.0))
+
+
+def test_neither_more_endpoints_nor_more_traffic_turn_fixed_words_into_variables(spark):
+    names = ["".join(letters) for letters in product("ghijklmnop", repeat=2)]
+    planted = {
+        f"/{site}/{name}/{number}": f"/{site}/{name}/{{int}}"
+        for site, endpoints in (("api", 50), ("rest", 51), ("wide", 100))
+        for name in [site + ending for ending in names[:endpoints]]
+        for number in range(20)
+    }
+    planted |= {"/api/status/all": "/api/status/all", "/?lang=pt": "/?lang=pt"}
+    usual = [*planted, *["/api/status/all", "/?lang=pt"] * 100]
+    # With more traffic come more misspelt requests, made up for the test.
+    strays = [uri for name in names[:8] for uri in (f"/api/status/{name}", f"/?lang={name}")]
+    for uris in (usual, usual * 10 + strays):
+        found = uri_templates(request_log(spark, *[request(uri=uri) for uri in uris])).collect()
+        assert {row.uri: row.template for row in found}.items() >= planted.items()
+
+
 def test_the_templates_behind_made_up_uris_are_recovered(spark):
     draw = random.Random(9)
 
