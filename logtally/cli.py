@@ -13,14 +13,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from logtally.domains import DOMAINS, ECOMMERCE, REQUEST, LogDomain
 from logtally.plans.jobs import run_audits
+from logtally.plans.lake import LogLake
 from logtally.plans.request_store import RequestStore
 from logtally.plans.settings import load_settings
+from logtally.privacy.archive import ArchiveErasure
+from logtally.privacy.subjects import addresses_to_erase
+from logtally.quality.repair import repair_files
 from logtally.reports import all_reports
 from logtally.session import STREAM_SETTINGS, build_session
-from logtally.sources.csv_logs import stream_logs
+from logtally.sources.csv_logs import stream_logs, take_waiting_files
+from logtally.sources.increments import increments
 from logtally.sources.landing import LandingZone
 from logtally.sources.tables import TABLES, request_logs, stream_table
-from logtally.storage.versioned import LoadId, VersionedTable
+from logtally.storage.scratch import scratch_scope
+from logtally.storage.versioned import VersionedTable
 from logtally.streaming.counters import ErrorRateStream, MembershipAccessesStream
 from logtally.streaming.distinct_requests import DistinctRequestsStream
 from logtally.streaming.error_streaks import ErrorStreaksStream
@@ -39,7 +45,10 @@ _STREAMS = {
     "errors_before_purchase": (ErrorsBeforePurchaseStream, [REQUEST, ECOMMERCE]),
     "error_streaks": (ErrorStreaksStream, [REQUEST]),
 }
-_STORE_HELP = "new folder for the tables or model that the job writes; default: discard them"
+_OPTION_HELP = {
+    "store": "folder for the tables or model that the job writes; default: discard them",
+    "secret": "required; pass it in an @FILE",
+}
 
 
 def instant(text: str) -> datetime:
@@ -75,11 +84,27 @@ def _audit(spark: SparkSession, args: argparse.Namespace) -> None:
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     store = RequestStore(spark, f"{args.store}/requests")
     if args.backfill:
-        store.backfill(request_logs(spark, args.backfill), LoadId(args.backfill))
+        for increment in increments(request_logs(spark, args.backfill), args.store):
+            store.backfill(increment.rows, increment.load())
     store.ingest(LandingZone(spark, REQUEST, args.raw, args.archive, f"{args.store}/ledger"))
     store.compact()
 
 
+def _lake(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = LogLake(spark, DOMAINS[args.domain], args.raw, args.store)
+    lake.load()
+    _deliver(lake.ledger.read(), args)
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(repair_files(spark, args.raw, DOMAINS[args.domain], args.store), args)
+
+
+def _erase(spark: SparkSession, args: argparse.Namespace) -> None:
+    erasure = ArchiveErasure(spark, DOMAINS[args.domain], args.archive, args.store)
+    _deliver(erasure.run(addresses_to_erase(spark.read.parquet(args.requests)).rows), args)
+
+
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     options = {name: getattr(args, name) for name in args.options}
     _deliver(args.report(spark, args.data, **options), args)
@@ -94,8 +119,11 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
     job, streams = args.job(spark, args.store), [source(domain) for domain in args.domains]
     if args.every:
-        job.start(*streams, every=args.every)
-        spark.streams.awaitAnyTermination()
+        query = job.start(*streams, every=args.every)
+        while not query.awaitTermination(max(round(args.every.total_seconds()), 1)):
+            for domain in args.domains if args.format == "csv" else []:
+                with scratch_scope(spark):
+                    take_waiting_files(spark, getattr(args, domain.name))
     else:
         job.catch_up(*streams)
         _deliver(job.read(), args)
@@ -132,9 +160,20 @@ def _parser() -> argparse.ArgumentParser:
     ingest.add_argument("--raw", required=True, help="folder where files land")
     ingest.add_argument("--archive", required=True, help="folder that they are moved to")
     ingest.add_argument("--store", required=True, help="folder for the table and the ledger")
-    ingest.add_argument("--backfill", metavar="DATA", help="also store this archive, once")
+    ingest.add_argument("--backfill", metavar="DATA", help="also store this archive's new rows")
     ingest.set_defaults(run=_ingest)
 
+    lake = _add_command(commands, "lake", "Load waiting files into the layers of a lake.", _lake)
+    repair = _add_command(commands, "repair", "Bind the fields of waiting files by name.", _repair)
+    erase = _add_command(commands, "erase", "Rewrite archived files without some people.", _erase)
+    for command in (lake, repair, erase):
+        command.add_argument("--domain", required=True, choices=DOMAINS)
+        command.add_argument("--store", required=True, help="folder for what the job keeps")
+    for command in (lake, repair):
+        command.add_argument("--raw", required=True, help="folder where files land")
+    erase.add_argument("--archive", required=True, help="folder whose files are rewritten")
+    erase.add_argument("--requests", required=True, help="Parquet table of subject requests")
+
     reports = commands.add_parser("report", help="Run a report on a folder of archived tables.")
     _add_reports(reports.add_subparsers(required=True, metavar="REPORT"))
 
@@ -169,8 +208,9 @@ def _add_reports(commands) -> None:
                 f"--{parameter.name.replace('_', '-')}",
                 type=parse,
                 default=parameter.default,
+                required=parameter.name == "secret",
                 metavar="SECONDS" if parse is seconds else None,
-                help="default: %(default)s" if parameter.name != "store" else _STORE_HELP,
+                help=_OPTION_HELP.get(parameter.name, "default: %(default)s"),
             )
 
 

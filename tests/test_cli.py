@@ -80,3 +80,9 @@ def test_the_help_lists_every_report(run, capsys):
         run("report", "--help")
     shown = capsys.readouterr().out
     assert all(name in shown for name in all_reports())
+
+
+def test_keyed_pseudonyms_need_a_secret_of_ones_own(run, awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        run("report", "keyed_daily_pseudonyms", "--data", awkward_dir)
+    assert "required: --secret" in capsys.readouterr().err
