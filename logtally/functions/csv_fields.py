@@ -27,8 +27,9 @@ def with_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     """
     line = F.col("line_text")
     before_quotes = F.substring_index(F.concat(line, F.lit(",")), '"', 1)
+    plain_fields = F.split(before_quotes, ",", len(names) + 1)
     # As a generator, the split is not copied into every filter that Spark pushes down to it.
-    split = lines.withColumn("_plain", F.explode(F.array(F.split(before_quotes, ",", len(names) + 1))))
+    split = lines.withColumn("_plain", F.explode(F.array(plain_fields)))
     plain, n_plain = F.col("_plain"), F.size("_plain") - 1
     written = {
         name: F.when(n_plain > at, plain[at]).otherwise(
@@ -47,10 +48,10 @@ def all_fields(line: Column | str) -> Column:
 
 def field_value(written: Column) -> Column:
     """The text of a field without its quotes, or null if it is empty."""
-    within_quotes = F.replace(F.substring(written, 2, F.length(written) - 2), F.lit(r'\"'), F.lit('"'))
+    inner = F.substring(written, 2, F.length(written) - 2)
     return (
         F.when(written.isin("", '""'), None)
-        .when(written.like('"%"'), within_quotes)
+        .when(written.like('"%"'), F.replace(inner, F.lit(r'\"'), F.lit('"')))
         .otherwise(written)
     )
 

@@ -45,11 +45,11 @@ def visitor_days(logs: DataFrame) -> DataFrame:
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute)
     days = (
         where_present(logs, "client_ip", "request_ts")
-        .withColumns({"hour": utc_hour("request_ts"), "bit": bit})
-        .groupBy("client_ip", utc_date("request_ts").alias("log_date"), page_of("uri").alias("page"))
+        .withColumns({"hour": utc_hour("request_ts"), "bit": bit, "page": page_of("uri")})
+        .groupBy("client_ip", utc_date("request_ts").alias("log_date"), "page")
         .agg(
             *named(counts),
-            *[F.expr(f"bit_or(if(hour = {at}, bit, 0)) AS {mask}") for at, mask in enumerate(masks)],
+            *[F.expr(f"bit_or(if(hour = {at}, bit, 0))").alias(masks[at]) for at in range(24)],
         )
         .groupBy("client_ip", "log_date")
         .agg(

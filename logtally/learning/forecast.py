@@ -61,7 +61,8 @@ def _forecasts(history: DataFrame, hours: DataFrame) -> DataFrame:
     return (
         hours.join(_daily_shape(history), ["log_domain", "hour"])
         .join(_weekday_factors(history), ["log_domain", "weekday"], "left")
-        .withColumn("forecast_rows", F.col("typical_rows") * F.coalesce("weekday_factor", F.lit(1.0)))
+        .fillna({"weekday_factor": 1.0})
+        .withColumn("forecast_rows", F.col("typical_rows") * F.col("weekday_factor"))
     )
 
 
@@ -85,10 +86,11 @@ def _daily_shape(history: DataFrame) -> DataFrame:
     quartiles = F.percentile("actual_rows", [0.25, 0.5, 0.75], F.col("weight"))
     trimean = (quartiles[0] + 2 * quartiles[1] + quartiles[2]) / 4
     hour = F.pmod(F.col("hour") + F.col("offset"), F.lit(24)).alias("hour")
+    weight = F.when(F.col("offset") == 0, _OWN_WEIGHT).otherwise(F.col("smoothing"))
     return (
         history.withColumn("smoothing", F.explode(F.lit(_SMOOTHINGS)))
         .withColumn("offset", F.explode(F.lit([-1, 0, 1])))
-        .withColumn("weight", F.when(F.col("offset") == 0, _OWN_WEIGHT).otherwise(F.col("smoothing")))
+        .withColumn("weight", weight)
         .groupBy("log_domain", "smoothing", hour)
         .agg(trimean.alias("typical_rows"))
     )

@@ -131,8 +131,8 @@ def _anchors(segments: DataFrame, rules: TemplateRules) -> DataFrame:
 def _effective_values(rows: DataFrame, keys: list[str], value: str) -> DataFrame:
     """Per key, as `values`, how many equally used values would vary as much as its own do.
 
-    This is their perplexity. A value weighs the root of its requests, so that one very popular value
-    cannot hide a long tail.
+    This is their perplexity. A value weighs the root of its requests, so that one very popular
+    value cannot hide a long tail.
     """
     weight = F.sqrt("requests")
     entropy = F.log(F.sum(weight)) - F.sum(weight * F.log(weight)) / F.sum(weight)

@@ -87,8 +87,8 @@ class AuditJob:
             outcome, counts = "skipped", {"keys_kept": self.store.table.read().count()}
         else:
             outcome, counts = "written", batch.notes["counts"]
-        unreadable = tuple(batch.unreadable)
-        return RunReport(self.domain.name, outcome, batch.file_count, **counts, unreadable=unreadable)
+        name, unreadable = self.domain.name, tuple(batch.unreadable)
+        return RunReport(name, outcome, batch.file_count, **counts, unreadable=unreadable)
 
 
 def _metrics_table(spark: SparkSession, settings: JobSettings) -> VersionedTable | ExternalTable:
@@ -99,8 +99,9 @@ def _metrics_table(spark: SparkSession, settings: JobSettings) -> VersionedTable
     replaces_by_key = settings.replaces_by_key or source in REPLACING_SOURCES
     if settings.provider:
         return CatalogTable(*table, settings.options, replaces_by_key, settings.table)
-    place = {"table": settings.table} | ({"keyspace": settings.keyspace} if settings.keyspace else {})
-    return ConnectorTable(*table, {**place, **settings.options}, replaces_by_key)
+    keyspace = {"keyspace": settings.keyspace} if settings.keyspace else {}
+    options = {**keyspace, "table": settings.table, **settings.options}
+    return ConnectorTable(*table, options, replaces_by_key)
 
 
 def run_audits(

@@ -1,4 +1,4 @@
-"""A domain's landed files as a lake of raw, clean and metrics layers that accounts for every row."""
+"""Landed files as a lake of raw, clean and metrics layers that accounts for every row."""
 
 from datetime import datetime
 
@@ -30,17 +30,17 @@ class LogLake:
 
     Loaded files move unchanged to `<folder>/raw`. The rows of a file that repeats an earlier one
     are duplicates. Other rows go to `quarantine` with their fault, or to `clean`, typed and
-    pseudonymized; both name the raw file and the byte position that they came from. `metrics` is the
-    audit of the clean rows per day and key, and `ledger` says for each day where its rows went.
+    pseudonymized; both name the raw file and the byte position that they came from. `metrics` is
+    the audit of the clean rows per day and key, and `ledger` says for each day where its rows went.
     """
 
     def __init__(self, spark: SparkSession, domain: LogDomain, landing: str, folder: str):
         self.domain = domain
         self.zone = LandingZone(spark, domain, landing, f"{folder}/raw", f"{folder}/loads")
-        shared = StructType([field for field in domain.schema if field.name not in domain.sensitive])
+        shared = StructType([f for f in domain.schema if f.name not in domain.sensitive])
         clean = f"{shared.toDDL()}, {domain.address_hash} STRING, {_ORIGIN}"
         faulty = f"reason STRING, line_text STRING, {_ORIGIN}"
-        measures = StructType([field for field in domain.metrics_schema if field.name != "processed_at"])
+        measures = StructType([f for f in domain.metrics_schema if f.name != "processed_at"])
         self.files = VersionedTable(spark, f"{folder}/files", _FILES)
         self.clean = VersionedTable(spark, f"{folder}/clean", clean, "log_date")
         self.quarantine = VersionedTable(spark, f"{folder}/quarantine", faulty)
@@ -102,7 +102,7 @@ class LogLake:
         return [metrics.total_accesses()]
 
     def _restated_ledger(self, rows: DataFrame, touched: DataFrame) -> DataFrame:
-        """Row counts add up. Distinct counts only grow, so a day's restated ones are its greatest."""
+        """Row counts add up. Distinct counts only grow, so the restated ones are the greatest."""
         counts = {"raw_rows": F.count("*")}
         counts |= {f"{fate}_rows": F.count_if(F.col("fate") == fate) for fate in _FATES}
         distinct = {"metric_rows": self.domain.key, "unique_visitors": self.domain.address_hash}

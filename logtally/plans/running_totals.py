@@ -38,7 +38,7 @@ class RunningUriTotals:
         if stored.folders:
             closed_until = day_start(max(map(day_of, stored.folders)))
             if has_rows(rows.where(F.col("landed_at") < closed_until)):
-                raise ValueError("the totals have already reached a later week than some of the rows")
+                raise ValueError("the totals have already reached a later week than these rows")
 
         sightings = (
             where_present(rows, "client_ip")
@@ -58,16 +58,17 @@ class RunningUriTotals:
         return self.totals.read().select(*columns)
 
     def _accumulated(self, rows: DataFrame, sighted: DataFrame, open_week: set[Day]) -> DataFrame:
-        """The new rows. `sighted` has all first sightings of the weeks in which there are new ones."""
+        """The new rows. `sighted` has all first sightings of each week that has new ones."""
         key = ["uri", "load_week"]
-        counted_before = self.totals.read(open_week).select(*key, F.col("new_visitors").alias("before"))
+        counted_before = self.totals.read(open_week).selectExpr(*key, "new_visitors AS before")
         in_week = F.coalesce("count", "before", F.lit(0))
         increments = (
             rows.groupBy(*key)
             .agg(*metrics.partial_totals())
             .join(sighted.groupBy(*key).count(), key, "left")
             .join(counted_before, key, "left")
-            .withColumns({"new_visitors": in_week, "unique_visitors": in_week - F.zeroifnull("before")})
+            .withColumn("new_visitors", in_week)
+            .withColumn("unique_visitors", in_week - F.zeroifnull("before"))
         )
         latest = [F.max_by(name, "load_week").alias(name) for name in _RUNNING]
         # An opening balance has no week, so it sorts before the increments of its URI.

@@ -18,10 +18,11 @@ class JobSettings:
     `raw` is the folder that files land in, and `archive` the one they move to, on the same file
     system. `state` holds the ledger of files read and the rejects.
 
-    `table` is the folder of the metrics table. With a `connector`, which is the name of a Spark data
-    source, it is a table of the `keyspace` there. With a `provider` it is a name in a Spark catalog
-    that has this data source. Either is given the `options` unchanged. `replaces_by_key` says that
-    its inserts replace the row with the same key, as those of Apache Cassandra are known to.
+    `table` is the folder of the metrics table. With a `connector`, which is the name of a Spark
+    data source, it is a table of the `keyspace` there. With a `provider` it is a name in a Spark
+    catalog that has this data source. Either is given the `options` unchanged. `replaces_by_key`
+    says that its inserts replace the row with the same key, as those of Apache Cassandra are known
+    to.
     """
 
     domain: str

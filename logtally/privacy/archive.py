@@ -84,14 +84,16 @@ class ArchiveErasure:
         in_order = by_file.sortWithinPartitions("name", "position").select(
             F.struct("name", "size", "modified_ns").alias("file"), "position", "length"
         )
-        return materialize(in_order.mapInArrow(rewrite_files, "name STRING, new_sha256 STRING")).rows
+        finished = in_order.mapInArrow(rewrite_files, "name STRING, new_sha256 STRING")
+        return materialize(finished).rows
 
     def _files(self) -> DataFrame:
-        return list_files(self.archive, recursive=True).where(~F.col("name").endswith(_DRAFT_ENDING))
+        is_draft = F.col("name").endswith(_DRAFT_ENDING)
+        return list_files(self.archive, recursive=True).where(~is_draft)
 
     def _lines_with_subjects(self, files: FileSet, subjects: Materialized, how: str) -> DataFrame:
         fields = with_text_fields(files.lines(), self.domain.schema.names)
-        lines = fields.select("name", "position", "length", F.col(self.domain.address).alias("address"))
+        lines = fields.selectExpr("name", "position", "length", f"{self.domain.address} AS address")
         return lookup_join(lines, subjects, ["address"], how)
 
     def _planned(self, subjects: Materialized) -> DataFrame:

@@ -41,8 +41,9 @@ class RetainedLog:
         """Summarize the days before the retention period, and only then remove their detail.
 
         Rows that land for a day which is already purged are added to its summaries. The addresses
-        are gone by then, so a visitor counts once in each purge that saw them, and `unique_visitors`
-        becomes an upper bound. Returns the folders that are left for their owner to destroy.
+        are gone by then, so a visitor counts once in each purge that saw them, and
+        `unique_visitors` becomes an upper bound. Returns the folders that are left for their owner
+        to destroy.
         """
         self._release_summarized()
         folders, first_kept = self.detail.current().folders, day_number(today) - keep_days

@@ -71,7 +71,8 @@ def drop_redelivered_requests(logs: DataFrame) -> DataFrame:
     Repeats within that delivery stay, because a client can truly repeat a request within a second.
 
     The log is read twice. The first pass shuffles only fingerprints, and finds those that span
-    deliveries or are very frequent. If these are too many to broadcast, the second shuffles the log.
+    deliveries or are very frequent. If these are too many to broadcast, the second shuffles the
+    log.
     """
     delivery = F.struct("landed_at", "source_file")
     marked = logs.withColumn("fingerprint", row_fingerprint(REQUEST.schema))

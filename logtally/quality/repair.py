@@ -49,10 +49,11 @@ def rows_bound_by_name(files: FileSet, domain: LogDomain) -> DataFrame:
     spellings = zip(domain.header.lower().split(","), domain.schema.names)
     places = F.array(*[_first_place(F.col("names"), *known) for known in spellings])
     is_headless = F.array_max(places).isNull()
+    in_order = F.lit(list(range(len(domain.schema))))
     bindings = named.select(
         "name",
         is_headless.alias("is_headless"),
-        F.when(is_headless, F.lit(list(range(len(domain.schema))))).otherwise(places).alias("places"),
+        F.when(is_headless, in_order).otherwise(places).alias("places"),
     )
 
     lines = lookup_join(files.lines(), bindings, ["name"])

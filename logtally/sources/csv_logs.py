@@ -36,7 +36,7 @@ def is_log_file(name: Column) -> Column:
 
 def typed_rows(lines: DataFrame, domain: LogDomain, *kept: Column | str) -> DataFrame:
     """The domain's fields of each `line_text`, followed by the `kept` columns."""
-    typed = [typed_value(F.col(field.name), field.dataType).alias(field.name) for field in domain.schema]
+    typed = [typed_value(F.col(f.name), f.dataType).alias(f.name) for f in domain.schema]
     return with_text_fields(lines, domain.schema.names).select(*typed, *kept)
 
 
@@ -53,7 +53,8 @@ def scan_logs_by_file(spark: SparkSession, folder: str, domain: LogDomain) -> Da
     reader = spark.read.schema(_line_schema(domain)).options(**_WHOLE_LINES, **_VISIBLE_FILES)
     path = F.col("_metadata.file_path")
     is_direct_child = F.substring_index(path, "/", raw.uri.rstrip("/").count("/") + 2) == path
-    lines = reader.csv(folder).where(is_direct_child).select(_line(domain), _file_name().alias("name"))
+    visible = reader.csv(folder).where(is_direct_child)
+    lines = visible.select(_line(domain), _file_name().alias("name"))
 
     # Spark's readers pass over names that start with '_' or '.'.
     if raw.has_entry_like("[_.]*csv"):

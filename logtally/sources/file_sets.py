@@ -60,7 +60,7 @@ class TaskFolder:
 
 
 def list_files(folder: Folder, recursive: bool = False) -> DataFrame:
-    """The folder's files, named by their path in it. A task lists them whenever the frame is read."""
+    """The folder's files, named by their path in it. A task lists them anew for every read."""
     if not folder.exists():
         return literal_frame(folder.spark, [], FILE)
     place = TaskFolder.of(folder)
@@ -127,7 +127,8 @@ class FileSet:
         """Enough tasks to use the cores, and to bound the files and the bytes of each."""
         cores = self.folder.spark.sparkContext.defaultParallelism
         parts = self.count + self.size // RANGE_BYTES
-        return max(min(cores, parts), self.count // _FILES_PER_TASK, self.size // _BYTES_PER_TASK, 1)
+        bounded = max(self.count // _FILES_PER_TASK, self.size // _BYTES_PER_TASK) + 1
+        return max(min(cores, parts), bounded)
 
     def lines(self, blanks: str = " ") -> DataFrame:
         """Every line: its file's `name`, its `position` and `length` in bytes, and its `line_text`.
@@ -146,7 +147,7 @@ class FileSet:
         return _decoded(self._ranges().mapInArrow(read, _LINE), "line_text")
 
     def headers(self) -> DataFrame:
-        """The `name` of each file that has a line with text, and the first such line as `header`."""
+        """The `name` of each file that has a line with text, and the first one as `header`."""
         place = TaskFolder.of(self.folder)
 
         def read(file: dict[str, Any]) -> Iterator[dict[str, Any]]:
@@ -159,7 +160,7 @@ class FileSet:
         return _decoded(for_each_file(spread, read, "name STRING, header BINARY"), "header")
 
     def digests(self) -> DataFrame:
-        """The `name` of each file that is not empty, and a `digest` of all but a final line feed."""
+        """The `name` of each non-empty file, and a `digest` of all but a final line feed."""
         place = TaskFolder.of(self.folder)
 
         def digest(part: dict[str, Any]) -> Iterator[dict[str, Any]]:

@@ -85,7 +85,8 @@ def _with_shuffle_partitions(stream: DataFrame, count: int) -> DataFrame:
     if spark.conf.get(setting) == str(count):
         return stream
     own = spark.newSession()
-    for name, value in (spark.conf.getAll | {setting: str(count)}).items() - own.conf.getAll.items():
+    wanted = spark.conf.getAll | {setting: str(count)}
+    for name, value in wanted.items() - own.conf.getAll.items():
         own.conf.set(name, value)
     view = f"stream_{uuid4().hex}"
     stream.createGlobalTempView(view)

@@ -20,9 +20,9 @@ _TOTALS = f"uri STRING, {metrics.PARTIAL_TOTALS_DDL}, unique_visitors BIGINT"
 class RequestAuditStream(StreamJob):
     """The request audit per URI, as running totals.
 
-    A batch writes only what it adds to the URIs that it has, and `read` sums the rows of a URI. Once
-    the additions are as large as the rest of `totals`, they are merged into one row per URI, so
-    neither writing nor storage grows with the number of batches. Rows without a URI go,
+    A batch writes only what it adds to the URIs that it has, and `read` sums the rows of a URI.
+    Once the additions are as large as the rest of `totals`, they are merged into one row per URI,
+    so neither writing nor storage grows with the number of batches. Rows without a URI go,
     pseudonymized, to `rejects`, equal ones of a batch as one row with their number of `copies`.
 
     The only state is when each pair of URI and hashed visitor was first seen. As an aggregate, this
@@ -41,13 +41,12 @@ class RequestAuditStream(StreamJob):
         )
 
     def needed_of(self, requests: DataFrame) -> DataFrame:
-        """The audited fields with the address hashed, and the whole row only if it is `rejected`."""
+        """The audited fields with the address hashed, and the whole row only if `rejected`."""
         if "rejected" in requests.columns:
             return requests
         rejected = F.when(F.col("uri").isNull(), F.struct(*self.rejects.schema.names[:-1]))
-        return pseudonymize(requests, REQUEST).select(
-            "uri", "client_ip_hash", "status_code", "response_size_bytes", rejected.alias("rejected")
-        )
+        audited = ["uri", "client_ip_hash", "status_code", "response_size_bytes"]
+        return pseudonymize(requests, REQUEST).select(*audited, rejected.alias("rejected"))
 
     def plan(self, requests: DataFrame) -> DataFrame:
         rows = self.needed_of(requests)

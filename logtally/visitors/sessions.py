@@ -19,10 +19,10 @@ SESSION_GAP = 30 * MINUTE
 def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, which ends when the visitor pauses for longer than `gap`.
 
-    Requests in one slot of that width always share a session. So the log is read once and reduced to
-    one row per visitor, slot and URI; sessions are found among the slots' first and last times and
-    named after their first slot. The requests themselves are never sorted per visitor, so a gateway
-    whose one session lasts for weeks is spread like everyone else.
+    Requests in one slot of that width always share a session. So the log is read once and reduced
+    to one row per visitor, slot and URI; sessions are found among the slots' first and last times
+    and named after their first slot. The requests themselves are never sorted per visitor, so a
+    gateway whose one session lasts for weeks is spread like everyone else.
     """
     slot = ["client_ip", "slot"]
     visits = materialize(

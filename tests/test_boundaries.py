@@ -83,7 +83,8 @@ def test_spellings_of_one_prefix_merge_but_stay_different_visitors(report):
 
 
 def test_an_address_goes_to_its_longest_block_and_ties_to_the_lowest_id(report):
-    blocks = {1: "10.0.0.0/8", 3: "10.1.0.0/16", 2: "10.1.9.9/16", 4: "10.1.0.7/32", 5: "11.0.0.0/08"}
+    blocks = {1: "10.0.0.0/8", 3: "10.1.0.0/16", 2: "10.1.9.9/16", 4: "10.1.0.7/32"}
+    blocks[5] = "11.0.0.0/08"
     addresses = ["10.0.255.255", "10.2.0.0", "10.1.0.0", "10.1.255.255", "10.1.0.7", "10.1.0.7"]
     found = report(
         "traffic_by_network",

@@ -20,7 +20,7 @@ def hit(day: int, address: str = "10.0.0.1", uri: str = "/") -> str:
     return f"2025-03-{day:02d} 00:00:00,{address},GET,{uri},200,10,agent"
 
 
-def test_the_lake_accounts_for_every_row_over_a_stop_and_restates_only_touched_days(spark, tmp_path):
+def test_the_lake_accounts_for_every_row_over_a_stop_and_restates_touched_days(spark, tmp_path):
     landing, lines = tmp_path / "landing", [hit(3), hit(3), hit(4), hit(3, uri=""), "junk"]
     content = land(landing, "a.csv", *lines).read_bytes()
     lake = LogLake(spark, REQUEST, str(landing), str(tmp_path))
@@ -106,7 +106,7 @@ def test_a_stopped_erasure_is_finished_and_keeps_every_other_byte(tmp_path, eras
     )
     assert rows_of(receipts.where("run = 2"), "lines_erased") == {(0,): 4}
     assert [path.read_bytes() for path in paths.values()] == [kept, b"", kept, b""]
-    assert {path for path in (tmp_path / "archive").rglob("*") if path.is_file()} == {*paths.values()}
+    assert set((tmp_path / "archive").rglob("*.*")) == set(paths.values())
     assert paths["clean.csv"].stat().st_mtime_ns == untouched.st_mtime_ns
     assert "10.9.9.9" not in str(rows_of(erasure.plan.read()))
 

@@ -93,7 +93,8 @@ def run_before_and_after_growth(spark, folder, name: str, landed_at):
     requests, shop = [request(), request(uri="/old")], [access()]
     report(spark, write_tables(folder, request_logs=requests, ecommerce_logs=shop), store=store)
     requests += [request(landed_at=landed_at, client_ip=ip) for ip in ("10.0.0.1", "new")]
-    requests += [request(landed_at=landed_at, uri="/old"), request(landed_at=at(days=8), uri="/new")]
+    requests.append(request(landed_at=landed_at, uri="/old"))
+    requests.append(request(landed_at=at(days=8), uri="/new"))
     shop += [access(landed_at=landed_at, ip="new")]
     grown = write_tables(folder, request_logs=requests, ecommerce_logs=shop)
     return report(spark, grown, store=store)

@@ -176,7 +176,7 @@ def test_every_visitor_day_is_ranked_by_its_score_on_odd_input(spark, odd_dir):
 
 
 def test_pages_hours_and_minutes_of_a_day_are_exact(spark):
-    rows = [request(request_ts=at(seconds=30 * step), uri=f"/{step % 777}?a") for step in range(2880)]
+    rows = [request(request_ts=at(seconds=30 * n), uri=f"/{n % 777}?a") for n in range(2880)]
     days = anomalies.visitor_days(request_log(spark, *rows, request(client_ip="b", uri=None)))
     measures = rows_of(days, "requests", "pages", "active_hours", "requests_per_minute")
     assert measures == bag((2880, 777, 24, 2.0), (1, 0, 1, 1.0))
