@@ -77,9 +77,10 @@ def approximate_neighbours(
 ) -> Neighbours:
     """For each row where `is_query` holds, the k other rows found with the largest inner product.
 
-    The matches are `query_id`, `rank` from 1, `vec_id` and the exact `score`; ties go to the smaller
-    id, and a query gets all other rows if there are fewer than k. Every row is on every curve. Only
-    the grids are fitted to `sampled_vectors` rows, and the window to `sampled_queries` queries.
+    The matches are `query_id`, `rank` from 1, `vec_id` and the exact `score`; ties go to the
+    smaller id, and a query gets all other rows if there are fewer than k. Every row is on every
+    curve. Only the grids are fitted to `sampled_vectors` rows, and the window to `sampled_queries`
+    queries.
 
     Rows take no part if their id or vector is null, or the vector is zero or has a null or
     non-finite component. A repeated id counts once, with its least vector. Short vectors are padded
@@ -87,15 +88,14 @@ def approximate_neighbours(
     """
     nonzero = embeddings.where(F.exists("embedding", lambda component: component != 0))
     search = Search.prepare(nonzero, is_query, k)
-    probes = search.sample(search.queries, sampled_queries)
     if not search.n_queries:
-        return Neighbours(search.scan_all(probes), 0, 1.0)
+        return Neighbours(search.no_matches(), 0, 1.0)
 
-    sample = search.space.on_sphere(search.sample(search.candidates, sampled_vectors), False)
+    sample = search.sample_points(sampled_vectors)
     random = np.random.default_rng(seed)
     places = _places(search, [Curve.draw(sample, random) for _ in range(curves)])
 
-    distances = _curve_distances(places, search.scan_all(probes))
+    distances = _curve_distances(places, search.scan_all(search.sample_queries(sampled_queries)))
     window = max(int(np.quantile(distances, recall, method="higher")), k + 1)
     matches = search.solve_cells(*_cells(search, places, window))
     return Neighbours(matches, window, float(np.mean(distances <= window)))
@@ -104,8 +104,8 @@ def approximate_neighbours(
 def _places(search: Search, curves: list[Curve]) -> DataFrame:
     """For every query and candidate and `curve`, its `place`: the candidates before it there.
 
-    Keys are range-partitioned and sorted, with a hash of the id to spread equal keys. Each partition
-    counts for itself, and only the totals of the partitions are gathered.
+    Keys are range-partitioned and sorted, with a hash of the id to spread equal keys. Each
+    partition counts for itself, and only the totals of the partitions are gathered.
     """
     space = search.space
 
@@ -128,12 +128,11 @@ def _places(search: Search, curves: list[Curve]) -> DataFrame:
     order = ["curve", "key", F.xxhash64("vec_id", "curve")]
     entries = stored(keyed(search.queries, True).unionByName(keyed(search.candidates, False)))
     in_order = entries.repartitionByRange(*order).sortWithinPartitions(*order, "is_query")
-    counted = stored(
-        in_order.select("curve", "vec_id", "is_query", F.spark_partition_id().alias("part")).mapInArrow(
-            count_candidates, "curve INT, vec_id BIGINT, is_query BOOLEAN, part INT, before BIGINT"
-        )
-    )
-    parts, sizes = zip(*sorted(counted.groupBy("part").agg(F.count_if(~F.col("is_query"))).collect()))
+    in_parts = in_order.drop("key").withColumn("part", F.spark_partition_id())
+    schema = "curve INT, vec_id BIGINT, is_query BOOLEAN, part INT, before BIGINT"
+    counted = stored(in_parts.mapInArrow(count_candidates, schema))
+    totals = counted.groupBy("part").agg(F.count_if(~F.col("is_query")))
+    parts, sizes = zip(*sorted(totals.collect()))
     starts = [{"part": part, "start": at} for part, at in zip(parts, accumulate(sizes, initial=0))]
     offsets = literal_frame(entries.sparkSession, starts, "part INT, start BIGINT")
     place = F.col("start") + F.col("before") - F.col("curve").cast("long") * search.n_candidates

@@ -78,7 +78,9 @@ def keep_one_per_class(
     return unboxed(kept)
 
 
-def _class_members(docs: DataFrame, similarity: ShingleSimilarity, block_shingles: int) -> DataFrame:
+def _class_members(
+    docs: DataFrame, similarity: ShingleSimilarity, block_shingles: int
+) -> DataFrame:
     """For every row its `document` key, the `first` document of its class, and its `n_links`."""
 
     def sketch(document: dict, text: str) -> Iterator[tuple]:
@@ -100,7 +102,8 @@ def _class_members(docs: DataFrame, similarity: ShingleSimilarity, block_shingle
         candidates = _pruned(_tiles(nodes, similarity, block_shingles), similarity)
         links = _verified(candidates, nodes, docs, similarity)
         classes = _linked_classes(nodes, links)
-        return lookup_join(sketches.select("document", "digest"), classes, ["digest"], "left").select(
+        rows = sketches.select("document", "digest")
+        return lookup_join(rows, classes, ["digest"], "left").select(
             "document",
             F.coalesce("first", "document").alias("first"),
             F.zeroifnull("n_links").alias("n_links"),
@@ -189,8 +192,9 @@ def _verified(
         for at in links.nonzero()[0]:
             yield ids[at], int(links[at]), ids[roots[at]]
 
-    needed = nodes.join(candidates.select("node").distinct(), "node")
-    texts = lookup_join(keyed_texts(docs), needed.select("document", "node", "copies"), ["document"])
+    in_pairs = candidates.select("node").distinct()
+    needed = nodes.join(in_pairs, "node").select("document", "node", "copies")
+    texts = lookup_join(keyed_texts(docs), needed, ["document"])
     members = candidates.join(texts.dropDuplicates(["node"]), "node")
     arguments = members.select(*_TILE, "node", "block", "signature", "copies", "text")
     return stored(map_groups(arguments, _TILE, verify, "node BIGINT, links BIGINT, root BIGINT"))

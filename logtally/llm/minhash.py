@@ -94,7 +94,8 @@ class ShingleSimilarity:
     def _steps(self) -> list[tuple[int, int, int]]:
         length = self.bands * self.band_values
         starts = range(0, length, _VALUES_PER_STEP)
-        return [(at, end, self.fewest_matches(end)) for at, end in zip(starts, [*starts[1:], length])]
+        ends = [*starts[1:], length]
+        return [(start, end, self.fewest_matches(end)) for start, end in zip(starts, ends)]
 
     @cached_property
     def _permutations(self) -> np.ndarray:

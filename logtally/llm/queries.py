@@ -71,7 +71,8 @@ def sequence_plan(docs: DataFrame) -> DataFrame:
 def sharded_documents(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
     """All documents with `slot` and `shard`, as written to `path` or else to scratch space."""
     docs = read_table(spark, data_dir, "documents")
-    return write_shards(docs, ShardTable.build(range(SHARDS)), path or scratch_path(spark, "shards"))
+    table = ShardTable.build(range(SHARDS))
+    return write_shards(docs, table, path or scratch_path(spark, "shards"))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,7 +100,8 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages of earlier ones, and what was removed."""
-    return remove_repeated_passages(read_table(spark, data_dir, "documents").select("doc_id", "text"))
+    docs = read_table(spark, data_dir, "documents")
+    return remove_repeated_passages(docs.select("doc_id", "text"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,8 +119,8 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def quantized_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 5 best matches of every fiftieth embedding, with components cut to steps of 1/256."""
     levels = F.transform("embedding", lambda component: F.floor(256 * component.cast("double")))
-    embeddings = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
-    quantized = embeddings.select("vec_id", levels.alias("embedding"))
+    finite = read_table(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    quantized = finite.select("vec_id", levels.alias("embedding"))
     return exact_top_k(quantized, F.col("vec_id") % 50 == 0, k=5)
 
 

@@ -13,7 +13,7 @@ _SLICE_BYTES = 8 * 2**20
 _OUTPUT_ROWS = 4096
 
 
-def slices[T: (pa.RecordBatch, pa.Array)](batch: T) -> Iterator[T]:
+def slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Array]:
     """Cut a batch into parts of a few megabytes, or of one row where that is larger."""
     if len(batch) > 1 and batch.nbytes > _SLICE_BYTES:
         middle = len(batch) // 2

@@ -15,10 +15,12 @@ from pyspark.sql.types import FloatType, IntegralType
 
 from logtally.llm.tasks import map_batches
 from logtally.operators.joins import lookup_join
+from logtally.sources.literals import literal_frame
 from logtally.storage.scratch import materialize
 
 _SCORES_PER_STEP = 2**21
 _QUERIES_PER_LANE = 4096
+_SPARE_DRAWS = 50
 # A matrix product may round differently from row to row; this bounds it by a wide margin.
 _ROUNDING = 1e-12
 
@@ -114,13 +116,18 @@ class Search:
         queries = rows.rows.where("is_query").select("vec_id", "embedding")
         return cls(space, k, queries, candidates.rows, seen["queries"], candidates.count)
 
-    def sample(self, rows: DataFrame, size: int) -> pa.Table:
-        """At most `size` of the queries or candidates, drawn by a hash of their ids."""
-        total = self.n_queries if rows is self.queries else self.n_candidates
-        draw = F.pmod(F.xxhash64("vec_id"), F.lit(2**62))
-        # The filter keeps every task from sending `size` rows of its own to the final merge.
-        likely = rows.where(draw / 2**62 < 2 * size / max(total, 1))
-        return likely.orderBy(draw, "vec_id").limit(size).toArrow()
+    def sample_queries(self, size: int) -> pa.Table:
+        """At most `size` of the queries."""
+        return _sample(self.queries, self.n_queries, size)
+
+    def sample_points(self, size: int) -> np.ndarray:
+        """At most `size` of the candidates, as points on the sphere."""
+        drawn = _sample(self.candidates, self.n_candidates, size)
+        return self.space.on_sphere(drawn, as_queries=False)
+
+    def no_matches(self) -> DataFrame:
+        """The result of a search without queries."""
+        return self.ranked(literal_frame(self.queries.sparkSession, [], self.space.match_schema))
 
     def scan_all(self, queries: pa.Table) -> DataFrame:
         """The ranked matches of a few queries, by brute force over all candidates."""
@@ -167,6 +174,14 @@ class Search:
         )
 
 
+def _sample(rows: DataFrame, total: int, size: int) -> pa.Table:
+    """The rows whose ids have the least hashes."""
+    draw = F.pmod(F.xxhash64("vec_id"), F.lit(2**62))
+    # The filter keeps every task from sending `size` rows of its own to the final merge.
+    likely = rows.where(draw / 2**62 < (2 * size + _SPARE_DRAWS) / max(total, 1))
+    return likely.orderBy(draw, "vec_id").limit(size).toArrow()
+
+
 def best_matches(
     space: Space, queries: pa.Table, candidates: pa.Table | pa.RecordBatch, k: int
 ) -> dict[str, np.ndarray]:

@@ -1,10 +1,10 @@
 """Exact top-k search as a Voronoi kNN join, after Lu et al., VLDB 2012.
 
 Queries and candidates are assigned to their nearest pivot on the sphere of `vectors.Space`. Each
-pivot's summary has its counts, its farthest query, and its k + 1 nearest candidates' distances. From
-these alone the triangle inequality bounds how far from a pivot an answer to one of its queries can
-lie. Neighbouring pivots form a group, a candidate is copied only to the groups whose bounds reach
-it, and each group solves its queries locally.
+pivot's summary has its counts, its farthest query, and its k + 1 nearest candidates' distances.
+From these alone the triangle inequality bounds how far from a pivot an answer to one of its queries
+can lie. Neighbouring pivots form a group, a candidate is copied only to the groups whose bounds
+reach it, and each group solves its queries locally.
 """
 
 from collections.abc import Iterator
@@ -60,18 +60,18 @@ def exact_top_k(
     """
     search = Search.prepare(embeddings, is_query, k)
     if not search.n_queries:
-        return search.scan_all(search.sample(search.queries, 1))
+        return search.no_matches()
     pivots = _choose_pivots(search, min(isqrt(search.n_candidates), max_pivots))
     queries = stored(_assigned(search, pivots, as_queries=True))
     routing = _plan_routes(search, queries, pivots, group_queries, slice_candidates)
 
     slices = F.lit(routing.slices)[F.col("group")]
-    cell = (F.col("slice") * len(routing.slices) + F.col("group")).alias("cell")
+    cell = F.col("slice") * len(routing.slices) + F.col("group")
     asking = queries.withColumn("group", F.lit(routing.group)[F.col("pivot")]).withColumn(
         "slice", F.explode(F.sequence(F.lit(0), slices - 1))
     )
     offered = _replicated(search, routing).withColumn("slice", F.pmod(F.xxhash64("vec_id"), slices))
-    return search.solve_cells(*[rows.select(cell, "vec_id", "embedding") for rows in (asking, offered)])
+    return search.solve_cells(asking.withColumn("cell", cell), offered.withColumn("cell", cell))
 
 
 def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -87,8 +87,7 @@ def _nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
 
 def _choose_pivots(search: Search, count: int) -> np.ndarray:
     """Sampled candidates, moved by a few steps of k-means so that their cells are compact."""
-    drawn = search.sample(search.candidates, count * _SAMPLE_PER_PIVOT)
-    sample = search.space.on_sphere(drawn, as_queries=False)
+    sample = search.sample_points(count * _SAMPLE_PER_PIVOT)
     pivots = sample[:count]
     for _ in range(_REFINEMENTS):
         nearest = _nearest_pivots(sample, pivots)
@@ -115,11 +114,8 @@ def _plan_routes(
     candidates = stored(_assigned(search, pivots, as_queries=False).select("pivot", "distance"))
     n_queries, query_radius = _cell_sizes(queries, len(pivots))
     n_candidates, candidate_radius = _cell_sizes(candidates, len(pivots))
-    innermost = (
-        candidates.withColumn("n", F.row_number().over(Window.partitionBy("pivot").orderBy("distance")))
-        .where(F.col("n") <= search.k + 1)
-        .toArrow()
-    )
+    from_inside = F.row_number().over(Window.partitionBy("pivot").orderBy("distance"))
+    innermost = candidates.withColumn("n", from_inside).where(F.col("n") <= search.k + 1).toArrow()
     homes, depths = innermost["pivot"].to_numpy(), innermost["distance"].to_numpy()
 
     # Within `enough` of a pivot lie k + 1 candidates, or all. A query at distance r from the pivot

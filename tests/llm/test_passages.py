@@ -92,7 +92,7 @@ def test_later_copies_are_cut_on_any_page_and_all_else_stays(spark, without_broa
         (501, ["again"] * 1500, []),
     ]
     rows = [(doc_id, " ".join(words)) for doc_id, words, _ in cases] + list(enumerate(ODD_TEXTS))
-    expected = [(doc_id, " ".join(words if left is None else left)) for doc_id, words, left in cases]
+    expected = [(i, " ".join(words if left is None else left)) for i, words, left in cases]
     docs = with_clashing_columns(documents(spark, rows))
     result = remove_repeated_passages(docs, page_words=128)
     assert result.columns == [*docs.columns, "removed_words", "passages"]

@@ -10,7 +10,11 @@ from pyspark.sql import functions as F
 from logtally.llm import vectors, voronoi_search
 from logtally.llm.curve_search import approximate_neighbours
 from logtally.llm.hilbert import hilbert_keys
-from logtally.llm.queries import QUANTIZED_TOP_MATCHES_SQL, nearest_neighbours, quantized_top_matches
+from logtally.llm.queries import (
+    QUANTIZED_TOP_MATCHES_SQL,
+    nearest_neighbours,
+    quantized_top_matches,
+)
 from logtally.llm.voronoi_search import exact_top_k
 from logtally.sources.literals import literal_frame
 from tests.comparison import assert_same_table
@@ -73,7 +77,8 @@ def test_the_curve_visits_every_cell_once_in_steps_to_a_neighbour(axes, bits):
 
 def test_narrow_windows_find_the_neighbours_of_clustered_vectors(spark):
     by_id = clustered(3000)
-    result = approximate_neighbours(embeddings(spark, by_id.items()), F.expr(EVERY_FIFTH), 10, curves=4)
+    rows = embeddings(spark, by_id.items())
+    result = approximate_neighbours(rows, F.expr(EVERY_FIFTH), 10, curves=4)
     assert result.window < 60 and result.sampled_recall >= 0.93
     assert recall(result.matches.collect(), brute_force(by_id, 10)) >= 0.95
 
@@ -82,7 +87,8 @@ def test_bounds_spare_most_copies_and_the_result_stays_exact(spark, monkeypatch)
     copies, replicated = [], voronoi_search._replicated
 
     def recording(search, routing):
-        copies.append(replicated(search, routing).count() / search.n_candidates / len(routing.slices))
+        without_bounds = search.n_candidates * len(routing.slices)
+        copies.append(replicated(search, routing).count() / without_bounds)
         return replicated(search, routing)
 
     monkeypatch.setattr(voronoi_search, "_replicated", recording)
@@ -96,7 +102,8 @@ def test_bounds_spare_most_copies_and_the_result_stays_exact(spark, monkeypatch)
 
 def test_vectors_of_very_different_lengths_are_searched_exactly(spark, without_broadcasts):
     draw = np.random.default_rng(1)
-    by_id = dict(enumerate((draw.integers(-3, 4, (600, 3)) * draw.integers(1, 9, (600, 1))).tolist()))
+    points = draw.integers(-3, 4, (600, 3)) * draw.integers(1, 9, (600, 1))
+    by_id = dict(enumerate(points.tolist()))
     found = exact_top_k(embeddings(spark, by_id.items()), F.expr(EVERY_FIFTH), 3, group_queries=5)
     assert sorted(found.collect()) == brute_force(by_id, 3)
 
