@@ -14,11 +14,11 @@ import os
 import re
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import tiktoken
 import tokenizers
@@ -46,8 +46,7 @@ _NORMALIZERS_THAT_KEEP_CUTS = [
 _BRACKETED_TOKEN = re.compile(r"<[^<>\s,.]*>")
 # The pattern engine of tiktoken runs out of stack on a match of about a million characters.
 _LONGEST_SAFE_MATCH = 100_000
-_REMEMBERED_WORDS = 1_500_000
-_LONGEST_REMEMBERED_WORD = 40
+_MEMO_BYTES = 64 * 2**20
 _WORDS_PER_CALL = 2000
 
 
@@ -120,7 +119,7 @@ class JsonTokenizer:
         """The ids of each text. Texts are cut at stable cuts, and each word is encoded once."""
         words, first_words = _cut_into_words(texts)
         coded = words.dictionary_encode()
-        known = pa.array(self._memo.look_up(coded.dictionary.to_pylist()), pa.large_binary())
+        known = self._memo.look_up(coded.dictionary).cast(pa.large_binary())
         offsets, data = _buffers(known.take(coded.indices))
         return np.split(data.view(TOKEN_ID), offsets[first_words[1:-1]] // TOKEN_ID.itemsize)
 
@@ -140,20 +139,33 @@ class _WordMemo:
 
     def __init__(self, tokenizer: tokenizers.Tokenizer):
         self.tokenizer = tokenizer
-        self._ids: dict[bytes, bytes] = {}
-
-    def look_up(self, words: list[bytes]) -> list[bytes]:
-        if len(self._ids) > _REMEMBERED_WORDS:
-            self._ids = {word: self._ids[word] for word in words if word in self._ids}
-        found = list(map(self._ids.get, words))
-        for missing in batched([at for at, ids in enumerate(found) if ids is None], _WORDS_PER_CALL):
-            texts = [words[at].decode() for at in missing]
-            encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-            for at, encoding in zip(missing, encodings):
-                found[at] = np.array(encoding.ids, TOKEN_ID).tobytes()
-                if len(words[at]) <= _LONGEST_REMEMBERED_WORD:
-                    self._ids[words[at]] = found[at]
-        return found
+        self._words = self._ids = pa.array([], pa.binary())
+
+    def look_up(self, words: pa.Array) -> pa.Array:
+        """The packed ids of distinct words."""
+        # Only the words asked for are put in a hash table, which is much smaller than the memo.
+        asked_at = pc.index_in(self._words, words).fill_null(-1).to_numpy()
+        known = np.flatnonzero(asked_at >= 0)
+        places = np.full(len(words), -1)
+        places[asked_at[known]] = known
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self._words) + np.arange(len(missing))
+
+        new = words.take(missing)
+        calls = [new.slice(at, _WORDS_PER_CALL) for at in range(0, len(new), _WORDS_PER_CALL)]
+        ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
+        self._words, self._ids = pa.concat_arrays([self._words, new]), ids
+        # Frequent words are met early, so it is the later half that makes room.
+        while self._words.nbytes + self._ids.nbytes > _MEMO_BYTES:
+            half = len(self._words) // 2
+            self._words, self._ids = self._words[:half], self._ids[:half]
+        return ids.take(places)
+
+    def _encode(self, words: pa.Array) -> pa.Array:
+        texts = words.cast(pa.string()).to_pylist()
+        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        packed = [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        return pa.array(packed, pa.binary())
 
 
 @lru_cache(maxsize=1)
@@ -218,7 +230,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     lowered = data.take(marks - 1, mode="clip") | 0x20
     is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
 
-    cuts = np.flatnonzero(is_cut)
+    cuts = np.flatnonzero(is_cut).astype(np.int32)
     buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-    words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
+    words = pa.Array.from_buffers(pa.binary(), len(cuts) - 1, buffers)
     return words, np.searchsorted(cuts, offsets)
