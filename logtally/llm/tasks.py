@@ -21,6 +21,8 @@ def slices(batch: pa.RecordBatch | pa.Array) -> Iterator[pa.RecordBatch | pa.Arr
         yield from slices(batch.slice(middle))
     elif len(batch):
         yield batch
+        # A worker serves many stages, and would otherwise keep the peak of each.
+        pa.default_memory_pool().release_unused()
 
 
 def map_batches(
