@@ -9,10 +9,8 @@
    the classes.
 """
 
-from collections import defaultdict
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import count
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -204,10 +202,10 @@ def _similar_pairs(
     texts: tuple[str, ...], left: np.ndarray, right: np.ndarray, similarity: ShingleSimilarity
 ) -> tuple[np.ndarray, np.ndarray]:
     """Of pairs in the order of `left`, those whose true shingle sets reach the threshold."""
-    codes: dict[tuple, int] = defaultdict(count().__next__)
-    sets = [np.fromiter(map(codes.__getitem__, similarity.shingles(t)), np.intp) for t in texts]
+    sets = similarity.shingle_sets(texts)
     sizes = np.array([len(shingles) for shingles in sets])
-    common, is_present = np.zeros(len(left), np.int64), np.zeros(len(codes), bool)
+    common = np.zeros(len(left), np.int64)
+    is_present = np.zeros(max(shingles[-1] for shingles in sets) + 1, bool)
     bounds = np.searchsorted(left, np.arange(len(sets) + 1))
     for shingles, start, end in zip(sets, bounds, bounds[1:]):
         if start < end:

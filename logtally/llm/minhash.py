@@ -4,9 +4,11 @@ The test is BayesLSH-Lite of Satuluri and Parthasarathy, "Bayesian Locality Sens
 Fast Similarity Search" (2012).
 """
 
+from collections import defaultdict
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import accumulate
+from itertools import accumulate, count, pairwise
 from math import ceil, exp, lgamma, log
 
 import numpy as np
@@ -43,16 +45,27 @@ class ShingleSimilarity:
         """The number of bands in a signature."""
         return ceil(log(self.tolerance) / log(1 - self.threshold**self.band_values))
 
-    def shingles(self, text: str) -> set[tuple[str, ...]]:
-        """The shingles of a text. A text without words has the empty shingle."""
-        words = split_words(text)
-        return set(zip(*[words[at:] for at in range(self.shingle_words)])) or {tuple(words)}
+    def shingle_sets(self, texts: Iterable[str]) -> list[np.ndarray]:
+        """The distinct shingles of each text as small numbers, equal only for equal shingles.
+
+        Nothing is hashed. Words are numbered, and each longer run is numbered by its pair of a
+        shorter run and the next word. A text without words has the empty shingle.
+        """
+        numbers: dict[str, int] = defaultdict(count(1).__next__)
+        size, padded = self.shingle_words, []
+        for text in texts:
+            own = np.fromiter(map(numbers.__getitem__, split_words(text)), np.int64)
+            padded.append(own if len(own) >= size else np.pad(own, (0, size - len(own))))
+        runs = words = np.concatenate(padded)
+        for at in range(1, size):
+            runs = np.unique(runs[:-1] * (len(numbers) + 1) + words[at:], return_inverse=True)[1]
+        bounds = pairwise(accumulate(map(len, padded), initial=0))
+        return [_distinct(runs[start : end - size + 1]) for start, end in bounds]
 
     def sketch(self, text: str) -> tuple[bytes, int, bytes]:
         """A 128-bit digest of a text's shingle set, the size of the set, and its signature."""
         words = word_hashes(text)
-        hashes = np.sort(gram_hashes(words, min(self.shingle_words, len(words))))
-        hashes = hashes[np.append(True, hashes[1:] != hashes[:-1])]
+        hashes = _distinct(gram_hashes(words, min(self.shingle_words, len(words))))
         odd = hashes.astype(np.uint32)[:, None] | np.uint32(1)
         least = self._permutations * odd[0]
         for at in range(0, len(odd), _SHINGLES_PER_BLOCK):
@@ -102,3 +115,8 @@ class ShingleSimilarity:
         """Odd multipliers, each of which permutes the odd 32-bit numbers."""
         seeds = range(self.bands * self.band_values)
         return np.array([xxh32_intdigest(b"", seed) | 1 for seed in seeds], np.uint32)
+
+
+def _distinct(values: np.ndarray) -> np.ndarray:
+    values = np.sort(values)
+    return values[np.append(True, values[1:] != values[:-1])]

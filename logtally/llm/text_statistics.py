@@ -7,7 +7,7 @@ from math import log1p
 
 import numpy as np
 
-from logtally.llm.words import gram_hashes, word_hashes
+from logtally.llm.words import blocks_of, gram_hashes, word_hashes
 
 STATISTICS = (
     "log_words",
@@ -33,8 +33,10 @@ _LINE_ENDS = tuple(".?!\"”。")
 
 def text_statistics(text: str) -> list[float]:
     """The values that `STATISTICS` names. All are 0 for the empty text."""
-    kinds = _character_kinds()[np.frombuffer(text.encode("utf-32-le"), "<u4")]
-    characters = np.bincount(kinds, minlength=_SYMBOL + 1).tolist()
+    characters = np.zeros(_SYMBOL + 1, np.int64)
+    for block in blocks_of(text):
+        kinds = _character_kinds()[np.frombuffer(block.encode("utf-32-le"), "<u4")]
+        characters += np.bincount(kinds, minlength=len(characters))
     words = word_hashes(text)
     word_counts = np.unique(words, return_counts=True)[1]
     trigrams = np.sort(gram_hashes(words, 3))

@@ -1,22 +1,36 @@
 """The words of a text and hashes of their runs. Words are split at white space and lower-cased."""
 
+import re
+from collections.abc import Iterator
+from itertools import chain
+
 import numpy as np
 from xxhash import xxh3_64_intdigest
 
 # An odd 64-bit multiplier with well-mixed bits: 2^64 over the golden ratio.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _HALF = np.uint64(32)
+_BLOCK_CHARS = 2**20
+_WORD_END = re.compile(r"\s|\Z")
+
+
+def blocks_of(text: str) -> Iterator[str]:
+    """A text in parts that divide no word, so that a huge one is never expanded all at once."""
+    start = 0
+    while start < len(text):
+        end = _WORD_END.search(text, start + _BLOCK_CHARS).start()
+        yield text[start:end]
+        start = end
 
 
-def split_words(text: str) -> list[str]:
+def split_words(text: str) -> Iterator[str]:
     """The words of a text, in order."""
-    return text.lower().split()
+    return chain.from_iterable(block.lower().split() for block in blocks_of(text))
 
 
 def word_hashes(text: str) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
-    words = split_words(text)
-    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, words)), np.uint64, len(words))
+    return np.fromiter(map(xxh3_64_intdigest, map(str.encode, split_words(text))), np.uint64)
 
 
 def gram_hashes(words: np.ndarray, size: int) -> np.ndarray:

@@ -8,6 +8,7 @@ import pytest
 from logtally.llm.jaccard_join import keep_one_per_class, similarity_classes
 from logtally.llm.minhash import SIGNATURE_VALUE, ShingleSimilarity
 from logtally.llm.queries import near_duplicate_classes
+from logtally.llm.words import split_words
 from tests.llm.corpora import bag, documents, odd_rows, prose, with_clashing_columns, words
 
 
@@ -92,6 +93,15 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     assert bag(keep_one_per_class(docs)) == bag(with_clashing_columns(documents(spark, kept)))
 
 
+def test_very_long_texts_are_compared_whole(spark):
+    # Both halves are longer than a block, and the third text differs only in its second half.
+    start, end, other_end = (prose(200_000, seed) for seed in (1, 2, 3))
+    texts = [f"{start} {end}", f"{start} changed {end}", f"{start} {other_end}"]
+    found = similarity_classes(documents(spark, enumerate(texts)))
+    assert sorted(found.collect()) == [(0, 0, 1), (1, 0, 1), (2, 2, 0)]
+    assert list(split_words(texts[0])) == texts[0].split()
+
+
 def test_no_documents_give_no_classes(spark):
     assert similarity_classes(documents(spark, [])).collect() == []
 
