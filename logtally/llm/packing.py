@@ -56,13 +56,15 @@ def cut_pieces(docs: DataFrame, tokenizer: JsonTokenizer, capacity: int, end_id:
     return map_batches(texts_of(docs), cut, _PIECE)
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 100_000) -> Packing:
+def pack_pieces(
+    pieces: DataFrame, capacity: int, partition_pieces: int = 100_000, max_exchanges: int = 8
+) -> Packing:
     """Add to each row with a `length` its `sequence_id` and its `offset` there, gapless from 0.
 
-    Exchanges go on until the lower bound of the whole table is met or one saves nothing. They move
-    only keys and lengths; all other columns are shuffled once, at the end. Repeated rows are pieces
-    of their own, columns with the two new names are replaced, and no rows fill no sequences. A
-    length that is null or outside 1 to `capacity` is an error.
+    Exchanges end early when the lower bound of the whole table is met or one saves nothing. They
+    move only keys and lengths; all other columns are shuffled once, at the end. Repeated rows are
+    pieces of their own, columns with the two new names are replaced, and no rows fill no sequences.
+    A length that is null or outside 1 to `capacity` is an error.
     """
 
     def repack(partition: pa.Table) -> pa.Table:
@@ -90,7 +92,8 @@ def pack_pieces(pieces: DataFrame, capacity: int, partition_pieces: int = 100_00
         )
         saved = offered_sequences - packed.observed["sequences"]
         sequences -= saved
-        if sequences == lower_bound or partitions == 1 or (settled and not saved):
+        is_exhausted = partitions == 1 or len(settled) == max_exchanges or (settled and not saved)
+        if sequences == lower_bound or is_exhausted:
             break
         settled.append(packed.rows.where(~F.col("offered")))
         offered = packed.rows.where("offered").select("key", "length", "sequence_id")
