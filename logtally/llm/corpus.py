@@ -6,6 +6,7 @@ from contextvars import copy_context
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from logtally.operators.rows import has_rows
 from logtally.storage.parquet import write_parquet
 from logtally.storage.scratch import Materialized, materialize, scratch_path, scratch_scope
 
@@ -29,20 +30,28 @@ def texts_of(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
 
 
-def document_key() -> Column:
+def document_key(ids_repeat: bool = True) -> Column:
     """What identifies a document even where ids repeat or are null: its id and a hash of its text.
 
-    Keys sort by id, with null ids last. Only rows that repeat each other share a key.
+    Keys sort by id, with null ids last. Only rows that repeat each other share a key. Where ids are
+    known not to repeat, the hash is 0, which costs nothing to compute or to shuffle.
     """
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-        F.xxhash64(whole_text()).alias("version"),
-    )
+    version = F.xxhash64(whole_text()) if ids_repeat else F.lit(0).cast("long")
+    return F.struct(_sortable_id().alias("id"), version.alias("version"))
 
 
-def keyed_texts(docs: DataFrame) -> DataFrame:
+def has_repeated_ids(docs: DataFrame) -> bool:
+    """Whether two rows have the same `doc_id`, or both none."""
+    return has_rows(docs.groupBy(_sortable_id()).count().where("count > 1"))
+
+
+def _sortable_id() -> Column:
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+
+
+def keyed_texts(docs: DataFrame, ids_repeat: bool = True) -> DataFrame:
     """Only the `document` key and the whole `text` of each row."""
-    return docs.select(document_key().alias("document"), whole_text().alias("text"))
+    return docs.select(document_key(ids_repeat).alias("document"), whole_text().alias("text"))
 
 
 def id_of(key: Column) -> Column:

@@ -53,6 +53,12 @@ def test_seeds_are_the_least_runs_of_all_windows():
     assert RULE.seeds(words)[0].tolist() == sorted(least)
 
 
+def test_repetitive_text_has_few_seeds_but_one_in_every_window():
+    positions, _ = RULE.seeds(word_hashes("again " * 1000))
+    assert len(positions) < 130
+    assert np.diff(positions).max() <= RULE.seed_window
+
+
 def test_a_passage_is_found_across_replaced_inserted_and_deleted_words():
     shared = run("s", 80)
     fuzzy = [*shared[:20], "new", *shared[21:40], "two", "more", *shared[40:60], *shared[63:]]
@@ -99,6 +105,13 @@ def test_later_copies_are_cut_on_any_page_and_all_else_stays(spark, without_broa
     assert bag(result.select("doc_id", "text")) == Counter([*expected, *enumerate(ODD_TEXTS)])
 
 
+def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
+    shared = " ".join(run("s", 60))
+    docs = documents(spark, [(n, f"before{n} {shared} after{n}") for n in range(1500)])
+    result = remove_repeated_passages(docs).selectExpr("doc_id = 0", "removed_words")
+    assert bag(result) == {(True, 0): 1, (False, 60): 1499}
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
