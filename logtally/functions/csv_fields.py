@@ -1,8 +1,7 @@
 """The CSV dialect of the log shippers, and the conversion of its text fields to typed values.
 
-Lines are split here because Spark's parser fails the whole read on a line with too many fields.
-Fields are converted here because its conversion is looser than the log format: it trims, takes
-'2025' for a time and '1d' for a number, and uses the session's time zone.
+Fields are read as text and converted here because Spark's own conversion is looser than the log
+format: it trims, takes '2025' for a time and '1d' for a number, and uses the session's time zone.
 """
 
 from collections.abc import Sequence
@@ -13,6 +12,13 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Tim
 
 from logtally.functions.text import matches_whole
 
+_PARSER_COLUMNS = 4096
+_DIALECT = {
+    "maxColumns": str(_PARSER_COLUMNS),
+    # A backslash escapes a quote and nothing else.
+    "charToEscapeQuoteEscaping": "\0",
+}
+
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _TIME = r"[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]++)?"
 _ZONE = r"(?:Z|[+-][0-9]{2}(?::?[0-9]{2})?)"
@@ -21,24 +27,21 @@ _FIELD = r'(?:"(?:[^"\\]++|\\"?+)*+")?+[^,]*+'
 
 
 def with_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Add the first fields of `line_text` under these names. The rest of a line is not parsed.
+    """Add the first fields of `line_text` under these names, null where missing or empty.
 
-    Fields before the first quote are found by a plain split, and only later ones by a pattern.
+    Spark's parser takes the usual lines. It would fail the whole read on one with too many fields,
+    and ends a line at U+FFFF, so long lines and those are split by a slower pattern instead.
     """
-    line = F.col("line_text")
-    before_quotes = F.substring_index(F.concat(line, F.lit(",")), '"', 1)
-    plain_fields = F.split(before_quotes, ",", len(names) + 1)
-    # As a generator, the split is not copied into every filter that Spark pushes down to it.
-    split = lines.withColumn("_plain", F.explode(F.array(plain_fields)))
-    plain, n_plain = F.col("_plain"), F.size("_plain") - 1
-    written = {
-        name: F.when(n_plain > at, plain[at]).otherwise(
-            F.regexp_extract(line, f"^(?:{_FIELD},){{{at}}}({_FIELD})", 1)
-        )
-        for at, name in enumerate(names)
-    }
-    values = {name: field_value(F.col(name)) for name in names}
-    return split.withColumns(written).withColumns(values).drop("_plain")
+    line, schema = F.col("line_text"), ", ".join(f"`{name}` STRING" for name in names)
+    is_usual = (F.octet_length(line) < _PARSER_COLUMNS) & ~line.contains("￿")
+
+    def named(values: Column) -> Column:
+        return F.struct(*[F.get(values, at).alias(name) for at, name in enumerate(names)])
+
+    values = F.transform(F.slice(all_fields(line), 1, len(names)), field_value)
+    fields = F.when(is_usual, F.array(F.from_csv(line, schema, _DIALECT)))
+    # As a generator, the parser is not copied into every filter that Spark pushes down to it.
+    return lines.select("*", F.inline(fields.otherwise(F.transform(F.array(values), named))))
 
 
 def all_fields(line: Column | str) -> Column:

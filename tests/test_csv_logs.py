@@ -62,9 +62,12 @@ def test_text_stays_as_written_and_numbers_are_strict(spark, tmp_path):
 @pytest.mark.parametrize("name", ["a.csv", "_a.csv"])
 def test_every_line_with_a_visible_character_is_exactly_one_row(spark, tmp_path, name):
     wide, quoted = ",,,/wide" + "," * 1_000_000, '"",,,"/a,\\"b"' + ',""' * 200_000
-    land(tmp_path, name, wide, quoted, ",,,/lone\rreturn\r", "\t\x00 ", '\x00,,,/nul,"\x00')
+    near_the_limit = [",,,/edge".ljust(length, ",") for length in range(4090, 4110)]
+    odd = [",,,/lone\rreturn\r", "\t\x00 ", '\x00,,,/nul,"\x00', ",\uffff,,/last"]
+    land(tmp_path, name, wide, quoted, *near_the_limit, *odd)
     uris = rows_of(scan_logs(spark, str(tmp_path), REQUEST), "uri")
-    assert uris == bag(("/wide",), ('/a,"b',), ("/lone\rreturn",), ("/nul",))
+    expected = ["/wide", '/a,"b', *["/edge"] * 20, "/lone\rreturn", "/nul", "/last"]
+    assert uris == bag(*[(uri,) for uri in expected])
 
 
 def test_all_csv_files_directly_in_the_folder_are_read_and_no_others(spark, tmp_path):
