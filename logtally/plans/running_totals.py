@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from logtally.functions.hashing import sha256_bytes
 from logtally.functions.times import day_start, utc_week
 from logtally.operators import metrics
-from logtally.operators.rows import has_rows, where_present
+from logtally.operators.rows import where_present
 from logtally.storage.scratch import materialize
-from logtally.storage.versioned import Day, LoadId, VersionedTable, day_of
+from logtally.storage.versioned import Day, LoadId, VersionedTable, day_of, distinct_days
 
 _VISITORS = "load_week DATE, uri STRING, visitor BINARY"
 _TOTALS = (
@@ -35,9 +35,12 @@ class RunningUriTotals:
         if stored.has(load):
             return
         rows = where_present(logs, "uri").withColumn("load_week", utc_week("landed_at"))
+        open_week = set()
         if stored.folders:
-            closed_until = day_start(max(map(day_of, stored.folders)))
-            if has_rows(rows.where(F.col("landed_at") < closed_until)):
+            newest = max(map(day_of, stored.folders))
+            not_later = rows.where(F.col("landed_at") < day_start(newest + 7))
+            open_week = distinct_days(not_later, "load_week")
+            if open_week - {newest}:
                 raise ValueError("the totals have already reached a later week than these rows")
 
         sightings = (
@@ -47,10 +50,12 @@ class RunningUriTotals:
             .withColumn("visitor", sha256_bytes("client_ip"))
         )
         self.visitors.append(sightings.join(self.visitors.read(), ["uri", "visitor"], "anti"), load)
-        open_week = {max(map(day_of, stored.folders))} if stored.folders else set()
         sighted = self.visitors.read(self.visitors.days_added_by(load))
-        restated = materialize(self._accumulated(rows, sighted, open_week)).rows
-        self.totals.upsert(restated, ["load_week", "uri"], load)
+        accumulated = self._accumulated(rows, sighted, open_week)
+        if open_week:
+            self.totals.upsert(materialize(accumulated).rows, ["load_week", "uri"], load)
+        else:
+            self.totals.append(accumulated, load)
 
     def read(self) -> DataFrame:
         """The running metrics per `load_week` and URI, with that week's `new_visitors`."""
