@@ -9,7 +9,7 @@ from logtally.domains import ECOMMERCE
 from logtally.reports import all_reports
 from logtally.sources.tables import request_logs
 from logtally.storage.versioned import VersionedTable
-from tests.builders import at, bag, land, rows_of
+from tests.builders import at, bag, frame, land, rows_of
 
 SETTINGS = Path(__file__).parents[1] / "examples" / "audit.toml"
 
@@ -75,6 +75,25 @@ def test_a_stream_catches_up_with_landed_csv_files(run, tmp_path):
     assert shown.count("/twice") == 1
 
 
+def test_a_shop_file_goes_into_the_lake_and_a_person_is_erased_from_its_raw_layer(
+    spark, run, tmp_path
+):
+    # The addresses are made up for the test.
+    lines = [f",,,{address},,,,,,Normal,,,,," for address in ("10.9.9.9", "10.0.0.1")]
+    land(tmp_path / "in", "a.csv", *lines, "," * 1_000_000, domain=ECOMMERCE)
+    requests = frame(spark, "ip STRING, kind STRING", [("10.9.9.9", "erase")])
+    requests.write.parquet(f"{tmp_path}/asks")
+
+    def run_on(command: str, **folders: str) -> None:
+        options = [f"--{name}={tmp_path / folder}" for name, folder in folders.items()]
+        run(command, "--domain", "ecommerce", *options)
+
+    run_on("lake", raw="in", store="lake", output="ledger")
+    run_on("erase", archive="lake/raw", requests="asks", store="erasures")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/ledger")) == bag((None, 3, 0, 1, 2, 1, 2))
+    assert (tmp_path / "lake/raw/a.csv").read_text().splitlines()[1:-1] == lines[1:]
+
+
 def test_the_help_lists_every_report(run, capsys):
     with pytest.raises(SystemExit):
         run("report", "--help")
