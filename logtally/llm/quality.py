@@ -66,16 +66,20 @@ class QualityModel:
         labels: DataFrame,
         frequencies: int = 128,
         penalty: float = 0.1,
+        max_labels: int = 1_000_000,
         seed: int = 0,
     ) -> "QualityModel":
-        """Learn from all documents for whose `doc_id` the labels give a `quality` of 0 or 1.
+        """Learn from the documents for whose `doc_id` the labels give a `quality` of 0 or 1.
+
+        Of more than `max_labels` ids, about that many are drawn by hash. A few hundred weights gain
+        nothing from more, and the labels can then be broadcast instead of shuffling the texts.
 
         Only the text is an input. An id with several labels has their mean, and null ids and labels
         teach nothing. With one class every text gets that label as its score, and with no labelled
         document one half.
         """
         with scratch_scope(docs.sparkSession):
-            measured = materialize(_examples(docs, labels))
+            measured = materialize(_examples(docs, labels, max_labels))
             tasks = max(ceil(measured.count / _EXAMPLES_PER_TASK), 1)
             examples = measured.rows.coalesce(tasks)
             features = _draw_features(examples, frequencies, seed)
@@ -113,18 +117,20 @@ def keep_good_quality(docs: DataFrame, model: QualityModel, threshold: float) ->
     return docs.where(model.score(whole_text()) >= threshold)
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def _examples(docs: DataFrame, labels: DataFrame, max_labels: int) -> DataFrame:
     """The `label`, `fold` and `statistics` of each labelled row. Copies share a fold."""
 
     def measure(label: float, fold: int, text: str) -> Iterator[tuple]:
         yield label, fold, text_statistics(text)
 
     quality = F.col("quality").cast("double")
-    known = (
+    known = materialize(
         labels.where(quality.isin(0, 1))
         .groupBy(F.col("doc_id").cast("long").alias("doc_id"))
         .agg(F.avg(quality).alias("label"))
     )
+    if known.count > max_labels:
+        known = known.rows.where(F.pmod(F.xxhash64("doc_id"), F.lit(known.count)) < max_labels)
     labelled = lookup_join(texts_of(docs), known, ["doc_id"])
     folded = labelled.select("label", F.pmod(F.hash("text"), _FOLDS).alias("fold"), "text")
     return map_rows(folded, measure, "label DOUBLE, fold INT, statistics ARRAY<DOUBLE>")

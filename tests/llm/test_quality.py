@@ -57,6 +57,14 @@ def test_unseen_junk_goes_and_prose_stays_unchanged(spark, model):
     assert bag(keep_good_quality(docs, model, 0.3)) == bag(docs.where("doc_id % 4 > 0"))
 
 
+def test_a_sample_of_the_labels_gives_another_model_with_the_same_verdicts(spark, model):
+    docs = documents(spark, [(i, invented_text(i)) for i in range(200)])
+    labels = labels_of(spark, [(i, int(i % 4 > 0)) for i in range(200)])
+    sampled = QualityModel.fit(docs, labels, max_labels=100)
+    assert not np.allclose(sampled.features.centre, model.features.centre)
+    assert bag(keep_good_quality(docs, sampled, 0.3)) == bag(docs.where("doc_id % 4 > 0"))
+
+
 def test_odd_rows_get_a_probability_that_depends_on_the_text_alone(spark, model):
     scored = score_quality(with_clashing_columns(documents(spark, odd_rows())), model).collect()
     assert len(scored) == len(odd_rows())
