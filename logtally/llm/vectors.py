@@ -21,7 +21,7 @@ from logtally.storage.scratch import materialize
 _SCORES_PER_STEP = 2**21
 _QUERIES_PER_LANE = 4096
 _SPARE_DRAWS = 50
-# A matrix product may round differently from row to row; this bounds it by a wide margin.
+# The error of a matrix product can differ from row to row; this bounds it by a wide margin.
 _ROUNDING = 1e-12
 
 
