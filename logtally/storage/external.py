@@ -14,6 +14,8 @@ from logtally.storage.versioned import LoadId
 
 # The names of the data sources whose insert replaces the row with the same primary key.
 REPLACING_SOURCES = ("cassandra", "org.apache.spark.sql.cassandra")
+# Spark's own sources of files. They are told the schema, which a database would refuse.
+_FILE_SOURCES = ("csv", "json", "orc", "parquet")
 
 
 class KeyNotReplaceableError(RuntimeError):
@@ -73,11 +75,12 @@ class ConnectorTable(ExternalTable):
         self.read()
 
     def read(self) -> DataFrame:
+        reader = self.spark.read.format(self.source).options(**self.options)
         try:
-            stored = self.spark.read.format(self.source).options(**self.options).load()
+            stored = (reader.schema(self.schema) if self.source in _FILE_SOURCES else reader).load()
         except AnalysisException as error:
             # A source of files has nothing to read before its first write.
-            if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            if error.getCondition() == "PATH_NOT_FOUND":
                 return empty_frame(self.spark, self.schema)
             raise
         return stored.select(*self.schema.names)

@@ -273,7 +273,7 @@ def test_many_files_are_moved_by_several_tasks(spark, settings, tmp_path):
     assert len(list(tmp_path.glob("task-*"))) == spark.sparkContext.defaultParallelism
 
 
-@pytest.mark.parametrize("sink", ["catalog", "connector"])
+@pytest.mark.parametrize("sink", ["catalog", "parquet", "json"])
 def test_a_sink_that_only_appends_takes_new_keys_and_refuses_changed_ones(
     spark, settings, tmp_path, sink
 ):
@@ -282,7 +282,7 @@ def test_a_sink_that_only_appends_takes_new_keys_and_refuses_changed_ones(
         settings = replace(settings, table="audit_test.metrics", provider="parquet")
     else:
         options = {"path": str(tmp_path / "database")}
-        settings = replace(settings, table="metrics", connector="parquet", options=options)
+        settings = replace(settings, table="metrics", connector=sink, options=options)
     land(settings.raw, "a.csv", hit("/a"), hit("/a"), hit(""))
     job = AuditJob(spark, settings)
     assert job.run(FIRST) == [RunReport("request", "written", 1, 3, 1, 1, 0, 0)]
