@@ -12,7 +12,7 @@ from logtally.storage.scratch import Materialized, materialize, scratch_path, sc
 
 DOCUMENT_KEY = "STRUCT<id: BIGINT, version: BIGINT>"
 
-_NO_ID = 2**63 - 1
+_LAST_ID = 2**63 - 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -36,7 +36,9 @@ def document_key(ids_repeat: bool = True) -> Column:
     Keys sort by id, with null ids last. Only rows that repeat each other share a key. Where ids are
     known not to repeat, the hash is 0, which costs nothing to compute or to shuffle.
     """
-    version = F.xxhash64(whole_text()) if ids_repeat else F.lit(0).cast("long")
+    text_hash = F.xxhash64(whole_text()) if ids_repeat else F.lit(0)
+    # The lowest bit tells a null id from the largest number, whose place it shares.
+    version = F.shiftleft(text_hash, 1) + F.col("doc_id").isNull().cast("long")
     return F.struct(_sortable_id().alias("id"), version.alias("version"))
 
 
@@ -46,7 +48,7 @@ def has_repeated_ids(docs: DataFrame) -> bool:
 
 
 def _sortable_id() -> Column:
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID))
+    return F.coalesce(F.col("doc_id").cast("long"), F.lit(_LAST_ID))
 
 
 def keyed_texts(docs: DataFrame, ids_repeat: bool = True) -> DataFrame:
@@ -56,7 +58,7 @@ def keyed_texts(docs: DataFrame, ids_repeat: bool = True) -> DataFrame:
 
 def id_of(key: Column) -> Column:
     """The `doc_id` that a document key was made from."""
-    return F.when(key["id"] != _NO_ID, key["id"])
+    return F.when(key["version"] % 2 == 0, key["id"])
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:

@@ -44,10 +44,12 @@ def documents(spark: SparkSession, rows: Iterable[tuple[int | None, str | None]]
 
 
 def odd_rows() -> list[tuple[int | None, str | None]]:
-    """Odd and long texts, with repeated rows, a repeated id and null ids."""
+    """Odd and long texts, with repeated rows, a repeated id, extreme ids and null ids."""
     long_text = prose(900, 1)
     repeats = [(50, long_text), (50, long_text), (50, prose(700, 2)), (51, "twice"), (51, "twice")]
-    return [*enumerate(ODD_TEXTS), *repeats, (None, long_text), (None, "short"), (None, None)]
+    extremes = [(2**63 - 1, prose(60, 3)), (-(2**63), prose(60, 4))]
+    without_id = [(None, long_text), (None, "short"), (None, None)]
+    return [*enumerate(ODD_TEXTS), *repeats, *extremes, *without_id]
 
 
 def with_clashing_columns(rows: DataFrame) -> DataFrame:
