@@ -13,10 +13,11 @@ from pyspark.sql.types import DataType, DoubleType, IntegerType, StringType, Tim
 from logtally.functions.text import matches_whole
 
 _PARSER_COLUMNS = 4096
+_PARSER_LINE_END = chr(0xFFFF)
 _DIALECT = {
     "maxColumns": str(_PARSER_COLUMNS),
-    # A backslash escapes a quote and nothing else.
-    "charToEscapeQuoteEscaping": "\0",
+    # A backslash escapes a quote and nothing else, so this is a character that never gets here.
+    "charToEscapeQuoteEscaping": _PARSER_LINE_END,
 }
 
 _DECIMAL = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
@@ -33,7 +34,7 @@ def with_text_fields(lines: DataFrame, names: Sequence[str]) -> DataFrame:
     and ends a line at U+FFFF, so long lines and those are split by a slower pattern instead.
     """
     line, schema = F.col("line_text"), ", ".join(f"`{name}` STRING" for name in names)
-    is_usual = (F.octet_length(line) < _PARSER_COLUMNS) & ~line.contains("￿")
+    is_usual = (F.octet_length(line) < _PARSER_COLUMNS) & ~line.contains(_PARSER_LINE_END)
 
     def named(values: Column) -> Column:
         return F.struct(*[F.get(values, at).alias(name) for at, name in enumerate(names)])

@@ -1,16 +1,19 @@
 """Reading landed CSV files. The corrupted lines are made up for the tests."""
 
+import re
 from datetime import UTC, datetime
+from itertools import product
 
 import pytest
 
 from logtally.domains import ECOMMERCE, REQUEST
+from logtally.functions.csv_fields import with_text_fields
 from logtally.plans.audits import request_audit
 from logtally.sources import file_sets
 from logtally.sources.csv_logs import scan_logs, scan_logs_by_file
 from logtally.sources.file_sets import FileSet, list_files
 from logtally.storage.files import Folder
-from tests.builders import bag, land, rows_of
+from tests.builders import bag, frame, land, rows_of
 
 
 def test_malformed_lines_count_in_the_audit_with_the_fields_they_have(spark, tmp_path):
@@ -70,6 +73,18 @@ def test_every_line_with_a_visible_character_is_exactly_one_row(spark, tmp_path,
     assert uris == bag(*[(uri,) for uri in expected])
 
 
+@pytest.mark.parametrize("tail", [",,", ",," + "x" * 5000], ids=["usual", "long"])
+def test_every_short_mix_of_special_characters_is_split_by_the_rules(spark, tail):
+    lines = ["".join(mix) for size in range(5) for mix in product('",\\ \r\0a', repeat=size)]
+    split = with_text_fields(frame(spark, "line_text STRING", [(x + tail,) for x in lines]), "ab")
+    field = r'"(?:\\"|\\(?!")|[^"\\])*"|[^",]*'
+    for line, found in zip(lines, split.select("a", "b").collect(), strict=True):
+        if re.fullmatch(f"(?:(?:{field}),)*", f"{line},"):
+            written = re.findall(f"({field}),", f"{line},,")[:2]
+            values = [w[1:-1].replace('\\"', '"') if w.startswith('"') else w for w in written]
+            assert list(found) == [value or None for value in values], repr(line)
+
+
 def test_all_csv_files_directly_in_the_folder_are_read_and_no_others(spark, tmp_path):
     read = ["a.csv", "b c+d%20é[1].csv", ".g.csv", "_g.csv", "_g=1.csv"]
     nested = ["held/a.csv", "day=1/h.csv", "i.csv/j.csv", "_k.csv/l.csv"]
