@@ -71,7 +71,8 @@ def column_function(function: Callable, returns: str) -> Callable[..., Column]:
         parts = [pa.array(starmap(function, _values(part)), arrow_type) for part in slices(batch)]
         return pa.concat_arrays([pa.array([], arrow_type), *parts])
 
-    return F.arrow_udf(run, returns)
+    # Otherwise a filter on the result would compute it a second time.
+    return F.arrow_udf(run, returns).asNondeterministic()
 
 
 def _values(batch: pa.RecordBatch) -> Iterator[tuple]:
