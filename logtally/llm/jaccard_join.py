@@ -1,11 +1,12 @@
 """A similarity self-join of documents on word shingles, and near-duplicate removal by it.
 
 1. Documents with equal shingle sets become one *node*, so copies are never compared.
-2. Nodes that share a band of their MinHash signatures share a bucket. A large bucket is cut into
-   blocks, and each pair of blocks is a *tile* of bounded size for one task.
-3. A tile takes the pairs whose first shared band is its own, and prunes them by the Bayesian test.
-4. Only nodes in surviving pairs fetch their texts, and those pairs are verified on the shingles.
-5. A tile reports link counts and a spanning forest, never its pairs. Components of the forests are
+2. Nodes that share a band of their MinHash signatures share a bucket. In crowded buckets, `cliques`
+   proves most near copies linked to each other, so that only their pairs with outsiders remain.
+3. A bucket is cut into blocks, and each pair of blocks is a *tile* of bounded size for one task.
+4. A tile takes the pairs whose first shared band is its own, and prunes them by the Bayesian test.
+5. Only nodes in surviving pairs fetch their texts, and those pairs are verified on the shingles.
+6. A tile reports link counts and a spanning forest, never its pairs. Components of the forests are
    the classes.
 """
 
@@ -15,7 +16,9 @@ from dataclasses import dataclass
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from logtally.llm.cliques import clique_links, crowds
 from logtally.llm.corpus import (
     DOCUMENT_KEY,
     boxed,
@@ -30,9 +33,13 @@ from logtally.llm.minhash import SIGNATURE_VALUE, ShingleSimilarity
 from logtally.llm.tasks import map_groups, map_rows
 from logtally.operators.graphs import connected_components
 from logtally.operators.joins import lookup_join
-from logtally.storage.scratch import materialize
+from logtally.sources.literals import empty_frame
+from logtally.storage.scratch import Materialized, materialize
 
 _TILE = ["band", "bucket", "low_block", "high_block"]
+_LINKS = "node BIGINT, links BIGINT, root BIGINT"
+# In a smaller bucket, comparing all pairs costs less than looking for a clique.
+_CROWD_NODES = 128
 # A node weighs at least this many shingles, which bounds the pairs of a tile as well as its text.
 _LEAST_WEIGHT = 500
 
@@ -97,8 +104,10 @@ def _class_members(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        candidates = _pruned(_tiles(nodes, similarity, block_shingles), similarity)
-        links = _verified(candidates, nodes, docs, similarity)
+        buckets = _shared_buckets(nodes, similarity)
+        cliques = _cliques(buckets, nodes, docs, similarity)
+        candidates = _pruned(_tiles(buckets.rows, cliques, nodes, block_shingles), similarity)
+        links = _verified(candidates, nodes, docs, similarity).unionByName(cliques)
         classes = _linked_classes(nodes, links)
         rows = sketches.select("document", "digest")
         return lookup_join(rows, classes, ["digest"], "left").select(
@@ -110,31 +119,72 @@ def _class_members(
     return stored_result(docs.sparkSession, compute).rows
 
 
-def _tiles(nodes: DataFrame, similarity: ShingleSimilarity, block_shingles: int) -> DataFrame:
-    """Each `node` of a shared bucket with its `block` and `signature`, once per tile that it is in.
+def _shared_buckets(nodes: DataFrame, similarity: ShingleSimilarity) -> Materialized:
+    """Each `node` and its `size` in every `band` whose `bucket` has several `nodes`.
 
-    Buckets are sized on their hashes alone, so signatures travel only where they meet another.
+    Buckets are counted on their hashes alone, so signatures travel only where they meet another.
     """
     width = similarity.band_values * SIGNATURE_VALUE.itemsize
     values = F.substring("signature", F.col("band") * width + 1, width)
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
         "band", F.xxhash64("band", values).alias("bucket"), "node", "size"
     )
+    shared = banded.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1")
+    in_shared = lookup_join(banded, shared, ["bucket"], rows_per_key="nodes")
+    return materialize(in_shared, largest=F.zeroifnull(F.max("nodes")))
+
+
+def _cliques(
+    buckets: Materialized, nodes: DataFrame, docs: DataFrame, similarity: ShingleSimilarity
+) -> DataFrame:
+    """The links within the cliques of crowded buckets, in the form that tiles report theirs."""
+    if buckets.observed["largest"] < _CROWD_NODES:
+        return empty_frame(docs.sparkSession, StructType.fromDDL(_LINKS))
+    in_crowds = crowds(buckets.rows.where(F.col("nodes") >= _CROWD_NODES))
+    return stored(clique_links(stored(_with_texts(in_crowds, nodes, docs)), similarity))
+
+
+def _with_texts(wanted: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Add the `copies` and the `text` to rows that each name a different `node`."""
+    named = wanted.join(nodes.select("node", "document", "copies"), "node")
+    return lookup_join(keyed_texts(docs), named, ["document"]).dropDuplicates(["node"])
+
+
+def _tiles(
+    buckets: DataFrame, cliques: DataFrame, nodes: DataFrame, block_shingles: int
+) -> DataFrame:
+    """Each `node` with its `block`, `clique` and `signature`, once per tile that it is in.
+
+    A bucket's heaviest clique has the last blocks to itself, and no tile pairs two of those. A node
+    outside all cliques counts as one of its own.
+    """
+    placed = buckets.join(cliques.select("node", F.col("root").alias("clique")), "node", "left")
     weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
-    shared = (
-        banded.groupBy("bucket")
-        .agg(F.count("*").alias("nodes"), F.ceil(F.sum(weight) / block_shingles).alias("blocks"))
-        .where("nodes > 1")
-        .drop("nodes")
+    heaviest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
+    settled_weight = F.zeroifnull(heaviest["weight"])
+    layouts = (
+        placed.groupBy("bucket", "clique")
+        .agg(F.sum(weight).alias("weight"))
+        .groupBy("bucket")
+        .agg(
+            heaviest["clique"].alias("settled"),
+            F.ceil(settled_weight / block_shingles).alias("settled_blocks"),
+            F.ceil((F.sum("weight") - settled_weight) / block_shingles).alias("open_blocks"),
+        )
+        .where("open_blocks > 0")
     )
+    is_settled, lot = F.col("clique") == F.col("settled"), F.xxhash64("node")
+    n_open, n_settled = F.col("open_blocks"), F.col("settled_blocks")
+    block = F.when(is_settled, n_open + F.pmod(lot, n_settled)).otherwise(F.pmod(lot, n_open))
+    blocks_to_meet = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     return (
-        lookup_join(banded, shared, ["bucket"])
+        lookup_join(placed, layouts, ["bucket"])
         .join(nodes.select("node", "signature"), "node")
-        .withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .withColumn("low_block", F.least("block", "other"))
         .withColumn("high_block", F.greatest("block", "other"))
-        .select(*_TILE, "block", "node", "signature")
+        .select(*_TILE, "node", "block", F.coalesce("clique", "node").alias("clique"), "signature")
     )
 
 
@@ -146,12 +196,16 @@ class _Tile:
     high_block: int
 
     def candidate_pairs(
-        self, blocks: tuple[int, ...], signatures: tuple[bytes, ...], similarity: ShingleSimilarity
+        self,
+        blocks: tuple[int, ...],
+        cliques: tuple[int, ...],
+        signatures: tuple[bytes, ...],
+        similarity: ShingleSimilarity,
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The positions of the plausible pairs that no other tile is responsible for."""
+        """The positions of the plausible pairs that no clique or other tile accounts for."""
         values = np.frombuffer(b"".join(signatures), SIGNATURE_VALUE).reshape(len(blocks), -1)
         sides = np.arange(len(blocks)) if self.low_block == self.high_block else np.array(blocks)
-        own = sides[:, None] < sides
+        own = (sides[:, None] < sides) & np.not_equal.outer(cliques, cliques)
         width = similarity.band_values * SIGNATURE_VALUE.itemsize
         for at in range(0, self.band * width, width):
             seen: dict[bytes, int] = {}
@@ -167,8 +221,8 @@ def _pruned(tiles: DataFrame, similarity: ShingleSimilarity) -> DataFrame:
     """The rows of the tiles that are in a plausible pair."""
 
     def prune(tile: tuple, members: list[tuple]) -> Iterator[tuple]:
-        blocks, _, signatures = zip(*members)
-        left, right = _Tile(*tile).candidate_pairs(blocks, signatures, similarity)
+        _, blocks, cliques, signatures = zip(*members)
+        left, right = _Tile(*tile).candidate_pairs(blocks, cliques, signatures, similarity)
         for at in {*left.tolist(), *right.tolist()}:
             yield *tile, *members[at]
 
@@ -181,8 +235,8 @@ def _verified(
     """Per tile and linked `node`: the rows it `links` to, and the `root` of its tree there."""
 
     def verify(tile: tuple, members: list[tuple]) -> Iterator[tuple]:
-        ids, blocks, signatures, copies, texts = zip(*sorted(members))
-        pairs = _Tile(*tile).candidate_pairs(blocks, signatures, similarity)
+        ids, blocks, cliques, signatures, copies, texts = zip(*sorted(members))
+        pairs = _Tile(*tile).candidate_pairs(blocks, cliques, signatures, similarity)
         left, right = _similar_pairs(texts, *pairs, similarity)
         ends, partners = np.concatenate([left, right]), np.concatenate([right, left])
         links = np.bincount(ends, np.array(copies)[partners])
@@ -190,12 +244,9 @@ def _verified(
         for at in links.nonzero()[0]:
             yield ids[at], int(links[at]), ids[roots[at]]
 
-    in_pairs = candidates.select("node").distinct()
-    needed = nodes.join(in_pairs, "node").select("document", "node", "copies")
-    texts = lookup_join(keyed_texts(docs), needed, ["document"])
-    members = candidates.join(texts.dropDuplicates(["node"]), "node")
-    arguments = members.select(*_TILE, "node", "block", "signature", "copies", "text")
-    return stored(map_groups(arguments, _TILE, verify, "node BIGINT, links BIGINT, root BIGINT"))
+    texts = _with_texts(candidates.select("node").distinct(), nodes, docs)
+    arguments = candidates.join(texts, "node").select(*candidates.columns, "copies", "text")
+    return stored(map_groups(arguments, _TILE, verify, _LINKS))
 
 
 def _similar_pairs(

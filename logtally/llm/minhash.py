@@ -62,10 +62,14 @@ class ShingleSimilarity:
         bounds = pairwise(accumulate(map(len, padded), initial=0))
         return [_distinct(runs[start : end - size + 1]) for start, end in bounds]
 
+    def shingle_hashes(self, text: str) -> np.ndarray:
+        """The 64-bit hashes of a text's distinct shingles, sorted. There is at least one."""
+        words = word_hashes(text)
+        return _distinct(gram_hashes(words, min(self.shingle_words, len(words))))
+
     def sketch(self, text: str) -> tuple[bytes, int, bytes]:
         """A 128-bit digest of a text's shingle set, the size of the set, and its signature."""
-        words = word_hashes(text)
-        hashes = _distinct(gram_hashes(words, min(self.shingle_words, len(words))))
+        hashes = self.shingle_hashes(text)
         odd = hashes.astype(np.uint32)[:, None] | np.uint32(1)
         least = self._permutations * odd[0]
         for at in range(0, len(odd), _SHINGLES_PER_BLOCK):

@@ -4,7 +4,10 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from logtally.llm.cliques import assured_similarity
 from logtally.llm.jaccard_join import keep_one_per_class, similarity_classes
 from logtally.llm.minhash import SIGNATURE_VALUE, ShingleSimilarity
 from logtally.llm.queries import near_duplicate_classes
@@ -85,6 +88,40 @@ def test_small_tiles_and_shuffled_joins_find_every_link_once(spark, without_broa
     assert bag(found) == Counter(brute_force_classes(crowded_rows()))
 
 
+@given(st.lists(st.sets(st.integers(0, 59), max_size=12), min_size=2, max_size=2))
+def test_two_sets_are_at_least_as_similar_as_a_centre_assures(changes):
+    centre = set(range(40))
+    one, other = sets = [centre ^ changed for changed in changes]
+    assured = min(assured_similarity(np.array([*centre]), np.array([*own])) for own in sets)
+    assert len(one & other) / len(one | other) >= assured
+
+
+def test_cliques_and_their_outsiders_have_the_links_of_brute_force(spark, without_broadcasts):
+    # Two crowds that overlap, each with members near its centre, far from it, and copied.
+    track = words(175, 7)
+    bases = track[:150], track[25:]
+    rows = [(n, edited(bases[n % 2], 1 if n % 7 else 2 + n % 3, n)) for n in range(560)]
+    rows += [*rows[:20], (None, rows[3][1]), (900, " ".join(track[12:162])), *odd_rows()]
+    found = similarity_classes(documents(spark, rows), block_shingles=20_000)
+    assert bag(found) == Counter(brute_force_classes(rows))
+
+
+def test_a_crowd_of_near_copies_is_compared_only_with_its_outsiders(spark):
+    compared = spark.sparkContext.accumulator(0)
+
+    class Counting(ShingleSimilarity):
+        def plausible_pairs(self, signatures, left, right):
+            compared.add(len(left))
+            return super().plausible_pairs(signatures, left, right)
+
+    base, crowd = words(200, 8), 3000
+    rows = [(n, edited(base, 1, n)) for n in range(crowd)] + [(crowd, " ".join(base[:175]))]
+    found = similarity_classes(documents(spark, rows), Counting())
+    assert bag(found) == Counter((doc_id, 0, crowd) for doc_id, _ in rows)
+    # Each pair is looked at when it is pruned, and again when it is verified.
+    assert compared.value == 2 * crowd
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, other = prose(200, 1), prose(200, 2)
     kept = [(1, text), (1, other), (4, None), (None, "alone")]
