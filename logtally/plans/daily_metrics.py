@@ -1,13 +1,17 @@
 """Audit metrics per URI and day of request, restated when late rows arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from logtally.functions.hashing import sha256_bytes
 from logtally.functions.times import utc_date
+from logtally.operators.joins import lookup_join
 from logtally.operators.metrics import PARTIAL_TOTALS_DDL, audit_of_partials, partial_totals
 from logtally.schemas import DAILY_URI_METRICS
-from logtally.storage.versioned import LoadId, VersionedTable
+from logtally.storage.scratch import materialize, scratch_scope
+from logtally.storage.versioned import Day, LoadId, VersionedTable, day_of
 
+_KEYS = ["log_date", "uri"]
 _PARTIALS = f"log_date DATE, uri STRING, visitor BINARY, {PARTIAL_TOTALS_DDL}"
 
 
@@ -15,7 +19,8 @@ class DailyUriMetrics:
     """A table of daily metrics that always equals one audit of everything loaded so far.
 
     Distinct visitors cannot be added across loads, so partial totals per day, URI and hashed
-    visitor are kept beside it. A load reads and rewrites only the days that it has rows for.
+    visitor are kept beside it. A load rewrites only the days that it has rows for, and within them
+    aggregates only the URIs that it has rows for.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -27,6 +32,30 @@ class DailyUriMetrics:
         by_visitor = logs.groupBy(utc_date("request_ts").alias("log_date"), "uri", "client_ip")
         partials = by_visitor.agg(*partial_totals())
         self.partials.append(partials.withColumn("visitor", sha256_bytes("client_ip")), load)
-        days = self.partials.days_added_by(load)
-        restated = audit_of_partials(self.partials.read(days), ["log_date", "uri"], "visitor")
-        self.metrics.replace(restated, load, days)
+        if not self.metrics.current().has(load):
+            with scratch_scope(logs.sparkSession):
+                self._restate(load)
+
+    def _restate(self, load: LoadId) -> None:
+        """Bring the metrics up to the partial totals, also those of loads that were cut off."""
+        partials, metrics = self.partials.current(), self.metrics.current()
+        added = self.partials.folders_added_since(metrics.notes.get("partials_version", 0))
+        days = {day_of(folder) for folder in added}
+        stored_days = days & {day_of(folder) for folder in metrics.folders}
+        rows = audit_of_partials(self.partials.read(days - stored_days), _KEYS, "visitor")
+        if stored_days:
+            late = self.partials.read_folders([f for f in added if day_of(f) in stored_days])
+            rows = rows.unionByName(self._with_late_totals(late, stored_days))
+        self.metrics.replace(rows, load, days, partials_version=partials.number)
+
+    def _with_late_totals(self, late: DataFrame, days: set[Day]) -> DataFrame:
+        """The stored metrics of these days, with the keys of the late totals aggregated anew."""
+        # The hash treats null as a value. A collision only restates a key that has not changed.
+        key = F.xxhash64(*_KEYS).alias("key")
+        touched = materialize(late.select(key).distinct())
+
+        def by_touched(table: VersionedTable, how: str) -> DataFrame:
+            return lookup_join(table.read(days).select("*", key), touched, ["key"], how).drop("key")
+
+        restated = audit_of_partials(by_touched(self.partials, "semi"), _KEYS, "visitor")
+        return by_touched(self.metrics, "anti").unionByName(restated)

@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field
 from datetime import date
+from itertools import pairwise
 from typing import Any
 
 import numpy as np
@@ -184,6 +185,12 @@ class VersionedTable:
             added, version = version.added, self._version(version.number - 1)
         return {day_of(folder) for folder in added}
 
+    def folders_added_since(self, number: int) -> list[str]:
+        """The folders that loads wrote after that version. A compaction is not a load."""
+        versions = map(self._version, range(number, self.journal.last_number() + 1))
+        loaded = [after for before, after in pairwise(versions) if after.loads != before.loads]
+        return [folder for version in loaded for folder in version.added]
+
     def folder_sizes(self) -> list[int]:
         """The bytes in each of the current folders."""
         return [self._data.usage(folder)[1] for folder in self.current().folders]

@@ -5,6 +5,8 @@ from unittest import mock
 import pytest
 
 from logtally.domains import REQUEST
+from logtally.operators.metrics import audit_of_partials
+from logtally.plans import daily_metrics
 from logtally.plans.audits import request_audit
 from logtally.plans.daily_metrics import DailyUriMetrics
 from logtally.plans.metrics_store import MetricsStore
@@ -51,6 +53,38 @@ def test_a_late_load_restates_only_its_days_and_counts_a_known_visitor_once(spar
     assert daily.metrics.current().number == 2
 
 
+def test_a_late_load_aggregates_only_its_uris_and_keeps_the_others(spark, tmp_path):
+    daily = DailyUriMetrics(spark, str(tmp_path))
+    first = request_log(spark, request(), request(uri=None), request(uri="/untouched"))
+    daily.load(first, LoadId("first"))
+    daily.partials.compact()
+    aggregated = set()
+
+    def recording(partials, *arguments):
+        aggregated.update(row.uri for row in partials.collect())
+        return audit_of_partials(partials, *arguments)
+
+    with mock.patch.object(daily_metrics, "audit_of_partials", recording):
+        daily.load(request_log(spark, request(), request(uri=None)), LoadId("late"))
+
+    assert aggregated == {"/", None}
+    assert rows_of(daily.metrics.read(), "uri", "total_accesses") == bag(
+        ("/", 2), (None, 2), ("/untouched", 1)
+    )
+
+
+def test_the_next_load_finishes_one_that_was_cut_off(spark, tmp_path):
+    daily = DailyUriMetrics(spark, str(tmp_path))
+    daily.load(request_log(spark, request()), LoadId("first"))
+    late = request_log(spark, request())
+    fails_once(daily.metrics, "replace", lambda: daily.load(late, LoadId("late")))
+    daily.load(request_log(spark, request(uri="/next")), LoadId("next"))
+    expected = bag(("/", 2), ("/next", 1))
+    assert rows_of(daily.metrics.read(), "uri", "total_accesses") == expected
+    daily.load(late, LoadId("late"))
+    assert rows_of(daily.metrics.read(), "uri", "total_accesses") == expected
+
+
 def test_running_totals_go_on_from_what_is_stored(spark, tmp_path):
     first_week = request_log(spark, request(), request(uri="/once"), request(client_ip=None))
     RunningUriTotals(spark, str(tmp_path)).load(first_week, LoadId("weeks", 1))
