@@ -5,9 +5,9 @@ a' of its shingles and add b and b' of their own, their similarity is at least
 
     (|C| - a - a') / (|C| + b + b'),
 
-which lies between (|C| - 2a) / (|C| + 2b) and the same for a' and b'. So the members whose own ratio
-reaches the threshold are all linked to each other: they are a *clique*. This holds for any centre,
-so the choice of crowds and centres decides how much work is saved, and never a result.
+which lies between (|C| - 2a) / (|C| + 2b) and the same for a' and b'. So the members whose own
+ratio reaches the threshold are all linked to each other: they are a *clique*. This holds for any
+centre, so the choice of crowds and centres decides how much work is saved, and never a result.
 """
 
 from collections.abc import Iterator
@@ -27,8 +27,8 @@ _VOTERS = 9
 def crowds(buckets: DataFrame) -> DataFrame:
     """The `crowd` of each `node`, from the rows of each `bucket` with its number of `nodes`.
 
-    Near copies fill one large bucket per band, and each misses a few of them. To agree all the same,
-    they name their crowd after the largest bucket of anyone whom they meet.
+    Near copies fill one large bucket per band, and each misses a few of them. To agree anyway, they
+    name their crowd after the largest bucket of anyone whom they meet.
     """
     own = buckets.groupBy("node").agg(F.max(F.struct("nodes", "bucket")).alias("largest"))
     met = buckets.join(own, "node").groupBy("bucket").agg(F.max("largest").alias("largest"))

@@ -120,14 +120,14 @@ def _class_members(
 
 
 def _shared_buckets(nodes: DataFrame, similarity: ShingleSimilarity) -> Materialized:
-    """Each `node` and its `size` in every `band` whose `bucket` has several `nodes`.
+    """Each `node` in every `band` whose `bucket` has several `nodes`.
 
     Buckets are counted on their hashes alone, so signatures travel only where they meet another.
     """
     width = similarity.band_values * SIGNATURE_VALUE.itemsize
     values = F.substring("signature", F.col("band") * width + 1, width)
     banded = nodes.withColumn("band", F.explode(F.lit(list(range(similarity.bands))))).select(
-        "band", F.xxhash64("band", values).alias("bucket"), "node", "size"
+        "band", F.xxhash64("band", values).alias("bucket"), "node"
     )
     shared = banded.groupBy("bucket").agg(F.count("*").alias("nodes")).where("nodes > 1")
     in_shared = lookup_join(banded, shared, ["bucket"], rows_per_key="nodes")
@@ -158,7 +158,14 @@ def _tiles(
     A bucket's heaviest clique has the last blocks to itself, and no tile pairs two of those. A node
     outside all cliques counts as one of its own.
     """
-    placed = buckets.join(cliques.select("node", F.col("root").alias("clique")), "node", "left")
+    # A node has a row for each of its bands, but fetches its signature and its clique only once.
+    by_node = stored(
+        buckets.groupBy("node")
+        .agg(F.collect_list(F.struct("band", "bucket")).alias("places"))
+        .join(nodes.select("node", "size", "signature"), "node")
+        .join(cliques.select("node", F.col("root").alias("clique")), "node", "left")
+    )
+    placed = by_node.select("node", "size", "signature", "clique", F.inline("places"))
     weight = F.least(F.greatest("size", F.lit(_LEAST_WEIGHT)), F.lit(block_shingles))
     heaviest = F.max(F.when(F.col("clique").isNotNull(), F.struct("weight", "clique")))
     settled_weight = F.zeroifnull(heaviest["weight"])
@@ -179,7 +186,6 @@ def _tiles(
     blocks_to_meet = F.when(is_settled, n_open).otherwise(n_open + n_settled)
     return (
         lookup_join(placed, layouts, ["bucket"])
-        .join(nodes.select("node", "signature"), "node")
         .withColumn("block", block)
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks_to_meet - 1)))
         .withColumn("low_block", F.least("block", "other"))
