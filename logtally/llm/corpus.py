@@ -20,6 +20,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `documents` of a data folder, in enough parts to keep the cluster busy.
+
+    Spark cannot divide a Parquet row group, and the work on a text costs far more than reading it.
+    So a table that would occupy less than a quarter of the cores is first copied in smaller parts.
+    """
+    docs, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    # No column is read, so this opens only the footers of the files.
+    busy_tasks = docs.select(F.spark_partition_id()).distinct().count()
+    return stored(docs.repartition(cores)) if 0 < busy_tasks < cores / 4 else docs
+
+
 def whole_text(name: str = "text") -> Column:
     """A document's text. Null is the empty text, and a broken UTF-8 sequence is U+FFFD."""
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit(""))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.llm.byte_bpe import TreeCodec, decoded, encode_documents, token_count
-from logtally.llm.corpus import read_table
+from logtally.llm.corpus import read_documents, read_table
 from logtally.llm.curve_search import approximate_neighbours
 from logtally.llm.jaccard_join import similarity_classes
 from logtally.llm.packing import cut_pieces, pack_pieces
@@ -47,7 +47,7 @@ QUALIFY rank <= 5
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, with digests of its ids and of what they decode to."""
     codec = TreeCodec(RankVocabulary.from_file(vocabulary_path("byte_bpe_multi_50k.tiktoken")))
-    return encode_documents(read_table(spark, data_dir, "documents"), codec).select(
+    return encode_documents(read_documents(spark, data_dir), codec).select(
         "doc_id",
         token_count(F.col("ids")).alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
@@ -57,7 +57,7 @@ def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the training sequences."""
-    return sequence_plan(read_table(spark, data_dir, "documents"))
+    return sequence_plan(read_documents(spark, data_dir))
 
 
 def sequence_plan(docs: DataFrame) -> DataFrame:
@@ -77,8 +77,8 @@ def sharded_documents(spark: SparkSession, data_dir: str, path: str | None = Non
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality score and verdict, and whether its label was held out."""
-    docs = read_table(spark, data_dir, "documents")
-    return score_quality(docs, quality_model(spark, data_dir)).select(
+    docs = read_documents(spark, data_dir)
+    return score_quality(docs, quality_model(docs, data_dir)).select(
         "doc_id",
         _is_held_out().alias("held_out"),
         "score",
@@ -86,10 +86,10 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
+def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """The classifier learnt from a folder's labels, without the fifth that is held out."""
-    labels = read_table(spark, data_dir, "labels").where(~_is_held_out())
-    return QualityModel.fit(read_table(spark, data_dir, "documents"), labels)
+    labels = read_table(docs.sparkSession, data_dir, "labels").where(~_is_held_out())
+    return QualityModel.fit(docs, labels)
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,20 +100,19 @@ def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def deduplicated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the passages of earlier ones, and what was removed."""
-    docs = read_table(spark, data_dir, "documents")
-    return remove_repeated_passages(docs.select("doc_id", "text"))
+    return remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"))
 
 
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and tokens, and whether it is longer than the limit."""
     tokenizer = JsonTokenizer.from_file(vocabulary_path("byte_bpe_50k.json"))
-    counts = count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    counts = count_tokens(read_documents(spark, data_dir), tokenizer)
     return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's class of near duplicates, and to how many documents it is similar."""
-    return similarity_classes(read_table(spark, data_dir, "documents"))
+    return similarity_classes(read_documents(spark, data_dir))
 
 
 def quantized_top_matches(spark: SparkSession, data_dir: str) -> DataFrame:
