@@ -9,7 +9,7 @@ the columns that they are given.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from logtally.llm.corpus import read_table, stored
+from logtally.llm.corpus import read_documents, stored
 from logtally.llm.jaccard_join import keep_one_per_class
 from logtally.llm.passages import without_repeated_passages
 from logtally.llm.quality import keep_good_quality
@@ -18,7 +18,8 @@ from logtally.llm.queries import QUALITY_THRESHOLD, quality_model, sequence_plan
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the classifier, learnt from the folder's labels, rejects."""
-    return keep_good_quality(docs, quality_model(spark, sf_dir), QUALITY_THRESHOLD)
+    model = quality_model(read_documents(spark, sf_dir), sf_dir)
+    return keep_good_quality(docs, model, QUALITY_THRESHOLD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -50,7 +51,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the `documents` of a data folder."""
-    docs = read_table(spark, sf_dir, "documents")
+    docs = read_documents(spark, sf_dir)
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
