@@ -62,6 +62,20 @@ def map_groups(
     return _map_stream(keys_first.repartition(*keys).sortWithinPartitions(*keys), apply, schema)
 
 
+def map_sorted_groups(
+    rows: DataFrame, key: str, function: Callable[[pa.RecordBatch], Iterable[list]], schema: str
+) -> DataFrame:
+    """As `map_batches`, for batches that are sorted by a number and hold all rows of each one."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in _whole_groups(batches, key):
+            for columns in function(part):
+                yield pa.record_batch(columns, schema=arrow_schema)
+
+    return rows.repartition(key).sortWithinPartitions(key).mapInArrow(run, schema)
+
+
 def column_function(function: Callable, returns: str) -> Callable[..., Column]:
     """Make a column expression of a function that takes one value of each argument column."""
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
@@ -75,6 +89,23 @@ def column_function(function: Callable, returns: str) -> Callable[..., Column]:
     return F.arrow_udf(run, returns).asNondeterministic()
 
 
+def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    pending = []
+    for batch in filter(len, batches):
+        keys = batch[key].to_numpy()
+        if last_start := int(keys.searchsorted(keys[-1])):
+            yield _joined([*pending, batch.slice(0, last_start)])
+            pending = []
+        pending.append(batch.slice(last_start))
+    if pending:
+        yield _joined(pending)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    columns = zip(*[batch.columns for batch in batches])
+    return pa.record_batch(list(map(pa.concat_arrays, columns)), schema=batches[0].schema)
+
+
 def _values(batch: pa.RecordBatch) -> Iterator[tuple]:
     return zip(*[column.to_pylist() for column in batch.columns])
 

@@ -1,5 +1,5 @@
 from collections import Counter, defaultdict
-from itertools import combinations, pairwise
+from itertools import combinations, pairwise, product
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -112,6 +112,29 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark):
     assert bag(result) == {(True, 0): 1, (False, 60): 1499}
 
 
+def removed_words(spark, texts, **options):
+    docs = documents(spark, [(n, " ".join(words)) for n, words in enumerate(texts)])
+    rows = remove_repeated_passages(docs, **options).collect()
+    return [row.removed_words for row in sorted(rows)]
+
+
+def test_near_repeats_are_cut_down_to_the_least_identity(spark):
+    # The edits are made up for the test: evenly spread, or scattered and of all three kinds.
+    random, pairs = np.random.default_rng(0), []
+    for step in (5, 6, 8, 10, 20):
+        source = run(f"even{step}.", 124)
+        pairs.append((source, [w if (at + 1) % step else "x" for at, w in enumerate(source)]))
+    for n, (size, percent, _) in enumerate(product((50, 60, 100), (5, 10, 15, 20), range(20))):
+        target = run(f"scattered{n}.", size)
+        source = [[word] for word in target]
+        for at in random.choice(range(3, size - 3), size * percent // 100, replace=False):
+            source[at] = [["x"], [], ["x", target[at]]][random.integers(3) if n % 2 else 0]
+        pairs.append((sum(source, []), target))
+    removed = removed_words(spark, [text for pair in pairs for text in pair])
+    assert sum(map(bool, removed)) == len(pairs)
+    assert removed == [words for _, target in pairs for words in (0, len(target))]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
