@@ -135,6 +135,23 @@ def test_near_repeats_are_cut_down_to_the_least_identity(spark):
     assert removed == [words for _, target in pairs for words in (0, len(target))]
 
 
+def test_a_near_repeat_is_cut_however_many_earlier_documents_hold_its_fragments(spark):
+    # The changed words are made up for the test.
+    texts, expected = [], []
+    for name, copies in (("few", 1), ("many", 40)):
+        whole = run(name, 90)
+        texts += [
+            [*whole[start : start + 45], *run(f"{name}.{start}.{copy}.", 30)]
+            for start, copy in product((0, 22, 45), range(copies))
+        ]
+        texts += [whole, [*whole[:45], "changed", *whole[46:]]]
+        expected += [0] * (3 * copies + 1) + [90]
+    pieced = run("p", 52)
+    texts += [[*pieced[:45], *run("d", 30)], [*run("e", 30), *pieced[7:]], pieced]
+    texts += [["own", *pieced[:26], "changed", *pieced[27:], "words"]]
+    assert removed_words(spark, texts) == [*expected, 0, 0, 0, 52]
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
