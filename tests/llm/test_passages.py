@@ -152,6 +152,14 @@ def test_a_near_repeat_is_cut_however_many_earlier_documents_hold_its_fragments(
     assert removed_words(spark, texts) == [*expected, 0, 0, 0, 52]
 
 
+def test_an_exact_repeat_is_cut_where_its_source_is_partly_cut_itself(spark):
+    texts = []
+    for n in range(20):
+        old, new = run(f"x{n}.", 60), run(f"y{n}.", 30)
+        texts += [old, [*old, *new], [*old[-45:], *new[:6]]]
+    assert removed_words(spark, texts) == [0, 60, 51] * 20
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
