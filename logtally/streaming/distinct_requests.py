@@ -1,10 +1,11 @@
 """A pseudonymized table with each distinct request once, from a stream that repeats rows."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logtally.domains import REQUEST
-from logtally.functions.hashing import row_fingerprint
 from logtally.functions.times import MINUTE, slot_number, utc_date
 from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize
@@ -12,18 +13,24 @@ from logtally.schemas import HASHED_REQUEST_DDL
 from logtally.storage.versioned import LoadId, VersionedTable
 from logtally.streaming.job import StreamJob, materialize_with_days
 
+_FEWEST_ROWS_PER_TASK = 20_000
+_MOST_ROWS_PER_TASK = 400_000
+
 
 class DistinctRequestsStream(StreamJob):
     """A table of the requests that differ from all earlier ones in some log field.
 
     A copy can come any time later, so the stream's own deduplication would have to keep every
     request in its state for good. The table is that memory already: copies share their time, so a
-    batch reads only its own days, and shuffles only the fingerprints of its own minutes.
+    batch reads only its own days, and meets only the requests of its own minutes.
+
+    They meet in one shuffle, by ranges of time that are small enough to stay in memory. A range has
+    few days, so the task that finds its unseen requests also writes them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
-        schema = f"{HASHED_REQUEST_DDL}, fingerprint BINARY, log_date DATE"
+        schema = f"{HASHED_REQUEST_DDL}, log_date DATE"
         self.requests = VersionedTable(spark, f"{folder}/requests", schema, "log_date")
 
     def plan(self, requests: DataFrame) -> DataFrame:
@@ -32,11 +39,26 @@ class DistinctRequestsStream(StreamJob):
     def apply(self, batch: DataFrame, load: LoadId) -> None:
         minute = F.zeroifnull(slot_number("request_ts", MINUTE)).alias("minute")
         minutes, days = materialize_with_days(batch.select("log_date", minute).distinct())
-        stored = self.requests.read(days).select("fingerprint", minute)
-        seen = lookup_join(stored, minutes, ["minute"], "semi")
-        marked = batch.withColumn("fingerprint", row_fingerprint(REQUEST.schema))
-        unseen = marked.dropDuplicates(["fingerprint"]).join(seen, "fingerprint", "anti")
-        self.requests.append(pseudonymize(unseen, REQUEST), load)
+        stored = self.requests.read(days).select("*", minute)
+        seen = lookup_join(stored, minutes, ["minute"], "semi").drop("minute")
+        arrived = pseudonymize(batch, REQUEST).withColumn("is_new", F.lit(True))
+        rows = arrived.unionByName(seen.withColumn("is_new", F.lit(False)))
+
+        # The later fields divide the requests of one instant, and those without a time.
+        fields, address = self.requests.schema.names[:-1], REQUEST.address_hash
+        unseen = (
+            rows.withColumn(address, F.unhex(address))
+            .repartitionByRange(self._tasks_for(rows.count()), *fields)
+            .groupBy(*fields)
+            .agg(F.bool_and("is_new").alias("is_new"))
+            .where("is_new")
+            .withColumns({address: F.lower(F.hex(address)), "log_date": utc_date("request_ts")})
+        )
+        self.requests.append(unseen, load, rebalance=False)
 
     def read(self) -> DataFrame:
-        return self.requests.read().drop("fingerprint", "log_date")
+        return self.requests.read().drop("log_date")
+
+    def _tasks_for(self, rows: int) -> int:
+        busy_cores = min(self.spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
+        return max(ceil(rows / _MOST_ROWS_PER_TASK), busy_cores, 1)

@@ -114,6 +114,16 @@ def test_the_audit_counts_a_returning_visitor_once_and_rejects_rows_without_a_ur
     assert "10.0.0.1" not in rejected.asDict().values()
 
 
+def test_distinct_requests_are_stored_once_in_few_files_with_only_their_fields(spark, tmp_path):
+    job = DistinctRequestsStream(spark, str(tmp_path))
+    rows = [request(request_ts=at(seconds=n)) for n in range(40)]
+    rows += [request(request_ts=None), request(client_ip=None), request(client_ip="")]
+    feed(job, request_log(spark, *rows[10:], *rows[30:]))
+    assert feed(job, request_log(spark, *rows, *rows)).count() == len(rows)
+    files = list(tmp_path.joinpath("requests").rglob("part-*.parquet"))
+    assert [pq.read_schema(file).names for file in files] == [job.read().columns] * 3
+
+
 def test_a_backfilled_job_goes_on_with_live_files_but_is_not_backfilled_twice(spark, tmp_path):
     job, archive = RequestAuditStream(spark, str(tmp_path)), request_log(spark, request())
     replay(job, archive)
