@@ -37,26 +37,26 @@ _RANGES_PER_POINT = 1000
 def visitor_days(logs: DataFrame) -> DataFrame:
     """The exact measures of each hashed visitor's UTC day.
 
-    Requests are first combined per page, which spreads a busy visitor. Each hour of the day has a
-    bit mask of its active minutes, and masks can be merged across pages.
+    Requests are first combined per hour, with a bit mask of its active minutes, and apart from that
+    per page. Both spread a busy visitor. There are nearly as many pages of days as requests, so
+    their rows carry nothing but the key.
     """
-    counts, masks = behaviour_counts(), [f"minutes_{hour}" for hour in range(24)]
+    counts, day = behaviour_counts(), ["client_ip", "log_date"]
     minute = F.pmod(slot_number("request_ts", MINUTE), F.lit(60)).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), minute)
+    usable = where_present(logs, "client_ip", "request_ts")
+    dated = usable.withColumn("log_date", utc_date("request_ts"))
+    hours = dated.groupBy(*day, utc_hour("request_ts").alias("hour")).agg(
+        *named(counts), F.bit_count(F.bit_or(bit)).alias("active_minutes")
+    )
+    pages = dated.select(*day, page_of("uri").alias("page")).distinct()
     days = (
-        where_present(logs, "client_ip", "request_ts")
-        .withColumns({"hour": utc_hour("request_ts"), "bit": bit, "page": page_of("uri")})
-        .groupBy("client_ip", utc_date("request_ts").alias("log_date"), "page")
-        .agg(
-            *named(counts),
-            *[F.expr(f"bit_or(if(hour = {at}, bit, 0))").alias(masks[at]) for at in range(24)],
-        )
-        .groupBy("client_ip", "log_date")
+        hours.unionByName(pages, allowMissingColumns=True)
+        .groupBy(*day)
         .agg(
-            *sums(*counts),
+            *sums(*counts, "active_minutes"),
             F.count("page").alias("pages"),
-            sum((F.bit_or(mask) != 0).cast("long") for mask in masks).alias("active_hours"),
-            sum(F.bit_count(F.bit_or(mask)) for mask in masks).alias("active_minutes"),
+            F.count("hour").alias("active_hours"),
         )
         .withColumn("requests_per_minute", F.col("requests") / F.col("active_minutes"))
     )

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from itertools import product
 
 import numpy as np
@@ -182,6 +183,13 @@ def test_pages_hours_and_minutes_of_a_day_are_exact(spark):
     assert measures == bag((2880, 777, 24, 2.0), (1, 0, 1, 1.0))
 
 
+def test_the_pages_of_a_day_are_counted_without_carrying_its_other_measures(spark):
+    days = anomalies.visitor_days(request_log(spark, request(), request(uri="/other")))
+    plan = days._jdf.queryExecution().executedPlan().toString()
+    per_page = re.findall(r"Aggregate\(keys?=\[[^]]*page#[^]]*], functions=\[([^]]*)]", plan)
+    assert set(per_page) == {""}
+
+
 def test_neither_more_endpoints_nor_more_traffic_turn_fixed_words_into_variables(spark):
     names = ["".join(letters) for letters in product("ghijklmnop", repeat=2)]
     planted = {
