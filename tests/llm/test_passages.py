@@ -2,14 +2,24 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logtally.llm.chaining import Anchor, PassageRule, collinear_chains, shared_passages
+from logtally.llm import partners
+from logtally.llm import passages as passages_module
+from logtally.llm.chaining import (
+    Anchor,
+    PassageRule,
+    collinear_chains,
+    edit_distance,
+    shared_passages,
+)
+from logtally.llm.core_blocks import packed_blocks, repeated_cores
 from logtally.llm.passages import remove_repeated_passages
 from logtally.llm.queries import deduplicated_passages
-from logtally.llm.words import gram_hashes, word_hashes
+from logtally.llm.words import gram_hashes, word_hashes, word_hashes_of_all
 from tests.llm.corpora import ODD_TEXTS, bag, documents, prose, with_clashing_columns
 
 RULE = PassageRule()
@@ -160,6 +170,62 @@ def test_an_exact_repeat_is_cut_where_its_source_is_partly_cut_itself(spark):
     assert removed_words(spark, texts) == [0, 60, 51] * 20
 
 
+def test_texts_hashed_together_have_the_words_that_each_has_alone():
+    spaces = [chr(code) for code in range(0x3001) if chr(code).isspace()]
+    texts = [text or "" for text in ODD_TEXTS] + [f"ΟΣ{space}Σ\u200bb{space}" for space in spaces]
+    together = word_hashes_of_all(pa.array(["skipped", *texts]).slice(1))
+    assert [words.tolist() for words in together] == [word_hashes(t).tolist() for t in texts]
+
+
+def test_blocks_keep_every_repeated_core_in_a_few_bytes_each():
+    keys = [(2**63 - 1, 1), (-(2**63), -2), (7, 2**62)]
+    cores = np.random.default_rng(0).integers(0, 2**64, 30_000, np.uint64)
+    cores[[5, 10_000, 29_999]] = cores[5]
+    owners = pa.array([{"id": doc_id, "version": version} for doc_id, version in keys])
+    blocks = list(packed_blocks(cores, owners, [10_000] * 3, np.arange(30_000) > 5, 8))
+    assert sum(len(block) for *_, block in blocks) < 8 * len(cores)
+    found = [repeated_cores(bucket, [size], [block]) for bucket, size, block in blocks]
+    places = {tuple(row.values())[1:] for batch in found for row in batch.to_pylist()}
+    assert places == {(*keys[0], 5, False), (*keys[1], 0, True), (*keys[2], 9999, True)}
+
+
+LETTERS = st.lists(st.integers(1, 3), min_size=1, max_size=9)
+
+
+@settings(max_examples=200, deadline=None, database=None)
+@given(LETTERS, LETTERS)
+def test_each_prefix_gets_its_least_edit_distance(own, other):
+    found = partners._prefix_edits(*(np.array(side, np.uint8)[:, None] for side in (own, other)))
+    starts = [other[:end] for end in range(len(other) + 1)]
+    least = [min(edit_distance(own[:n], start) for start in starts) for n in range(len(own) + 1)]
+    assert found[:, 0].tolist() == least
+
+
+def test_pages_that_share_only_a_line_and_phrases_are_not_aligned(spark, monkeypatch):
+    def text(n):
+        own = [run(f"own{n}.{part}.", 12) for part in range(6)]
+        shared = [run("line", 12) if part == 3 else run(f"phrase{part}.", 3) for part in range(6)]
+        return [word for pair in zip(shared, own) for part in pair for word in part]
+
+    aligned, partner_matches = [], passages_module._partner_matches
+
+    def recording(found, paging):
+        aligned.append(found.count())
+        return partner_matches(found, paging)
+
+    monkeypatch.setattr(passages_module, "_partner_matches", recording)
+    assert removed_words(spark, [text(n) for n in range(20)]) == [0] * 20
+    assert aligned == []
+
+
+def test_cores_taken_in_parts_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(partners, "_SMALLEST_PART_BYTES", 1)
+    # The edits are made up for the test.
+    sources = [run(f"s{n}.", 59) for n in range(10)]
+    edited = [[w if (at + 1) % 5 else "x" for at, w in enumerate(words)] for words in sources]
+    assert removed_words(spark, sources + edited) == [0] * 10 + [59] * 10
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
