@@ -12,6 +12,9 @@ import base64
 import json
 import os
 import re
+import string
+import struct
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property, lru_cache
 from pathlib import Path
@@ -43,6 +46,10 @@ _NORMALIZERS_THAT_KEEP_CUTS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+# Letters that normalisation at most lower-cases, each by itself.
+_LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
+# Byte-level vocabularies spell a byte as in Latin-1, but these with the characters from U+0100 on.
+_RESPELLED = {byte: 256 + at for at, byte in enumerate([*range(33), *range(127, 161), 173])}
 _BRACKETED_TOKEN = re.compile(r"<[^<>\s,.]*>")
 # The pattern engine of tiktoken runs out of stack on a match of about a million characters.
 _LONGEST_SAFE_MATCH = 100_000
@@ -117,7 +124,7 @@ class JsonTokenizer:
 
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Texts are cut at stable cuts, and each word is encoded once."""
-        words, first_words = _cut_into_words(texts)
+        words, first_words = _cut_into_words(texts, self._memo.is_mark)
         coded = words.dictionary_encode()
         known = self._memo.look_up(coded.dictionary).cast(pa.large_binary())
         offsets, data = _buffers(known.take(coded.indices))
@@ -137,9 +144,15 @@ class JsonTokenizer:
 class _WordMemo:
     """The packed ids of the words that a worker process has met, in bounded memory."""
 
-    def __init__(self, tokenizer: tokenizers.Tokenizer):
+    def __init__(self, tokenizer: tokenizers.Tokenizer, config: dict):
         self.tokenizer = tokenizer
         self._words = self._ids = pa.array([], pa.binary())
+        added = "".join(token["content"] for token in config["added_tokens"])
+        marks = set(string.punctuation + string.digits) - set(added)
+        self.is_mark = np.array([chr(byte) in marks for byte in range(256)])
+        *self._splits, byte_level = _steps(config, "pre_tokenizer", "pretokenizers")
+        self._adds_space = byte_level["add_prefix_space"]
+        self._lowers = {"type": "Lowercase"} in _steps(config, "normalizer", "normalizers")
 
     def look_up(self, words: pa.Array) -> pa.Array:
         """The packed ids of distinct words."""
@@ -162,11 +175,24 @@ class _WordMemo:
         return ids.take(places)
 
     def _encode(self, words: pa.Array) -> pa.Array:
-        texts = words.cast(pa.string()).to_pylist()
-        encodings = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        packed = [np.array(encoding.ids, TOKEN_ID).tobytes() for encoding in encodings]
+        texts = words.cast(pa.string())
+        pattern = f"^[ \n]?{_LATIN_LETTERS}$" if self._splits else f"^ ?{_LATIN_LETTERS}$"
+        is_plain = np.array(pc.match_substring_regex(texts, pattern)) & (not self._adds_space)
+        others = texts.filter(~is_plain).to_pylist()
+        encodings = self.tokenizer.encode_batch_fast(others, add_special_tokens=False)
+        ids = (encoding.ids for encoding in encodings), self._merged(texts.filter(is_plain))
+        packed = [_packed(next(ids[plain])) for plain in is_plain.tolist()]
         return pa.array(packed, pa.binary())
 
+    def _merged(self, words: pa.Array) -> Iterator[list[int]]:
+        """The ids of plain words. Each is one match of the split pattern, so it is just merged."""
+        if self._splits:
+            words = pc.ascii_ltrim_whitespace(words)
+        joined = ",".join((pc.utf8_lower(words) if self._lowers else words).to_pylist())
+        spelled = joined.encode().decode("latin-1").translate(_RESPELLED).split(",")
+        for tokens in map(self.tokenizer.model.tokenize, spelled):
+            yield [token.id for token in tokens]
+
 
 @lru_cache(maxsize=1)
 def _load_tokenizer(content: str) -> _WordMemo:
@@ -175,14 +201,20 @@ def _load_tokenizer(content: str) -> _WordMemo:
     tokenizer = tokenizers.Tokenizer.from_str(content)
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    return _WordMemo(tokenizer)
+    return _WordMemo(tokenizer, json.loads(content))
 
 
-def _keeps_stable_cuts(config: dict) -> bool:
-    def steps(part: str, sequence: str) -> list[dict]:
-        return config[part].get(sequence, [config[part]]) if config.get(part) else []
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
 
-    match steps("pre_tokenizer", "pretokenizers"):
+def _steps(config: dict, part: str, sequence: str) -> list[dict]:
+    return config[part].get(sequence, [config[part]]) if config.get(part) else []
+
+
+def _keeps_stable_cuts(config: dict) -> bool:
+    normalizers = _steps(config, "normalizer", "normalizers")
+    match _steps(config, "pre_tokenizer", "pretokenizers"):
         case [{"type": "ByteLevel", "add_prefix_space": False} as step]:
             known_split = step.get("use_regex", True)
         case [
@@ -195,7 +227,7 @@ def _keeps_stable_cuts(config: dict) -> bool:
     return (
         known_split
         and not config["model"].get("dropout")
-        and all(step in _NORMALIZERS_THAT_KEEP_CUTS for step in steps("normalizer", "normalizers"))
+        and all(step in _NORMALIZERS_THAT_KEEP_CUTS for step in normalizers)
         and all(
             _BRACKETED_TOKEN.fullmatch(token["content"])
             and not (token["lstrip"] or token["rstrip"] or token["single_word"])
@@ -212,11 +244,11 @@ def _buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return offsets - offsets[0], np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]]
 
 
-def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut_into_words(texts: pa.Array, is_mark: np.ndarray) -> tuple[pa.Array, np.ndarray]:
     """Cut UTF-8 texts at their commonest stable cuts; also say at which word each text begins.
 
     These lie before a space or line feed that follows no white space, and between an ASCII letter
-    and a comma or full stop. All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
+    and a byte that `is_mark`. All white space beyond ASCII begins with the byte C2, E1, E2 or E3.
     """
     offsets, data = _buffers(texts)
     is_cut = np.zeros(len(data) + 1, bool)
@@ -226,7 +258,7 @@ def _cut_into_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     last, second, third = (data.take(blanks - back, mode="clip") for back in (1, 2, 3))
     is_cut[blanks[(last > ord(" ")) & (second != 0xC2) & ((third < 0xE1) | (third > 0xE3))]] = True
 
-    marks = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    marks = np.flatnonzero(np.frombuffer(data.tobytes().translate(is_mark.tobytes()), bool))
     lowered = data.take(marks - 1, mode="clip") | 0x20
     is_cut[marks[(lowered >= ord("a")) & (lowered <= ord("z"))]] = True
 

@@ -1,8 +1,10 @@
 import zlib
 from collections import Counter, defaultdict
 from itertools import accumulate, permutations
+from unittest import mock
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings
@@ -118,3 +120,17 @@ def test_the_sample_fills_the_fewest_sequences_possible(spark, sample_dir):
     placed = packed_sequences(spark, sample_dir).collect()
     assert sorted(row[:5] for row in placed) == sorted((*p[:4], zlib.crc32(p[4])) for p in pieces)
     assert count_sound_sequences(placed, 4096) == -(-sum(row.length for row in placed) // 4096)
+
+
+@pytest.mark.parametrize("path", [FILE, vocabulary_path("byte_bpe_50k.json")], ids=["word", "byte"])
+def test_plain_words_are_only_merged_and_keep_their_ids(path):
+    library, tokenizer = Tokenizer.from_file(str(path)), JsonTokenizer.from_file(path)
+    letters = [chr(code) for code in [*range(128), *range(192, 256)] if chr(code).isalpha()]
+    plain = [f"{letter} Qz{letter} {letter}{letter}qZ" for letter in letters]
+    mixed = [f"a{chr(code)}s\nQz{chr(code)}<|endoftext|>x" for code in range(0x180)]
+    with mock.patch.object(tokenizer._memo, "tokenizer", wraps=library) as spy:
+        found = tokenizer.encode_all(pa.array(plain))
+    assert not any(call.args[0] for call in spy.encode_batch_fast.call_args_list)
+    found += tokenizer.encode_all(pa.array(mixed))
+    expected = [library.encode(text, add_special_tokens=False).ids for text in plain + mixed]
+    assert [ids.tolist() for ids in found] == expected
