@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from logtally.llm.chunks import one_row_per_copy, spread_chunks
 from logtally.llm.corpus import DOCUMENT_KEY, document_key, id_of, texts_of
-from logtally.llm.tasks import map_batches, map_rows
+from logtally.llm.tasks import map_batches
 from logtally.llm.vocabularies import STABLE_CUT, JsonTokenizer
 from logtally.operators.joins import lookup_join
 from logtally.storage.scratch import materialize
@@ -89,8 +89,7 @@ def _anchored_chunks(
 ) -> DataFrame:
     """Each chunk's possible anchors at its `head` and `tail`, with its tokens before each."""
 
-    def encode(text: str, chunk: int, chunks: int, offset: int, *stretch) -> Iterator[tuple]:
-        ends = tokenizer.token_ends(text)
+    def anchored(ends: list[int], text: str, chunk: int, chunks: int, offset: int) -> tuple:
         # A special string that the edge of a chunk divides looks like ordinary text to that chunk.
         reach = max(overlap - tokenizer.longest_added_token, 0)
 
@@ -102,11 +101,15 @@ def _anchored_chunks(
         is_last = chunk == chunks - 1
         head = anchors(chunk * chunk_chars) if chunk else [(0, 0)]
         tail = [(offset + len(text), len(ends))] if is_last else anchors((chunk + 1) * chunk_chars)
-        yield *stretch, chunk, head, tail
+        return head, tail
 
-    chunks = spread_chunks(stretches, chunk_chars, overlap)
-    arguments = chunks.select("text", "chunk", "chunks", "offset", *_STRETCH)
-    return map_rows(arguments, encode, _ANCHORED_CHUNK)
+    def encode(batch: pa.RecordBatch) -> Iterator[list]:
+        texts, *places = (batch[name].to_pylist() for name in ("text", "chunk", "chunks", "offset"))
+        ends = tokenizer.edge_token_ends(texts, 2 * overlap)
+        heads, tails = zip(*map(anchored, ends, texts, *places))
+        yield [*batch.select([*_STRETCH, "chunk"]).columns, list(heads), list(tails)]
+
+    return map_batches(spread_chunks(stretches, chunk_chars, overlap), encode, _ANCHORED_CHUNK)
 
 
 def _spliced(chunks: DataFrame) -> DataFrame:

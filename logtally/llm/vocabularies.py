@@ -46,6 +46,7 @@ _NORMALIZERS_THAT_KEEP_CUTS = [
     {"type": "Lowercase"},
     {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
 ]
+_CUT_BEFORE_SPACE = re.compile(r"(?<=\S)(?=[ \t\r\n])")
 # Letters that normalisation at most lower-cases, each by itself.
 _LATIN_LETTERS = "[A-Za-zÀ-ÖØ-öø-ÿ]+"
 # Byte-level vocabularies spell a byte as in Latin-1, but these with the characters from U+0100 on.
@@ -122,6 +123,23 @@ class JsonTokenizer:
         encoding = self._memo.tokenizer.encode(text, add_special_tokens=False)
         return [end for _, end in encoding.offsets]
 
+    def edge_token_ends(self, texts: list[str], edge: int) -> Iterator[list[int]]:
+        """The `token_ends` of each text, exact within `edge` characters of either of its ends.
+
+        The tokens in between are only counted, which is far faster, and all get the same offset.
+        """
+
+        def middle(text: str) -> slice:
+            first = _CUT_BEFORE_SPACE.search(text, edge)
+            last = _CUT_BEFORE_SPACE.search(text, max(len(text) - 2 * edge, edge), len(text) - edge)
+            return slice(first.start(), last.start()) if last else slice(0, 0)
+
+        middles = [middle(text) for text in texts]
+        inner = self.encode_all(pa.array(map(str.__getitem__, texts, middles), pa.large_string()))
+        for text, part, ids in zip(texts, middles, inner):
+            tail = [part.stop + end for end in self.token_ends(text[part.stop :])]
+            yield self.token_ends(text[: part.start]) + [part.stop] * len(ids) + tail
+
     def encode_all(self, texts: pa.Array) -> list[np.ndarray]:
         """The ids of each text. Texts are cut at stable cuts, and each word is encoded once."""
         words, first_words = _cut_into_words(texts, self._memo.is_mark)

@@ -61,6 +61,24 @@ def test_only_the_stretch_that_failed_to_align_is_counted_again(spark, monkeypat
     assert 300 <= passes[1][1] < 600
 
 
+@pytest.mark.parametrize("name", FILES)
+def test_only_the_edges_of_a_chunk_are_encoded_with_offsets(name, monkeypatch):
+    text, tokenizer, sizes = prose(2000, 1), JsonTokenizer(CONTENT[name]), []
+    exact, token_ends = tokenizer.token_ends(text), JsonTokenizer.token_ends
+
+    def recording(self, part):
+        sizes.append(len(part))
+        return token_ends(self, part)
+
+    def at_edges(ends):
+        return [(n, end) for n, end in enumerate(ends) if not 100 < end < len(text) - 100]
+
+    monkeypatch.setattr(JsonTokenizer, "token_ends", recording)
+    (found,) = tokenizer.edge_token_ends([text], 100)
+    assert at_edges(found) == at_edges(exact)
+    assert sum(sizes) < 400
+
+
 def test_no_documents_give_no_rows(spark):
     assert count_tokens(documents(spark, []), JsonTokenizer(CONTENT[FILES[0]])).collect() == []
 
