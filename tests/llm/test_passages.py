@@ -1,3 +1,4 @@
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
 
@@ -226,6 +227,67 @@ def test_cores_taken_in_parts_give_the_same_cuts(spark, monkeypatch):
     assert removed_words(spark, sources + edited) == [0] * 10 + [59] * 10
 
 
+def holders_of_one_core(contexts, places_per_document):
+    ids, positions = np.divmod(np.arange(len(contexts)), places_per_document)
+    return pa.record_batch(
+        {
+            "core": np.zeros_like(ids),
+            "id": ids,
+            "version": np.zeros_like(ids),
+            "position": positions.astype(np.int32),
+            "is_open": np.ones(len(ids), bool),
+            "context": [context.tobytes() for context in contexts],
+            "split": np.full(len(ids), 23, np.int32),
+        }
+    )
+
+
+def test_an_election_among_many_holders_of_a_core_takes_little_memory():
+    search = partners._Search(RULE)
+    varied = np.random.default_rng(0).integers(1, 256, (20_000, search.width), np.uint8)
+    for contexts, places in ((varied, 1), (np.ones((60_000, search.width), np.uint8), 60)):
+        holders = holders_of_one_core(contexts, places)
+        tracemalloc.start()
+        try:
+            list(search.partners(1024, range(2), holders))
+            _, peak = tracemalloc.get_traced_memory()
+        finally:
+            tracemalloc.stop()
+        assert peak < 64 * 2**20
+
+
+def test_a_page_that_repeats_a_core_asks_for_each_partner_once():
+    search = partners._Search(RULE)
+    holders = holders_of_one_core(np.ones((300, search.width), np.uint8), 100)
+    requests = [
+        request
+        for _, ids, *_, source_ids, _, _, positions in search.partners(1024, range(2), holders)
+        for request in zip(ids.to_pylist(), source_ids.to_pylist(), positions.to_pylist())
+    ]
+    assert requests == [(*pair, list(range(100))) for pair in ((1, 0), (2, 0), (2, 1))]
+
+
+def test_tiles_are_bounded_and_every_open_place_meets_all_earlier_holders():
+    search = partners._Search(RULE)
+    rows = holders_of_one_core(np.ones((300, search.width), np.uint8), 3)
+    rows = rows.set_column(4, "is_open", pa.array(np.arange(300) % 5 > 1))
+    met = set()
+    for _, members, is_open in search.tiles(partners._Holders(rows), 1024, 40_000):
+        assert len(set(members // 3)) <= 25
+        met.update(product(members[is_open], members // 3))
+    earlier = {(row, source) for row in range(300) if row % 5 > 1 for source in range(row // 3)}
+    assert {(row, source) for row, source in met if source < row // 3} == earlier
+
+
+def test_cores_dealt_out_in_tiles_give_the_same_cuts(spark, monkeypatch):
+    monkeypatch.setattr(partners, "_TILE_BYTES", 8000)
+    # The edits are made up for the test. The fragments hold every core, but no passage.
+    source = run("s", 59)
+    fragments = [source[:40], source[19:]] * 4
+    edited = [[w if (at + 1) % 5 else f"x{n}" for at, w in enumerate(source)] for n in range(8)]
+    assert removed_words(spark, [*fragments, source, *edited]) == [0] * 9 + [59] * 8
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
