@@ -1,6 +1,7 @@
 import tracemalloc
 from collections import Counter, defaultdict
 from itertools import combinations, pairwise, product
+from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from logtally.llm import partners
+from logtally.llm import chaining, partners
 from logtally.llm import passages as passages_module
 from logtally.llm.chaining import (
     Anchor,
@@ -288,6 +289,94 @@ def test_cores_dealt_out_in_tiles_give_the_same_cuts(spark, monkeypatch):
     assert removed_words(spark, [*fragments, source, *edited]) == [0] * 9 + [59] * 8
 
 
+def test_the_parts_of_the_cores_do_not_shuffle_the_corpus_again(spark, monkeypatch):
+    plans, elect_partners = [], passages_module.elect_partners
+
+    def recording(parts, *options):
+        plans.extend(part._jdf.queryExecution().executedPlan().toString() for part in parts)
+        return elect_partners(parts, *options)
+
+    monkeypatch.setattr(partners, "_SMALLEST_PART_BYTES", 1)
+    monkeypatch.setattr(passages_module, "elect_partners", recording)
+    assert removed_words(spark, [[*run("line", 12), *run(own, 60)] for own in "ab"]) == [0, 0]
+    assert len(plans) > 1 and not any("Exchange" in plan for plan in plans)
+
+
+def test_the_cores_of_a_phrase_travel_together_and_those_of_a_common_line_apart():
+    search, text = partners._Search(RULE), " ".join(run("line", 12))
+    for holders, families in ((3, 1), (partners._MOST_FAMILY_PLACES + 1, 9)):
+        keys = [{"id": n, "version": 0} for n in range(holders)]
+        docs = pa.RecordBatch.from_pylist([dict(document=k, text=text, spans=None) for k in keys])
+        blocks = pa.record_batch(next(search.blocks(4, docs)), ["bucket", "size", "block"])
+        cores = np.concatenate([core for core, *_ in search.shared_places(1024, 2**26, blocks)])
+        assert list(Counter(cores).values()) == [holders] * 9
+        assert len(set(cores >> partners._FAMILY_BITS)) == families
+
+
+def test_sources_with_too_few_short_runs_of_a_page_are_not_chained(monkeypatch):
+    chained, own = [], run("s", 90)
+
+    def recording(*pair_and_rule):
+        chained.append(list(shared_passages(*pair_and_rule)))
+        return chained[-1]
+
+    monkeypatch.setattr(passages_module, "shared_passages", recording)
+    texts = [[*own[n : n + 10], *run(f"other{n}.", 60)] for n in range(30)] + [own, own]
+    pages = [{"id": n, "version": 0, "number": 0} for n in range(len(texts))]
+    hashed = [word_hashes(" ".join(words)).astype("<u4").tobytes() for words in texts]
+    members = [(page, [40], words) for page, words in zip(pages, hashed)]
+    found = list(passages_module._Paging(RULE, 1024).align((pages[-1], 0), members))
+    assert found == [((31, 0), 0, 90, (30, 0))] and chained == [[(0, 90)]]
+
+
+STREAKS = st.lists(st.tuples(st.integers(1, 4), st.sampled_from([1, 1, 2, 4, 9])), max_size=16).map(
+    lambda streaks: np.array([word for word, size in streaks for _ in range(size)], np.uint32)
+)
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(STREAKS, st.lists(STREAKS, min_size=1, max_size=3), st.sampled_from([0.5, 0.8, 1.0]))
+def test_screening_lets_every_source_of_a_passage_through(target, sources, identity):
+    rule = PassageRule(10, identity, seed_words=3, seed_window=2)
+    sources = [*sources, np.delete(target, np.s_[4::6]), target[:10]]
+    for source, may_share in zip(sources, chaining.may_share_passages(target, sources, rule)):
+        assert may_share or not list(shared_passages(target, source, rule))
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(STREAKS, STREAKS)
+def test_each_anchor_is_the_first_longest_match_of_all_origins(target, source):
+    def match(at, origin):
+        back = len(commonprefix([own[:at][::-1], other[:origin][::-1]]))
+        ahead = len(commonprefix([own[at:], other[origin:]]))
+        return Anchor(at - back, origin - back, back + ahead)
+
+    own, other, expected, at = target.tolist(), source.tolist(), [], 0
+    while at < len(own) - 2:
+        found = [match(at, n) for n in range(len(other)) if other[n : n + 3] == own[at : at + 3]]
+        if found:
+            expected.append(max(found, key=lambda anchor: anchor.length))
+        at = expected[-1].target + expected[-1].length - 2 if found else at + 1
+    assert chaining.find_anchors(target, source) == expected
+
+
+@settings(max_examples=300, deadline=None, database=None)
+@given(LETTERS, LETTERS, st.integers(0, 5))
+def test_a_band_keeps_all_edit_distances_up_to_its_width(own, other, most):
+    sides = [np.array(side, np.uint8)[:, None] for side in (own, other)]
+    banded, whole = partners._prefix_edits(*sides, most), partners._prefix_edits(*sides)
+    assert np.minimum(banded, most + 1).tolist() == np.minimum(whole, most + 1).tolist()
+
+
+def test_texts_seeded_together_have_the_seeds_that_each_has_alone():
+    texts = ["", prose(49, 1), "again " * 70, "again " * 50, prose(300, 2), "a b", prose(50, 3), ""]
+    hashed = list(map(word_hashes, texts))
+    counts, *together = RULE.seeds_of_all(hashed)
+    for found, alone in zip(together, zip(*map(RULE.seeds, hashed))):
+        assert counts.tolist() == list(map(len, alone))
+        assert found.tolist() == np.concatenate(alone).tolist()
+
+
 def test_no_documents_give_no_rows(spark):
     assert remove_repeated_passages(documents(spark, [])).collect() == []
 
