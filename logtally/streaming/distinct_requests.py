Scan each batch twice, not four times, in stream_dedupe_requests

Symptom: Deduplicating a log of 3.0 million rows read 25.2 million rows.
Evidence: Each batch was scanned for its minutes, for a row count, for the sample of repartitionByRange and for the shuffle; the last three also scanned its stored days. The count and the sample read 8.6 million rows, and the sample hashed every address a second time.
Fix: Count the rows per minute while finding the batch's minutes, add the stored rows of those minutes, and cut equal time ranges from these counts. A hash of the fields divides a crowded minute, so copies still meet and one instant cannot fill a task.
Effect: at 1 GB of input CPU 841 -> 903 s, shuffle 2.52 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 5.62 -> 3.79 GB, longest task 9 -> 12 s, peak JVM execution memory of a task 453 -> 352 MB; at 6 GB of input CPU 3807 -> 3110 s, shuffle 15.88 -> 16.01 GB, spill 3.08 -> 3.09 GB, read 34.83 -> 23.04 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 906 -> 908 MB; with hot keys, at 1 GB of input CPU 961 -> 772 s, shuffle 2.48 -> 2.50 GB, spill 0.00 -> 0.00 GB, read 5.48 -> 3.64 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 453 -> 352 MB.

@@ -2,14 +2,16 @@
 
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.domains import REQUEST
+from logtally.functions.numbers import floor_div
 from logtally.functions.times import MINUTE, slot_number, utc_date
 from logtally.operators.joins import lookup_join
 from logtally.operators.privacy import pseudonymize
 from logtally.schemas import HASHED_REQUEST_DDL
+from logtally.storage.scratch import Materialized, materialize
 from logtally.storage.versioned import LoadId, VersionedTable
 from logtally.streaming.job import StreamJob, materialize_with_days
 
@@ -25,7 +27,8 @@ class DistinctRequestsStream(StreamJob):
     batch reads only its own days, and meets only the requests of its own minutes.
 
     They meet in one shuffle, by ranges of time that are small enough to stay in memory. A range has
-    few days, so the task that finds its unseen requests also writes them.
+    few days, so the task that finds its unseen requests also writes them. The ranges are cut from
+    the rows per minute; `repartitionByRange` would read and hash all rows again to sample them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -38,18 +41,22 @@ class DistinctRequestsStream(StreamJob):
 
     def apply(self, batch: DataFrame, load: LoadId) -> None:
         minute = F.zeroifnull(slot_number("request_ts", MINUTE)).alias("minute")
-        minutes, days = materialize_with_days(batch.select("log_date", minute).distinct())
-        stored = self.requests.read(days).select("*", minute)
-        seen = lookup_join(stored, minutes, ["minute"], "semi").drop("minute")
-        arrived = pseudonymize(batch, REQUEST).withColumn("is_new", F.lit(True))
-        rows = arrived.unionByName(seen.withColumn("is_new", F.lit(False)))
+        arrivals, days = materialize_with_days(batch.groupBy("log_date", minute).count())
+        stored = self.requests.read(days).select("*", minute, F.lit(False).alias("is_new"))
+        arrived = pseudonymize(batch, REQUEST).select("*", minute, F.lit(True).alias("is_new"))
+        minutes = _minutes_in_order(arrivals.rows, stored)
+        rows = lookup_join(arrived.unionByName(stored), minutes, ["minute"], rows_per_key="rows")
 
-        # The later fields divide the requests of one instant, and those without a time.
+        # The hash divides the requests of a crowded minute, and those without a time.
         fields, address = self.requests.schema.names[:-1], REQUEST.address_hash
+        position = F.col("rows_before") + F.pmod(F.xxhash64(*fields), F.col("rows"))
+        total = minutes.observed["total"] or 1
+        tasks = self._tasks_for(total)
         unseen = (
             rows.withColumn(address, F.unhex(address))
-            .repartitionByRange(self._tasks_for(rows.count()), *fields)
-            .groupBy(*fields)
+            .withColumn("task", floor_div(position, ceil(total / tasks)).cast("int"))
+            .repartitionById(tasks, "task")
+            .groupBy("task", *fields)
             .agg(F.bool_and("is_new").alias("is_new"))
             .where("is_new")
             .withColumns({address: F.lower(F.hex(address)), "log_date": utc_date("request_ts")})
@@ -62,3 +69,19 @@ class DistinctRequestsStream(StreamJob):
     def _tasks_for(self, rows: int) -> int:
         busy_cores = min(self.spark.sparkContext.defaultParallelism, rows // _FEWEST_ROWS_PER_TASK)
         return max(ceil(rows / _MOST_ROWS_PER_TASK), busy_cores, 1)
+
+
+def _minutes_in_order(arrivals: DataFrame, stored: DataFrame) -> Materialized:
+    """The batch's minutes, each with its new and stored `rows` and the `rows_before` it.
+
+    One task adds them up, over a number of rows that the calendar bounds.
+    """
+    minutes = (
+        arrivals.select("minute", "count", F.lit(True).alias("is_new"))
+        .unionByName(stored.select("minute", F.lit(1).alias("count"), "is_new"))
+        .groupBy("minute")
+        .agg(F.sum("count").alias("rows"), F.bool_or("is_new").alias("in_batch"))
+        .where("in_batch")
+    )
+    before = (F.sum("rows").over(Window.orderBy("minute")) - F.col("rows")).alias("rows_before")
+    return materialize(minutes.select("minute", "rows", before), total=F.sum("rows"))

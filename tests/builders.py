@@ -4,6 +4,7 @@ from collections import Counter
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
+from pyspark import Accumulator
 from pyspark.sql import DataFrame, SparkSession
 
 from logtally.domains import REQUEST, LogDomain
@@ -69,6 +70,18 @@ def land(folder: str | Path, name: str, *lines: str, domain: LogDomain = REQUEST
     return path
 
 
+def counting_reads(rows: DataFrame) -> tuple[DataFrame, Accumulator]:
+    """The same rows, and a count of how many of them all passes have read."""
+    rows_read = rows.sparkSession.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(counting, rows.schema), rows_read
+
+
 def rows_of(result: DataFrame, *columns: str) -> Counter:
     """The rows as a multiset of tuples. Times come back with a zone, so they compare to `at`."""
     table = result.select(*(columns or result.columns)).toArrow()

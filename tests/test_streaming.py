@@ -18,6 +18,8 @@ from logtally.sources.literals import literal_frame
 from logtally.sources.tables import TABLES, read_table, stream_table
 from logtally.storage.files import Journal
 from logtally.storage.scratch import scratch_path, scratch_scope
+from logtally.storage.versioned import LoadId
+from logtally.streaming import distinct_requests
 from logtally.streaming.counters import ErrorRateStream, MembershipAccessesStream
 from logtally.streaming.distinct_requests import DistinctRequestsStream
 from logtally.streaming.error_streaks import ErrorStreaksStream
@@ -27,7 +29,17 @@ from logtally.streaming.late_rows import LateRowRouter
 from logtally.streaming.replay import replay
 from logtally.streaming.request_audit import BATCHES_PER_MERGE, RequestAuditStream
 from logtally.streaming.shop_visits import ShopVisitsStream
-from tests.builders import access, at, bag, land, request, request_log, rows_of, shop_log
+from tests.builders import (
+    access,
+    at,
+    bag,
+    counting_reads,
+    land,
+    request,
+    request_log,
+    rows_of,
+    shop_log,
+)
 from tests.comparison import assert_same_table, run_sql
 
 
@@ -124,6 +136,45 @@ def test_distinct_requests_are_stored_once_in_few_files_with_only_their_fields(s
     assert [pq.read_schema(file).names for file in files] == [job.read().columns] * 3
 
 
+def test_distinct_requests_read_a_batch_once_to_count_it_and_once_to_shuffle_it(spark, tmp_path):
+    job = DistinctRequestsStream(spark, str(tmp_path))
+    rows = [request(request_ts=at(minutes=n)) for n in range(40)]
+    batch, rows_read = counting_reads(job.plan(request_log(spark, *rows)))
+    with mock.patch.object(distinct_requests, "_MOST_ROWS_PER_TASK", 10):
+        job.apply(batch, LoadId("stream"))
+    assert rows_read.value == 2 * len(rows)
+    assert job.read().count() == len(rows)
+
+
+@pytest.mark.parametrize("broadcasts", [True, False])
+def test_odd_requests_meet_their_copies_across_tasks_and_empty_batches(
+    spark, awkward_dir, tmp_path, request, broadcasts
+):
+    if not broadcasts:
+        request.getfixturevalue("without_broadcasts")
+    job = DistinctRequestsStream(spark, str(tmp_path))
+    log = job.plan(read_table(spark, awkward_dir, "request_logs"))
+    batches = [log.where("status_code = 200"), job.plan(request_log(spark)), log.union(log)]
+    with mock.patch.object(distinct_requests, "_MOST_ROWS_PER_TASK", log.count() // 5):
+        for number, batch in enumerate(batches):
+            job.apply(batch, LoadId("stream", number))
+    expected = run_sql(plain_sql(all_reports()["stream_dedupe_requests"]), awkward_dir)
+    assert_same_table(job.read(), expected)
+
+
+@pytest.mark.parametrize("instant", [at(), None])
+def test_the_requests_of_one_instant_are_spread_over_the_tasks(spark, tmp_path, instant):
+    job = DistinctRequestsStream(spark, str(tmp_path))
+    rows = [request(request_ts=instant, uri=f"/{number}") for number in range(400)]
+    with mock.patch.object(distinct_requests, "_MOST_ROWS_PER_TASK", 100):
+        job.apply(job.plan(request_log(spark, *rows[:320])), LoadId("stream", 0))
+        job.apply(job.plan(request_log(spark, *rows[300:])), LoadId("stream", 1))
+
+    # The 100 rows of the second batch meet 320 stored ones, and each task writes one file.
+    assert len(job.requests.read_folders(job.requests.current().added).inputFiles()) == 5
+    assert rows_of(job.read(), "uri") == bag(*[(row["uri"],) for row in rows])
+
+
 def test_a_backfilled_job_goes_on_with_live_files_but_is_not_backfilled_twice(spark, tmp_path):
     job, archive = RequestAuditStream(spark, str(tmp_path)), request_log(spark, request())
     replay(job, archive)
