Shuffle ordinary visitors' requests once in visitor_sessions

Symptom: Cutting a 47 MB log of 3.0 million rows into sessions shuffled 533 MB.
Evidence: Every visitor took the way meant for gateways: seven shuffles, four of them of 108 to 119 MB. Combining by visitor, half hour and URI left 2.6 million rows, so each of those four moved nearly the whole log.
Fix: Count the requests per visitor. Only those above a tenth of a shuffle partition, of whom there are fewer than ten per partition, are still spread by half hour and URI. All others are shuffled once by address and cut in time order.
Effect: at 1 GB of input CPU 744 -> 548 s, shuffle 5.94 -> 0.88 GB, spill 0.00 -> 0.00 GB, read 1.89 -> 0.98 GB, longest task 10 -> 14 s, peak JVM execution memory of a task 437 -> 302 MB; at 6 GB of input CPU 3230 -> 1965 s, shuffle 37.35 -> 5.13 GB, spill 0.00 -> 0.00 GB, read 11.28 -> 5.76 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 604 -> 470 MB; with hot keys, at 1 GB of input CPU 610 -> 568 s, shuffle 5.58 -> 0.84 GB, spill 0.00 -> 0.00 GB, read 1.77 -> 0.93 GB, longest task 8 -> 15 s, peak JVM execution memory of a task 437 -> 302 MB.

@@ -102,8 +102,8 @@ def with_chain_start(
 ) -> DataFrame:
     """Add the start of each span's chain: the spans that overlap or lie at most `gap` apart.
 
-    All spans of a key are sorted in one task, so they must be summaries whose number the calendar
-    bounds, such as one span per half hour.
+    All spans of a key are sorted in one task, so they must be known to be few, or be summaries
+    whose number the calendar bounds, such as one span per half hour.
     """
     in_order = Window.partitionBy(*keys).orderBy(start, end)
     pause = micros_between(F.max(end).over(in_order.rowsBetween(_START, -1)), start)

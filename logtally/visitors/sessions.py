@@ -11,24 +11,70 @@ from logtally.operators import metrics
 from logtally.operators.privacy import pseudonymize_in_place
 from logtally.operators.rows import where_present
 from logtally.operators.sequences import with_chain_start
-from logtally.storage.scratch import materialize
+from logtally.storage.scratch import Materialized, materialize
 
 SESSION_GAP = 30 * MINUTE
 
+_FEWEST_ROWS_PER_TASK = 50_000
+_BUSY_SHARE_OF_TASK = 0.1
+_FEWEST_BUSY_REQUESTS = 1000
+
 
 def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame:
     """One row per session, which ends when the visitor pauses for longer than `gap`.
 
-    Requests in one slot of that width always share a session. So the log is read once and reduced
-    to one row per visitor, slot and URI; sessions are found among the slots' first and last times
-    and named after their first slot. The requests themselves are never sorted per visitor, so a
-    gateway whose one session lasts for weeks is spread like everyone else.
+    The log is read once. Most visitors' requests are then shuffled once and cut in time order. Only
+    the few visitors who would burden a task take the longer way that spreads them over many.
+    """
+    columns = ["client_ip", "request_ts", "uri", "status_code"]
+    needed = where_present(logs, "client_ip", "request_ts").select(*columns)
+    # In this order a reader skips to the busy visitors, and the shuffled rows compress better.
+    requests = materialize(needed.sortWithinPartitions("client_ip"))
+    partitions = int(logs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    busy = _busy_visitors(requests, partitions)
+    is_busy = F.col("client_ip").isin(busy)
+
+    # Adaptive execution goes by compressed bytes, and would give a task too many rows to sort.
+    tasks = min(requests.count // _FEWEST_ROWS_PER_TASK + 1, partitions)
+    ordinary = requests.rows.where(~is_busy).repartition(tasks, "client_ip")
+    sessions = _sessions_by_sorting(ordinary, gap)
+    if busy:
+        sessions = sessions.unionByName(_sessions_by_slots(requests.rows.where(is_busy), gap))
+    return pseudonymize_in_place(sessions, REQUEST)
+
+
+def _busy_visitors(requests: Materialized, partitions: int) -> list[str]:
+    """The addresses with over a tenth of a partition's rows, so fewer than ten per partition."""
+    limit = max(_BUSY_SHARE_OF_TASK * requests.count / partitions, _FEWEST_BUSY_REQUESTS)
+    busy = requests.rows.groupBy("client_ip").count().where(F.col("count") > limit)
+    return [row.client_ip for row in busy.collect()]
+
+
+def _sessions_by_sorting(requests: DataFrame, gap: timedelta) -> DataFrame:
+    """Sessions without a further shuffle, once all requests of a visitor are in one task."""
+    at, visit = "request_ts", F.struct("request_ts", "uri")
+    chained = with_chain_start(requests, "session_start", ["client_ip"], at, at, gap)
+    return chained.groupBy("client_ip", "session_start").agg(
+        F.max(at).alias("session_end"),
+        F.count("*").alias("requests"),
+        F.count_distinct("uri").alias("distinct_uris"),
+        metrics.error_count(),
+        F.min(visit)["uri"].alias("entry_uri"),
+        F.max(visit)["uri"].alias("exit_uri"),
+    )
+
+
+def _sessions_by_slots(requests: DataFrame, gap: timedelta) -> DataFrame:
+    """The same sessions, for visitors with any number of requests.
+
+    Requests in one slot as wide as the gap always share a session. So they are reduced to one row
+    per visitor, slot and URI; sessions are found among the slots' first and last times and named
+    after their first slot. The requests themselves are never sorted per visitor, so a gateway whose
+    one session lasts for weeks is spread over the tasks.
     """
     slot = ["client_ip", "slot"]
     visits = materialize(
-        where_present(logs, "client_ip", "request_ts")
-        .groupBy("client_ip", slot_number("request_ts", gap).alias("slot"), "uri")
-        .agg(
+        requests.groupBy("client_ip", slot_number("request_ts", gap).alias("slot"), "uri").agg(
             F.min("request_ts").alias("first_ts"),
             F.max("request_ts").alias("last_ts"),
             F.count("*").alias("requests"),
@@ -56,4 +102,4 @@ def visitor_sessions(logs: DataFrame, gap: timedelta = SESSION_GAP) -> DataFrame
         F.min(F.struct("first_ts", "uri"))["uri"].alias("entry_uri"),
         F.max(F.struct("last_ts", "uri"))["uri"].alias("exit_uri"),
     )
-    return pseudonymize_in_place(sessions.drop("session"), REQUEST)
+    return sessions.drop("session")
