@@ -155,7 +155,7 @@ def cumulative_uri_metrics(
         mondays = distinct_days(increment.rows, utc_week(landed_at)) - {None}
         for part, monday in enumerate(sorted(mondays)):
             in_week = (landed_at >= day_start(monday)) & (landed_at < day_start(monday + 7))
-            totals.load(increment.rows.where(in_week), increment.load(part))
+            totals.load(increment.rows.where(in_week), increment.load(part), not_before=monday)
     return totals.read()
 
 

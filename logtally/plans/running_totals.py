@@ -1,6 +1,6 @@
 """True running totals per URI, week by week, with exact distinct visitors and means."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logtally.functions.hashing import sha256_bytes
@@ -29,15 +29,19 @@ class RunningUriTotals:
         self.visitors = VersionedTable(spark, f"{folder}/visitors", _VISITORS, "load_week")
         self.totals = VersionedTable(spark, f"{folder}/totals", _TOTALS, "load_week")
 
-    def load(self, logs: DataFrame, load: LoadId) -> None:
-        """Add rows of the newest stored week or of later ones. A repeat changes nothing."""
+    def load(self, logs: DataFrame, load: LoadId, not_before: Day = None) -> None:
+        """Add rows of the newest stored week or of later ones. A repeat changes nothing.
+
+        Rows that landed before the day `not_before` fail the load. If that day lies beyond the
+        stored weeks, no pass is needed to look for rows of those.
+        """
         stored = self.totals.current()
         if stored.has(load):
             return
-        rows = where_present(logs, "uri").withColumn("load_week", utc_week("landed_at"))
+        rows = where_present(logs, "uri").withColumn("load_week", _load_week(not_before))
         open_week = set()
-        if stored.folders:
-            newest = max(map(day_of, stored.folders))
+        newest = max(map(day_of, stored.folders), default=None)
+        if stored.folders and (not_before is None or not_before < newest + 7):
             not_later = rows.where(F.col("landed_at") < day_start(newest + 7))
             open_week = distinct_days(not_later, "load_week")
             if open_week - {newest}:
@@ -83,3 +87,11 @@ class RunningUriTotals:
             {name: F.sum(name).over(so_far) for name in _RUNNING}
         )
         return where_present(running, "load_week").select(*self.totals.schema.names)
+
+
+def _load_week(not_before: Day) -> Column:
+    week = utc_week("landed_at")
+    if not_before is None:
+        return week
+    refusal = F.raise_error("a row landed before the first day of its load")
+    return F.when(F.col("landed_at") < day_start(not_before), refusal).otherwise(week)

@@ -3,10 +3,11 @@
 from unittest import mock
 
 import pytest
+from pyspark.errors import SparkRuntimeException
 
 from logtally.domains import REQUEST
 from logtally.operators.metrics import audit_of_partials
-from logtally.plans import daily_metrics
+from logtally.plans import daily_metrics, queries
 from logtally.plans.audits import request_audit
 from logtally.plans.daily_metrics import DailyUriMetrics
 from logtally.plans.metrics_store import MetricsStore
@@ -17,7 +18,17 @@ from logtally.sources.increments import ArchiveChangedError
 from logtally.sources.landing import LandingZone
 from logtally.storage.versioned import LoadId, day_number
 from tests.awkward_tables import write_tables
-from tests.builders import MONDAY, access, at, bag, land, request, request_log, rows_of
+from tests.builders import (
+    MONDAY,
+    access,
+    at,
+    bag,
+    counting_reads,
+    land,
+    request,
+    request_log,
+    rows_of,
+)
 from tests.comparison import assert_same_table, run_sql
 
 MON, TUE, NEXT_MON = MONDAY.date(), at(days=1).date(), at(days=7).date()
@@ -108,6 +119,51 @@ def test_running_totals_go_on_from_what_is_stored(spark, tmp_path):
         totals.load(first_week, LoadId("weeks", 3))
 
 
+def test_a_new_week_of_running_totals_is_not_searched_for_rows_of_stored_weeks(spark):
+    weeks = [request(landed_at=at(weeks=number)) for number in range(3)]
+    log, rows_read = counting_reads(request_log(spark, *weeks))
+    with mock.patch.object(queries, "request_logs", return_value=log):
+        totals = queries.cumulative_uri_metrics(spark, "unused")
+    assert rows_of(totals, "total_accesses", "new_visitors") == bag((1, 1), (2, 0), (3, 0))
+    # One pass finds the weeks. Each week then has one for its visitors and one for its totals.
+    assert rows_read.value / len(weeks) == 1 + 2 * len(weeks)
+
+
+def test_running_totals_refuse_a_row_from_before_the_first_day_of_its_load(spark, tmp_path):
+    totals, log = RunningUriTotals(spark, str(tmp_path)), request_log(spark, request())
+    totals.load(log, LoadId("weeks", 0), not_before=day_number(MON))
+    with pytest.raises(SparkRuntimeException, match="before the first day"):
+        totals.load(log, LoadId("weeks", 1), not_before=day_number(NEXT_MON))
+    assert rows_of(totals.read(), "load_week", "total_accesses") == bag((MON, 1))
+
+
+@pytest.mark.parametrize("named", [False, True], ids=["weeks found", "weeks named"])
+def test_running_totals_with_nulls_repeats_an_open_week_and_an_empty_load(spark, tmp_path, named):
+    totals = RunningUriTotals(spark, str(tmp_path))
+
+    def load(number: int, week: int, *rows: dict):
+        log = request_log(spark, *[row | {"landed_at": at(weeks=week)} for row in rows])
+        bound = {"not_before": day_number(MON) + 7 * week} if named else {}
+        totals.load(log, LoadId("weeks", number), **bound)
+
+    blank = request(uri="", client_ip=None, status_code=None, response_size_bytes=None)
+    load(0, 0, request(), request(), request(uri=None), blank)
+    load(1, 1, request(client_ip="b", status_code=500), request(uri="/a"), request(uri="/b"))
+    load(2, 1, request(client_ip="c"), request(), request(uri="/a"), blank)
+    load(3, 2)
+
+    assert rows_of(totals.read()) == bag(
+        (MON, "/", 2, 1, 100.0, 2, 0, 1),
+        (MON, "", 1, 0, None, 0, 0, 0),
+        (NEXT_MON, "/", 5, 3, 100.0, 4, 1, 2),
+        (NEXT_MON, "/a", 2, 1, 100.0, 2, 0, 1),
+        (NEXT_MON, "/b", 1, 1, 100.0, 1, 0, 1),
+        (NEXT_MON, "", 2, 0, None, 0, 0, 0),
+    )
+    with pytest.raises(ValueError, match="already reached"):
+        load(4, 0, request())
+
+
 def test_the_request_store_holds_each_row_once_in_one_file_per_day(spark, tmp_path):
     store = RequestStore(spark, str(tmp_path / "store"))
     zone = LandingZone(spark, REQUEST, *[str(tmp_path / name) for name in ("raw", "old", "ledger")])
